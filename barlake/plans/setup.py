@@ -1,0 +1,35 @@
+"""Putting a data folder's tables into the form in which the jobs find them: CSV files and stored gold tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barlake.sources.catalog import load
+from barlake.sources.csv_files import read_corrections, write_corrections, write_lines
+from barlake.sources.versioned import VersionedTable
+from barlake.streaming.medallion import Lake
+from barlake.workspace import scratch_path
+
+
+def empty_lake(spark: SparkSession, **elsewhere: str) -> Lake:
+    """A lake in new folders, except for those that are given by name."""
+    return Lake.under(scratch_path(spark, "lake"), **elsewhere)
+
+
+def lake_with_feed(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake in which all of `feed_lines` has landed as headerless CSV files."""
+    lake = empty_lake(spark)
+    write_lines(load(spark, data_dir, "feed_lines"), lake.landing)
+    return lake
+
+
+def stored_gold(spark: SparkSession, data_dir: str) -> VersionedTable:
+    """A new versioned table whose version 0 is `gold_days`."""
+    gold = VersionedTable(spark, scratch_path(spark, "gold"))
+    gold.append(load(spark, data_dir, "gold_days"))
+    return gold
+
+
+def corrections_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`corrections` as read from CSV files with a header."""
+    folder = scratch_path(spark, "corrections")
+    write_corrections(load(spark, data_dir, "corrections"), folder)
+    return read_corrections(spark, folder, multi_line=True)
