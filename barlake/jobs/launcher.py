@@ -12,7 +12,7 @@ from barlake.jobs.maintenance import delete_big_moves, merge_corrections
 from barlake.operators.lines import cut_into_waves
 from barlake.operators.screens import SCREEN_THRESHOLD, THRESHOLD_AFTER_DELETE, screen
 from barlake.operators.trends import add_trend_lines
-from barlake.reporting import report
+from barlake.reporting import report, report_history
 from barlake.sources.landing import land_lines
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
@@ -47,7 +47,7 @@ def run_everything(
     report("Ambiguous corrections", merge.refused)
     report(f"Screen at {SCREEN_THRESHOLD:g} after the merge", screen(gold.read()))
 
-    report("History, newest version first", gold.history().orderBy(F.desc("version")))
+    report_history(gold.history())
     if delete.read_version in gold.versions():
         report(f"Version {delete.read_version}, before the delete", gold.read(delete.read_version))
     return add_trend_lines(gold.read(), symbols)

@@ -27,6 +27,11 @@ class MergeOutcome(NamedTuple):
     refused: DataFrame
 
 
+def delete_where(gold: VersionedTable, condition: str) -> Commit:
+    """Delete the rows on which a SQL condition is true. Rows on which it is null stay."""
+    return gold.correct(DELETE, lambda rows: deletes(rows, condition), condition)
+
+
 def delete_big_moves(gold: VersionedTable, limit: float = BIG_MOVE_LIMIT) -> Commit:
     """Delete the rows whose move is NaN or beyond `limit` either way. Rows without a move stay."""
     return gold.correct(DELETE, lambda rows: deletes(rows, is_big_move(limit)), f"abs({MOVE}) > {limit:g}")

@@ -7,28 +7,18 @@ from pyspark.sql import functions as F
 
 from barlake.operators import versions
 from barlake.operators.screens import SCREEN_THRESHOLD, mark_screen, passes_screen
-from barlake.reporting import report
+from barlake.reporting import report_history
 from barlake.schemas import COMMIT
 from barlake.sources.versioned import VersionedTable
 
-KEPT = "kept"
-
 
 def travel_to(changes: DataFrame, commits: DataFrame, version: int, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
     """Report the history and the version's own row in it, and return the table as it stood then, with `on_screen`."""
     versions.require_version(commits, version)
-    report("History, newest version first", commits.orderBy(F.desc("version")))
-    report(f"Version {version}", commits.filter(F.col("version") == version))
+    report_history(commits, version)
     return mark_screen(versions.snapshot(versions.committed(changes, commits), version), threshold)
 
 
-def read_with_actions(table: VersionedTable, version: int) -> DataFrame:
-    """The rows at a version, each with the `action` by which that version wrote it, or `kept` if it did not."""
-    was_written = (F.col("version") == version) & (F.col("change_type") == versions.ADD)
-    action = F.when(was_written, F.col("change_action")).otherwise(KEPT)
-    return versions.snapshot(table.changes(version).withColumn("action", action))
-
-
 def audit_versions(table: VersionedTable, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
     """The history, with the `table_rows` and `screen_rows` that reading each version back really gives.
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, IntegerType
 
 from barlake.operators.series import (
     BLOCK_SYMBOLS,
@@ -19,9 +20,11 @@ from barlake.operators.series import (
     move_series,
     trading_calendar,
 )
+from barlake.schemas import struct
+from barlake.sources.tables import no_rows
 from barlake.workspace import materialize_measured
 
-FACTORS = "day date, factor int, score double, variance_share double"
+FACTORS = struct(day=DateType(), factor=IntegerType(), score=DoubleType(), variance_share=DoubleType())
 
 # Up to this many days, one pass with a full basis is exact. Longer calendars iterate on a few spare vectors instead.
 MAX_DAYS_IN_ONE_PASS = 600
@@ -45,7 +48,7 @@ def extract_factors(
     spark = gold.sparkSession
     series, measured = materialize_measured(move_series(gold, min_days), squares=F.sum(F.size("days") - 1))
     if not measured["squares"]:
-        return spark.createDataFrame([], FACTORS)
+        return no_rows(spark, FACTORS)
 
     calendar = trading_calendar(series)
     days = len(calendar)

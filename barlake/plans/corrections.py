@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.jobs import maintenance
-from barlake.jobs.time_travel import KEPT, audit_versions, read_with_actions
+from barlake.jobs.time_travel import audit_versions
 from barlake.operators.corrections import find_conflicts, preview_overwrites, screen_impact, type_corrections
 from barlake.operators.screens import THRESHOLD_AFTER_DELETE, mark_screen
 from barlake.plans import shared_sql as sql
@@ -13,6 +13,7 @@ from barlake.reporting import report
 from barlake.schemas import GOLD
 from barlake.sources.catalog import load
 from barlake.sources.csv_files import read_bars, write_lines
+from barlake.sources.versioned import KEPT
 from barlake.workspace import scratch_path
 
 LAST_RESTATEMENTS = f"""(
@@ -64,7 +65,7 @@ def gold_upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = stored_gold(spark, data_dir)
     outcome = maintenance.merge_restatements(gold, load(spark, data_dir, "restatements"))
     report("Restatements without a name or a timestamp", outcome.refused, scratch_path(spark, "set-aside"))
-    return read_with_actions(gold, outcome.commit.version)
+    return gold.read_with_actions(outcome.commit.version)
 
 
 GOLD_UPSERT_BY_DAY_SQL = f"""
@@ -93,7 +94,7 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, gold = scratch_path(spark, "archive"), stored_gold(spark, data_dir)
     write_lines(load(spark, data_dir, "history_lines"), archive)
     commit = maintenance.backfill(gold, read_bars(spark, archive))
-    return read_with_actions(gold, commit.version).withColumn("rebuilt", F.col("action") != KEPT).drop("action")
+    return gold.read_with_actions(commit.version).withColumn("rebuilt", F.col("action") != KEPT).drop("action")
 
 
 HISTORY_BACKFILL_SQL = f"""

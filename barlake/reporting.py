@@ -1,6 +1,7 @@
 """What jobs show to whoever runs them."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SHOWN_ROWS = 20
 
@@ -12,3 +13,10 @@ def report(title: str, rows: DataFrame, folder: str | None = None) -> None:
         rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     print(title)
     rows.show(SHOWN_ROWS, truncate=False)
+
+
+def report_history(commits: DataFrame, version: int | None = None) -> None:
+    """Report a table's commits, newest first, and then the one of `version` if that is given."""
+    report("History, newest version first", commits.orderBy(F.desc("version")))
+    if version is not None:
+        report(f"Version {version}", commits.filter(F.col("version") == version))

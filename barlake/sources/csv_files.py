@@ -1,6 +1,7 @@
 """CSV at the lake's edge: headerless files of bars, and correction files with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.functions.parsing import CSV_DIALECT
 from barlake.schemas import BRONZE, CORRECTIONS
@@ -29,6 +30,12 @@ def follow_bars(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(BRONZE).options(**BAR_FILES).csv(folder)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each `line` of the files under `path`, verbatim, with a `line_id` that sorts by file and by place in the file."""
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    return spark.read.text(path, recursiveFileLookup=True).select(place.alias("line_id"), F.col("value").alias("line"))
+
+
 def write_lines(lines: DataFrame, folder: str, split_by: str | None = None) -> None:
     """Write the `line` column verbatim into a new folder, with a subfolder per value of `split_by` if given."""
     partitions = [split_by] if split_by else []

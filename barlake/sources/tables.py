@@ -2,12 +2,18 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.schemas import widen
 from barlake.sources.files import Files
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. The optimizer can see that it is empty, and drops the joins and unions that it takes part in."""
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+
 def append_to_table(rows: DataFrame, path: str) -> None:
     """Add rows to a table, creating it if needed. New columns are accepted without rewriting earlier files.
 

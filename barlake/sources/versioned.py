@@ -4,6 +4,8 @@ Each `version=N` folder holds the rows that the version added and removed, and o
 fills a hidden folder and renames it into place, so batch and stream readers see a version whole or not at all. Files
 are never rewritten: a correction costs only the rows it changes, and every earlier version stays readable.
 
+A read nets removes against adds. `save_snapshot` stores that result beside the versions, and reads then start from it.
+
 The file system must rename folders atomically, as HDFS, POSIX and object stores with real folders do.
 """
 
@@ -22,6 +24,7 @@ from barlake.operators import versions
 from barlake.operators.versions import ADD, APPENDED, APPENDS, REMOVE, UPDATED, UnknownVersion
 from barlake.schemas import CHANGE, COMMIT, GOLD, struct, widen
 from barlake.sources.files import Files
+from barlake.sources.tables import no_rows
 
 STORED_CHANGE = widen(CHANGE, struct(change_action=StringType()))
 HISTORY = widen(
@@ -35,6 +38,8 @@ MAX_BROADCAST_REMOVES = 2_000_000
 # How often a correction is worked out anew after losing the race against another one.
 MAX_ATTEMPTS = 5
 
+KEPT = "kept"
+
 
 class ConcurrentCorrection(RuntimeError):
     """Other corrections kept changing the rows that this one had read."""
@@ -87,6 +92,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType = GOLD):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._snapshots = f"{self.path}/_snapshots"
         self._files = Files(spark, self.path)
         self._before_first = Commit(version=-1, committed_at="", operation="", schema_json=schema.json())
 
@@ -122,7 +128,7 @@ class VersionedTable:
     def history(self) -> DataFrame:
         """One row per version: its operation, and the rows it inserted, updated and deleted."""
         if not self._files.exists(self.path):
-            return self._no_rows(HISTORY)
+            return no_rows(self.spark, HISTORY)
         return self.spark.read.schema(HISTORY).json(self.path, pathGlobFilter="*.json").select(HISTORY.names)
 
     def changes(self, version: int | None = None) -> DataFrame:
@@ -133,6 +139,22 @@ class VersionedTable:
         """The rows at a version, by default the newest. An unknown version is an error."""
         return self._rows(self._commit_of(version))
 
+    def read_with_actions(self, version: int) -> DataFrame:
+        """The rows at a version, each with the `action` by which that version wrote it, or `kept` if it did not."""
+        commit = self._commit_of(version)
+        changes, removes = self._since_snapshot(commit, newest_snapshot=version - 1)
+        was_written = (F.col("version") == version) & (F.col("change_type") == ADD)
+        return _net(changes.withColumn("action", F.when(was_written, F.col("change_action")).otherwise(KEPT)), removes)
+
+    def save_snapshot(self) -> None:
+        """Store the newest version's rows in files of even size. It is worth it after many versions or a big delete."""
+        head = self._commit_of(None)
+        target = f"{self._snapshots}/version={head.version}"
+        if head is not self._before_first and not self._files.exists(target):
+            with self._files.staging(self._snapshots) as staged:
+                self._rows(head).hint("rebalance").write.parquet(staged)
+                self._files.publish(staged, target)
+
     def follow_changes(self) -> DataFrame:
         """The adds and removes of all versions, past and future, as a stream."""
         self._files.make_folder(self.path)
@@ -220,24 +242,33 @@ class VersionedTable:
             raise UnknownVersion(f"version {version} is not in the history of {self.path}")
         return Commit(version=version, **json.loads(self._files.read_text(records[0])))
 
-    def _changes(self, commit: Commit) -> DataFrame:
+    def _changes(self, commit: Commit, after: int = -1) -> DataFrame:
         schema = widen(STORED_CHANGE, commit.schema)
-        if commit is self._before_first:
-            return self._no_rows(schema)
-        stored = self.spark.read.schema(schema).parquet(self.path, pathGlobFilter="*.parquet")
-        return stored.filter(F.col("version") <= commit.version).select(schema.names)
+        folders = [f"{self.path}/version={version}" for version in self.versions() if after < version <= commit.version]
+        reader = self.spark.read.schema(schema).options(basePath=self.path, pathGlobFilter="*.parquet")
+        return reader.parquet(*folders).select(schema.names) if folders else no_rows(self.spark, schema)
 
     def _rows(self, commit: Commit) -> DataFrame:
-        changes = self._changes(commit)
-        adds, removes = (changes.filter(F.col("change_type") == kind) for kind in (ADD, REMOVE))
-        if commit.removes_so_far == 0:
-            return adds.select(commit.schema.names)
-        if commit.removes_so_far <= MAX_BROADCAST_REMOVES:
-            return versions.snapshot_with_few_removes(adds, removes)
-        return versions.snapshot(changes)
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema)).limit(0)
+        return _net(*self._since_snapshot(commit, newest_snapshot=commit.version))
+
+    def _since_snapshot(self, commit: Commit, newest_snapshot: int) -> tuple[DataFrame, int]:
+        """The fewest changes that add up to a version, a snapshot's rows standing as adds, and how many are removes."""
+        saved = [version for version in self._files.partitions(self._snapshots, "version") if version <= newest_snapshot]
+        if not saved:
+            return self._changes(commit), commit.removes_so_far
+        start = self._commit_of(saved[-1])
+        rows = self.spark.read.schema(commit.schema).parquet(f"{self._snapshots}/version={start.version}")
+        adds = versions.as_changes(rows, ADD, KEPT).withColumn("version", F.lit(start.version))
+        return self._changes(commit, start.version).unionByName(adds), commit.removes_so_far - start.removes_so_far
+
+
+def _net(changes: DataFrame, removed_rows: int) -> DataFrame:
+    adds, removes = (changes.filter(F.col("change_type") == kind) for kind in (ADD, REMOVE))
+    if removed_rows == 0:
+        return adds.select(versions.row_columns(changes))
+    if removed_rows <= MAX_BROADCAST_REMOVES:
+        return versions.snapshot_with_few_removes(adds, removes)
+    return versions.snapshot(changes)
 
 
 def _row_counts() -> list[Column]:
