@@ -98,6 +98,9 @@ def medallion_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return followed.read()
 
 
+MEDALLION_LIVE_FEED_SQL = MEDALLION_END_TO_END_SQL
+
+
 def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to gold, then delete, screens, merge, time travel and trend lines; return the final gold."""
     corrections, watchlist = corrections_from_csv(spark, data_dir), load(spark, data_dir, "watchlist")

@@ -18,6 +18,8 @@ from barlake.sources.catalog import TABLES, table_path
 NAN = math.nan
 INF = math.inf
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def day(number: int) -> dt.date:
     """A date counted from Monday, 2022-01-03."""
