@@ -19,9 +19,10 @@ from barlake.plans.index import named_queries
 from barlake.reporting import report, report_history
 from barlake.schemas import BRONZE, GOLD, SYMBOL, SYMBOL_DAY
 from barlake.session import build_session
+from barlake.sources.commits import Commit
 from barlake.sources.csv_files import read_bars, read_corrections, read_lines
 from barlake.sources.tables import read_table
-from barlake.sources.versioned import Commit, ConcurrentCorrection, VersionedTable
+from barlake.sources.versioned import ConcurrentCorrection, VersionedTable
 from barlake.streaming import medallion
 from barlake.streaming.followers import start_tail
 from barlake.streaming.sinks import running
@@ -88,10 +89,10 @@ def replay(spark: SparkSession, args: Arguments) -> None:
     launcher.replay(read_lines(spark, args.archive).select("line"), args.lake.landing, args.waves, args.pause)
 
 
-@command(LAKE, INTERVAL)
+@command(LAKE, INTERVAL, argument("--extra-columns", 'fields after the seventh, e.g. "venue string"'))
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream landed CSV files into bronze."""
-    medallion.start_ingest(spark, args.lake, args.interval).awaitTermination()
+    medallion.start_ingest(spark, args.lake, args.interval, args.extra_columns).awaitTermination()
 
 
 @command(LAKE, INTERVAL)
@@ -220,7 +221,7 @@ def restore(spark: SparkSession, args: Arguments) -> None:
 def retain(spark: SparkSession, args: Arguments) -> None:
     """Copy gold with everything up to a version folded into that version."""
     gold = _gold(spark, args)
-    commits = gold.history()
+    commits = gold.history(with_stream_progress=True)
     report_history(retain_history(gold.changes(), commits, args.version, args.target).history())
 
 

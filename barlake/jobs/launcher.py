@@ -4,8 +4,8 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.jobs.maintenance import delete_big_moves, merge_corrections
@@ -112,10 +112,6 @@ def correct_while_streaming(
         for writer in writers:
             writer.result()
 
-    growth = F.col("rows_inserted") - F.col("rows_deleted")
-    return (
-        gold.history()
-        .withColumn("table_rows", F.sum(growth).over(Window.orderBy("version")))
-        .join(spark.createDataFrame(list(rows_read.items()), "version bigint, rows_read bigint"), "version", "left")
-        .drop("committed_at")
-    )
+    readings = pa.table({"version": list(rows_read), "rows_read": list(rows_read.values())})
+    counted = spark.createDataFrame(readings, "version bigint, rows_read bigint")
+    return gold.history().drop("committed_at").join(counted, "version", "left")

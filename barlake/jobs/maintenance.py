@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from barlake.operators.corrections import latest_restatements, names_a_day, type_corrections
 from barlake.operators.daily import aggregate_days
-from barlake.operators.merge import Match, deletes, replacements
+from barlake.operators.merge import Correction, Match, delete, replace
 from barlake.operators.repair import repair_bars
 from barlake.operators.screens import BIG_MOVE_LIMIT, is_big_move
 from barlake.operators.versions import DELETE, MERGE
 from barlake.schemas import MOVE, SYMBOL, SYMBOL_DAY
-from barlake.sources.versioned import Commit, VersionedTable
+from barlake.sources.commits import Commit
+from barlake.sources.versioned import VersionedTable
 
 
 class AmbiguousMatch(ValueError):
@@ -29,12 +30,12 @@ class MergeOutcome(NamedTuple):
 
 def delete_where(gold: VersionedTable, condition: str) -> Commit:
     """Delete the rows on which a SQL condition is true. Rows on which it is null stay."""
-    return gold.correct(DELETE, lambda rows: deletes(rows, condition), condition)
+    return gold.correct(DELETE, lambda rows: delete(rows, F.expr(condition)), condition)
 
 
 def delete_big_moves(gold: VersionedTable, limit: float = BIG_MOVE_LIMIT) -> Commit:
     """Delete the rows whose move is NaN or beyond `limit` either way. Rows without a move stay."""
-    return gold.correct(DELETE, lambda rows: deletes(rows, is_big_move(limit)), f"abs({MOVE}) > {limit:g}")
+    return gold.correct(DELETE, lambda rows: delete(rows, is_big_move(limit)), f"abs({MOVE}) > {limit:g}")
 
 
 def merge_corrections(
@@ -47,14 +48,14 @@ def merge_corrections(
     """
     corrections, attempts = type_corrections(records), []
 
-    def changes_for(rows: DataFrame) -> DataFrame:
+    def work_out(rows: DataFrame) -> Correction:
         match = Match(rows, corrections, keys, [MOVE])
         attempts.append(match)
         if strict and (example := match.ambiguous().select(*keys).first()):
             raise AmbiguousMatch(f"several corrections match the gold rows with {example.asDict()}")
-        return match.upserts()
+        return match.upsert()
 
-    commit = gold.correct(MERGE, changes_for, ", ".join(keys))
+    commit = gold.correct(MERGE, work_out, ", ".join(keys))
     return MergeOutcome(commit, attempts[-1].ambiguous())
 
 
@@ -62,14 +63,14 @@ def merge_restatements(gold: VersionedTable, records: DataFrame) -> MergeOutcome
     """Merge the last restatement of each symbol-day into that day only. Records that name no day are refused."""
     restatements = type_corrections(records.select("*", F.struct("*").alias("record")))
     latest = latest_restatements(restatements.drop("record"))
-    commit = gold.correct(MERGE, lambda rows: Match(rows, latest, SYMBOL_DAY, [MOVE]).upserts(), ", ".join(SYMBOL_DAY))
+    commit = gold.correct(MERGE, lambda rows: Match(rows, latest, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY))
     return MergeOutcome(commit, restatements.filter(~names_a_day()).select("record.*"))
 
 
 def insert_missing(gold: VersionedTable, records: DataFrame, keys: Sequence[str] = SYMBOL_DAY) -> Commit:
     """Add the corrections whose key gold lacks, and touch no row that is there."""
     corrections = type_corrections(records)
-    return gold.correct(MERGE, lambda rows: Match(rows, corrections, keys).inserts(), ", ".join(keys))
+    return gold.correct(MERGE, lambda rows: Match(rows, corrections, keys).insert(), ", ".join(keys))
 
 
 def backfill(gold: VersionedTable, bars: DataFrame) -> Commit:
@@ -78,4 +79,4 @@ def backfill(gold: VersionedTable, bars: DataFrame) -> Commit:
     Bars without a name or a date could never be replaced by a later run, so they are left out.
     """
     rebuilt = aggregate_days(repair_bars(bars.dropna(subset=["name", "date"])))
-    return gold.correct(MERGE, lambda rows: replacements(rows, rebuilt, SYMBOL_DAY), ", ".join(SYMBOL_DAY))
+    return gold.correct(MERGE, lambda rows: replace(rows, rebuilt, SYMBOL_DAY), ", ".join(SYMBOL_DAY))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from barlake.operators import versions
 from barlake.operators.screens import SCREEN_THRESHOLD, mark_screen, passes_screen
 from barlake.reporting import report_history
-from barlake.schemas import COMMIT
 from barlake.sources.versioned import VersionedTable
 
 
@@ -32,12 +31,13 @@ def audit_versions(table: VersionedTable, threshold: float = SCREEN_THRESHOLD) -
             F.count_if(passes_screen(threshold)).alias("screen_rows"),
         )
 
-    return table.history().join(reduce(DataFrame.unionByName, map(count_rows, table.versions())), "version")
+    counted = reduce(DataFrame.unionByName, map(count_rows, table.versions()))
+    return table.history().drop("table_rows").join(counted, "version")
 
 
 def retain_history(changes: DataFrame, commits: DataFrame, oldest_kept: int, path: str) -> VersionedTable:
     """Store a smaller copy of a history in which all versions up to `oldest_kept` are one. Older ones are unknown."""
     versions.require_version(commits, oldest_kept)
     folded = versions.fold_history(versions.committed(changes, commits), oldest_kept)
-    kept = commits.select(COMMIT.names).filter(F.col("version") >= oldest_kept)
+    kept = commits.filter(F.col("version") >= oldest_kept)
     return VersionedTable.from_history(path, folded, kept)

@@ -5,9 +5,9 @@ how much, on logarithms, and all symbols share it.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,10 @@ from barlake.schemas import SYMBOL
 GAP_CAP = 0.3
 GAP_FLOOR = 0.002
 
+# The regression's terms. `range` and `move` are how far a bar's gaps lie from its symbol's usual ones.
+FEATURES = ("1", "range", "move", "range * range", "move * move", "range * move")
+RIDGE_PENALTY = 1.0
+
 
 def estimate_volumes(bars: DataFrame, first_test_day: dt.date) -> DataFrame:
     """An `estimate` for each bar whose `role` is `gap` (its volume is missing) or `test` (its volume was held out).
@@ -39,24 +43,26 @@ def estimate_volumes(bars: DataFrame, first_test_day: dt.date) -> DataFrame:
     )
     overall = usual.entries.agg(*(_mean_over_bars(f"usual_{name}").alias(name) for name in traits)).first()
     usually = {name: F.coalesce(f"usual_{name}", F.lit(overall[name] or 0.0)) for name in traits}
-    wider, further = (F.coalesce(traits[name] - usually[name], F.lit(0.0)) for name in ("range", "move"))
-    features = [wider, further, wider * wider, further * further, wider * further]
-
-    log_volume = usually["level"]
-    if usual:
-        training = usual.join(keyed.filter(is_training)).select(
-            array_to_vector(F.array(*features)).alias("features"), (traits["level"] - usually["level"]).alias("label")
-        )
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-        terms = (weight * feature for weight, feature in zip(model.coefficients.toArray().tolist(), features))
-        log_volume += sum(terms, F.lit(model.intercept))
 
+    def with_deviations(rows: DataFrame) -> DataFrame:
+        deviations = {name: F.coalesce(value - usually[name], F.lit(0.0)) for name, value in traits.items()}
+        return usual.join(rows, "left").withColumns(deviations)
+
+    weights = _fit_ridge(with_deviations(keyed.filter(is_training)), FEATURES, "level")
+    log_volume = sum((weight * F.expr(feature) for weight, feature in zip(weights, FEATURES)), usually["level"])
     role = F.when(is_missing("volume"), "gap").when(has_volume & ~is_training, "test")
-    return usual.join(keyed.filter(role.isNotNull()), "left").select(
+    return with_deviations(keyed.filter(role.isNotNull())).select(
         "name", "date", role.alias("role"), "volume", F.exp(log_volume).alias("estimate")
     )
 
 
+def _fit_ridge(rows: DataFrame, features: Sequence[str], label: str) -> list[float]:
+    """Least-squares weights from one aggregate of products. The penalty keeps them small where the data is thin."""
+    products = (f"coalesce(sum({one} * {other}), 0D)" for one in features for other in (*features, label))
+    sums = np.reshape(rows.selectExpr(*products).first(), (len(features), -1))
+    return np.linalg.solve(sums[:, :-1] + RIDGE_PENALTY * np.eye(len(features)), sums[:, -1]).tolist()
+
+
 def _gap(one: str, other: str) -> Column:
     """The logarithm of the relative gap between two prices; null unless both are finite and above zero."""
     gap = F.abs(F.log(finite(one)) - F.log(finite(other)))

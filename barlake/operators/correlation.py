@@ -27,7 +27,10 @@ from barlake.operators.series import (
 from barlake.workspace import materialize, materialize_measured
 
 # Up to this many symbols, one bucket for all is less work than hashing them into many.
-MAX_UNHASHED_SYMBOLS = 20_000
+MAX_UNHASHED_SYMBOLS = 50_000
+
+# The mean size of a hashed bucket. Smaller ones need more bands, and larger ones more comparisons.
+BUCKET_SYMBOLS = 128
 
 # The bucket that all symbols can share. Hashed buckets are not negative.
 COMMON_BUCKET = -1
@@ -61,7 +64,7 @@ def most_correlated_pairs(
     gold: DataFrame,
     threshold: float,
     min_days: int = MIN_SHARED_DAYS,
-    block_symbols: int = BLOCK_SYMBOLS,
+    bucket_symbols: int = BUCKET_SYMBOLS,
     max_unhashed: int = MAX_UNHASHED_SYMBOLS,
     seed: int = 0,
 ) -> DataFrame:
@@ -73,9 +76,9 @@ def most_correlated_pairs(
     """
     series, measured = materialize_measured(move_series(gold, min_days), symbols=F.count("*"))
     if measured["symbols"] <= max_unhashed:
-        return _pairs_in_buckets(_in_common_bucket(series, F.lit(True)), threshold, min_days, block_symbols)
+        return _pairs_in_buckets(_in_common_bucket(series, F.lit(True)), threshold, min_days, BLOCK_SYMBOLS)
 
-    bits = max(1, math.ceil(math.log2(2 * measured["symbols"] / block_symbols)))
+    bits = max(1, round(math.log2(measured["symbols"] / bucket_symbols)))
     bands = _Bands.draw(trading_calendar(series, MIN_DAY_SHARE), bits, threshold, min_days, seed)
     hashed, measured = materialize_measured(
         series.mapInArrow(bands.assign, f"{series.schema.toDDL()}, buckets array<bigint>, ragged boolean"),
@@ -86,7 +89,7 @@ def most_correlated_pairs(
     )
     if measured["ragged"]:
         members = members.unionByName(_in_common_bucket(hashed, F.col("ragged")))
-    found = _pairs_in_buckets(members, threshold, min_days, block_symbols)
+    found = _pairs_in_buckets(members, threshold, min_days, BLOCK_SYMBOLS)
     return found.groupBy("name_a", "name_b", "shared_days").agg(F.max("correlation").alias("correlation"))
 
 

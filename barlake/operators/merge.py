@@ -1,7 +1,8 @@
-"""Deletes, merges and replacements, each worked out as the adds and removes to commit to a versioned table."""
+"""Deletes, merges and replacements, each worked out as a `Correction` to commit to a versioned table."""
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,19 @@ from barlake.operators.lookup import Lookup
 from barlake.operators.versions import ADD, DELETED, INSERTED, REMOVE, UPDATED, as_changes
 
 
+class Correction(NamedTuple):
+    """The adds and removes of a correction, and the rows that it leaves alone. Those are read only if needed."""
+
+    changes: DataFrame
+    kept: DataFrame
+
+    @classmethod
+    def exchanging(cls, old: DataFrame, new: DataFrame, kept: DataFrame) -> "Correction":
+        """Delete the `old` rows and insert the `new` ones."""
+        removes, adds = as_changes(old, REMOVE, DELETED), as_changes(new, ADD, INSERTED)
+        return cls(removes.unionByName(adds, allowMissingColumns=True), kept)
+
+
 class Match:
     """Source rows matched to a target's rows on key columns. Keys compare exactly and null never matches.
 
@@ -25,7 +39,7 @@ class Match:
 
     def pairs(self) -> DataFrame:
         """The target rows that would be overwritten, each with `new_<column>` for the `overwrite` columns."""
-        return self._offered.join(self._target).filter(F.col("source_rows") == 1).drop("source_rows")
+        return self._offered.join(self._target).filter("source_rows = 1").drop("source_rows")
 
     def unmatched(self) -> DataFrame:
         """The source rows whose key the target lacks, repeats included."""
@@ -33,26 +47,24 @@ class Match:
 
     def ambiguous(self) -> DataFrame:
         """The source rows that are refused. `source_rows` says how many share the key."""
-        return self._found.join(self._source).filter(F.col("source_rows") > 1)
+        return self._found.join(self._source).filter("source_rows > 1")
 
-    def updates(self) -> DataFrame:
-        """A remove and an add for each overwritten row, even if its values stay the same."""
+    def insert(self) -> Correction:
+        """Insert the unmatched source rows, with those of their columns that the target has."""
+        shared = [name for name in self._target.columns if name in self._source.columns]
+        return Correction(as_changes(self.unmatched().select(shared), ADD, INSERTED), self._target)
+
+    def upsert(self) -> Correction:
+        """`insert`, and update each overwritten row, even if its values stay the same."""
         old = self._target.columns
         new = [F.col(f"new_{name}").alias(name) if name in self._overwrite else name for name in old]
         sides = [
             F.struct(F.lit(change_type).alias("change_type"), F.lit(UPDATED).alias("change_action"), *columns)
             for change_type, columns in ((REMOVE, old), (ADD, new))
         ]
-        return self.pairs().select(F.inline(F.array(*sides)))
-
-    def inserts(self) -> DataFrame:
-        """An add for each unmatched source row, with those of its columns that the target has."""
-        shared = [name for name in self._target.columns if name in self._source.columns]
-        return as_changes(self.unmatched().select(shared), ADD, INSERTED)
-
-    def upserts(self) -> DataFrame:
-        """The updates and the inserts."""
-        return self.updates().unionByName(self.inserts(), allowMissingColumns=True)
+        updates = self.pairs().select(F.inline(F.array(*sides)))
+        kept = self._offered.join(self._target, "left").filter("source_rows IS DISTINCT FROM 1").select(old)
+        return Correction(updates.unionByName(self.insert().changes, allowMissingColumns=True), kept)
 
     @cached_property
     def _offered(self) -> Lookup:
@@ -66,23 +78,24 @@ class Match:
         return Lookup(on_both_sides.select(*self._keys, "source_rows").distinct(), self._keys)
 
 
-def deletes(target: DataFrame, condition: Column | str) -> DataFrame:
-    """A remove for each row on which the condition is true. Rows on which it is null stay."""
-    return as_changes(target.filter(condition), REMOVE, DELETED)
+def delete(target: DataFrame, condition: Column) -> Correction:
+    """Delete the rows on which a deterministic condition is true. Rows on which it is null stay."""
+    removes = as_changes(target.filter(condition), REMOVE, DELETED)
+    return Correction(removes, target.filter(~condition.eqNullSafe(True)))
 
 
-def replacements(
+def replace(
     target: DataFrame,
     source: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> DataFrame:
-    """Remove all target rows that have a key of the source, null being a value, and add the source's rows.
+) -> Correction:
+    """Delete all target rows that have a key of the source, null being a value, and insert the source's rows.
 
-    With `combine`, what is added is that function of the removed rows and the source's rows together.
+    With `combine`, what is inserted is that function of the deleted rows and the source's rows together.
     """
     incoming = Lookup(source, keys)
     old, new = incoming.join(target, "left_semi"), incoming.entries
     if combine:
         new = combine(old.unionByName(new))
-    return as_changes(old, REMOVE, DELETED).unionByName(as_changes(new, ADD, INSERTED), allowMissingColumns=True)
+    return Correction.exchanging(old, new, kept=incoming.join(target, "left_anti"))

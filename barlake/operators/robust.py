@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barlake.functions.values import is_finite
 from barlake.operators.iterate import MAX_ROWS_IN_TASK, solve_per_symbol
 from barlake.operators.screens import BIG_MOVE_LIMIT
-from barlake.operators.trends import MIN_TIMESTAMPS, TREND_ORIGIN, trend_points
+from barlake.operators.trends import TREND_ORIGIN, aggregate_well_founded, trend_points
 from barlake.schemas import MOVE
 
 MIN_VALUES = 30
@@ -54,15 +54,10 @@ def fit_robust_trends(
 ) -> DataFrame:
     """Each symbol's trend line with the least Huber `loss`, in which residuals beyond `cutoff` count only linearly."""
     points = trend_points(gold, origin)
-    eligible = (
-        points.groupBy("name")
-        .agg(F.count("*").alias("points"), F.count_distinct("timestamp").alias("timestamps"))
-        .filter(F.col("timestamps") >= MIN_TIMESTAMPS)
-    )
     slope, intercept, loss = (F.col("result")[at] for at in range(3))
     return (
         solve_per_symbol(points.select("name", "x", MOVE), _HuberFit(cutoff), max_rows_in_task)
-        .join(eligible, "name")
+        .join(aggregate_well_founded(points), "name")
         .select(
             "name",
             "points",

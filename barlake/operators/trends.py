@@ -17,6 +17,7 @@ from barlake.operators.daily import usable_moves
 from barlake.operators.lookup import Lookup
 from barlake.operators.screens import BIG_MOVE_LIMIT, is_big_move, select_symbols
 from barlake.schemas import MOVE, SYMBOL
+from barlake.workspace import materialize_measured
 
 # Slopes are per day, and intercepts are a line's value at this date's midnight UTC.
 TREND_ORIGIN = dt.date(2022, 1, 1)
@@ -93,9 +94,7 @@ def backtest_trends(gold: DataFrame, first_test_day: dt.date) -> DataFrame:
     """Per symbol, the mean absolute error on later points of its earlier points' line and of their plain average."""
     points = trend_points(gold)
     is_training = F.col("timestamp") < midnight(F.lit(first_test_day))
-    lines = _well_founded_lines(
-        points.filter(is_training), F.count("*").alias("train_points"), F.avg(MOVE).alias("average")
-    )
+    lines = _well_founded_lines(points.filter(is_training), F.avg(MOVE).alias("average"))
 
     def error_of(prediction: Column) -> Column:
         error = F.avg(F.abs(F.col(MOVE) - prediction))
@@ -104,7 +103,7 @@ def backtest_trends(gold: DataFrame, first_test_day: dt.date) -> DataFrame:
     return (
         Lookup(lines, SYMBOL)
         .join(points.filter(~is_training))
-        .groupBy("name", "train_points")
+        .groupBy("name", F.col("points").alias("train_points"))
         .agg(
             F.count("*").alias("test_points"),
             error_of(_on_line("x")).alias("trend_error"),
@@ -113,19 +112,27 @@ def backtest_trends(gold: DataFrame, first_test_day: dt.date) -> DataFrame:
     )
 
 
+def aggregate_well_founded(points: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `points` and the aggregates of each symbol that has at least `MIN_TIMESTAMPS` different timestamps.
+
+    Counting those would shuffle every point. Instead each timestamp sets one of 64 bits, and enough set bits prove
+    enough timestamps. Only the few symbols that this leaves in doubt are counted.
+    """
+    proven = F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(hash(timestamp), 64)))) >= {MIN_TIMESTAMPS}")
+    symbols = points.groupBy("name").agg(F.count("*").alias("points"), *aggregates, proven.alias("proven"))
+    symbols, measured = materialize_measured(
+        symbols.filter(F.col("points") >= MIN_TIMESTAMPS), in_doubt=F.count_if(~F.col("proven"))
+    )
+    if measured["in_doubt"]:
+        in_doubt = Lookup(symbols.filter(~F.col("proven")).select("name"), SYMBOL)
+        counted = in_doubt.join(points.select("name", "timestamp")).distinct().groupBy("name").count()
+        symbols = symbols.join(counted.filter(F.col("count") < MIN_TIMESTAMPS), "name", "left_anti")
+    return symbols.drop("proven")
+
+
 def _well_founded_lines(points: DataFrame, *extra: Column) -> DataFrame:
     line = line_fit(MOVE, "x")
-    return (
-        points.groupBy("name")
-        .agg(
-            F.count_distinct("timestamp").alias("timestamps"),
-            line.slope.alias("slope"),
-            line.intercept.alias("intercept"),
-            *extra,
-        )
-        .filter(F.col("timestamps") >= MIN_TIMESTAMPS)
-        .drop("timestamps")
-    )
+    return aggregate_well_founded(points, line.slope.alias("slope"), line.intercept.alias("intercept"), *extra)
 
 
 def _on_line(x: Column | str) -> Column:

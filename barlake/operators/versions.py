@@ -11,14 +11,15 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.operators.lookup import shuffle_partitions
 from barlake.schemas import COMMIT
 
 ADD, REMOVE = "add", "remove"
 
-# Why a row was added or removed, in the optional column `change_action`.
-APPENDED, INSERTED, UPDATED, DELETED = "appended", "inserted", "updated", "deleted"
+# What happened to a row, in the optional column `change_action`.
+APPENDED, INSERTED, UPDATED, DELETED, KEPT = "appended", "inserted", "updated", "deleted", "kept"
 
 # Operations, as the history names them. Appends do not depend on what the table holds.
 WRITE, STREAMING_UPDATE, DELETE, MERGE, RESTORE = "WRITE", "STREAMING UPDATE", "DELETE", "MERGE", "RESTORE"
@@ -29,14 +30,22 @@ BOOKKEEPING = ("version", "change_type", "change_action")
 # The most copies of one row that are written out without spreading them over several tasks.
 COPIES_PER_SHARE = 50_000
 
+# The most removed rows whose 8-byte hashes are broadcast.
+MAX_BROADCAST_REMOVES = 1_000_000
+
 
 class UnknownVersion(LookupError):
     """The version was never committed, or is no longer kept."""
 
 
-def row_columns(changes: DataFrame) -> list[str]:
+def row_schema(changes: DataFrame) -> StructType:
     """The table's own columns."""
-    return [name for name in changes.columns if name not in BOOKKEEPING]
+    return StructType([field for field in changes.schema if field.name not in BOOKKEEPING])
+
+
+def row_columns(changes: DataFrame) -> list[str]:
+    """The names of the table's own columns."""
+    return row_schema(changes).names
 
 
 def as_changes(rows: DataFrame, change_type: str, action: str) -> DataFrame:
@@ -46,7 +55,7 @@ def as_changes(rows: DataFrame, change_type: str, action: str) -> DataFrame:
 
 def change_weight() -> Column:
     """1 for an added row, -1 for a removed one and 0 for anything else."""
-    return F.when(F.col("change_type") == ADD, 1).when(F.col("change_type") == REMOVE, -1).otherwise(0)
+    return F.expr(f"CASE change_type WHEN '{ADD}' THEN 1 WHEN '{REMOVE}' THEN -1 ELSE 0 END")
 
 
 def copies_held(version: int | None = None) -> Column:
@@ -79,17 +88,21 @@ def snapshot(changes: DataFrame, version: int | None = None) -> DataFrame:
     return repeat_rows(changes.groupBy(*row_columns(changes)).agg(copies_held().alias("copies")))
 
 
-def snapshot_with_few_removes(adds: DataFrame, removes: DataFrame) -> DataFrame:
-    """`snapshot` of both kinds of changes, shuffling only the rows that some version removed.
+def net_changes(changes: DataFrame, removed_rows: int) -> DataFrame:
+    """`snapshot` for a caller who knows how many of the changes are removes. With few, most rows are not shuffled.
 
-    A 64-bit hash of each removed row is broadcast, so the caller must know that there are few. Rows with another hash
-    pass straight through. The rest are netted on their real values, which makes a collision harmless.
+    A 64-bit hash of each removed row is broadcast, and rows with another hash pass straight through. The rest are
+    netted on their real values, which makes a collision harmless.
     """
-    columns = row_columns(adds)
-    removed = F.broadcast(removes.select(F.xxhash64(*columns).alias("removed_hash")))
-    same_hash = F.xxhash64(*columns) == F.col("removed_hash")
+    if removed_rows > MAX_BROADCAST_REMOVES:
+        return snapshot(changes)
+    adds, removes = (changes.filter(f"change_type = '{kind}'") for kind in (ADD, REMOVE))
+    if not removed_rows:
+        return adds.drop(*BOOKKEEPING)
+    row_hash = F.xxhash64(*row_columns(changes))
+    removed, same_hash = F.broadcast(removes.select(row_hash.alias("removed"))), row_hash == F.col("removed")
     contested = adds.join(removed, same_hash, "left_semi").unionByName(removes)
-    return adds.join(removed, same_hash, "left_anti").select(columns).unionByName(snapshot(contested))
+    return adds.join(removed, same_hash, "left_anti").drop(*BOOKKEEPING).unionByName(snapshot(contested))
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to stored gold only the corrections for symbol-days that it lacks; return the added rows."""
     gold = stored_gold(spark, data_dir)
     commit = maintenance.insert_missing(gold, load(spark, data_dir, "corrections"))
-    return gold.changes().filter(F.col("version") == commit.version).select(GOLD.names)
+    return gold.changes(after=commit.read_version).select(GOLD.names)
 
 
 MERGE_INSERT_ONLY_SQL = f"SELECT * FROM {sql.typed('corrections')} ANTI JOIN {sql.GOLD_DAYS} USING (name, timestamp)"

@@ -122,7 +122,7 @@ def restore_version(spark: SparkSession, data_dir: str, version: int = PAST_VERS
     """Bring a stored copy of the table back to a past version; return the changes of the commit that does it."""
     table = VersionedTable.from_history(scratch_path(spark, "gold"), *_history(spark, data_dir))
     commit = table.restore(version)
-    return table.changes().filter(F.col("version") == commit.version).select("change_type", *GOLD.names)
+    return table.changes(after=commit.read_version).select("change_type", *GOLD.names)
 
 
 RESTORE_VERSION_SQL = f"""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.parsing import CSV_DIALECT
-from barlake.schemas import BRONZE, CORRECTIONS
+from barlake.schemas import BRONZE, CORRECTIONS, widen
 from barlake.sources.files import Files
 
 BAR_FILES = {**CSV_DIALECT, "recursiveFileLookup": "true"}
@@ -24,10 +25,14 @@ def read_bars(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BRONZE).options(**BAR_FILES).csv(path)
 
 
-def follow_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_bars` as a stream of the files that land in a folder, which is created if needed."""
+def follow_bars(spark: SparkSession, folder: str, extra_columns: str | None = None) -> DataFrame:
+    """`read_bars` as a stream of the files that land in a folder, which is created if needed.
+
+    Fields after the seventh are ignored, unless `extra_columns` declares them, as in "adj_close float, venue string".
+    """
     Files(spark, folder).make_folder(folder)
-    return spark.readStream.schema(BRONZE).options(**BAR_FILES).csv(folder)
+    schema = widen(BRONZE, StructType.fromDDL(extra_columns)) if extra_columns else BRONZE
+    return spark.readStream.schema(schema).options(**BAR_FILES).csv(folder)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,84 +2,40 @@
 
 Each `version=N` folder holds the rows that the version added and removed, and one JSON record about it. A writer
 fills a hidden folder and renames it into place, so batch and stream readers see a version whole or not at all. Files
-are never rewritten: a correction costs only the rows it changes, and every earlier version stays readable.
+are never changed, so every earlier version stays readable.
 
-A read nets removes against adds. `save_snapshot` stores that result beside the versions, and reads then start from it.
+A small correction costs only the rows it changes, and reads net them out. Once corrections have removed a good share
+of the rows, the table is stored afresh as a snapshot beside the versions, and reads start from there.
 
 The file system must rename folders atomically, as HDFS, POSIX and object stores with real folders do.
 """
 
-import datetime as dt
-import json
 import posixpath
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructType
 
 from barlake.operators import versions
-from barlake.operators.versions import ADD, APPENDED, APPENDS, REMOVE, UPDATED, UnknownVersion
-from barlake.schemas import CHANGE, COMMIT, GOLD, struct, widen
+from barlake.operators.merge import Correction
+from barlake.operators.versions import ADD, APPENDED, APPENDS, KEPT, UnknownVersion
+from barlake.schemas import CHANGE, GOLD, struct, widen
+from barlake.sources.commits import HISTORY, Commit, StreamBatch, commit_records, count_changes
 from barlake.sources.files import Files
 from barlake.sources.tables import no_rows
 
 STORED_CHANGE = widen(CHANGE, struct(change_action=StringType()))
-HISTORY = widen(
-    COMMIT,
-    struct(read_version=LongType(), rows_inserted=LongType(), rows_updated=LongType(), rows_deleted=LongType()),
-)
 
-# Up to this many removed rows, a read broadcasts their 8-byte hashes instead of shuffling the table.
-MAX_BROADCAST_REMOVES = 2_000_000
+# A snapshot is saved when the rows removed since the last one exceed this share of the table.
+SNAPSHOT_SHARE = 0.1
 
 # How often a correction is worked out anew after losing the race against another one.
 MAX_ATTEMPTS = 5
 
-KEPT = "kept"
-
 
 class ConcurrentCorrection(RuntimeError):
-    """Other corrections kept changing the rows that this one had read."""
-
-
-class StreamBatch(NamedTuple):
-    """One micro-batch of one stream. A table takes each at most once."""
-
-    stream_id: str
-    batch_id: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The record of one version.
-
-    `read_version` is the version from which a correction was worked out. The last three fields describe the table as
-    a whole, so nothing but the history has to read earlier records.
-    """
-
-    version: int
-    committed_at: str
-    operation: str
-    parameters: str | None = None
-    batch_id: int | None = None
-    read_version: int | None = None
-    rows_inserted: int = 0
-    rows_updated: int = 0
-    rows_deleted: int = 0
-    removes_so_far: int = 0
-    last_batch_ids: dict[str, int] = field(default_factory=dict)
-    schema_json: str = StructType().json()
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(json.loads(self.schema_json))
-
-    def covers(self, batch: StreamBatch | None) -> bool:
-        """Whether this version or an earlier one took the batch."""
-        return batch is not None and batch.batch_id <= self.last_batch_ids.get(batch.stream_id, -1)
+    """Another correction changed the table after this one had read it."""
 
 
 class VersionedTable:
@@ -94,28 +50,22 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self._snapshots = f"{self.path}/_snapshots"
         self._files = Files(spark, self.path)
-        self._before_first = Commit(version=-1, committed_at="", operation="", schema_json=schema.json())
+        self._before_first = Commit(version=-1, schema_json=schema.json())
 
     @classmethod
     def from_history(cls, path: str, changes: DataFrame, commits: DataFrame) -> "VersionedTable":
         """Store a whole history as a new table, all or nothing. Changes of uncommitted versions are left out."""
-        table = cls(changes.sparkSession, path, changes.select(versions.row_columns(changes)).schema)
+        spark, schema = changes.sparkSession, versions.row_schema(changes)
+        table = cls(spark, path, schema)
         known = changes.join(commits.select("version", "operation"), "version")
         if "change_action" not in changes.columns:
             was_appended = F.col("operation").isin(*APPENDS) & (F.col("change_type") == ADD)
             known = known.withColumn("change_action", F.when(was_appended, APPENDED))
-        known = known.drop("operation")
         with table._files.staging(posixpath.dirname(table.path) or ".") as staging:
             staged = f"{staging}/table"
-            known.hint("rebalance", "version").write.partitionBy("version").parquet(staged)
-            counts = table.spark.read.schema(known.schema).parquet(staged).groupBy("version").agg(*_row_counts())
-            records = (
-                commits.join(counts, "version", "left")
-                .fillna(0, counts.columns)
-                .withColumn("removes_so_far", F.sum(F.expr("rows_updated + rows_deleted")).over(Window.orderBy("version")))
-                .withColumn("schema_json", F.lit(table._before_first.schema_json))
-            )
-            writer = records.repartition(table.spark.sparkContext.defaultParallelism, "version").write.mode("append")
+            known.drop("operation").write.partitionBy("version").parquet(staged)
+            records = commit_records(spark.read.schema(STORED_CHANGE).parquet(staged), commits, schema)
+            writer = records.repartition(spark.sparkContext.defaultParallelism, "version").write.mode("append")
             writer.partitionBy("version").json(staged, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             if not table._files.publish(staged, table.path):
                 raise FileExistsError(f"{path} already exists")
@@ -125,35 +75,26 @@ class VersionedTable:
         """The committed versions, oldest first."""
         return self._files.partitions(self.path, "version")
 
-    def history(self) -> DataFrame:
-        """One row per version: its operation, and the rows it inserted, updated and deleted."""
-        if not self._files.exists(self.path):
-            return no_rows(self.spark, HISTORY)
-        return self.spark.read.schema(HISTORY).json(self.path, pathGlobFilter="*.json").select(HISTORY.names)
+    def history(self, with_stream_progress: bool = False) -> DataFrame:
+        """One row per version: its operation and row counts, and on request each stream's `last_batch_ids`."""
+        progress = struct(last_batch_ids=MapType(StringType(), LongType()))
+        schema = widen(HISTORY, progress) if with_stream_progress else HISTORY
+        return self._scan("json", schema, self.versions())
 
-    def changes(self, version: int | None = None) -> DataFrame:
-        """All adds and removes up to a version, by default the newest. Later commits never show up in the result."""
-        return self._changes(self._commit_of(version))
+    def changes(self, version: int | None = None, after: int = -1) -> DataFrame:
+        """The adds and removes after one version and up to another: by default all that are committed so far."""
+        return self._changes(self._commit_of(version), after)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows at a version, by default the newest. An unknown version is an error."""
+        """The rows at a version, by default the newest so far. An unknown version is an error."""
         return self._rows(self._commit_of(version))
 
     def read_with_actions(self, version: int) -> DataFrame:
         """The rows at a version, each with the `action` by which that version wrote it, or `kept` if it did not."""
-        commit = self._commit_of(version)
-        changes, removes = self._since_snapshot(commit, newest_snapshot=version - 1)
-        was_written = (F.col("version") == version) & (F.col("change_type") == ADD)
-        return _net(changes.withColumn("action", F.when(was_written, F.col("change_action")).otherwise(KEPT)), removes)
-
-    def save_snapshot(self) -> None:
-        """Store the newest version's rows in files of even size. It is worth it after many versions or a big delete."""
-        head = self._commit_of(None)
-        target = f"{self._snapshots}/version={head.version}"
-        if head is not self._before_first and not self._files.exists(target):
-            with self._files.staging(self._snapshots) as staged:
-                self._rows(head).hint("rebalance").write.parquet(staged)
-                self._files.publish(staged, target)
+        commit, base = self._commit_of(version), self._last_snapshot(version - 1)
+        action = F.expr(f"if(version = {version} AND change_type = '{ADD}', change_action, '{KEPT}')")
+        changes = self._changes_from(base, commit).withColumn("action", action)
+        return versions.net_changes(changes, commit.removes_so_far - base.removes_so_far)
 
     def follow_changes(self) -> DataFrame:
         """The adds and removes of all versions, past and future, as a stream."""
@@ -164,130 +105,123 @@ class VersionedTable:
         stored = self.spark.readStream.schema(version_last).parquet(self.path, pathGlobFilter="*.parquet")
         return stored.select(schema.names)
 
-    def follow_appends(self, after_version: int = -1) -> DataFrame:
-        """The appended rows with their versions, as a stream. Deletes and merges pass by unseen."""
-        is_wanted = (F.col("version") > after_version) & (F.col("change_action") == APPENDED)
-        return self.follow_changes().filter(is_wanted).drop("change_type", "change_action")
+    def follow_appends(self, after: int = -1) -> DataFrame:
+        """The rows appended after a version, with their own, as a stream. Deletes and merges pass by unseen."""
+        appended = self.follow_changes().filter(f"version > {after} AND change_action = '{APPENDED}'")
+        return appended.drop("change_type", "change_action")
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> Commit | None:
         """Add rows as one new version. A stream's batch that the table already has is skipped, giving no commit."""
         operation = versions.STREAMING_UPDATE if batch else versions.WRITE
-        return self._transact(operation, lambda _: versions.as_changes(rows, ADD, APPENDED), None, batch)
+        return self._commit(self._commit_of(None), versions.as_changes(rows, ADD, APPENDED), operation, batch=batch)
 
     def correct(
         self,
         operation: str,
-        changes_for: Callable[[DataFrame], DataFrame],
+        work_out: Callable[[DataFrame], Correction],
         parameters: str | None = None,
         batch: StreamBatch | None = None,
     ) -> Commit | None:
-        """Commit as one new version the changes that `changes_for` works out from the current rows.
+        """Commit as one new version what `work_out` makes of the current rows. It may be called more than once.
 
-        The function may be called more than once. A stream's batch that the table already has is skipped.
+        A stream's batch that the table already has is skipped, giving no commit.
         """
-        return self._transact(operation, lambda base: changes_for(self._rows(base)), parameters, batch)
+        for attempts_left in reversed(range(MAX_ATTEMPTS)):
+            head = self._commit_of(None)
+            correction = work_out(self._rows(head))
+            try:
+                commit = self._commit(head, correction.changes, operation, parameters, batch)
+                break
+            except ConcurrentCorrection:
+                if not attempts_left:
+                    raise
+        if commit and self._needs_snapshot(commit):
+            added = self._changes(commit, head.version).filter(f"change_type = '{ADD}'").drop(*versions.BOOKKEEPING)
+            self._save_snapshot(commit, added.unionByName(correction.kept, allowMissingColumns=True))
+        return commit
 
     def restore(self, version: int) -> Commit:
         """Commit a new version with the content of an earlier one. The versions in between stay readable."""
-        self._commit_of(version)
-        return self._transact(
-            versions.RESTORE,
-            lambda base: versions.restoring_changes(self._changes(base), version),
-            f"version = {version}",
-        )
-
-    def _transact(
+        wanted, head = self._commit_of(version), self._commit_of(None)
+        changes = versions.restoring_changes(self._changes_from(self._last_snapshot(version), head), version)
+        commit = self._commit(head, changes, versions.RESTORE, f"version = {version}")
+        # In a history from elsewhere a row may have surplus removes, which would otherwise cancel the restoring adds.
+        appended = self.changes(commit.version - 1, after=head.version).drop(*versions.BOOKKEEPING)
+        self._save_snapshot(commit, appended.unionByName(self._rows(wanted), allowMissingColumns=True))
+        return commit
+
+    def save_snapshot(self) -> None:
+        """Store the current rows in files of even size, which pays after many small appends."""
+        head = self._commit_of(None)
+        if self._last_snapshot(head.version) != head:
+            self._save_snapshot(head, self._rows(head).hint("rebalance"))
+
+    def _commit(
         self,
+        head: Commit,
+        changes: DataFrame,
         operation: str,
-        changes_at: Callable[[Commit], DataFrame],
-        parameters: str | None,
+        parameters: str | None = None,
         batch: StreamBatch | None = None,
     ) -> Commit | None:
-        for _ in range(MAX_ATTEMPTS):
-            head = self._commit_of(None)
-            if head.covers(batch):
-                return None
-            changes, counts = changes_at(head), Observation()
-            details = {
-                "operation": operation,
-                "parameters": parameters,
-                "read_version": None if operation in APPENDS else head.version,
-            }
-            with self._files.staging(self.path) as staged:
-                changes.observe(counts, *_row_counts()).write.parquet(staged)
-                schema = changes.select(versions.row_columns(changes)).schema
-                while True:
-                    commit = _successor(head, schema, batch, **details, **counts.get)
-                    if self._publish(staged, commit):
-                        return commit
-                    head = self._commit_of(commit.version)
-                    if head.covers(batch) or (operation not in APPENDS and head.operation not in APPENDS):
-                        break
-        raise ConcurrentCorrection(f"{operation} on {self.path} lost against other corrections {MAX_ATTEMPTS} times")
-
-    def _publish(self, staged: str, commit: Commit) -> bool:
-        record = asdict(commit)
-        del record["version"]
-        self._files.write_text(f"{staged}/commit.json", json.dumps(record))
-        return self._files.publish(staged, f"{self.path}/version={commit.version}")
+        """Write the changes once and publish them as the first free version after `head`."""
+        if head.covers(batch):
+            return None
+        is_correction, counts = operation not in APPENDS, Observation()
+        details = {"operation": operation, "parameters": parameters, "read_version": head.version if is_correction else None}
+        with self._files.staging(self.path) as staged:
+            changes.observe(counts, *count_changes()).write.parquet(staged)
+            while not head.covers(batch):
+                commit = head.successor(versions.row_schema(changes), counts.get, batch, **details)
+                self._files.write_text(f"{staged}/commit.json", commit.to_json())
+                if self._files.publish(staged, f"{self.path}/version={commit.version}"):
+                    return commit
+                head = self._commit_of(commit.version)
+                if is_correction and head.operation not in APPENDS:
+                    raise ConcurrentCorrection(f"{head.operation} became version {head.version} of {self.path} first")
+        return None
 
     def _commit_of(self, version: int | None) -> Commit:
         if version is None:
             known = self.versions()
-            if not known:
-                return self._before_first
-            version = known[-1]
+            return self._commit_of(known[-1]) if known else self._before_first
         records = self._files.matches(f"{self.path}/version={version}/*.json")
         if not records:
             raise UnknownVersion(f"version {version} is not in the history of {self.path}")
-        return Commit(version=version, **json.loads(self._files.read_text(records[0])))
-
-    def _changes(self, commit: Commit, after: int = -1) -> DataFrame:
-        schema = widen(STORED_CHANGE, commit.schema)
-        folders = [f"{self.path}/version={version}" for version in self.versions() if after < version <= commit.version]
-        reader = self.spark.read.schema(schema).options(basePath=self.path, pathGlobFilter="*.parquet")
-        return reader.parquet(*folders).select(schema.names) if folders else no_rows(self.spark, schema)
+        return Commit.from_json(version, self._files.read_text(records[0]))
+
+    def _scan(self, file_format: str, schema: StructType, wanted: list[int]) -> DataFrame:
+        if not wanted:
+            return no_rows(self.spark, schema)
+        folders = [f"{self.path}/version={version}" for version in wanted]
+        options = {"basePath": self.path, "pathGlobFilter": f"*.{file_format}"}
+        return self.spark.read.load(folders, file_format, schema, **options).select(schema.names)
+
+    def _changes(self, commit: Commit, after: int) -> DataFrame:
+        wanted = [version for version in self.versions() if after < version <= commit.version]
+        return self._scan("parquet", widen(STORED_CHANGE, commit.schema), wanted)
+
+    def _changes_from(self, base: Commit, commit: Commit) -> DataFrame:
+        """The changes up to a version, with the snapshot at `base` standing as adds for all that came before it."""
+        later = self._changes(commit, base.version)
+        if base is self._before_first:
+            return later
+        rows = self.spark.read.schema(commit.schema).parquet(f"{self._snapshots}/version={base.version}")
+        return later.unionByName(versions.as_changes(rows, ADD, KEPT).withColumn("version", F.lit(base.version)))
 
     def _rows(self, commit: Commit) -> DataFrame:
-        return _net(*self._since_snapshot(commit, newest_snapshot=commit.version))
-
-    def _since_snapshot(self, commit: Commit, newest_snapshot: int) -> tuple[DataFrame, int]:
-        """The fewest changes that add up to a version, a snapshot's rows standing as adds, and how many are removes."""
-        saved = [version for version in self._files.partitions(self._snapshots, "version") if version <= newest_snapshot]
-        if not saved:
-            return self._changes(commit), commit.removes_so_far
-        start = self._commit_of(saved[-1])
-        rows = self.spark.read.schema(commit.schema).parquet(f"{self._snapshots}/version={start.version}")
-        adds = versions.as_changes(rows, ADD, KEPT).withColumn("version", F.lit(start.version))
-        return self._changes(commit, start.version).unionByName(adds), commit.removes_so_far - start.removes_so_far
-
-
-def _net(changes: DataFrame, removed_rows: int) -> DataFrame:
-    adds, removes = (changes.filter(F.col("change_type") == kind) for kind in (ADD, REMOVE))
-    if removed_rows == 0:
-        return adds.select(versions.row_columns(changes))
-    if removed_rows <= MAX_BROADCAST_REMOVES:
-        return versions.snapshot_with_few_removes(adds, removes)
-    return versions.snapshot(changes)
-
-
-def _row_counts() -> list[Column]:
-    is_update = F.col("change_action").eqNullSafe(UPDATED)
-    is_add, is_remove = F.col("change_type") == ADD, F.col("change_type") == REMOVE
-    return [
-        F.count_if(is_add & ~is_update).alias("rows_inserted"),
-        F.count_if(is_remove & is_update).alias("rows_updated"),
-        F.count_if(is_remove & ~is_update).alias("rows_deleted"),
-    ]
-
-
-def _successor(head: Commit, schema: StructType, batch: StreamBatch | None, **details) -> Commit:
-    return Commit(
-        version=head.version + 1,
-        committed_at=dt.datetime.now(dt.UTC).isoformat(),
-        batch_id=batch.batch_id if batch else None,
-        removes_so_far=head.removes_so_far + details["rows_updated"] + details["rows_deleted"],
-        last_batch_ids=head.last_batch_ids | ({batch.stream_id: batch.batch_id} if batch else {}),
-        schema_json=widen(head.schema, schema).json(),
-        **details,
-    )
+        base = self._last_snapshot(commit.version)
+        return versions.net_changes(self._changes_from(base, commit), commit.removes_so_far - base.removes_so_far)
+
+    def _last_snapshot(self, at_most: int) -> Commit:
+        saved = [version for version in self._files.partitions(self._snapshots, "version") if version <= at_most]
+        return self._commit_of(saved[-1]) if saved else self._before_first
+
+    def _needs_snapshot(self, commit: Commit) -> bool:
+        removed = commit.removes_so_far - self._last_snapshot(commit.version).removes_so_far
+        return removed > SNAPSHOT_SHARE * commit.table_rows
+
+    def _save_snapshot(self, commit: Commit, rows: DataFrame) -> None:
+        with self._files.staging(self._snapshots) as staged:
+            rows.write.parquet(staged)
+            self._files.publish(staged, f"{self._snapshots}/version={commit.version}")

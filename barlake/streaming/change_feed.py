@@ -9,13 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from barlake.operators.lookup import Lookup
-from barlake.operators.versions import ADD, DELETED, INSERTED, MERGE, REMOVE, STREAMING_UPDATE, as_changes
+from barlake.operators.merge import Correction
+from barlake.operators.versions import ADD, MERGE, STREAMING_UPDATE
 from barlake.schemas import GOLD, struct, widen
-from barlake.sources.versioned import StreamBatch, VersionedTable
+from barlake.sources.commits import StreamBatch
+from barlake.sources.versioned import VersionedTable
 from barlake.streaming.sinks import BatchHandler, start_batches
 
 FOLLOWED_APPENDS = widen(struct(source_version=LongType()), GOLD)
 
+# The table of waiting rows has versions and change types of its own, so it keeps the feed's under other names.
+FEED_NAMES = {"feed_version": "version", "feed_change_type": "change_type"}
+
 
 def start_committed_changes(
     changes: DataFrame, commits: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None
@@ -25,23 +30,21 @@ def start_committed_changes(
     They may arrive in either order. Commits, and changes that have none yet, wait in a table inside the checkpoint. A
     join of the two streams would instead hold every change as state, with a whole version under one key.
     """
-    events = changes.withColumnRenamed("change_type", "kind").unionByName(
-        commits.select("version", "operation"), allowMissingColumns=True
-    )
-    events = events.withColumnRenamed("version", "feed_version")
+    both = changes.unionByName(commits.select("version", "operation"), allowMissingColumns=True)
+    events = both.withColumnsRenamed({name: stored_as for stored_as, name in FEED_NAMES.items()})
     waiting = VersionedTable(changes.sparkSession, f"{checkpoint}/waiting", events.schema)
-    is_commit = F.isnotnull("operation")
+    is_ready = F.isnull("operation") & F.isnotnull("committed_as")
 
     def release(arrived: DataFrame, batch: StreamBatch) -> None:
         seen = arrived.unionByName(waiting.read())
-        known = Lookup(seen.filter(is_commit).select("feed_version", "operation"), ["feed_version"])
-        ready = known.join(seen.filter(~is_commit).drop("operation"))
-        handle(ready.withColumnsRenamed({"feed_version": "version", "kind": "change_type"}), batch)
-
-        def next_waiting(rows: DataFrame) -> DataFrame:
-            released = known.join(rows.filter(~is_commit), "left_semi")
-            held_back = known.join(arrived, "left_anti").unionByName(arrived.filter(is_commit))
-            return as_changes(released, REMOVE, DELETED).unionByName(as_changes(held_back, ADD, INSERTED))
+        known = Lookup(seen.selectExpr("feed_version", "operation AS committed_as").dropna(), ["feed_version"])
+        ready = known.join(seen).filter(is_ready).drop("operation")
+        handle(ready.withColumnsRenamed({**FEED_NAMES, "committed_as": "operation"}), batch)
+
+        def next_waiting(rows: DataFrame) -> Correction:
+            marked, arrivals = (known.join(each, "left") for each in (rows, arrived))
+            released, kept, held_back = marked.filter(is_ready), marked.filter(~is_ready), arrivals.filter(~is_ready)
+            return Correction.exchanging(*(each.drop("committed_as") for each in (released, held_back, kept)))
 
         # This comes last, so that a batch redone after a stop finds the same rows waiting.
         waiting.correct(MERGE, next_waiting, batch=batch)

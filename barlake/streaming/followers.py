@@ -12,7 +12,8 @@ from barlake.operators.lookup import Lookup
 from barlake.operators.screens import SCREEN_THRESHOLD, screen
 from barlake.reporting import report
 from barlake.schemas import BRONZE, struct
-from barlake.sources.versioned import StreamBatch, VersionedTable
+from barlake.sources.commits import StreamBatch
+from barlake.sources.versioned import VersionedTable
 from barlake.streaming.sinks import start_batches, start_table_sink
 
 ALERTS = struct(name=StringType(), day=DateType())

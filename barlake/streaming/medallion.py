@@ -31,9 +31,15 @@ class Lake:
         return cls(**{folder.name: f"{root}/{folder.name}" for folder in fields(cls)} | elsewhere)
 
 
-def start_ingest(spark: SparkSession, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Landed CSV files to bronze: one typed row per non-blank line, however bad the line is."""
-    return start_table_sink(follow_bars(spark, lake.landing), lake.bronze, f"{lake.checkpoints}/ingest", interval)
+def start_ingest(
+    spark: SparkSession, lake: Lake, interval: str | None = None, extra_columns: str | None = None
+) -> StreamingQuery:
+    """Landed CSV files to bronze: one typed row per non-blank line, however bad the line is.
+
+    When the feed gains fields, restart with them as `extra_columns`. Bronze's earlier rows are null there.
+    """
+    bars = follow_bars(spark, lake.landing, extra_columns)
+    return start_table_sink(bars, lake.bronze, f"{lake.checkpoints}/ingest", interval)
 
 
 def start_repair(spark: SparkSession, lake: Lake, interval: str | None = None) -> StreamingQuery:

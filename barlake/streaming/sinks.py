@@ -6,7 +6,8 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from barlake.sources.versioned import StreamBatch, VersionedTable
+from barlake.sources.commits import StreamBatch
+from barlake.sources.versioned import VersionedTable
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
@@ -16,6 +17,8 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.corrections import net_restatements, type_corrections
-from barlake.operators.merge import Match, replacements
+from barlake.operators.merge import Match, replace
 from barlake.operators.summaries import Summary
 from barlake.operators.versions import MERGE
 from barlake.schemas import MOVE, SYMBOL_DAY
-from barlake.sources.versioned import StreamBatch, VersionedTable
+from barlake.sources.commits import StreamBatch
+from barlake.sources.versioned import VersionedTable
 from barlake.streaming.sinks import BatchHandler, start_batches
 
 
@@ -19,7 +20,7 @@ def start_restating(
 
     def merge(batch_rows: DataFrame, batch: StreamBatch) -> None:
         source = net_restatements(type_corrections(batch_rows))
-        gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, [MOVE]).upserts(), ", ".join(SYMBOL_DAY), batch)
+        gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY), batch)
 
     return start_batches(records, merge, checkpoint, interval)
 
@@ -40,7 +41,7 @@ def summary_updater(summary: Summary, table: VersionedTable) -> BatchHandler:
     def update(batch_rows: DataFrame, batch: StreamBatch) -> None:
         piece, keys = summary.summarize(batch_rows), summary.keys
         if table.versions():
-            table.correct(MERGE, lambda rows: replacements(rows, piece, keys, summary.combine), ", ".join(keys), batch)
+            table.correct(MERGE, lambda rows: replace(rows, piece, keys, summary.combine), ", ".join(keys), batch)
         else:
             table.append(piece, batch)
 
