@@ -43,6 +43,11 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables({"gold_commits": awkward_tables()["gold_commits"]}, tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(tmp_path) -> Lake:
     return Lake.under(str(tmp_path))

@@ -2,16 +2,20 @@
 
 import datetime as dt
 import math
+from collections import Counter
 from collections.abc import Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from barlake.plans.shared_sql import DAILY_MOVES
 from barlake.schemas import GOLD
 from barlake.sources.catalog import TABLES, table_path
 
@@ -19,6 +23,7 @@ NAN = math.nan
 INF = math.inf
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_ADAPTING = {"spark.sql.adaptive.enabled": "false"}
 
 
 def day(number: int) -> dt.date:
@@ -51,6 +56,25 @@ def gold_of(spark: SparkSession, series: dict[str, Iterable[float]]) -> DataFram
     return frame(spark, rows, GOLD)
 
 
+def land(folder: str, name: str, text: str) -> None:
+    """Put a CSV file into a folder."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    Path(folder, name).write_text(text)
+
+
+def forget_last_batch(checkpoint: str | Path) -> None:
+    """Make a checkpoint look as if its stream had died after writing its last batch but before noting that."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def partition_sizes(rows: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return list(Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()).values())
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL on the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -61,6 +85,11 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def move_table(data_dir: str) -> pd.DataFrame:
+    """The daily moves of a data folder, with a row per day and a column per symbol."""
+    return run_sql(f"FROM {DAILY_MOVES}", data_dir).to_pandas().pivot(index="day", columns="name", values="move")
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """The rows as tuples, in their order."""
     if isinstance(result, DataFrame):
