@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,7 @@ from barlake.schemas import BRONZE, GOLD, SYMBOL, SYMBOL_DAY
 from barlake.session import build_session
 from barlake.sources.commits import Commit
 from barlake.sources.csv_files import read_bars, read_corrections, read_lines
+from barlake.sources.files import Files
 from barlake.sources.tables import read_table
 from barlake.sources.versioned import ConcurrentCorrection, VersionedTable
 from barlake.streaming import medallion
@@ -31,7 +33,7 @@ Argument = tuple[str, dict]
 Arguments = argparse.Namespace
 
 # Mistakes of the caller, which are reported in one line.
-REFUSALS = (UnknownVersion, ConcurrentCorrection, FileExistsError, FileNotFoundError, ValueError)
+REFUSALS = (UnknownVersion, ConcurrentCorrection, FileExistsError, FileNotFoundError, ValueError, AnalysisException)
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[Argument]]] = {}
 
@@ -51,6 +53,13 @@ def command(*arguments: Argument) -> Callable:
     return register
 
 
+def count(text: str) -> int:
+    """A whole number of at least 1."""
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError("must be at least 1")
+    return int(text)
+
+
 def threshold(default: float = screens.SCREEN_THRESHOLD) -> Argument:
     """The threshold of the screen that a command reports."""
     return argument("--threshold", "screen for falls above this percentage", type=float, default=default)
@@ -71,7 +80,7 @@ INTERVAL = argument("--interval", 'keep running and look for input this often, e
 OUTPUT = argument("--output", "a new folder for the whole result as Parquet; only its first rows are printed")
 
 
-@command(ARCHIVE, TARGET, argument("--dates", "dates per batch", type=int, default=DATES_PER_BATCH))
+@command(ARCHIVE, TARGET, argument("--dates", "dates per batch", type=count, default=DATES_PER_BATCH))
 def export(spark: SparkSession, args: Arguments) -> None:
     """Cut an archive into date-ordered CSV batches."""
     ordered = archive.export_history(read_lines(spark, args.archive), args.target, args.dates)
@@ -81,7 +90,7 @@ def export(spark: SparkSession, args: Arguments) -> None:
 @command(
     ARCHIVE,
     LAKE,
-    argument("--waves", "the number of waves", type=int, default=launcher.REPLAY_WAVES),
+    argument("--waves", "the number of waves", type=count, default=launcher.REPLAY_WAVES),
     argument("--pause", "seconds between waves", type=float, default=1.0),
 )
 def replay(spark: SparkSession, args: Arguments) -> None:
@@ -273,14 +282,23 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in the active session, or in a new one, and return the exit status."""
     args = build_parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        _require_new_folders(spark, args)
+        args.run(spark, args)
     except REFUSALS as refusal:
-        print(f"barlake: {refusal}", file=sys.stderr)
+        print("barlake:", str(refusal).strip().partition("\n")[0], file=sys.stderr)
         return 1
     return 0
 
 
+def _require_new_folders(spark: SparkSession, args: Arguments) -> None:
+    """Fail before a command commits anything if it could not store its results afterwards."""
+    for folder in filter(None, map(vars(args).get, ("output", "refused", "target"))):
+        if Files(spark, folder).exists(folder):
+            raise FileExistsError(f"{folder} already exists")
+
+
 def _gold(spark: SparkSession, args: Arguments) -> VersionedTable:
     gold = VersionedTable(spark, args.lake.gold)
     if not gold.versions():

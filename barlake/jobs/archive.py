@@ -22,16 +22,22 @@ def export_history(lines: DataFrame, folder: str, dates_per_batch: int = DATES_P
     return ordered
 
 
-def quarantine_lines(lines: DataFrame, bars_path: str, quarantine_path: str) -> DataFrame:
-    """Store every non-blank line either as a typed bar or in quarantine with its `reason`. Returns the quarantine."""
-    checked = check_lines(lines).persist()
-    try:
-        rejected = checked.filter(F.isnotnull("reason")).drop("bar")
-        rejected.write.parquet(quarantine_path)
-        checked.filter(F.isnull("reason")).select("bar.*").write.parquet(bars_path)
-    finally:
-        checked.unpersist()
-    return lines.sparkSession.read.schema(rejected.schema).parquet(quarantine_path)
+def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Store each non-blank line as a typed bar in `outcome=passed`, or with its `reason` in `outcome=quarantined`.
+
+    One write fills both, so every line is parsed once and ends in exactly one. Returns the quarantined lines.
+    """
+    is_bad = F.isnotnull("reason")
+    sorted_out = check_lines(lines).select(
+        *lines.drop("line").columns,
+        F.when(is_bad, F.col("line")).alias("line"),
+        "reason",
+        "bar.*",
+        F.when(is_bad, "quarantined").otherwise("passed").alias("outcome"),
+    )
+    sorted_out.write.partitionBy("outcome").parquet(folder)
+    stored = lines.sparkSession.read.schema(sorted_out.schema).parquet(folder)
+    return stored.filter(F.col("outcome") == "quarantined").select(*lines.columns, "reason")
 
 
 def compact_by_month(bars: DataFrame, path: str) -> DataFrame:

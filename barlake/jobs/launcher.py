@@ -108,7 +108,8 @@ def correct_while_streaming(
         busy = writers
         while busy:
             busy = wait(writers, POLL_SECONDS).not_done
-            rows_read |= {version: gold.read(version).count() for version in gold.versions() if version not in rows_read}
+            for version in gold.versions()[len(rows_read) :]:
+                rows_read[version] = gold.read(version).count()
         for writer in writers:
             writer.result()
 

@@ -30,7 +30,8 @@ class MergeOutcome(NamedTuple):
 
 def delete_where(gold: VersionedTable, condition: str) -> Commit:
     """Delete the rows on which a SQL condition is true. Rows on which it is null stay."""
-    return gold.correct(DELETE, lambda rows: delete(rows, F.expr(condition)), condition)
+    # The condition may use the clock or chance, so it is not asked a second time which rows are kept.
+    return gold.correct(DELETE, lambda rows: Correction(delete(rows, F.expr(condition)).changes), condition)
 
 
 def delete_big_moves(gold: VersionedTable, limit: float = BIG_MOVE_LIMIT) -> Commit:

@@ -40,8 +40,8 @@ def _label_groups(links: DataFrame) -> Lookup:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        merged = labels.join(merge.entries.select(F.col("name").alias("member"), F.col("label").alias("name")), "left")
-        labels = Lookup(merged.select(F.col("member").alias("name"), F.coalesce("label", "name").alias("label")), SYMBOL)
+        merged = labels.join(merge.entries.selectExpr("name AS member", "label AS name"), "left")
+        labels = Lookup(merged.selectExpr("member AS name", "coalesce(label, name) AS label"), SYMBOL)
     return labels
 
 

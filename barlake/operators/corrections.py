@@ -84,12 +84,11 @@ def find_conflicts(gold: DataFrame, corrections: DataFrame, keys: Sequence[str]
 def screen_impact(gold: DataFrame, restatements: DataFrame, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
     """The symbol-days that would have `entered` or `left` the screen once their last restatement is merged."""
     latest = latest_restatements(restatements).select(*SYMBOL_DAY, F.col(MOVE).alias("new_move"), "restatement_id")
-    restated = Lookup(latest, SYMBOL_DAY)
-    hits = restated.join(screen(gold, threshold).select(*SYMBOL_DAY), "left_semi").distinct()
     is_on = passes_screen(threshold, "new_move")
     return (
-        restated.entries.join(hits.withColumn("was_on", F.lit(True)), list(SYMBOL_DAY), "left")
-        .filter(is_on != F.isnotnull("was_on"))
+        Lookup(latest, SYMBOL_DAY)
+        .find_in(screen(gold, threshold))
+        .filter(is_on != F.col("found"))
         .select(*SYMBOL_DAY, F.when(is_on, "entered").otherwise("left").alias("effect"), "new_move", "restatement_id")
     )
 

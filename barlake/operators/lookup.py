@@ -49,12 +49,28 @@ class Lookup:
             rows = self._within_time_span(rows)
         entries = self.entries.withColumnsRenamed({key: f"_lookup_{key}" for key in self.keys})
         condition = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in self.keys]
-        if (self._measured["bytes"] or 0) <= _broadcast_limit(rows.sparkSession):
+        if self._is_small():
             joined = rows.join(F.broadcast(entries), condition, how)
         else:
             joined = self._salted_join(rows, entries, condition, how)
         return joined.drop(*(f"_lookup_{key}" for key in self.keys))
 
+    def find_in(self, rows: DataFrame) -> DataFrame:
+        """The entries, which must be one per key, with `found` telling whether any of `rows` has their key.
+
+        This is an aggregate over both tables, so a hot key is combined before the shuffle and needs no salt.
+        """
+        keys = rows.select(self.keys)
+        keys = self.join(keys, "left_semi") if self._is_small() else self._within_time_span(keys)
+        both = self.entries.selectExpr("*", "true AS _is_entry", "false AS found").unionByName(
+            keys.selectExpr("*", "true AS found"), allowMissingColumns=True
+        )
+        values = (F.max(name).alias(name) for name in both.columns if name not in self.keys)
+        return both.groupBy(self.keys).agg(*values).filter("_is_entry").drop("_is_entry")
+
+    def _is_small(self) -> bool:
+        return (self._measured["bytes"] or 0) <= _broadcast_limit(self.entries.sparkSession)
+
     def _within_time_span(self, rows: DataFrame) -> DataFrame:
         """Rows outside the lookup's span of time cannot match. Saying so lets the scan skip their files."""
         for key, (_, from_number) in self._time_keys.items():

@@ -29,7 +29,10 @@ def roll_up_periods(gold: DataFrame) -> DataFrame:
     months = (
         gold.dropna(subset=["name", "timestamp"])
         .groupBy("name", month_start(utc_day("timestamp")).alias("month"))
-        .agg(F.count("*").alias("gold_rows"), *(combine(finite(name)).alias(name) for name, combine in combiners.items()))
+        .agg(
+            F.count("*").alias("gold_rows"),
+            *(combine(finite(name)).alias(name) for name, combine in combiners.items()),
+        )
     )
     level = F.lit(["symbol_month", "symbol", "month", "all"])[F.grouping_id()]
     return (
@@ -102,11 +105,15 @@ def market_betas(gold: DataFrame, min_days: int = 30) -> DataFrame:
     market = F.broadcast(moves.groupBy("day").agg(F.avg("move").alias("market")))
     market_varies = F.max("market") - F.min("market") > SUMMATION_NOISE * F.max(F.abs("market"))
     line = line_fit("move", "market")
-    measures = {"beta": line.slope, "alpha": line.intercept, "correlation": correlation("move", "market")}
     return (
         moves.join(market, "day")
         .groupBy("name")
-        .agg(F.count("*").alias("days"), *(F.when(market_varies, value).alias(name) for name, value in measures.items()))
+        .agg(
+            F.count("*").alias("days"),
+            F.when(market_varies, line.slope).alias("beta"),
+            F.when(market_varies, line.intercept).alias("alpha"),
+            F.when(market_varies, correlation("move", "market")).alias("correlation"),
+        )
         .filter(F.col("days") >= min_days)
     )
 

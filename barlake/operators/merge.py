@@ -12,10 +12,10 @@ from barlake.operators.versions import ADD, DELETED, INSERTED, REMOVE, UPDATED,
 
 
 class Correction(NamedTuple):
-    """The adds and removes of a correction, and the rows that it leaves alone. Those are read only if needed."""
+    """The adds and removes of a correction and, as a shortcut to the new table, the rows that it leaves alone."""
 
     changes: DataFrame
-    kept: DataFrame
+    kept: DataFrame | None = None
 
     @classmethod
     def exchanging(cls, old: DataFrame, new: DataFrame, kept: DataFrame) -> "Correction":
@@ -74,12 +74,12 @@ class Match:
 
     @cached_property
     def _found(self) -> Lookup:
-        on_both_sides = self._offered.join(self._target.select(self._keys))
-        return Lookup(on_both_sides.select(*self._keys, "source_rows").distinct(), self._keys)
+        on_both_sides = self._offered.find_in(self._target).filter("found")
+        return Lookup(on_both_sides.select(*self._keys, "source_rows"), self._keys)
 
 
 def delete(target: DataFrame, condition: Column) -> Correction:
-    """Delete the rows on which a deterministic condition is true. Rows on which it is null stay."""
+    """Delete the rows on which a condition is true. Rows on which it is null stay."""
     removes = as_changes(target.filter(condition), REMOVE, DELETED)
     return Correction(removes, target.filter(~condition.eqNullSafe(True)))
 

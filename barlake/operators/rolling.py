@@ -100,7 +100,7 @@ def deepest_drawdowns(bars: DataFrame) -> DataFrame:
     has_price = is_finite("close") & (F.col("close") > 0)
     earliness = -F.unix_date("day")
     drawdown = (F.col("peak.price") - F.col("price")) / F.col("peak.price") * 100
-    fall = F.struct(drawdown.alias("drawdown"), earliness.alias("earliness"), "day", F.col("peak.day").alias("peak_day"))
+    fall = F.struct(drawdown.alias("drawdown"), earliness.alias("earliness"), "day", "peak")
     return (
         bars.filter(F.isnotnull("name") & F.isnotnull("date") & has_price)
         .groupBy("name", F.col("date").alias("day"))
@@ -111,7 +111,7 @@ def deepest_drawdowns(bars: DataFrame) -> DataFrame:
         .select(
             "name",
             F.col("worst.drawdown").alias("max_drawdown"),
-            F.col("worst.peak_day").alias("peak_date"),
+            F.col("worst.peak.day").alias("peak_date"),
             F.col("worst.day").alias("trough_date"),
         )
     )

@@ -46,6 +46,8 @@ def select_symbols(rows: DataFrame, symbols: Sequence[str] | DataFrame) -> DataF
         names = symbols.select("name").dropna()
         listed = names.take(MAX_LISTED_SYMBOLS + 1)
         if len(listed) > MAX_LISTED_SYMBOLS:
+            if rows.isStreaming:
+                return rows.join(names, "name", "left_semi").select(rows.columns)
             return Lookup(names.distinct(), SYMBOL).join(rows, "left_semi")
         symbols = [row.name for row in listed]
     return rows.filter(F.col("name").isin(list(symbols)))

@@ -44,7 +44,7 @@ class Summary:
 
 
 def day_totals() -> Summary:
-    """From silver bars: the gold row and number of `bars` of every symbol and date, open days and late bars included."""
+    """From silver bars: the gold row and number of `bars` of every symbol-day, open days and late bars included."""
 
     def summarize(bars: DataFrame) -> DataFrame:
         return aggregate_days(bars.filter(F.isnotnull("date")), F.count("*").alias("bars"))

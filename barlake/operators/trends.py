@@ -22,7 +22,7 @@ from barlake.workspace import materialize_measured
 # Slopes are per day, and intercepts are a line's value at this date's midnight UTC.
 TREND_ORIGIN = dt.date(2022, 1, 1)
 
-# A line that is used to judge or predict points must rest on this many different timestamps.
+# A line that is used to flag or predict points must rest on this many different timestamps.
 MIN_TIMESTAMPS = 30
 
 # Spreads and errors below these are rounding noise.

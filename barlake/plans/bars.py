@@ -69,7 +69,8 @@ SCHEMA_EVOLUTION_SQL = "SELECT * FROM bronze_bars UNION ALL BY NAME SELECT * FRO
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite bronze into one folder per month; return the new table's control totals."""
-    return quality.summarize_months(compact_by_month(load(spark, data_dir, "bronze_bars"), scratch_path(spark, "bronze")))
+    rewritten = compact_by_month(load(spark, data_dir, "bronze_bars"), scratch_path(spark, "bronze"))
+    return quality.summarize_months(rewritten)
 
 
 BRONZE_COMPACTION_SQL = """

@@ -1,19 +1,21 @@
 """Deletes, merges and backfills of gold, and the checks to run before them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.jobs import maintenance
 from barlake.jobs.time_travel import audit_versions
 from barlake.operators.corrections import find_conflicts, preview_overwrites, screen_impact, type_corrections
-from barlake.operators.screens import THRESHOLD_AFTER_DELETE, mark_screen
+from barlake.operators.screens import BIG_MOVE_LIMIT, THRESHOLD_AFTER_DELETE, mark_screen
+from barlake.operators.versions import KEPT
 from barlake.plans import shared_sql as sql
 from barlake.plans.setup import corrections_from_csv, stored_gold
 from barlake.reporting import report
-from barlake.schemas import GOLD
+from barlake.schemas import GOLD, SYMBOL
 from barlake.sources.catalog import load
 from barlake.sources.csv_files import read_bars, write_lines
-from barlake.sources.versioned import KEPT
 from barlake.workspace import scratch_path
 
 LAST_RESTATEMENTS = f"""(
@@ -37,11 +39,13 @@ FROM {sql.typed("records")}
 """
 
 
-def gold_delete_big_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the moves beyond 2 percent from stored gold; return what is left, marked by the screen at 1.7."""
+def gold_delete_big_moves(
+    spark: SparkSession, data_dir: str, limit: float = BIG_MOVE_LIMIT, threshold: float = THRESHOLD_AFTER_DELETE
+) -> DataFrame:
+    """Delete the moves beyond the limit from stored gold; return what is left, marked by a lower screen."""
     gold = stored_gold(spark, data_dir)
-    maintenance.delete_big_moves(gold)
-    return mark_screen(gold.read(), THRESHOLD_AFTER_DELETE)
+    maintenance.delete_big_moves(gold, limit)
+    return mark_screen(gold.read(), threshold)
 
 
 GOLD_DELETE_BIG_MOVES_SQL = f"""
@@ -49,10 +53,12 @@ SELECT *, coalesce(delta_total_percents > 1.7, false) AS on_screen FROM {sql.wit
 """
 
 
-def gold_upsert_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_upsert_by_symbol(
+    spark: SparkSession, data_dir: str, keys: Sequence[str] = SYMBOL, strict: bool = False
+) -> DataFrame:
     """Merge the correction file into stored gold by symbol; return the table, marked by the screen at 2."""
     gold = stored_gold(spark, data_dir)
-    outcome = maintenance.merge_corrections(gold, corrections_from_csv(spark, data_dir))
+    outcome = maintenance.merge_corrections(gold, corrections_from_csv(spark, data_dir), keys, strict)
     report("Ambiguous corrections", outcome.refused, scratch_path(spark, "ambiguous"))
     return mark_screen(gold.read())
 
@@ -120,7 +126,8 @@ def gold_maintenance_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_MAINTENANCE_VERSIONS_SQL = f"""
 WITH loaded AS {sql.GOLD_DAYS}, pruned AS {sql.without_big_moves("loaded")},
 merged AS {sql.merged_by_symbol("(FROM pruned)")},
-overwritten AS (FROM pruned WHERE name IN (SELECT name FROM corrections WHERE name <> '' GROUP BY name HAVING count(*) = 1))
+single AS (SELECT name FROM corrections WHERE name <> '' GROUP BY name HAVING count(*) = 1),
+overwritten AS (FROM pruned SEMI JOIN single USING (name))
 SELECT 0::BIGINT AS version, 'WRITE' AS operation, count(*) AS rows_inserted, 0 AS rows_updated, 0 AS rows_deleted,
        count(*) AS table_rows, count(*) FILTER ({sql.ON_SCREEN}) AS screen_rows
 FROM loaded
@@ -136,7 +143,8 @@ FROM merged
 
 def merge_update_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold rows that a merge by symbol would overwrite, including the days that the correction never named."""
-    return preview_overwrites(load(spark, data_dir, "gold_days"), type_corrections(load(spark, data_dir, "corrections")))
+    corrections = type_corrections(load(spark, data_dir, "corrections"))
+    return preview_overwrites(load(spark, data_dir, "gold_days"), corrections)
 
 
 MERGE_UPDATE_PREVIEW_SQL = f"""

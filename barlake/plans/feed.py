@@ -26,8 +26,7 @@ WHERE trim(line, ' ') <> ''
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into a table of typed bars and a quarantine; return the quarantined lines with their reasons."""
-    folder = scratch_path(spark, "validated")
-    rejected = quarantine_lines(load(spark, data_dir, "feed_lines"), f"{folder}/bars", f"{folder}/quarantine")
+    rejected = quarantine_lines(load(spark, data_dir, "feed_lines"), scratch_path(spark, "validated"))
     return rejected.select("line_id", "file_id", "line", "reason")
 
 

@@ -21,7 +21,7 @@ def symbol_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def big_move_forecast(spark: SparkSession, data_dir: str, first_day: dt.date = FIRST_FORECAST_DAY) -> DataFrame:
-    """How likely each held-out daily move was to exceed 2 percent either way, judged from earlier days only."""
+    """How likely each held-out daily move was to exceed 2 percent either way, going by earlier days only."""
     return forecast_big_moves(load(spark, data_dir, "gold_days"), first_day)
 
 

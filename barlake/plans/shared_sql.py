@@ -33,7 +33,8 @@ def parsed_lines(lines: str) -> str:
     )
     return rf"""(
         SELECT *,
-               CASE WHEN regexp_full_match(fields[1], ' *\d{{4}}-\d\d-\d\d *') THEN try_cast(fields[1] AS DATE) END AS date,
+               CASE WHEN regexp_full_match(fields[1], ' *\d{{4}}-\d\d-\d\d *')
+                    THEN try_cast(fields[1] AS DATE) END AS date,
                {numbers},
                nullif(fields[7], '') AS name
         FROM (

@@ -51,7 +51,8 @@ source AS (
 )
 SELECT * FROM gold ANTI JOIN source USING (name, timestamp)
 UNION ALL
-SELECT gold.* REPLACE (source.delta_total_percents AS delta_total_percents) FROM gold JOIN source USING (name, timestamp)
+SELECT gold.* REPLACE (source.delta_total_percents AS delta_total_percents)
+FROM gold JOIN source USING (name, timestamp)
 UNION ALL
 SELECT * FROM source ANTI JOIN gold USING (name, timestamp)
 """
@@ -95,9 +96,9 @@ HAVING table_rows > 0
 def watchlist_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each day on which a watched symbol fell by more than 2 percent."""
     gold, watchlist = follow(spark, data_dir, "gold_days"), load(spark, data_dir, "watchlist")
-    alerts = scratch_path(spark, "alerts")
+    alerts = VersionedTable(spark, scratch_path(spark, "alerts"), ALERTS)
     start_alerts(gold, watchlist, alerts, scratch_path(spark, "progress")).awaitTermination()
-    return spark.read.schema(ALERTS).parquet(alerts)
+    return alerts.read()
 
 
 WATCHLIST_ALERT_STREAM_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barlake.jobs.time_travel import retain_history, travel_to
 from barlake.operators import audit, versions
-from barlake.operators.screens import screen
+from barlake.operators.screens import SCREEN_THRESHOLD, screen
 from barlake.plans import shared_sql as sql
 from barlake.schemas import CHANGE, GOLD
 from barlake.sources.catalog import load
@@ -52,9 +52,11 @@ def snapshot_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 SNAPSHOT_LATEST_SQL = f"SELECT * FROM {_table_at(NEWEST_VERSION)}"
 
 
-def gold_time_travel(spark: SparkSession, data_dir: str, version: int = PAST_VERSION) -> DataFrame:
-    """The table as it stood at a past version, marked by the screen at 2."""
-    return travel_to(*_history(spark, data_dir), version)
+def gold_time_travel(
+    spark: SparkSession, data_dir: str, version: int = PAST_VERSION, threshold: float = SCREEN_THRESHOLD
+) -> DataFrame:
+    """The table as it stood at a past version, marked by the screen."""
+    return travel_to(*_history(spark, data_dir), version, threshold)
 
 
 GOLD_TIME_TRAVEL_SQL = f"SELECT *, {sql.ON_SCREEN} AS on_screen FROM {_table_at(PAST_VERSION)}"
@@ -69,7 +71,9 @@ def screen_as_of_time(spark: SparkSession, data_dir: str, moment: dt.datetime =
 
 
 VERSION_THEN = f"(SELECT max(version) FROM gold_commits WHERE committed_at <= TIMESTAMPTZ '{PAST_MOMENT}')"
-SCREEN_AS_OF_TIME_SQL = f"SELECT *, {VERSION_THEN} AS as_of_version FROM {_table_at(VERSION_THEN)} WHERE {sql.ON_SCREEN}"
+SCREEN_AS_OF_TIME_SQL = f"""
+SELECT *, {VERSION_THEN} AS as_of_version FROM {_table_at(VERSION_THEN)} WHERE {sql.ON_SCREEN}
+"""
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:

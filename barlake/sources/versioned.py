@@ -136,8 +136,8 @@ class VersionedTable:
                 if not attempts_left:
                     raise
         if commit and self._needs_snapshot(commit):
-            added = self._changes(commit, head.version).filter(f"change_type = '{ADD}'").drop(*versions.BOOKKEEPING)
-            self._save_snapshot(commit, added.unionByName(correction.kept, allowMissingColumns=True))
+            kept = correction.kept
+            self._save_snapshot(commit, self._rows(commit) if kept is None else self._plus_adds(kept, head, commit))
         return commit
 
     def restore(self, version: int) -> Commit:
@@ -146,8 +146,7 @@ class VersionedTable:
         changes = versions.restoring_changes(self._changes_from(self._last_snapshot(version), head), version)
         commit = self._commit(head, changes, versions.RESTORE, f"version = {version}")
         # In a history from elsewhere a row may have surplus removes, which would otherwise cancel the restoring adds.
-        appended = self.changes(commit.version - 1, after=head.version).drop(*versions.BOOKKEEPING)
-        self._save_snapshot(commit, appended.unionByName(self._rows(wanted), allowMissingColumns=True))
+        self._save_snapshot(commit, self._plus_adds(self._rows(wanted), head, self._commit_of(commit.version - 1)))
         return commit
 
     def save_snapshot(self) -> None:
@@ -168,7 +167,8 @@ class VersionedTable:
         if head.covers(batch):
             return None
         is_correction, counts = operation not in APPENDS, Observation()
-        details = {"operation": operation, "parameters": parameters, "read_version": head.version if is_correction else None}
+        read_version = head.version if is_correction else None
+        details = {"operation": operation, "parameters": parameters, "read_version": read_version}
         with self._files.staging(self.path) as staged:
             changes.observe(counts, *count_changes()).write.parquet(staged)
             while not head.covers(batch):
@@ -213,6 +213,10 @@ class VersionedTable:
         base = self._last_snapshot(commit.version)
         return versions.net_changes(self._changes_from(base, commit), commit.removes_so_far - base.removes_so_far)
 
+    def _plus_adds(self, rows: DataFrame, after: Commit, through: Commit) -> DataFrame:
+        adds = self._changes(through, after.version).filter(f"change_type = '{ADD}'")
+        return adds.drop(*versions.BOOKKEEPING).unionByName(rows, allowMissingColumns=True)
+
     def _last_snapshot(self, at_most: int) -> Commit:
         saved = [version for version in self._files.partitions(self._snapshots, "version") if version <= at_most]
         return self._commit_of(saved[-1]) if saved else self._before_first

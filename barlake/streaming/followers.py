@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StringType
 
 from barlake.functions.dates import utc_day
 from barlake.operators.lookup import Lookup
-from barlake.operators.screens import SCREEN_THRESHOLD, screen
+from barlake.operators.screens import SCREEN_THRESHOLD, screen, select_symbols
 from barlake.reporting import report
 from barlake.schemas import BRONZE, struct
 from barlake.sources.commits import StreamBatch
 from barlake.sources.versioned import VersionedTable
-from barlake.streaming.sinks import start_batches, start_table_sink
+from barlake.streaming.sinks import start_batches
 
 ALERTS = struct(name=StringType(), day=DateType())
 
@@ -34,19 +33,15 @@ def start_tail(
 
 def start_alerts(
     gold: DataFrame,
-    watchlist: DataFrame,
-    path: str,
+    symbols: Sequence[str] | DataFrame,
+    alerts: VersionedTable,
     checkpoint: str,
     threshold: float = SCREEN_THRESHOLD,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append an alert to a table the first time that a watched symbol passes the screen on a day.
-
-    A repeat may come arbitrarily late, so there is no watermark. The state is one entry per alert ever raised.
-    """
-    falls = screen(gold, threshold).filter(F.isnotnull("timestamp")).select("name", utc_day("timestamp").alias("day"))
-    alerts = falls.join(watchlist.select("name"), "name", "left_semi").dropDuplicates()
-    return start_table_sink(alerts, path, checkpoint, interval)
+    """Append an alert the first time that one of the symbols passes the screen on a day, however late repeats come."""
+    falls = screen(select_symbols(gold, symbols), threshold).select("name", utc_day("timestamp").alias("day"))
+    return start_deduplication(falls.dropna(), alerts, checkpoint, ALERTS.names, interval)
 
 
 def start_deduplication(
@@ -65,8 +60,7 @@ def start_deduplication(
     def append_unseen(batch_rows: DataFrame, batch: StreamBatch) -> None:
         unseen = batch_rows.select(*columns).distinct()
         if table.versions():
-            arrived = Lookup(unseen, columns)
-            unseen = Lookup(arrived.join(table.read(), "left_semi"), columns).join(arrived.entries, "left_anti")
+            unseen = Lookup(unseen, columns).find_in(table.read()).filter("NOT found").drop("found")
         table.append(unseen, batch)
 
     return start_batches(bars, append_unseen, checkpoint, interval)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlake.sources.commits import StreamBatch
 from barlake.sources.versioned import VersionedTable
+from barlake.workspace import is_local
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
@@ -40,7 +41,9 @@ def start_versioned_sink(
     return start_batches(rows, append, checkpoint, interval)
 
 
-def start_batches(rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_batches(
+    rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Pass each batch of a stream to a function. A batch that is redone after a stop has the same `StreamBatch`."""
     context = rows.sparkSession.sparkContext
 
@@ -72,9 +75,13 @@ def catch_up(queries: Iterable[StreamingQuery]) -> None:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    defaults = dict(STATE_DEFAULTS)
+    if is_local(spark):
+        # Spark cannot merge partitions of state, and on one machine its usual 200 would only add files to every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings as it starts, so the session can have its own back right away.
     with ExitStack() as stack:
-        for setting, value in STATE_DEFAULTS.items():
+        for setting, value in defaults.items():
             if spark.conf.get(setting, None) is None:
                 spark.conf.set(setting, value)
                 stack.callback(spark.conf.unset, setting)

@@ -6,18 +6,22 @@ import tempfile
 import uuid
 from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave the setting out."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _folder_for_local_session(context))
+        context.setCheckpointDir(configured or _folder_for_local_session(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -39,8 +43,8 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return stored, observation.get
 
 
-def _folder_for_local_session(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
+def _folder_for_local_session(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="barlake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -5,7 +5,6 @@ whose order differs between UTF-16 and code points, deliberately corrupted text,
 Numbers are multiples of a power of two, so their sums do not depend on the order of adding.
 """
 
-import datetime as dt
 import random
 from pathlib import Path
 
@@ -15,10 +14,12 @@ from barlake.sources.catalog import TABLES, table_path
 from tests.helpers import INF, NAN, arrow_table, at, day
 
 HOT = "HOT"
-NAMES = ["A", "a", " A", "A ", "B.B", "NA", "Ａ", "\U0001f4c8", 'Q"Q', "C,D", "E\\", "#F", "L" * 3000]
+NAMES = ["A", "a", " A", "A\u00a0", "B.B", "NA", "Ａ", "\U0001f4c8", 'Q"Q', "C,D", "E\\", "#F", "L" * 3000]
+CORRECTED_NAMES = [HOT, *NAMES[1:], *NAMES[5:9], None, "", "N\nN", "N\nN"]
 OLD_DAY = -25_000
 DELIVERIES = [-1, 2, 10]
 VERSIONS = [0, 3, 40, 73, 80, 81, 95]
+OPERATIONS = ["STREAMING UPDATE", "MERGE", "STREAMING UPDATE", "DELETE"]
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
@@ -35,11 +36,10 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "silver_bars": dice.repeating([(*dice.bar(today), load) for load, today in dice.arrivals(700, days=50)]),
         "gold_days": dice.repeating(dice.steady_series() + [dice.gold_row(range(200, 300)) for _ in range(1500)]),
         "gold_commits": [
-            (version, at(433 + nth, 12), ["STREAMING UPDATE", "MERGE", "STREAMING UPDATE", "DELETE"][nth % 4], None, nth)
-            for nth, version in enumerate(VERSIONS)
+            (version, at(433 + nth, 12), OPERATIONS[nth % 4], None, nth) for nth, version in enumerate(VERSIONS)
         ],
         "gold_changes": dice.changes(),
-        "corrections": [(name, *dice.record()[1:]) for name in [HOT, *NAMES[:9], *NAMES[5:9], None, "", "N\nN", "N\nN"]],
+        "corrections": [(name, *dice.record()[1:]) for name in CORRECTED_NAMES],
         "restatements": [(-number, dice.choice(DELIVERIES), *dice.record()) for number in range(300)],
         "watchlist": [(name,) for name in (HOT, "a", "FLAT", "ONCE", "TWIN 1", "ABSENT")],
     }

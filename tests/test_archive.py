@@ -27,10 +27,10 @@ def test_each_batch_has_files_of_its_own_with_its_lines_in_order(spark, awkward_
 
 
 def test_every_line_is_either_quarantined_or_a_bar(spark, awkward_dir, tmp_path):
-    quarantine_lines(load(spark, awkward_dir, "feed_lines"), str(tmp_path / "bars"), str(tmp_path / "quarantine"))
+    quarantine_lines(load(spark, awkward_dir, "feed_lines"), str(tmp_path / "out"))
     passing = f"{bars_of_lines('feed_lines')} ANTI JOIN ({FEED_QUARANTINE_SQL}) USING (line_id)"
     expected = run_sql(f"SELECT {', '.join(BRONZE.names)} FROM {passing}", awkward_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "bars")), expected)
+    assert_same_rows(spark.read.schema(BRONZE).parquet(str(tmp_path / "out" / "outcome=passed")), expected)
 
 
 def test_compaction_keeps_every_row_in_one_file_per_month_and_overwrites_nothing(spark, awkward_dir, tmp_path):

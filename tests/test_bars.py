@@ -29,7 +29,8 @@ def test_repair_of_every_combination_of_missing_values(spark):
         return fallback if value is None or value is NAN else value
 
     bars, expected = [], []
-    for open_, high, low, close, volume in itertools.product(*([None, NAN, each] for each in (0.0, INF, -1.0, 4.0, 5.0))):
+    choices = [(None, NAN, present) for present in (0.0, INF, -1.0, 4.0, 5.0)]
+    for open_, high, low, close, volume in itertools.product(*choices):
         bars.append((None, open_, high, low, close, volume, None))
         open_, high = filled(open_, close), filled(high, low)
         expected.append((None, open_, high, filled(low, high), filled(close, open_), filled(volume, 0.0), None))

@@ -83,5 +83,13 @@ def test_mistakes_end_in_one_line(spark, run, gold, capsys):
     assert run("screen @") == 1
     assert "no gold table" in capsys.readouterr().err
     gold.append(frame(spark, ALL_DAYS, GOLD))
-    assert run("time-travel @ 73") == 1
-    assert "version 73 is not in the history" in capsys.readouterr().err
+    mistakes = {
+        "time-travel @ 73": "version 73 is not in the history",
+        "merge @ @/absent.csv": "Path does not exist",
+        "delete @ --where nmae=1": "`nmae` cannot be resolved",
+        "delete @ --output @": "already exists",
+    }
+    for line, message in mistakes.items():
+        assert run(line) == 1
+        assert message in capsys.readouterr().err.splitlines()[-1]
+    assert gold.versions() == [0]

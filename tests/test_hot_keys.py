@@ -33,8 +33,11 @@ def test_lookup_joins_like_a_plain_null_safe_join(spark, limit):
     }
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
         lookup = Lookup(frame(spark, entries, "name string, timestamp timestamp, value int"), ["name", "timestamp"])
+        table = frame(spark, rows, "name string, timestamp timestamp")
         for how, joined in expected.items():
-            assert_same_rows(lookup.join(frame(spark, rows, "name string, timestamp timestamp"), how), joined)
+            assert_same_rows(lookup.join(table, how), joined)
+        found = Lookup(lookup.entries.filter("value > 1"), lookup.keys).find_in(table)
+        assert_same_rows(found, [(*entry, entry[:2] in rows) for entry in entries[1:]])
 
 
 def test_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):

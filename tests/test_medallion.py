@@ -45,7 +45,8 @@ def test_redone_batches_and_idle_runs_add_nothing(spark, lake, gold):
 
 
 def test_columns_that_the_feed_gains_reach_bronze_and_silver(spark, lake):
-    for name, line, extra in [("old", "2022-01-03,,1,1,2,1,A", None), ("new", "2022-01-04,3,1,1,1,1,B,X", "venue string")]:
+    feeds = [("old", "2022-01-03,,1,1,2,1,A", None), ("new", "2022-01-04,3,1,1,1,1,B,X", "venue string")]
+    for name, line, extra in feeds:
         land(lake.landing, f"{name}.csv", line)
         start_ingest(spark, lake, extra_columns=extra).awaitTermination()
         start_repair(spark, lake).awaitTermination()

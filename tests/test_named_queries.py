@@ -1,6 +1,7 @@
 """Every named query against its SQL definition, on ordinary, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -15,29 +16,51 @@ DEFINITIONS = {
 }
 
 
-def check_against_definition(spark, name: str, folder: str) -> int:
-    actual, expected = QUERIES[name](spark, folder).toArrow(), run_sql(DEFINITIONS[name], folder)
+def run_selected(request, spark, folder: str) -> dict:
+    """The outcomes of the queries that the selected tests want. On small tables they go faster side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary(request, spark, data_dir):
+    return run_selected(request, spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        return run_selected(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dir):
+    return run_selected(request, spark, empty_dir)
+
+
+def check_against_definition(outcomes: dict, name: str, folder: str) -> int:
+    actual, expected = outcomes[name].result(), run_sql(DEFINITIONS[name], folder)
     assert actual.column_names == expected.column_names
     assert_same_rows(actual, expected)
     return actual.num_rows
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_ordinary_tables(spark, data_dir, name):
-    assert check_against_definition(spark, name, data_dir) > 0
+def test_ordinary_tables(on_ordinary, data_dir, name):
+    assert check_against_definition(on_ordinary, name, data_dir) > 0
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_tables_without_broadcasts(spark, awkward_dir, name):
-    with settings(spark, NO_BROADCASTS):
-        assert check_against_definition(spark, name, awkward_dir) > 0
+def test_awkward_tables_without_broadcasts(on_awkward, awkward_dir, name):
+    assert check_against_definition(on_awkward, name, awkward_dir) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
+def test_empty_tables(on_empty, empty_dir, name):
     if name in DEFINITIONS:
-        check_against_definition(spark, name, empty_dir)
+        check_against_definition(on_empty, name, empty_dir)
     elif name == "concurrent_append_and_correct":
-        assert QUERIES[name](spark, empty_dir).filter("rows_read > 0").isEmpty()
+        assert on_empty[name].result()["rows_read"].to_pylist() == [0, 0]
     else:
-        assert QUERIES[name](spark, empty_dir).isEmpty()
+        assert on_empty[name].result().num_rows == 0

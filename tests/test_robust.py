@@ -82,7 +82,8 @@ def test_clipping_the_tables(spark, any_dir):
     values = """
         SELECT name, list(delta_total_percents) FROM gold_days
         WHERE name IS NOT NULL AND isfinite(delta_total_percents) GROUP BY name HAVING count(*) >= 30"""
-    assert_same_rows(sigma_clipped_limits(spark, any_dir), [clip_by_hand(*row) for row in rows_of(run_sql(values, any_dir))])
+    expected = [clip_by_hand(*row) for row in rows_of(run_sql(values, any_dir))]
+    assert_same_rows(sigma_clipped_limits(spark, any_dir), expected)
 
 
 @BOTH_WAYS

@@ -26,7 +26,8 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, any_dir):
 
 def test_active_symbols_are_within_five_percent(spark, any_dir):
     exact = """
-        SELECT unnest(['day', 'month', 'all']) AS level, unnest([date, date_trunc('month', date)::DATE, NULL]) AS start, name
+        SELECT unnest(['day', 'month', 'all']) AS level,
+               unnest([date, date_trunc('month', date)::DATE, NULL]) AS start, name
         FROM bronze_bars WHERE date IS NOT NULL AND name IS NOT NULL"""
     counted = run_sql(f"SELECT level, start, count(*), count(DISTINCT name) FROM ({exact}) GROUP BY ALL", any_dir)
     assert {row[:2]: row[2:] for row in rows_of(active_symbols_approx(spark, any_dir))} == {

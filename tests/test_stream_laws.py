@@ -15,7 +15,7 @@ from barlake.sources.tables import follow_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.aggregates import closed_trailing_weeks
 from barlake.streaming.change_feed import FOLLOWED_APPENDS, start_committed_changes, start_following_appends
-from barlake.streaming.followers import start_alerts, start_deduplication
+from barlake.streaming.followers import ALERTS, start_alerts, start_deduplication
 from barlake.streaming.sinks import start_table_sink
 from barlake.streaming.upserts import start_restating, start_summarizing, summary_updater
 from tests.helpers import assert_same_rows, forget_last_batch, run_sql
@@ -85,8 +85,9 @@ def test_copies_are_dropped_after_a_restart(spark, feed):
 
 def test_no_alert_is_raised_twice(spark, feed):
     rows, watchlist = feed.stream("gold_days"), load(spark, feed.data_dir, "watchlist")
-    feed.run(lambda: start_alerts(rows, watchlist, feed.output, feed.checkpoint))
-    feed.check(spark.read.parquet(feed.output), definitions.WATCHLIST_ALERT_STREAM_SQL)
+    alerts = VersionedTable(spark, feed.output, ALERTS)
+    feed.run(lambda: start_alerts(rows, watchlist, alerts, feed.checkpoint))
+    feed.check(alerts.read(), definitions.WATCHLIST_ALERT_STREAM_SQL)
 
 
 def test_each_window_is_published_once(spark, feed):

@@ -45,7 +45,7 @@ def test_an_unknown_version_is_an_error(gold, version):
 @pytest.mark.parametrize(
     ("snapshot_share", "broadcast_removes"), [(0.0, 1000), (1000.0, 1000), (1000.0, 0)], ids=["saved", "few", "many"]
 )
-def test_every_version_equals_a_list_that_got_the_same_changes(spark, gold, monkeypatch, snapshot_share, broadcast_removes):
+def test_every_version_equals_a_list_changed_alike(spark, gold, monkeypatch, snapshot_share, broadcast_removes):
     monkeypatch.setattr(versioned, "SNAPSHOT_SHARE", snapshot_share)
     monkeypatch.setattr(versions, "MAX_BROADCAST_REMOVES", broadcast_removes)
     new = [row(name, move) for name in ("A", "B", "C", None) for move in (1.0, 1.0, NAN, None)]
