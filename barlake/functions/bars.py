@@ -3,12 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barlake.functions.values import column
+
 
 def price_range() -> Column:
     """High minus low. It is negative if the two are swapped."""
     return F.col("high") - F.col("low")
 
 
-def percent_move() -> Column:
+def percent_move(close: Column | str = "close") -> Column:
     """The change from open to close in percent of the open: positive when the price fell, null for a zero open."""
-    return F.try_divide(F.col("open") - F.col("close"), F.col("open")) * 100
+    return F.try_divide(F.col("open") - column(close), F.col("open")) * 100

@@ -13,7 +13,7 @@ from barlake.operators.lines import cut_into_waves
 from barlake.operators.screens import SCREEN_THRESHOLD, THRESHOLD_AFTER_DELETE, screen
 from barlake.operators.trends import add_trend_lines
 from barlake.reporting import report, report_history
-from barlake.sources.landing import land_lines
+from barlake.sources.landing import land_lines, land_rows
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
 from barlake.streaming.medallion import Lake, run_stages, start_aggregation, start_stages
@@ -59,6 +59,13 @@ def run_by_delivery(spark: SparkSession, lake: Lake, lines: DataFrame) -> None:
         run_stages(spark, lake)
 
 
+def aggregate_by_delivery(spark: SparkSession, lake: Lake, bars: DataFrame) -> VersionedTable:
+    """Land one delivery of bars at a time in silver, resuming the daily stream after each. Returns gold."""
+    for _ in land_rows(bars, "delivery", lake.silver):
+        start_aggregation(spark, lake).awaitTermination()
+    return VersionedTable(spark, lake.gold)
+
+
 def replay(lines: DataFrame, landing: str, waves: int = REPLAY_WAVES, pause_seconds: float = 1.0) -> None:
     """Land lines as CSV files in waves, with a pause between them. They go in date order, so none can be late."""
     for _ in land_lines(cut_into_waves(lines, waves), "wave", landing):

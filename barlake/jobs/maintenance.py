@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from barlake.operators.corrections import latest_restatements, names_a_day, type_corrections
 from barlake.operators.daily import aggregate_days
+from barlake.operators.lateness import reconcile_late_bars
 from barlake.operators.merge import Correction, Match, delete, replace
 from barlake.operators.repair import repair_bars
 from barlake.operators.screens import BIG_MOVE_LIMIT, is_big_move
 from barlake.operators.versions import DELETE, MERGE
-from barlake.schemas import MOVE, SYMBOL, SYMBOL_DAY
+from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY
 from barlake.sources.commits import Commit
 from barlake.sources.versioned import VersionedTable
 
@@ -74,6 +75,15 @@ def insert_missing(gold: VersionedTable, records: DataFrame, keys: Sequence[str]
     return gold.correct(MERGE, lambda rows: Match(rows, corrections, keys).insert(), ", ".join(keys))
 
 
+def settle_late_bars(gold: VersionedTable, bars: DataFrame) -> Commit:
+    """Replace the symbol-days for which the stream dropped late silver bars by their complete rows.
+
+    The rows are made from `bars` alone, so run this before correcting those days in any other way.
+    """
+    complete = reconcile_late_bars(bars).select(GOLD.names)
+    return gold.correct(MERGE, lambda rows: replace(rows, complete, SYMBOL_DAY), ", ".join(SYMBOL_DAY))
+
+
 def backfill(gold: VersionedTable, bars: DataFrame) -> Commit:
     """Rebuild gold rows from bronze bars, replacing the symbol-days that gold has and adding the others.
 

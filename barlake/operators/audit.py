@@ -6,6 +6,7 @@ Every window here runs over rows that were first summed per version, so no parti
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.lookup import Lookup
 from barlake.operators.screens import SCREEN_THRESHOLD, passes_screen
 from barlake.operators.versions import change_weight, committed, copies_held, row_columns
 from barlake.schemas import MOVE, SYMBOL_DAY
@@ -42,9 +43,8 @@ def row_lifetimes(changes: DataFrame, commits: DataFrame) -> DataFrame:
     next_turn = F.lead("version").over(Window.partitionBy(*columns).orderBy("version"))
     endings = commits.select(F.col("version").alias("to_version"), F.col("operation").alias("ended_by"))
     return (
-        turns.withColumn("to_version", next_turn)
-        .filter(is_held)
-        .join(endings, "to_version", "left")
+        Lookup(endings, ["to_version"])
+        .join(turns.withColumn("to_version", next_turn).filter(is_held), "left")
         .select(*columns, F.col("version").alias("from_version"), "to_version", "ended_by")
     )
 

@@ -1,4 +1,4 @@
-"""Data-quality reports on bars: broken rules, resends, gaps, coverage and floods."""
+"""Data-quality reports on bars: broken rules, mistyped prices and names, resends, gaps, coverage and floods."""
 
 from functools import reduce
 from operator import and_
@@ -6,9 +6,12 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.functions.bars import percent_move
 from barlake.functions.dates import month_start
 from barlake.functions.values import finite, is_finite
+from barlake.operators.lookup import Lookup
 from barlake.schemas import NUMBERS, PRICES, SILVER
+from barlake.workspace import materialize
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -17,6 +20,13 @@ SKETCH_BITS = 14
 FLOOD_SHARE = 0.0175
 TRACKED_SYMBOLS = 4096
 
+# What a price is multiplied by when its decimal point slips by one or two places.
+SLIPS = (0.01, 0.1, 10.0, 100.0)
+
+# The printable ASCII characters, and their full-width forms, which Unicode places at a fixed distance.
+ASCII = "".join(map(chr, range(0x21, 0x7F)))
+FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in ASCII)
+
 
 def find_rule_violations(bars: DataFrame) -> DataFrame:
     """Each bar once per `rule` that it breaks. The rules on values are tested only if all five numbers are finite."""
@@ -35,6 +45,40 @@ def find_rule_violations(bars: DataFrame) -> DataFrame:
     return bars.select(*SILVER.names, F.explode(verdicts).alias("rule")).filter(F.isnotnull("rule"))
 
 
+def find_slipped_closes(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The bars whose close fits between their low and high only once its decimal point is moved.
+
+    Such a bar puts a wild move into gold, and deleting that loses a real day. The result gives the `factor` by which
+    the close is off, the `move` as it stands and the `mended_move`, from which a correction can be written.
+    """
+    close, floor, ceiling = F.col("close"), F.col("low") * (1 - tolerance), F.col("high") * (1 + tolerance)
+    is_sound = reduce(and_, map(is_finite, PRICES)) & (F.col("low") > 0) & F.col("open").between(floor, ceiling)
+    factor = F.coalesce(*(F.when((close / slip).between(floor, ceiling), slip) for slip in SLIPS))
+    return (
+        bars.filter(is_sound & ~close.between(floor, ceiling) & factor.isNotNull())
+        .withColumns({"factor": factor, "move": percent_move(), "mended_move": percent_move(close / factor)})
+        .select("name", "date", "close", "factor", "move", "mended_move")
+    )
+
+
+def find_name_variants(bars: DataFrame) -> DataFrame:
+    """The names that differ from a more frequent one only in case, spaces or character width.
+
+    Names are compared exactly everywhere else, so the `bars` of such a variant are missing from its `usual_name`.
+    """
+    plain = F.upper(F.translate(F.regexp_replace("name", r"\p{Z}", ""), FULL_WIDTH, ASCII))
+    counted = bars.dropna(subset="name").groupBy("name").agg(F.count("*").alias("bars"))
+    names = materialize(counted.withColumn("plain", plain))
+    most_frequent = F.min_by("name", F.struct(-F.col("bars"), "name"))
+    usual = (
+        names.groupBy("plain")
+        .agg(most_frequent.alias("usual_name"), F.max("bars").alias("usual_bars"), F.count("*").alias("spellings"))
+        .filter(F.col("spellings") > 1)
+    )
+    variants = Lookup(usual, ["plain"]).join(names).filter(F.col("name") != F.col("usual_name"))
+    return variants.select("name", "bars", "usual_name", "usual_bars")
+
+
 def find_resent_bars(bars: DataFrame) -> DataFrame:
     """The symbol-days on which some bar came more than once, and the `extra_volume` that the copies add to gold."""
     surplus = F.coalesce((F.col("count") - 1) * finite("volume"), F.lit(0.0))

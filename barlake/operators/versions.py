@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barlake.operators.lookup import shuffle_partitions
+from barlake.operators.lookup import Lookup, shuffle_partitions
 from barlake.schemas import COMMIT
 
 ADD, REMOVE = "add", "remove"
@@ -65,8 +65,14 @@ def copies_held(version: int | None = None) -> Column:
 
 
 def committed(changes: DataFrame, commits: DataFrame) -> DataFrame:
-    """The changes of the listed versions, without those of writes that broke off."""
-    return changes.join(commits.select("version"), "version", "left_semi")
+    """The changes of the listed versions, without those of writes that broke off.
+
+    Versions usually have no gaps, and then a filter in the scan does the work of a join.
+    """
+    first, last, count = commits.agg(F.min("version"), F.max("version"), F.count("*")).first()
+    if count and last - first + 1 == count:
+        return changes.filter(F.col("version").between(first, last))
+    return Lookup(commits.select("version"), ["version"]).join(changes, "left_semi")
 
 
 def require_version(commits: DataFrame, version: int) -> None:

@@ -135,6 +135,44 @@ WHERE high >= low AND NOT (open BETWEEN low AND high AND close BETWEEN low AND h
 """
 
 
+def slipped_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver bars whose close is off by a power of ten, with the move that they should have had."""
+    return quality.find_slipped_closes(load(spark, data_dir, "silver_bars"))
+
+
+SLIPPED_CLOSES_SQL = """
+SELECT name, date, close,
+       list_filter([0.01, 0.1, 10, 100]::DOUBLE[], lambda slip: close / slip BETWEEN low * 0.95 AND high * 1.05)[1]
+           AS factor,
+       (open - close) / open * 100 AS move, (open - close / factor) / open * 100 AS mended_move
+FROM silver_bars
+WHERE isfinite(open + high + low + close) AND low > 0 AND open BETWEEN low * 0.95 AND high * 1.05
+  AND close NOT BETWEEN low * 0.95 AND high * 1.05 AND factor IS NOT NULL
+"""
+
+
+def symbol_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names in bronze that are another symbol's in a different case, spacing or character width."""
+    return quality.find_name_variants(load(spark, data_dir, "bronze_bars"))
+
+
+SYMBOL_NAME_VARIANTS_SQL = r"""
+WITH names AS (
+    SELECT name, count(*) AS bars, list_transform(
+        string_split(regexp_replace(name, '\pZ', '', 'g'), ''),
+        lambda letter: upper(if(unicode(letter) BETWEEN 65281 AND 65374, chr(unicode(letter) - 65248), letter))
+    ) AS plain
+    FROM bronze_bars
+    WHERE name IS NOT NULL
+    GROUP BY name
+)
+SELECT name, bars, first(name) OVER spellings AS usual_name, first(bars) OVER spellings AS usual_bars
+FROM names
+WINDOW spellings AS (PARTITION BY plain ORDER BY bars DESC, name)
+QUALIFY name <> usual_name
+"""
+
+
 def duplicate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol-days whose gold values are inflated by silver bars that were sent more than once."""
     return quality.find_resent_bars(load(spark, data_dir, "silver_bars"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barlake.jobs import launcher
+from barlake.jobs.maintenance import settle_late_bars
 from barlake.plans import shared_sql as sql
 from barlake.plans.setup import corrections_from_csv, empty_lake, lake_with_feed
 from barlake.schemas import BRONZE, SILVER
@@ -47,15 +48,23 @@ GOLD_DAILY_STREAM_SQL = f"SELECT * FROM {sql.closed_days('silver_bars')}"
 
 def gold_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold in one resumed run per delivery of silver bars. Bars for days that are already closed stay out."""
-    lake = empty_lake(spark)
-    for _ in land_rows(load(spark, data_dir, "silver_bars"), "delivery", lake.silver):
-        start_aggregation(spark, lake).awaitTermination()
-    return VersionedTable(spark, lake.gold).read()
+    return launcher.aggregate_by_delivery(spark, empty_lake(spark), load(spark, data_dir, "silver_bars")).read()
 
 
 GOLD_LATE_DATA_SQL = f"SELECT * FROM {sql.closed_days_on_time('(FROM silver_bars)')}"
 
 
+def late_bar_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold delivery by delivery, then put the days that lost late bars right in one version; return gold."""
+    bars = load(spark, data_dir, "silver_bars")
+    gold = launcher.aggregate_by_delivery(spark, empty_lake(spark), bars)
+    settle_late_bars(gold, bars)
+    return gold.read()
+
+
+LATE_BAR_SETTLEMENT_SQL = GOLD_DAILY_STREAM_SQL
+
+
 def gold_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow gold, printing the first rows of each batch; return everything that the follower put out."""
     folder = scratch_path(spark, "tail")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructType
 
 from barlake.operators import versions
+from barlake.operators.lookup import Lookup
 from barlake.operators.merge import Correction
 from barlake.operators.versions import ADD, APPENDED, APPENDS, KEPT, UnknownVersion
 from barlake.schemas import CHANGE, GOLD, struct, widen
@@ -57,7 +58,7 @@ class VersionedTable:
         """Store a whole history as a new table, all or nothing. Changes of uncommitted versions are left out."""
         spark, schema = changes.sparkSession, versions.row_schema(changes)
         table = cls(spark, path, schema)
-        known = changes.join(commits.select("version", "operation"), "version")
+        known = Lookup(commits.select("version", "operation"), ["version"]).join(changes)
         if "change_action" not in changes.columns:
             was_appended = F.col("operation").isin(*APPENDS) & (F.col("change_type") == ADD)
             known = known.withColumn("change_action", F.when(was_appended, APPENDED))

@@ -64,7 +64,7 @@ class _Dice(random.Random):
 
     def number(self, mean: float, spread: float = 2.0) -> float | None:
         usual = round(self.gauss(mean, spread) * 64) / 64
-        return self.sometimes([None, None, NAN, NAN, INF, -INF, 0.0, -1.0, 2.0, -2.0, -896.0], usual)
+        return self.sometimes([None, None, NAN, NAN, INF, -INF, 0.0, -1.0, 2.0, -2.0, -896.0, 10 * usual], usual)
 
     def repeating(self, rows: list[tuple]) -> list[tuple]:
         return rows + self.choices(rows, k=len(rows) // 20)
