@@ -24,7 +24,7 @@ MIN_GAIN = 1e-14
 
 # How much the far points steady a step of the fit: 1 is reweighted least squares, which always gains, and values near 0
 # give Newton's step, which is exact once it is known which points are far.
-DAMPINGS = np.array([1.0, 0.3, 0.1, 0.01, 1e-4, 1e-9])
+DAMPINGS = np.array([1.0, 0.3, 0.1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-9])
 
 
 def clipped_limits(

@@ -12,12 +12,13 @@ from barlake.workspace import is_local
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
-# State grows with the number of symbols, so it is kept off the heap unless the session has chosen otherwise.
+# State grows with the number of symbols, so it is kept on disk unless the session has chosen otherwise.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     # Counting the state's rows for the progress report costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
