@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.jobs import archive, launcher, maintenance
+from barlake.jobs.derived import DERIVED_TABLES, start_derived
 from barlake.jobs.time_travel import retain_history
 from barlake.operators import screens
 from barlake.operators.lines import DATES_PER_BATCH
@@ -20,14 +21,17 @@ from barlake.plans.index import named_queries
 from barlake.reporting import report, report_history
 from barlake.schemas import BRONZE, GOLD, SYMBOL, SYMBOL_DAY
 from barlake.session import build_session
+from barlake.sources.catalog import TABLES
 from barlake.sources.commits import Commit
 from barlake.sources.csv_files import read_bars, read_corrections, read_lines
 from barlake.sources.files import Files
-from barlake.sources.tables import read_table
+from barlake.sources.tables import follow_table, read_table
 from barlake.sources.versioned import ConcurrentCorrection, VersionedTable
 from barlake.streaming import medallion
-from barlake.streaming.followers import start_tail
+from barlake.streaming.aggregates import ALLOWED_DELAY
+from barlake.streaming.followers import ALERTS, start_alerts, start_tail
 from barlake.streaming.sinks import running
+from barlake.streaming.upserts import start_restating
 
 Argument = tuple[str, dict]
 Arguments = argparse.Namespace
@@ -70,10 +74,10 @@ def match_columns(default: Sequence[str]) -> Argument:
     return argument("--on", "the columns to match on", nargs="+", choices=GOLD.names, default=list(default))
 
 
-LAKE = argument("lake", "the folder with landing/, bronze/, silver/, gold/ and checkpoints/", type=medallion.Lake.under)
+LAKE = argument("lake", "the folder that holds landing/, bronze/, silver/ and gold/", type=medallion.Lake.under)
 ARCHIVE = argument("archive", "a CSV file of bars, or a folder of them")
 CORRECTIONS = argument("corrections", "a CSV file whose header names gold's columns, or a folder of them")
-SYMBOLS = argument("symbols", "the symbols to fit a trend line for", nargs="+")
+SYMBOLS = argument("symbols", "the symbols to watch", nargs="+")
 VERSION = argument("version", "a version of gold", type=int)
 TARGET = argument("target", "a new folder to write to")
 INTERVAL = argument("--interval", 'keep running and look for input this often, e.g. "1 second"')
@@ -110,10 +114,10 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     medallion.start_repair(spark, args.lake, args.interval).awaitTermination()
 
 
-@command(LAKE, INTERVAL)
+@command(LAKE, INTERVAL, argument("--delay", "how long a day stays open for late bars", default=ALLOWED_DELAY))
 def aggregate(spark: SparkSession, args: Arguments) -> None:
     """Stream silver into gold, one row per symbol and closed day."""
-    medallion.start_aggregation(spark, args.lake, args.interval).awaitTermination()
+    medallion.start_aggregation(spark, args.lake, args.interval, args.delay).awaitTermination()
 
 
 @command(LAKE, INTERVAL)
@@ -139,6 +143,29 @@ def live(spark: SparkSession, args: Arguments) -> None:
     _keep_running(spark, launcher.start_live(spark, args.lake, interval=args.interval))
 
 
+@command(LAKE, argument("table", "the table to keep current", choices=DERIVED_TABLES), INTERVAL, OUTPUT)
+def derive(spark: SparkSession, args: Arguments) -> None:
+    """Stream bronze, silver or gold into a further table under derived/."""
+    start_derived(spark, args.lake, args.table, args.interval).awaitTermination()
+    report(args.table, _existing_table(spark, f"{args.lake.derived}/{args.table}").read(), args.output)
+
+
+@command(LAKE, SYMBOLS, threshold(), INTERVAL, OUTPUT)
+def alert(spark: SparkSession, args: Arguments) -> None:
+    """Stream gold into derived/alerts: one alert per watched symbol and day on which it fell."""
+    appends = VersionedTable(spark, args.lake.gold).follow_appends()
+    alerts, checkpoint = VersionedTable(spark, f"{args.lake.derived}/alerts", ALERTS), f"{args.lake.checkpoints}/alerts"
+    start_alerts(appends, args.symbols, alerts, checkpoint, args.threshold, args.interval).awaitTermination()
+    report("Alerts, newest first", alerts.read().orderBy("day", ascending=False), args.output)
+
+
+@command(LAKE, argument("restatements", "a Parquet table of restatement records"), INTERVAL)
+def restate(spark: SparkSession, args: Arguments) -> None:
+    """Stream restatements into gold, matching on symbol and day."""
+    records = follow_table(spark, args.restatements, TABLES["restatements"])
+    start_restating(records, _gold(spark, args), f"{args.lake.checkpoints}/restate", args.interval).awaitTermination()
+
+
 @command(LAKE)
 def preview(spark: SparkSession, args: Arguments) -> None:
     """Show gold's newest rows."""
@@ -204,10 +231,10 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     _announce(maintenance.backfill(VersionedTable(spark, args.lake.gold), read_bars(spark, args.archive)))
 
 
-@command(LAKE, argument("--version", "also show this version's own row", type=int))
+@command(LAKE, argument("--version", "also show this version's own row", type=int), OUTPUT)
 def history(spark: SparkSession, args: Arguments) -> None:
     """List gold's versions, newest first."""
-    report_history(_gold(spark, args).history(), args.version)
+    report_history(_gold(spark, args).history(), args.version, args.output)
 
 
 @command(LAKE, VERSION, threshold(), OUTPUT)
@@ -300,10 +327,14 @@ def _require_new_folders(spark: SparkSession, args: Arguments) -> None:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> VersionedTable:
-    gold = VersionedTable(spark, args.lake.gold)
-    if not gold.versions():
-        raise FileNotFoundError(f"there is no gold table at {gold.path}")
-    return gold
+    return _existing_table(spark, args.lake.gold)
+
+
+def _existing_table(spark: SparkSession, path: str) -> VersionedTable:
+    table = VersionedTable(spark, path)
+    if not table.versions():
+        raise FileNotFoundError(f"nothing has been committed to {path}")
+    return table
 
 
 def _announce(commit: Commit) -> None:

@@ -45,6 +45,11 @@ def is_blank(text: Column | str) -> Column:
     return F.isnull(text) | (F.trim(text) == "")
 
 
+def single_bit(number: Column) -> Column:
+    """The 64-bit word in which only the bit at `number` modulo 64 is set. `bit_or` gathers such words into a set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, F.lit(64)))
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group holds two different values. Unlike a variance, it has no rounding noise."""
     return F.max(value) > F.min(value)

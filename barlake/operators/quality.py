@@ -3,12 +3,12 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import percent_move
 from barlake.functions.dates import month_start
-from barlake.functions.values import finite, is_finite
+from barlake.functions.values import finite, is_finite, single_bit
 from barlake.operators.lookup import Lookup
 from barlake.schemas import NUMBERS, PRICES, SILVER
 from barlake.workspace import materialize
@@ -96,29 +96,18 @@ def find_trading_gaps(bars: DataFrame) -> DataFrame:
 
     A trading day is a date on which any symbol has a bar, so weekends and holidays neither count nor split a run.
     """
-    traded = bars.select("name", "date").dropna().distinct()
+    traded = bars.select("name", "date").dropna()
     # One row per calendar day, which bounds both the window and the broadcast.
-    by_date = Window.orderBy("date")
-    calendar = (
-        traded.select("date")
-        .distinct()
-        .select(
-            "date",
-            F.row_number().over(by_date).cast("long").alias("day_number"),
-            F.lag("date").over(by_date).alias("day_before"),
-            F.lead("date").over(by_date).alias("day_after"),
-        )
-    )
-    by_symbol = Window.partitionBy("name").orderBy("date")
+    numbered = traded.select("date").distinct().withColumn("day", F.row_number().over(Window.orderBy("date")))
+    calendar = F.broadcast(materialize(numbered))
+    previous_last = F.lag("last").over(Window.partitionBy("name").orderBy("first"))
     return (
-        traded.join(F.broadcast(calendar), "date")
-        .select(
-            "name",
-            F.lag("day_after").over(by_symbol).alias("gap_start"),
-            F.col("day_before").alias("gap_end"),
-            (F.col("day_number") - F.lag("day_number").over(by_symbol) - 1).alias("missing_days"),
-        )
-        .filter(F.col("missing_days") > 0)
+        _runs_of_days(traded.join(calendar, "date"))
+        .select("name", (previous_last + 1).alias("since"), (F.col("first") - 1).alias("until"))
+        .filter("since <= until")
+        .join(calendar.toDF("gap_start", "since"), "since")
+        .join(calendar.toDF("gap_end", "until"), "until")
+        .selectExpr("name", "gap_start", "gap_end", "bigint(until - since + 1) AS missing_days")
     )
 
 
@@ -165,3 +154,23 @@ def estimate_flooding_symbols(bars: DataFrame, share: float = FLOOD_SHARE) -> Da
         .select("delivery", F.inline("frequent").alias("name", "bars"), "delivery_bars")
         .filter(F.col("bars") >= share * F.col("delivery_bars"))
     )
+
+
+def _runs_of_days(traded: DataFrame) -> DataFrame:
+    """The `first` and `last` of each symbol's runs of consecutive `day` numbers, a run being cut every 64 days.
+
+    Each day is one bit of a word, so the shuffle carries one row per symbol and 64 days.
+    """
+    bit, word = F.col("day") % 64, F.col("word")
+
+    def days_without(neighbours: Column) -> Column:
+        edges = word.bitwiseAND(F.bitwise_not(neighbours))
+        days = F.sequence("base", F.col("base") + 63)
+        return F.filter(days, lambda _, position: F.bit_get(edges, position) == 1)
+
+    firsts, lasts = days_without(F.shiftleft(word, 1)), days_without(F.shiftrightunsigned(word, 1))
+    return (
+        traded.groupBy("name", (F.col("day") - bit).alias("base"))
+        .agg(F.bit_or(single_bit(bit)).alias("word"))
+        .select("name", F.inline(F.arrays_zip(firsts, lasts)).alias("first", "last"))
+    )

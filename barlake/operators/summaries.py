@@ -10,9 +10,10 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from barlake.functions.dates import utc_day
 from barlake.functions.values import finite
 from barlake.operators.daily import aggregate_days, usable_moves
+from barlake.operators.lookup import Lookup
 from barlake.operators.screens import SCREEN_THRESHOLD, passes_screen, screen
 from barlake.operators.versions import change_weight
-from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY, struct, widen
+from barlake.schemas import GOLD, MOVE, SILVER, SYMBOL, SYMBOL_DAY, struct, widen
 
 EPISODE_GAP_DAYS = 3
 SILENT_AFTER_DAYS = 7
@@ -37,6 +38,7 @@ class Summary:
     Rows with different `keys` never affect each other, so only the keys of a new piece have to be combined.
     """
 
+    input_columns: Sequence[str]
     schema: StructType
     keys: Sequence[str]
     summarize: Callable[[DataFrame], DataFrame]
@@ -53,7 +55,7 @@ def day_totals() -> Summary:
         sums = (F.sum(name).alias(name) for name in ("volume_sum", MOVE, "bars"))
         return totals.groupBy(*SYMBOL_DAY).agg(F.max("max_range").alias("max_range"), *sums)
 
-    return Summary(DAY_TOTALS, SYMBOL_DAY, summarize, combine)
+    return Summary(SILVER.names, DAY_TOTALS, SYMBOL_DAY, summarize, combine)
 
 
 def symbol_totals(threshold: float = SCREEN_THRESHOLD) -> Summary:
@@ -76,7 +78,7 @@ def symbol_totals(threshold: float = SCREEN_THRESHOLD) -> Summary:
     def combine(totals: DataFrame) -> DataFrame:
         return totals.groupBy("name").agg(*(F.sum(name).alias(name) for name in totals.drop("name").columns))
 
-    return Summary(SYMBOL_TOTALS, SYMBOL, summarize, combine)
+    return Summary(["change_type", "name", "volume_sum", MOVE], SYMBOL_TOTALS, SYMBOL, summarize, combine)
 
 
 def newest_bars() -> Summary:
@@ -84,7 +86,8 @@ def newest_bars() -> Summary:
 
     def summarize(bars: DataFrame) -> DataFrame:
         keyed = bars.dropna(subset=["name", "date"])
-        return combine(keyed.select("name", F.col("date").alias("last_date"), F.lit(1).alias("bars_on_last_date")))
+        newest = Lookup(keyed.groupBy("name").agg(F.max("date").alias("date")), ["name", "date"])
+        return newest.join(keyed).groupBy("name", "date").count().toDF(*NEWEST_BARS.names)
 
     def combine(days: DataFrame) -> DataFrame:
         return (
@@ -94,7 +97,7 @@ def newest_bars() -> Summary:
             .agg(F.max("last_date").alias("last_date"), F.max_by("bars", "last_date").alias("bars_on_last_date"))
         )
 
-    return Summary(NEWEST_BARS, SYMBOL, summarize, combine)
+    return Summary(["name", "date"], NEWEST_BARS, SYMBOL, summarize, combine)
 
 
 def flag_silent_symbols(newest: DataFrame, after_days: int = SILENT_AFTER_DAYS) -> DataFrame:
@@ -134,4 +137,4 @@ def fall_episodes(threshold: float = SCREEN_THRESHOLD, gap_days: int = EPISODE_G
             .drop("episode")
         )
 
-    return Summary(EPISODES, SYMBOL, summarize, combine)
+    return Summary([*SYMBOL_DAY, MOVE], EPISODES, SYMBOL, summarize, combine)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.dates import days_since, midnight
 from barlake.functions.regression import line_fit
-from barlake.functions.values import column, is_finite
+from barlake.functions.values import column, is_finite, single_bit
 from barlake.operators.daily import usable_moves
 from barlake.operators.lookup import Lookup
 from barlake.operators.screens import BIG_MOVE_LIMIT, is_big_move, select_symbols
@@ -118,7 +118,7 @@ def aggregate_well_founded(points: DataFrame, *aggregates: Column) -> DataFrame:
     Counting those would shuffle every point. Instead each timestamp sets one of 64 bits, and enough set bits prove
     enough timestamps. Only the few symbols that this leaves in doubt are counted.
     """
-    proven = F.expr(f"bit_count(bit_or(shiftleft(1L, pmod(hash(timestamp), 64)))) >= {MIN_TIMESTAMPS}")
+    proven = F.bit_count(F.bit_or(single_bit(F.hash("timestamp")))) >= MIN_TIMESTAMPS
     symbols = points.groupBy("name").agg(F.count("*").alias("points"), *aggregates, proven.alias("proven"))
     symbols, measured = materialize_measured(
         symbols.filter(F.col("points") >= MIN_TIMESTAMPS), in_doubt=F.count_if(~F.col("proven"))

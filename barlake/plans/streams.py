@@ -111,7 +111,7 @@ WHERE timestamp IS NOT NULL AND {sql.ON_SCREEN}
 def bars_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze stream with each distinct bar stored once, so that gold does not count resends."""
     distinct = VersionedTable(spark, scratch_path(spark, "bars"), BRONZE)
-    bars = follow(spark, data_dir, "bronze_bars")
+    bars = follow(spark, data_dir, "bronze_bars").drop("delivery")
     start_deduplication(bars, distinct, scratch_path(spark, "progress")).awaitTermination()
     return distinct.read()
 

@@ -7,18 +7,23 @@ from barlake.schemas import BRONZE, CHANGE, COMMIT, CORRECTIONS, DELIVERY, GOLD,
 from barlake.sources.tables import follow_table
 
 TABLES = {
+    # The raw lines of the CSV files that landed, and of a vendor's archive in its own order.
     "feed_lines": widen(
         struct(line_id=LongType(), file_id=LongType()), DELIVERY, struct(landed_at=TimestampType(), line=StringType())
     ),
     "history_lines": struct(line_id=LongType(), line=StringType()),
+    # Typed bars before and after the feed gained two columns, repaired bars, and daily metrics.
     "bronze_bars": widen(BRONZE, DELIVERY),
     "bronze_wide_bars": widen(BRONZE, struct(adj_close=FloatType(), venue=StringType()), DELIVERY),
     "silver_bars": widen(SILVER, DELIVERY),
     "gold_days": GOLD,
+    # The history of a versioned gold table: its commits, and the rows that they added and removed.
     "gold_commits": COMMIT,
     "gold_changes": widen(CHANGE, GOLD),
+    # Hand-written records, all text: one file of corrections, and restatements of single days that keep arriving.
     "corrections": CORRECTIONS,
     "restatements": widen(struct(restatement_id=LongType()), DELIVERY, CORRECTIONS),
+    # The symbols to chart and to raise alerts for.
     "watchlist": struct(name=StringType()),
 }
 

@@ -10,7 +10,7 @@ from barlake.functions.dates import utc_day
 from barlake.operators.lookup import Lookup
 from barlake.operators.screens import SCREEN_THRESHOLD, screen, select_symbols
 from barlake.reporting import report
-from barlake.schemas import BRONZE, struct
+from barlake.schemas import struct
 from barlake.sources.commits import StreamBatch
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.sinks import start_batches
@@ -41,26 +41,22 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert the first time that one of the symbols passes the screen on a day, however late repeats come."""
     falls = screen(select_symbols(gold, symbols), threshold).select("name", utc_day("timestamp").alias("day"))
-    return start_deduplication(falls.dropna(), alerts, checkpoint, ALERTS.names, interval)
+    return start_deduplication(falls.dropna(), alerts, checkpoint, interval)
 
 
 def start_deduplication(
-    bars: DataFrame,
-    table: VersionedTable,
-    checkpoint: str,
-    columns: Sequence[str] = tuple(BRONZE.names),
-    interval: str | None = None,
+    rows: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct bar to a table once, however far apart its copies arrive. Nulls are equal, as are NaNs.
+    """Append each distinct row to a table once, however far apart its copies arrive. Nulls are equal, as are NaNs.
 
     The table itself is the memory, since stream state would have to be a second copy of it. A batch is compared only
-    with the stored bars in its own span of dates.
+    with the stored rows in its own span of dates.
     """
 
     def append_unseen(batch_rows: DataFrame, batch: StreamBatch) -> None:
-        unseen = batch_rows.select(*columns).distinct()
+        unseen = batch_rows.distinct()
         if table.versions():
-            unseen = Lookup(unseen, columns).find_in(table.read()).filter("NOT found").drop("found")
+            unseen = Lookup(unseen, unseen.columns).find_in(table.read()).filter("NOT found").drop("found")
         table.append(unseen, batch)
 
-    return start_batches(bars, append_unseen, checkpoint, interval)
+    return start_batches(rows, append_unseen, checkpoint, interval)

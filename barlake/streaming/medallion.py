@@ -11,18 +11,19 @@ from barlake.schemas import BRONZE, SILVER
 from barlake.sources.csv_files import follow_bars
 from barlake.sources.tables import follow_table, table_schema
 from barlake.sources.versioned import VersionedTable
-from barlake.streaming.aggregates import closed_days
+from barlake.streaming.aggregates import ALLOWED_DELAY, closed_days
 from barlake.streaming.sinks import start_table_sink, start_versioned_sink
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Where CSV files land, where the three tables lie, and where the stages keep their progress."""
+    """Where CSV files land, where the tables lie, and where the streams keep their progress."""
 
     landing: str
     bronze: str
     silver: str
     gold: str
+    derived: str
     checkpoints: str
 
     @classmethod
@@ -48,9 +49,11 @@ def start_repair(spark: SparkSession, lake: Lake, interval: str | None = None) -
     return start_table_sink(repair_bars(bars), lake.silver, f"{lake.checkpoints}/repair", interval)
 
 
-def start_aggregation(spark: SparkSession, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Silver to gold: each symbol-day once it has closed. The open day waits in the checkpoint."""
-    days = closed_days(follow_table(spark, lake.silver, SILVER))
+def start_aggregation(
+    spark: SparkSession, lake: Lake, interval: str | None = None, delay: str = ALLOWED_DELAY
+) -> StreamingQuery:
+    """Silver to gold: each symbol-day once a date at least `delay` later was seen. Open days wait as state."""
+    days = closed_days(follow_table(spark, lake.silver, SILVER), delay)
     return start_versioned_sink(days, VersionedTable(spark, lake.gold), f"{lake.checkpoints}/aggregation", interval)
 
 

@@ -29,7 +29,8 @@ def start_summarizing(
     rows: DataFrame, summary: Summary, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a summary of a stream current in a table."""
-    return start_batches(rows, summary_updater(summary, table), checkpoint, interval)
+    # What a batch handler leaves unused is read all the same, so the columns are chosen before it.
+    return start_batches(rows.select(*summary.input_columns), summary_updater(summary, table), checkpoint, interval)
 
 
 def summary_updater(summary: Summary, table: VersionedTable) -> BatchHandler:

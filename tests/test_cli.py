@@ -3,7 +3,9 @@
 import pytest
 
 from barlake.cli import COMMANDS, main
+from barlake.jobs.derived import DERIVED_TABLES
 from barlake.schemas import GOLD
+from barlake.sources.catalog import TABLES
 from barlake.sources.versioned import VersionedTable
 from tests.examples import ALL_DAYS, CLOSED_DAYS, CORRECTION_FILE, DIRTY_BARS
 from tests.helpers import assert_same_rows, at, frame, land, rows_of
@@ -74,6 +76,28 @@ def test_a_full_run_reports_every_step_and_needs_empty_folders(run, lake, gold,
     assert run("full-run @ @/corrections.csv AAA") == 1
 
 
+def test_streams_beside_the_three_stages(spark, run, lake, gold, names_in, tmp_path):
+    land(lake.landing, "bars.csv", DIRTY_BARS + "\n2022-01-11,1,1,1,1,1,HHH" * 2)
+    restatement = (1, 1, "ZZZ", "2022-01-03", "1", "1", "9")
+    frame(spark, [restatement], TABLES["restatements"]).write.parquet(str(tmp_path / "restatements"))
+    for line in ("stages @", "delete @", "restate @ @/restatements", "alert @ AAA BBB ZZZ --output @/alerts"):
+        assert run(line) == 0
+    assert names_in("alerts") == ["AAA"]
+
+    closed = [row[0] for row in CLOSED_DAYS]
+    expected = {
+        "distinct-bars": ["AAA", "AAA", *closed, "HHH", "Name"],
+        "newest-bars": [*closed, "HHH"],
+        "live-totals": ["AAA", *closed, "HHH"],
+        "trailing-weeks": closed,
+        "fall-episodes": ["AAA", "DDD"],
+        "symbol-totals": [*closed, "ZZZ"],
+    }
+    for name in DERIVED_TABLES:
+        assert run(f"derive @ {name} --output @/{name}") == 0
+        assert names_in(name) == expected[name]
+
+
 def test_a_named_query(run, data_dir, names_in):
     run(f"query gold_preview {data_dir} --output @/preview")
     assert len(names_in("preview")) == 20
@@ -81,7 +105,7 @@ def test_a_named_query(run, data_dir, names_in):
 
 def test_mistakes_end_in_one_line(spark, run, gold, capsys):
     assert run("screen @") == 1
-    assert "no gold table" in capsys.readouterr().err
+    assert "nothing has been committed" in capsys.readouterr().err
     gold.append(frame(spark, ALL_DAYS, GOLD))
     mistakes = {
         "time-travel @ 73": "version 73 is not in the history",

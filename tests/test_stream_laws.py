@@ -78,7 +78,7 @@ def test_a_late_bar_never_moves_a_symbol_back(feed):
 
 
 def test_copies_are_dropped_after_a_restart(spark, feed):
-    bars, table = feed.stream("bronze_bars"), VersionedTable(spark, feed.output, BRONZE)
+    bars, table = feed.stream("bronze_bars").drop("delivery"), VersionedTable(spark, feed.output, BRONZE)
     feed.run(lambda: start_deduplication(bars, table, feed.checkpoint))
     feed.check(table.read(), definitions.BARS_DEDUP_STREAM_SQL)
 
