@@ -12,14 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType
 
-from barlake.operators.series import (
-    BLOCK_SYMBOLS,
-    MIN_SHARED_DAYS,
-    centred,
-    move_matrix,
-    move_series,
-    trading_calendar,
-)
+from barlake.operators.series import MIN_SHARED_DAYS, centred, in_blocks, move_matrix, move_series, trading_calendar
 from barlake.schemas import struct
 from barlake.sources.tables import no_rows
 from barlake.workspace import materialize_measured
@@ -79,10 +72,9 @@ def extract_factors(
 def _multiply_by_gram(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(basis)
-        for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_SYMBOLS):
-                scaled = _standardized(move_matrix(batch.slice(first, BLOCK_SYMBOLS), calendar))
-                total += scaled.T @ (scaled @ basis)
+        for block in in_blocks(batches):
+            scaled = _standardized(move_matrix(block, calendar))
+            total += scaled.T @ (scaled @ basis)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
 

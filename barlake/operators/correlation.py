@@ -6,8 +6,7 @@ many tasks of the usual size.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,34 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.operators.hashing import Bands
 from barlake.operators.lookup import Lookup
-from barlake.operators.series import (
-    BLOCK_SYMBOLS,
-    MIN_SHARED_DAYS,
-    centred,
-    move_matrix,
-    move_series,
-    trading_calendar,
-)
+from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, move_matrix, move_series
 from barlake.workspace import materialize, materialize_measured
 
 # Up to this many symbols, one bucket for all is less work than hashing them into many.
-MAX_UNHASHED_SYMBOLS = 50_000
+MAX_UNHASHED_SYMBOLS = 20_000
 
 # The mean size of a hashed bucket. Smaller ones need more bands, and larger ones more comparisons.
 BUCKET_SYMBOLS = 128
 
-# The bucket that all symbols can share. Hashed buckets are not negative.
-COMMON_BUCKET = -1
+# In each pass over some of the bands, a pair at the threshold with the fewest shared days expects this many meetings.
+MEETINGS_PER_PASS = 0.6
+MAX_PASSES = 5
 
-# A pair at the threshold, with the fewest shared days, is expected to meet in this many buckets.
-EXPECTED_MEETINGS = 3
-
-# A symbol is hashed in the windows of which it has this share, and must have this share of its days in such windows.
-MIN_COVERAGE = 0.8
-
-# Days with fewer symbols than this share of the busiest day's are taken for strays and are not hashed.
-MIN_DAY_SHARE = 0.02
+# No further pass is made once the missed pairs are estimated to be fewer than this share of those found.
+TOLERATED_MISSES = 0.05
 
 # Relative allowance for rounding in the matrix products. What passes with it is then computed exactly.
 SLACK = 1e-10
@@ -57,7 +45,7 @@ def correlated_pairs(
     no index can rule pairs out for certain, and the arithmetic grows with the square of the number of symbols.
     """
     series = materialize(move_series(gold, min_days))
-    return _pairs_in_buckets(_in_common_bucket(series, F.lit(True)), threshold, min_days, block_symbols)
+    return _pairs_in_buckets(series, F.lit(0), F.lit(True), threshold, min_days, block_symbols)
 
 
 def most_correlated_pairs(
@@ -70,78 +58,43 @@ def most_correlated_pairs(
 ) -> DataFrame:
     """Nearly all of `correlated_pairs`, and no others, at a cost that grows little faster than the number of symbols.
 
-    Symbols are bucketed by the signs of random projections of short windows of their moves (Charikar, "Similarity
-    Estimation Techniques from Rounding Algorithms", 2002). Windows keep a late listing or one wild move from hiding a
-    pair. Symbols with too many holes to be hashed are compared with all others instead.
+    Only symbols that hash to the same bucket are compared, and those too ragged to hash are compared with all others.
+    The buckets are searched in passes. A pair is missed about as often as it is met just once, divided by the meetings
+    that it expects, so the pairs met once tell when enough passes have been made.
     """
     series, measured = materialize_measured(move_series(gold, min_days), symbols=F.count("*"))
+    search = partial(_pairs_in_buckets, threshold=threshold, min_days=min_days, block_symbols=BLOCK_SYMBOLS)
     if measured["symbols"] <= max_unhashed:
-        return _pairs_in_buckets(_in_common_bucket(series, F.lit(True)), threshold, min_days, BLOCK_SYMBOLS)
+        return search(series, F.lit(0), F.lit(True))
 
     bits = max(1, round(math.log2(measured["symbols"] / bucket_symbols)))
-    bands = _Bands.draw(trading_calendar(series, MIN_DAY_SHARE), bits, threshold, min_days, seed)
-    hashed, measured = materialize_measured(
-        series.mapInArrow(bands.assign, f"{series.schema.toDDL()}, buckets array<bigint>, ragged boolean"),
-        ragged=F.count_if("ragged"),
-    )
-    members = hashed.filter(~F.col("ragged")).select(
-        *series.columns, F.explode("buckets").alias("bucket"), F.lit(True).alias("searching")
+    bands = Bands.draw(series, bits, threshold, min_days, MEETINGS_PER_PASS * MAX_PASSES, seed)
+    hashed, measured = materialize_measured(bands.assign(series), ragged=F.count_if("ragged"))
+    members = hashed.filter("NOT ragged").withColumn("bucket", F.explode("buckets"))
+    found = None
+    for passes in range(1, MAX_PASSES + 1):
+        in_pass = members.filter(bands.band_of(F.col("bucket")) % MAX_PASSES == passes - 1)
+        met = search(in_pass, F.col("bucket"), F.lit(True)).withColumn("meetings", F.lit(1))
+        found, tally = _count_meetings(met if found is None else met.unionByName(found))
+        # Three more than were seen is the upper end of a count that happens to be zero.
+        if (tally["met_once"] + 3) / (passes * MEETINGS_PER_PASS) <= TOLERATED_MISSES * tally["pairs"]:
+            break
+    found = found.drop("meetings")
+    return found.unionByName(search(hashed, F.lit(0), F.col("ragged"))) if measured["ragged"] else found
+
+
+def _count_meetings(met: DataFrame) -> tuple[DataFrame, dict]:
+    pairs = met.groupBy("name_a", "name_b", "shared_days").agg(
+        F.max("correlation").alias("correlation"), F.sum("meetings").alias("meetings")
     )
-    if measured["ragged"]:
-        members = members.unionByName(_in_common_bucket(hashed, F.col("ragged")))
-    found = _pairs_in_buckets(members, threshold, min_days, BLOCK_SYMBOLS)
-    return found.groupBy("name_a", "name_b", "shared_days").agg(F.max("correlation").alias("correlation"))
-
-
-class _Bands(NamedTuple):
-    """Hash bands. Each has a window of the calendar, and a random direction in that window for each bit."""
-
-    calendar: np.ndarray
-    starts: np.ndarray
-    directions: np.ndarray
-
-    @classmethod
-    def draw(cls, calendar: np.ndarray, bits: int, threshold: float, min_days: int, seed: int) -> "_Bands":
-        window = min(min_days // 2, len(calendar))
-        same_bucket = (1 - math.acos(threshold) / math.pi) ** bits
-        bands_per_day = EXPECTED_MEETINGS / same_bucket / (min_days - window + 1)
-        last_start = len(calendar) - window
-        starts = np.linspace(0, last_start, math.ceil(bands_per_day * (last_start + 1))).round().astype(int)
-        return cls(calendar, starts, np.random.default_rng(seed).normal(size=(len(starts), window, bits)))
-
-    def assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, BLOCK_SYMBOLS):
-                block = batch.slice(first, BLOCK_SYMBOLS)
-                buckets, hashed_days = self._hash(move_matrix(block, self.calendar))
-                ragged = hashed_days < MIN_COVERAGE * pc.list_value_length(block["days"]).to_numpy()
-                listed = pa.array([row[row != COMMON_BUCKET] for row in buckets], pa.list_(pa.int64()))
-                yield block.append_column("buckets", listed).append_column("ragged", pa.array(ragged))
-
-    def _hash(self, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        _, window, bits = self.directions.shape
-        present = ~np.isnan(moves)
-        from_median = np.where(present, moves - np.ma.median(np.ma.masked_invalid(moves), axis=1).data[:, None], 0.0)
-        buckets = np.full((len(moves), len(self.starts)), COMMON_BUCKET)
-        hashed = np.zeros_like(present)
-        for band, start in enumerate(self.starts):
-            days = slice(start, start + window)
-            covers = present[:, days].mean(axis=1) >= MIN_COVERAGE
-            # Every other band keeps a window's level, which finds the pairs that share a slow drift.
-            shape = from_median[:, days] if band % 2 else centred(moves[:, days])
-            signs = (shape @ self.directions[band] > 0) @ (1 << np.arange(bits))
-            buckets[covers, band] = band << bits | signs[covers]
-            hashed[covers, days] = True
-        return buckets, (hashed & present).sum(axis=1)
-
-
-def _in_common_bucket(series: DataFrame, searching: Column) -> DataFrame:
-    bucket = F.lit(COMMON_BUCKET).cast("long")
-    return series.select("name", "days", "moves", bucket.alias("bucket"), searching.alias("searching"))
-
-
-def _pairs_in_buckets(members: DataFrame, threshold: float, min_days: int, block_symbols: int) -> DataFrame:
-    """The qualifying pairs that share a bucket in which at least one of the two is `searching`."""
+    return materialize_measured(pairs, pairs=F.count("*"), met_once=F.count_if(F.col("meetings") == 1))
+
+
+def _pairs_in_buckets(
+    series: DataFrame, bucket: Column, is_searching: Column, threshold: float, min_days: int, block_symbols: int
+) -> DataFrame:
+    """The qualifying pairs that share a bucket, and of which at least one symbol is searching."""
+    members = series.select("name", "days", "moves", bucket.alias("bucket"), is_searching.alias("searching"))
     searching = F.col("searching")
     sizes = members.groupBy("bucket").agg(
         F.ceil(F.count_if(searching) / block_symbols).alias("searching_blocks"),

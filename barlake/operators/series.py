@@ -1,5 +1,7 @@
 """Each symbol's daily moves packed into one row, for work that is best done as matrix products inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,6 +39,13 @@ def trading_calendar(series: DataFrame, min_share: float = 0.0) -> np.ndarray:
     return np.sort(days[symbols >= min_share * symbols.max(initial=0)])
 
 
+def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's series in pieces that are small enough to unpack."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, BLOCK_SYMBOLS):
+            yield batch.slice(first, BLOCK_SYMBOLS)
+
+
 def move_matrix(series: pa.Table | pa.RecordBatch, calendar: np.ndarray) -> np.ndarray:
     """Unpack series into one row each, with a column per day of the calendar and NaN where there is no move."""
     rows = pc.list_parent_indices(series["days"]).to_numpy()
