@@ -20,7 +20,7 @@ from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, mo
 from barlake.workspace import materialize, materialize_measured
 
 # Up to this many symbols, one bucket for all is less work than hashing them into many.
-MAX_UNHASHED_SYMBOLS = 20_000
+MAX_UNHASHED_SYMBOLS = 40_000
 
 # The mean size of a hashed bucket. Smaller ones need more bands, and larger ones more comparisons.
 BUCKET_SYMBOLS = 128

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DateType, StringType, StructType, TimestampType
 
-from barlake.workspace import materialize_measured
+from barlake.operators.sketches import frequent_values
+from barlake.workspace import materialize, materialize_measured
 
-# A key is hot if it holds more rows than one shuffle partition should. At most this many are salted.
-MAX_HOT_KEYS = 1000
+# A key is hot if its rows fill this much of a shuffle partition. It gets several salts per partition that it fills.
+HOT_KEY_FILL = 0.5
+SALTS_PER_PARTITION = 8
 
 # For each time type, its conversion to an epoch number and back.
 EPOCH_NUMBERS = {
@@ -103,17 +105,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hashes of the hot keys, each with a number of salts in proportion to its rows.
 
-    One scan with a fixed-size sketch finds them; the rows are not shuffled.
+    There are at most two per shuffle partition. They are estimates, so they are stored: both sides must salt alike.
     """
-    sketch = rows.select(F.xxhash64(*keys).alias("key_hash")).agg(
-        F.count("*").alias("total"), F.expr(f"approx_top_k(key_hash, {MAX_HOT_KEYS})").alias("frequent")
-    )
-    partitions_filled = F.col("count") / F.col("total") * shuffle_partitions(rows.sparkSession)
-    return (
-        sketch.select("total", F.inline("frequent"))
-        .filter(partitions_filled > 0.5)
-        .select(F.col("item").alias("_key_hash"), F.ceil(partitions_filled * 8).cast("int").alias("_salts"))
-    )
+    partitions = shuffle_partitions(rows.sparkSession)
+    hot = frequent_values(rows.select(F.xxhash64(*keys).alias("_key_hash")), [], "_key_hash", HOT_KEY_FILL / partitions)
+    salts = F.ceil(F.col("count") / F.col("total") * partitions * SALTS_PER_PARTITION)
+    return materialize(hot.select("_key_hash", salts.cast("int").alias("_salts")))
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -13,6 +13,7 @@ from barlake.operators.lookup import Lookup
 from barlake.operators.ordering import narrow_for_median
 from barlake.operators.screens import SCREEN_THRESHOLD, select_symbols
 from barlake.operators.series import MIN_SHARED_DAYS
+from barlake.operators.sketches import RESOLUTION, quantile_points
 from barlake.schemas import MOVE
 from barlake.workspace import materialize
 
@@ -83,18 +84,22 @@ def market_breadth(gold: DataFrame, threshold: float = SCREEN_THRESHOLD) -> Data
     )
 
 
-def estimate_move_quantiles(
-    gold: DataFrame, percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99), accuracy: int = 4000
-) -> DataFrame:
-    """Percentiles of the finite moves per month and overall (null month), off by at most 1 / `accuracy` in rank."""
-    estimates = F.percentile_approx(MOVE, [percentile / 100 for percentile in percentiles], accuracy)
+def estimate_move_quantiles(gold: DataFrame, percentiles: Sequence[int] = (1, 5, 25, 50, 75, 95, 99)) -> DataFrame:
+    """Percentiles of the finite moves per month and overall (null month), off by at most 0.1 percent in rank."""
+    dated = gold.filter(F.isnotnull("timestamp") & is_finite(MOVE))
+    points = quantile_points(dated.withColumn("month", month_start(utc_day("timestamp"))), ["month"], MOVE)
+    group = Window.partitionBy("month")
+    estimates = (
+        F.struct(F.lit(each).alias("percentile"), F.min(F.when(F.col("rank") >= each, F.col(MOVE))).alias("move"))
+        for each in percentiles
+    )
     return (
-        gold.filter(F.isnotnull("timestamp") & is_finite(MOVE))
-        .withColumn("month", month_start(utc_day("timestamp")))
-        .rollup("month")
-        .agg(F.count("*").alias("moves"), estimates.alias("estimates"))
-        .select("month", "moves", F.posexplode("estimates").alias("position", "move"))
-        .select("month", F.lit(list(percentiles))[F.col("position")].alias("percentile"), "moves", "move")
+        points.withColumn("month", F.explode(F.array("month", F.lit(None))))
+        .withColumn("rank", F.sum("weight").over(group.orderBy(MOVE)) / F.sum("weight").over(group) * 100)
+        .groupBy("month")
+        .agg(F.expr(f"sum(weight) div {RESOLUTION}").alias("moves"), F.array(*estimates).alias("estimates"))
+        .select("month", "moves", F.inline("estimates"))
+        .select("month", "percentile", "moves", "move")
     )
 
 

@@ -1,16 +1,16 @@
 """Order statistics over a whole table or a very large group, without gathering either in one task."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.operators.lookup import Lookup
-from barlake.workspace import materialize
+from barlake.workspace import materialize, materialize_measured
 
 # The built-in exact median holds a group's distinct values in memory. Larger groups are narrowed first.
 MAX_MEDIAN_VALUES = 100_000
+HISTOGRAM_BINS = 2048
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
@@ -32,23 +32,51 @@ def narrow_for_median(
 ) -> DataFrame:
     """Make the exact `median` of finite `columns` per key affordable, however large a group is.
 
-    In each group of more than `max_values` rows, a sketch brackets the middle, and values outside the bracket are
-    moved to its ends. That leaves every row in place and the median unchanged, but a group of n rows keeps only about
-    the square root of n distinct values. Take nothing but the median from the narrowed columns.
+    In each group of more than `max_values` rows, a bracket of at most that many values is found around the middle,
+    and the values outside it are moved to its ends. That leaves every row in place and the median unchanged. Take
+    nothing but the median from the narrowed columns.
     """
-    large = Lookup(rows.groupBy(*keys).count().filter(F.col("count") > max_values), keys)
-    if not large:
+    ranges = (F.struct(F.min(name).alias("_low"), F.max(name).alias("_high")).alias(name) for name in columns)
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_inside"), *ranges)
+    large, measured = materialize_measured(groups.filter(F.col("_inside") > max_values), groups=F.count("*"))
+    if not measured["groups"]:
         return rows
-    accuracy = max(100, math.isqrt(large.entries.agg(F.max("count")).first()[0]))
-    # The sketch errs by at most 1 / accuracy in rank, so a bracket three times as wide holds both middle values.
-    ends = [0.5 - 3 / accuracy, 0.5 + 3 / accuracy]
-    brackets = (
-        large.join(rows.select(*keys, *columns), "left_semi")
-        .groupBy(*keys)
-        .agg(*(F.percentile_approx(name, ends, accuracy).alias(f"_ends_{name}") for name in columns))
-    )
-    # `least` and `greatest` skip nulls, so groups without a bracket keep their values.
-    narrowed = {
-        name: F.least(F.greatest(name, F.col(f"_ends_{name}")[0]), F.col(f"_ends_{name}")[1]) for name in columns
-    }
-    return Lookup(brackets, keys).join(rows, "left").withColumns(narrowed).select(rows.columns)
+    narrowed = rows
+    for name in columns:
+        whole_range = large.select(*keys, "_inside", f"{name}.*")
+        brackets = _bracket_middle(rows.select(*keys, name), name, Lookup(whole_range, keys), max_values)
+        narrowed = brackets.join(narrowed, "left").withColumn(name, _clamped(name)).select(rows.columns)
+    return narrowed
+
+
+def _bracket_middle(rows: DataFrame, column: str, brackets: Lookup, max_values: int) -> Lookup:
+    """Shrink each bracket to the bin of its histogram that holds the middle, until few enough values are inside."""
+    keys = brackets.keys
+    is_wide = (F.col("_inside") > max_values) & (F.col("_low") < F.col("_high"))
+    group = Window.partitionBy(*keys)
+    ranks = {"up_to": F.sum("rows").over(group.orderBy("least")), "half": F.sum("rows").over(group) / 2}
+    # Of one bin, these are its ends. Where the middle falls between two bins, they are the two middle values.
+    ends = (F.max("least"), F.min("most"))
+    while not brackets.entries.filter(is_wide).isEmpty():
+        shrunk = (
+            brackets.join(rows)
+            .filter(is_wide)
+            .withColumn(column, _clamped(column))
+            .groupBy(*keys, F.width_bucket(column, "_low", "_high", HISTOGRAM_BINS))
+            .agg(F.count("*").alias("rows"), F.min(column).alias("least"), F.max(column).alias("most"))
+            .withColumns(ranks)
+            .filter("half BETWEEN up_to - rows AND up_to")
+            .groupBy(*keys)
+            .agg(
+                F.when(F.count("*") == 1, F.sum("rows")).otherwise(2).alias("_inside"),
+                F.least(*ends).alias("_low"),
+                F.greatest(*ends).alias("_high"),
+            )
+        )
+        brackets = Lookup(brackets.entries.filter(~is_wide).unionByName(shrunk), keys)
+    return brackets
+
+
+def _clamped(column: str) -> Column:
+    """The value moved into its bracket. `least` and `greatest` skip nulls, so without a bracket it stays as it is."""
+    return F.least(F.greatest(column, "_low"), "_high")

@@ -10,6 +10,7 @@ from barlake.functions.bars import percent_move
 from barlake.functions.dates import month_start
 from barlake.functions.values import finite, is_finite, single_bit
 from barlake.operators.lookup import Lookup
+from barlake.operators.sketches import frequent_values
 from barlake.schemas import NUMBERS, PRICES, SILVER
 from barlake.workspace import materialize
 
@@ -18,7 +19,6 @@ SKETCH_BITS = 14
 
 # A flood is 2 percent of a delivery. The cut lies lower by more than the sketch's error, so none is missed.
 FLOOD_SHARE = 0.0175
-TRACKED_SYMBOLS = 4096
 
 # What a price is multiplied by when its decimal point slips by one or two places.
 SLIPS = (0.01, 0.1, 10.0, 100.0)
@@ -141,19 +141,8 @@ def estimate_active_symbols(bars: DataFrame) -> DataFrame:
 
 
 def estimate_flooding_symbols(bars: DataFrame, share: float = FLOOD_SHARE) -> DataFrame:
-    """The symbols with at least `share` of a delivery's named bars, by estimated count.
-
-    A frequent-items sketch of fixed size errs by less than 0.1 percent of the delivery. Only sketches are shuffled.
-    """
-    most_symbols = int(1 / share) + 1
-    sketch = F.expr(f"approx_top_k(name, {most_symbols}, {max(TRACKED_SYMBOLS, most_symbols)})")
-    return (
-        bars.filter(F.isnotnull("name"))
-        .groupBy("delivery")
-        .agg(F.count("*").alias("delivery_bars"), sketch.alias("frequent"))
-        .select("delivery", F.inline("frequent").alias("name", "bars"), "delivery_bars")
-        .filter(F.col("bars") >= share * F.col("delivery_bars"))
-    )
+    """The symbols with at least `share` of a delivery's named bars, counted to within 0.1 percent of the delivery."""
+    return frequent_values(bars, ["delivery"], "name", share).toDF("delivery", "name", "bars", "delivery_bars")
 
 
 def _runs_of_days(traded: DataFrame) -> DataFrame:

@@ -75,13 +75,15 @@ def test_narrowing_keeps_every_median_and_few_distinct_values(spark):
         "even": np.sort(rng.normal(size=40_000)),
         "split": np.repeat([-1.0, 7.0], 5_000),
         None: rng.integers(5, size=2_000).astype(float),
+        "two clouds": np.r_[rng.random(3_000), 1e6 + rng.random(3_000)],
+        "wild": np.r_[rng.normal(size=5_000), 1e30, -1e200],
         "small": rng.normal(size=10),
     }
     rows = frame(spark, [(key, value) for key, values in groups.items() for value in values], "key string, x double")
     narrowed = narrow_for_median(rows, ["key"], ["x"], max_values=1_000).groupBy("key")
     expected = [(key, len(values), float(np.median(values))) for key, values in groups.items()]
     assert_same_rows(narrowed.agg(F.count("*"), F.median("x")), expected, tolerance=0)
-    assert max(count for _, count in rows_of(narrowed.agg(F.count_distinct("x")))) < 2_000
+    assert max(count for _, count in rows_of(narrowed.agg(F.count_distinct("x")))) <= 1_000
 
 
 def test_many_copies_of_one_row_are_written_by_several_tasks(spark):

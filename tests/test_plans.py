@@ -22,8 +22,6 @@ SHUFFLES = {
     "missing_value_flags": 0,
     "bronze_fall_screen": 1,
     "gold_daily": 1,
-    "heavy_symbols_approx": 1,
-    "move_quantiles_approx": 1,
     "repair_audit": 1,
     "symbol_trend": 1,
     "trend_shift_after_delete": 1,
@@ -33,10 +31,12 @@ SHUFFLES = {
     "gold_period_rollup": 2,
     "gold_row_lifetimes": 2,
     "max_drawdown": 2,
+    "move_quantiles_approx": 2,
     "rolling_move_trend": 2,
     "top_movers_daily": 2,
     "version_diff": 2,
     "volume_spikes": 2,
+    "heavy_symbols_approx": 3,
 }
 
 

@@ -3,10 +3,12 @@
 import numpy as np
 import pytest
 
+from barlake.operators.market import estimate_move_quantiles
 from barlake.operators.quality import estimate_active_symbols, estimate_flooding_symbols
 from barlake.plans.bars import active_symbols_approx, heavy_symbols_approx
 from barlake.plans.market import move_quantiles_approx
 from barlake.plans.shared_sql import GOLD_DAYS
+from barlake.schemas import MOVE
 from tests.helpers import rows_of, run_sql
 
 
@@ -24,6 +26,13 @@ def test_quantiles_are_within_a_thousandth_in_rank(spark, any_dir):
         assert np.sum(moves <= estimate) >= (share - 0.001) * count - 1
 
 
+def test_quantiles_of_sorted_values_in_more_partitions_than_lanes(spark):
+    count = 1_000_000
+    gold = spark.range(count, numPartitions=300).selectExpr(f"double(id) AS {MOVE}", "now() AS timestamp")
+    for _, percentile, moves, estimate in rows_of(estimate_move_quantiles(gold)):
+        assert (moves, estimate) == (count, pytest.approx(count * percentile / 100, abs=count / 1000))
+
+
 def test_active_symbols_are_within_five_percent(spark, any_dir):
     exact = """
         SELECT unnest(['day', 'month', 'all']) AS level,
