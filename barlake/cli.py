@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Iterable, Sequence
+from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -99,7 +100,9 @@ def export(spark: SparkSession, args: Arguments) -> None:
 )
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Land an archive in date order, wave by wave."""
-    launcher.replay(read_lines(spark, args.archive).select("line"), args.lake.landing, args.waves, args.pause)
+    # A folder per archive lets several be replayed into one lake, but none of them twice.
+    landing = f"{args.lake.landing}/replay-of-{PurePosixPath(args.archive).stem}"
+    launcher.replay(read_lines(spark, args.archive).select("line"), landing, args.waves, args.pause)
 
 
 @command(LAKE, INTERVAL, argument("--extra-columns", 'fields after the seventh, e.g. "venue string"'))

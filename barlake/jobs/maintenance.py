@@ -16,6 +16,7 @@ from barlake.operators.versions import DELETE, MERGE
 from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY
 from barlake.sources.commits import Commit
 from barlake.sources.versioned import VersionedTable
+from barlake.workspace import materialize
 
 
 class AmbiguousMatch(ValueError):
@@ -64,7 +65,7 @@ def merge_corrections(
 def merge_restatements(gold: VersionedTable, records: DataFrame) -> MergeOutcome:
     """Merge the last restatement of each symbol-day into that day only. Records that name no day are refused."""
     restatements = type_corrections(records.select("*", F.struct("*").alias("record")))
-    latest = latest_restatements(restatements.drop("record"))
+    latest = materialize(latest_restatements(restatements.drop("record")))
     commit = gold.correct(MERGE, lambda rows: Match(rows, latest, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY))
     return MergeOutcome(commit, restatements.filter(~names_a_day()).select("record.*"))
 

@@ -18,7 +18,7 @@ from barlake.operators.lookup import Lookup
 from barlake.schemas import SYMBOL
 from barlake.workspace import materialize
 
-MAX_ROWS_IN_TASK = 250_000
+MAX_ROWS_IN_TASK = 100_000
 
 
 class Estimate(Protocol):
@@ -44,14 +44,21 @@ def solve_per_symbol(rows: DataFrame, start: Estimate, max_rows_in_task: int = M
 
 
 def _solve_in_tasks(rows: DataFrame, columns: list[str], start: Estimate) -> DataFrame:
-    def solve(symbol: pa.Table) -> pa.Table:
-        values = [symbol[name].to_numpy() for name in columns]
+    """Only for symbols whose number of rows has been checked, since each becomes one row of arrays."""
+
+    def finish(values: np.ndarray) -> tuple[float, ...]:
         state = start
         while state.result is None:
             state = state.advance(state.measure(*values))
-        return pa.table({"name": symbol["name"][:1], "result": pa.array([state.result], pa.list_(pa.float64()))})
+        return state.result
+
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield frame[["name"]].assign(result=list(map(finish, frame[columns].to_numpy())))
 
-    return rows.groupBy("name").applyInArrow(solve, "name string, result array<double>")
+    symbols = rows.groupBy("name").agg(F.collect_list(F.struct(*columns)).alias("rows"))
+    as_arrays = symbols.select("name", *(F.col("rows")[name].alias(name) for name in columns))
+    return as_arrays.mapInPandas(solve, "name string, result array<double>")
 
 
 def _solve_in_steps(rows: DataFrame, names: DataFrame, columns: list[str], start: Estimate) -> DataFrame:

@@ -12,13 +12,13 @@ from barlake.operators.versions import ADD, DELETED, INSERTED, REMOVE, UPDATED,
 
 
 class Correction(NamedTuple):
-    """The adds and removes of a correction and, as a shortcut to the new table, the rows that it leaves alone."""
+    """The adds and removes of a correction and, as a shortcut to the new table, a way to get the rows it keeps."""
 
     changes: DataFrame
-    kept: DataFrame | None = None
+    kept: Callable[[], DataFrame] | None = None
 
     @classmethod
-    def exchanging(cls, old: DataFrame, new: DataFrame, kept: DataFrame) -> "Correction":
+    def exchanging(cls, old: DataFrame, new: DataFrame, kept: Callable[[], DataFrame] | None = None) -> "Correction":
         """Delete the `old` rows and insert the `new` ones."""
         removes, adds = as_changes(old, REMOVE, DELETED), as_changes(new, ADD, INSERTED)
         return cls(removes.unionByName(adds, allowMissingColumns=True), kept)
@@ -52,7 +52,7 @@ class Match:
     def insert(self) -> Correction:
         """Insert the unmatched source rows, with those of their columns that the target has."""
         shared = [name for name in self._target.columns if name in self._source.columns]
-        return Correction(as_changes(self.unmatched().select(shared), ADD, INSERTED), self._target)
+        return Correction(as_changes(self.unmatched().select(shared), ADD, INSERTED), lambda: self._target)
 
     def upsert(self) -> Correction:
         """`insert`, and update each overwritten row, even if its values stay the same."""
@@ -63,8 +63,11 @@ class Match:
             for change_type, columns in ((REMOVE, old), (ADD, new))
         ]
         updates = self.pairs().select(F.inline(F.array(*sides)))
-        kept = self._offered.join(self._target, "left").filter("source_rows IS DISTINCT FROM 1").select(old)
-        return Correction(updates.unionByName(self.insert().changes, allowMissingColumns=True), kept)
+        return Correction(updates.unionByName(self.insert().changes, allowMissingColumns=True), self._untouched)
+
+    def _untouched(self) -> DataFrame:
+        marked = self._offered.join(self._target, "left")
+        return marked.filter("source_rows IS DISTINCT FROM 1").select(self._target.columns)
 
     @cached_property
     def _offered(self) -> Lookup:
@@ -81,7 +84,7 @@ class Match:
 def delete(target: DataFrame, condition: Column) -> Correction:
     """Delete the rows on which a condition is true. Rows on which it is null stay."""
     removes = as_changes(target.filter(condition), REMOVE, DELETED)
-    return Correction(removes, target.filter(~condition.eqNullSafe(True)))
+    return Correction(removes, lambda: target.filter(~condition.eqNullSafe(True)))
 
 
 def replace(
@@ -98,4 +101,4 @@ def replace(
     old, new = incoming.join(target, "left_semi"), incoming.entries
     if combine:
         new = combine(old.unionByName(new))
-    return Correction.exchanging(old, new, kept=incoming.join(target, "left_anti"))
+    return Correction.exchanging(old, new, lambda: incoming.join(target, "left_anti"))

@@ -11,7 +11,7 @@ from barlake.operators.corrections import find_conflicts, preview_overwrites, sc
 from barlake.operators.screens import BIG_MOVE_LIMIT, THRESHOLD_AFTER_DELETE, mark_screen
 from barlake.operators.versions import KEPT
 from barlake.plans import shared_sql as sql
-from barlake.plans.setup import corrections_from_csv, stored_gold
+from barlake.plans.inputs import corrections_from_csv, stored_gold
 from barlake.reporting import report
 from barlake.schemas import GOLD, SYMBOL
 from barlake.sources.catalog import load

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.jobs import launcher
 from barlake.jobs.maintenance import settle_late_bars
 from barlake.plans import shared_sql as sql
-from barlake.plans.setup import corrections_from_csv, empty_lake, lake_with_feed
+from barlake.plans.inputs import corrections_from_csv, empty_lake, lake_with_feed
 from barlake.schemas import BRONZE, SILVER
 from barlake.sources.catalog import follow, load, table_path
 from barlake.sources.landing import land_rows

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators import summaries
 from barlake.plans import shared_sql as sql
-from barlake.plans.setup import stored_gold
+from barlake.plans.inputs import stored_gold
 from barlake.plans.versions import COMMITTED_CHANGES, PAST_VERSION
 from barlake.schemas import BRONZE
 from barlake.sources.catalog import follow, load

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""The Spark session that the command line uses. The library itself needs none of these settings."""
 
 from collections.abc import Mapping
 

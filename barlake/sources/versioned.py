@@ -138,7 +138,7 @@ class VersionedTable:
                     raise
         if commit and self._needs_snapshot(commit):
             kept = correction.kept
-            self._save_snapshot(commit, self._rows(commit) if kept is None else self._plus_adds(kept, head, commit))
+            self._save_snapshot(commit, self._plus_adds(kept(), head, commit) if kept else self._rows(commit))
         return commit
 
     def restore(self, version: int) -> Commit:

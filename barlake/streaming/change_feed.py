@@ -42,9 +42,9 @@ def start_committed_changes(
         handle(ready.withColumnsRenamed({**FEED_NAMES, "committed_as": "operation"}), batch)
 
         def next_waiting(rows: DataFrame) -> Correction:
-            marked, arrivals = (known.join(each, "left") for each in (rows, arrived))
-            released, kept, held_back = marked.filter(is_ready), marked.filter(~is_ready), arrivals.filter(~is_ready)
-            return Correction.exchanging(*(each.drop("committed_as") for each in (released, held_back, kept)))
+            released = known.join(rows).filter(is_ready).drop("committed_as")
+            held_back = known.join(arrived, "left").filter(~is_ready).drop("committed_as")
+            return Correction.exchanging(released, held_back)
 
         # This comes last, so that a batch redone after a stop finds the same rows waiting.
         waiting.correct(MERGE, next_waiting, batch=batch)

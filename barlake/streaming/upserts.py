@@ -11,6 +11,7 @@ from barlake.schemas import MOVE, SYMBOL_DAY
 from barlake.sources.commits import StreamBatch
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.sinks import BatchHandler, start_batches
+from barlake.workspace import materialize
 
 
 def start_restating(
@@ -19,7 +20,7 @@ def start_restating(
     """Merge a stream of restatement records into gold by symbol and day, as if one at a time in their order."""
 
     def merge(batch_rows: DataFrame, batch: StreamBatch) -> None:
-        source = net_restatements(type_corrections(batch_rows))
+        source = materialize(net_restatements(type_corrections(batch_rows)))
         gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY), batch)
 
     return start_batches(records, merge, checkpoint, interval)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from barlake.operators import summaries
+from barlake.operators.screens import MAX_LISTED_SYMBOLS
 from barlake.plans import streams as definitions
 from barlake.schemas import BRONZE
 from barlake.sources.catalog import TABLES, load, table_path
@@ -83,8 +84,10 @@ def test_copies_are_dropped_after_a_restart(spark, feed):
     feed.check(table.read(), definitions.BARS_DEDUP_STREAM_SQL)
 
 
-def test_no_alert_is_raised_twice(spark, feed):
-    rows, watchlist = feed.stream("gold_days"), load(spark, feed.data_dir, "watchlist")
+@pytest.mark.parametrize("unknown_symbols", [0, MAX_LISTED_SYMBOLS])
+def test_no_alert_is_raised_twice(spark, feed, unknown_symbols):
+    rows = feed.stream("gold_days")
+    watchlist = load(spark, feed.data_dir, "watchlist").union(spark.range(unknown_symbols).selectExpr("string(id)"))
     alerts = VersionedTable(spark, feed.output, ALERTS)
     feed.run(lambda: start_alerts(rows, watchlist, alerts, feed.checkpoint))
     feed.check(alerts.read(), definitions.WATCHLIST_ALERT_STREAM_SQL)
