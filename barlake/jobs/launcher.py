@@ -115,7 +115,7 @@ def correct_while_streaming(
         busy = writers
         while busy:
             busy = wait(writers, POLL_SECONDS).not_done
-            for version in gold.versions()[len(rows_read) :]:
+            for version in gold.versions() - rows_read.keys():
                 rows_read[version] = gold.read(version).count()
         for writer in writers:
             writer.result()

@@ -52,6 +52,7 @@ class VersionedTable:
         self._snapshots = f"{self.path}/_snapshots"
         self._files = Files(spark, self.path)
         self._before_first = Commit(version=-1, schema_json=schema.json())
+        self._known_versions: tuple[int, ...] = ()
 
     @classmethod
     def from_history(cls, path: str, changes: DataFrame, commits: DataFrame) -> "VersionedTable":
@@ -74,7 +75,12 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return self._files.partitions(self.path, "version")
+        # A stream asks in every batch, so the folder is listed once. New versions can only follow the newest one.
+        known = list(self._known_versions or self._files.partitions(self.path, "version"))
+        while known and self._files.exists(self._folder_of(known[-1] + 1)):
+            known.append(known[-1] + 1)
+        self._known_versions = tuple(known)
+        return known
 
     def history(self, with_stream_progress: bool = False) -> DataFrame:
         """One row per version: its operation and row counts, and on request each stream's `last_batch_ids`."""
@@ -175,18 +181,21 @@ class VersionedTable:
             while not head.covers(batch):
                 commit = head.successor(versions.row_schema(changes), counts.get, batch, **details)
                 self._files.write_text(f"{staged}/commit.json", commit.to_json())
-                if self._files.publish(staged, f"{self.path}/version={commit.version}"):
+                if self._files.publish(staged, self._folder_of(commit.version)):
                     return commit
                 head = self._commit_of(commit.version)
                 if is_correction and head.operation not in APPENDS:
                     raise ConcurrentCorrection(f"{head.operation} became version {head.version} of {self.path} first")
         return None
 
+    def _folder_of(self, version: int) -> str:
+        return f"{self.path}/version={version}"
+
     def _commit_of(self, version: int | None) -> Commit:
         if version is None:
             known = self.versions()
             return self._commit_of(known[-1]) if known else self._before_first
-        records = self._files.matches(f"{self.path}/version={version}/*.json")
+        records = self._files.matches(f"{self._folder_of(version)}/*.json")
         if not records:
             raise UnknownVersion(f"version {version} is not in the history of {self.path}")
         return Commit.from_json(version, self._files.read_text(records[0]))
@@ -194,7 +203,7 @@ class VersionedTable:
     def _scan(self, file_format: str, schema: StructType, wanted: list[int]) -> DataFrame:
         if not wanted:
             return no_rows(self.spark, schema)
-        folders = [f"{self.path}/version={version}" for version in wanted]
+        folders = [self._folder_of(version) for version in wanted]
         options = {"basePath": self.path, "pathGlobFilter": f"*.{file_format}"}
         return self.spark.read.load(folders, file_format, schema, **options).select(schema.names)
 

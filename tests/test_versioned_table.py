@@ -75,6 +75,13 @@ def test_a_small_delete_rewrites_nothing_and_a_large_one_leaves_a_plain_scan(gol
     assert gold.read().count() == 50
 
 
+def test_a_condition_that_changes_its_mind_loses_no_row(gold):
+    rows = [row(f"S{number}") for number in range(200)]
+    append(gold, rows)
+    delete_where(gold, "xxhash64(name, current_timestamp()) > 0")
+    assert_same_rows(gold.changes(after=0).select(GOLD.names).union(gold.read()), rows)
+
+
 def test_a_reader_keeps_its_version_while_others_commit(gold):
     append(gold, [row("A")])
     before = gold.read()
@@ -83,6 +90,14 @@ def test_a_reader_keeps_its_version_while_others_commit(gold):
     assert_same_rows(before, [row("A")])
 
 
+def test_a_table_notices_the_commits_of_another_writer(spark, gold):
+    append(gold, [row("A")])
+    assert gold.versions() == [0]
+    for name in "BC":
+        append(VersionedTable(spark, gold.path), [row(name)])
+    assert_same_rows(gold.read(), map(row, "ABC"))
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, gold):
     append(gold, [row("A")])
     with pytest.raises(PySparkException):
