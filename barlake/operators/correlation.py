@@ -126,6 +126,7 @@ def _pairs_in_buckets(
 
 
 def _compare_blocks(tile: pa.Table, low: int, high: int, threshold: float, min_days: int) -> pa.Table:
+    """The qualifying pairs between the blocks `low` and `high`, which may be the same block."""
     days, symbols = np.unique(pc.list_flatten(tile["days"]).to_numpy(), return_counts=True)
     moves = move_matrix(tile, days[symbols > 1])
     left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))

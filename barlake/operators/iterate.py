@@ -62,6 +62,8 @@ def _solve_in_tasks(rows: DataFrame, columns: list[str], start: Estimate) -> Dat
 
 
 def _solve_in_steps(rows: DataFrame, names: DataFrame, columns: list[str], start: Estimate) -> DataFrame:
+    """Pack the rows once into blocks of at most one Arrow batch, then send each step's states to the blocks."""
+
     def freeze(state: Estimate) -> bytes:
         return pickle.dumps(tuple(state))
 

@@ -69,7 +69,10 @@ def fit_robust_trends(
 
 
 class _Clipping(NamedTuple):
-    """The kept values are those from `lower` to `upper`. Their sums are taken around `centre`, for precision."""
+    """The kept values are those from `lower` to `upper`. Their sums are taken around `centre`, for precision.
+
+    `counts` holds the number of kept values at the start and after every clipping that dropped some.
+    """
 
     sigmas: float
     lower: float = -math.inf
@@ -90,8 +93,9 @@ class _Clipping(NamedTuple):
             # The centre is so far off that the variance would lose digits: measure again around the mean.
             return self._replace(centre=mean)
         reach = self.sigmas * math.sqrt(max(squares - shift * total, 0.0) / max(kept - 1, 1))
-        counts = self.counts if kept in self.counts else (*self.counts, kept)
-        if counts is self.counts or not 0 < reach < math.inf:
+        dropped_nothing = kept in self.counts
+        counts = self.counts if dropped_nothing else (*self.counts, kept)
+        if dropped_nothing or not 0 < reach < math.inf:
             return self._replace(result=(counts[0], kept, len(counts) - 1.0, mean - reach, mean + reach))
         lower, upper = max(self.lower, mean - reach), min(self.upper, mean + reach)
         return self._replace(lower=lower, upper=upper, centre=mean, counts=counts)
@@ -109,6 +113,7 @@ class _HuberFit(NamedTuple):
     def measure(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         if self.centre is None:
             return np.array([len(x), x.sum()])
+        # Per trial: the loss, its downhill direction, and its curvature from the near and from the far points.
         powers = np.vander(x - self.centre, 3, increasing=True)
         residuals = y - self.trials @ powers[:, :2].T
         pulls = residuals.clip(-self.cutoff, self.cutoff)
@@ -123,6 +128,7 @@ class _HuberFit(NamedTuple):
         sums = sums.reshape(len(self.trials), -1)
         best = sums[:, 0].argmin()
         line, (loss, pull, torque), near, far = self.trials[best], sums[best, :3], sums[best, 3:6], sums[best, 6:]
+        # One two-by-two system per damping, solved by Cramer's rule, gives the next trials.
         weight, moment, inertia = (near + DAMPINGS[:, None] * far).T
         determinants = weight * inertia - moment**2
         solvable = determinants > 0

@@ -46,6 +46,7 @@ class Commit:
 
     @classmethod
     def from_json(cls, version: int, text: str) -> "Commit":
+        """The record that `to_json` wrote for a version."""
         return cls(version, **json.loads(text))
 
     def to_json(self) -> str:
@@ -54,6 +55,7 @@ class Commit:
 
     @property
     def schema(self) -> StructType:
+        """The table's columns at this version."""
         return StructType.fromJson(json.loads(self.schema_json))
 
     def covers(self, batch: StreamBatch | None) -> bool:
