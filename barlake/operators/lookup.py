@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DateType, StringType, StructType, TimestampType
 
 from barlake.operators.sketches import frequent_values
 from barlake.workspace import materialize, materialize_measured
@@ -89,7 +89,8 @@ class Lookup:
             return marked.select(*side.columns, salt.alias(name))
 
         # The partition number spreads identical rows too. Row order plays no part, so a retried task salts alike.
-        spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
+        plain_columns = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+        spread = F.pmod(F.xxhash64(*plain_columns, F.spark_partition_id()), salts).cast("int")
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         salted = with_salt(rows, self.keys, "_salt", spread)
         copies = with_salt(entries, [f"_lookup_{key}" for key in self.keys], "_lookup_salt", every_salt)
