@@ -1,24 +1,115 @@
-"""The named queries over a data folder's corpus tables. Each applies one operator to a whole table."""
+"""The named queries over a data folder's corpus tables. Each applies one operator to a whole table.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark` (item_id, text)
+and `pages` (page_id, url, html).
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.llm.decontamination import find_leaks, split_items
+from barlake.llm.language import fit_languages, identify_languages
+from barlake.llm.mixing import MIX_COLUMNS, cycling_weights, plan_mix
 from barlake.llm.near_duplicates import near_duplicate_groups
+from barlake.llm.quality import fit_quality
 from barlake.llm.repeats import remove_repeated_passages
+from barlake.llm.search import build_index, top_matches
+from barlake.llm.secret_scan import BASE_RULES, scan_for_secrets
+from barlake.llm.sharding import SHARD_COLUMNS, assign_shards
+from barlake.llm.site_style import extract_main_text
 from barlake.sources.catalog import table_path
+from barlake.workspace import scratch_path
+
+# Small enough for a data loader to hold many shards in memory while it shuffles.
+SHARD_BYTES = 16 << 20
+QUALITY_METADATA = ("n_chars",)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables `documents`, `labels`, `benchmark` and `pages`."""
+    """One of the corpus tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a row's `doc_id` is in the third on which models are tested, and from which they learn nothing."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def training_mix(documents: DataFrame) -> DataFrame:
+    """The plan in which sources weigh 3, 1 and 2 in turn, share 150 percent of all words and last at most two epochs."""
+    return plan_mix(documents, cycling_weights(documents, (3, 1, 2)), budget=1.5, max_epochs=2)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language and its cosine. `rejected` marks the texts too far from it to be trusted."""
+    documents = load(spark, data_dir, "documents")
+    identified = identify_languages(documents, fit_languages(documents.filter(~is_held_out())))
+    held_out, nearest = is_held_out().alias("held_out"), F.col("nearest").alias("lang_pred")
+    return identified.select("doc_id", held_out, nearest, "score", "rejected")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by a Jaccard similarity of 0.8 on two-word shingles."""
     return near_duplicate_groups(load(spark, data_dir, "documents"), shingle_words=2, threshold=0.8)
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its site's template."""
+    return extract_main_text(load(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document, where a shard holds at most 16 MiB of text."""
+    return assign_shards(load(spark, data_dir, "documents"), SHARD_BYTES).select("doc_id", *SHARD_COLUMNS)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier documents, and a digest of the rest."""
     cut = remove_repeated_passages(load(spark, data_dir, "documents"), window=50)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document whose id is divisible by 100, the ten best BM25 matches of its text among all documents."""
+    documents = load(spark, data_dir, "documents")
+    return top_matches(build_index(documents), documents.filter("doc_id % 100 = 0"), k=10)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be of good quality, learned from the labels that are not held out."""
+    documents = load(spark, data_dir, "documents")
+    model = fit_quality(documents, load(spark, data_dir, "labels").filter(~is_held_out()), QUALITY_METADATA)
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), model.score(documents).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, with their question and answer overlap."""
+    return find_leaks(load(spark, data_dir, "documents"), split_items(load(spark, data_dir, "benchmark")))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of each document, beside its source's size and target."""
+    return training_mix(load(spark, data_dir, "documents")).select("document.doc_id", *MIX_COLUMNS, "document.source")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find.
+
+    The scan starts a new ledger. The span of an assignment is its value.
+    """
+    scanned = scan_for_secrets(load(spark, data_dir, "documents"), scratch_path(spark, "secret-ledger"))
+    kinds = [rule.kind for rule in BASE_RULES]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *(F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(joined(spans_of(*kinds)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
