@@ -12,11 +12,11 @@ import numpy as np
 from barlake.llm.arrays import offsets_of, owners_of, ranges, reduce_lists
 
 # Adam's step size and its two decay rates.
-STEP_SIZE, MEAN_DECAY, SQUARE_DECAY = 0.02, 0.9, 0.999
+STEP_SIZE, MEAN_DECAY, SQUARE_DECAY = 0.1, 0.9, 0.999
 BATCH_ROWS = 48
 EPOCHS = 4
 MIN_STEPS = 300
-WEIGHT_PENALTY, FACTOR_PENALTY = 1e-3, 3e-3
+WEIGHT_PENALTY, FACTOR_PENALTY = 1e-4, 1e-3
 
 
 @dataclass(frozen=True)

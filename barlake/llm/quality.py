@@ -22,7 +22,8 @@ from barlake.llm.words import PADDING, padded_bytes, split_words
 WORD_BITS = 13
 WORD_FEATURES = 1 << WORD_BITS
 METADATA_FEATURES = 1 << 10
-# A standardised statistic counts for at most this many deviations, so that one odd value cannot decide a score.
+# A statistic this many deviations from its mean, or more, has the value 1. Were values larger, the product of two
+# extremes that training never saw together could outweigh what each of them says alone.
 MAX_DEVIATIONS = 5
 
 # The kinds of bytes whose shares of a text are statistics.
@@ -162,7 +163,7 @@ def _assemble(
     features: pa.Array, values: pa.Array, statistics: pa.Array, means: np.ndarray, deviations: np.ndarray
 ) -> SparseRows:
     """The machine's input: the sparse features followed by the standardised statistics."""
-    standard = ((flat(statistics)[0].reshape(-1, STATISTICS) - means) / deviations).clip(-MAX_DEVIATIONS, MAX_DEVIATIONS)
+    standard = ((flat(statistics)[0].reshape(-1, STATISTICS) - means) / deviations / MAX_DEVIATIONS).clip(-1, 1)
     return _extended(SparseRows(flat(features)[0], *flat(values)), np.arange(FEATURES - STATISTICS, FEATURES), standard)
 
 

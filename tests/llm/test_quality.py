@@ -20,6 +20,13 @@ def test_held_out_documents_get_their_label(spark, data_dir):
         assert (scored[scored.held_out & (scored.quality == label)].predicted == label).mean() >= 0.95
 
 
+def test_junk_of_several_kinds_at_once_is_still_junk(spark, data_dir):
+    model = fit_quality(*(queries.load(spark, data_dir, name) for name in ("documents", "labels")))
+    # Made-up junk that combines shouting, symbols, menus and repeats, which the labelled documents show one at a time.
+    junk = ["SPAM!! " * 300, "### " * 200, "A | " * 200, "BUY$$$ | NOW!! " * 80]
+    assert keep_good(documents(spark, list(enumerate(junk))), model).count() == 0
+
+
 def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     chance = np.random.default_rng(0)
     machine = FactorizationMachine(np.array([0.3]), chance.normal(size=9), chance.normal(size=(9, 4)) / 2)
