@@ -19,19 +19,23 @@ from barlake.workspace import materialize_measured
 
 FACTORS = struct(day=DateType(), factor=IntegerType(), score=DoubleType(), variance_share=DoubleType())
 
-# Up to this many days, one pass with a full basis is exact. Longer calendars iterate on a few spare vectors instead.
-MAX_DAYS_IN_ONE_PASS = 600
+# Iterating on more vectors than factors makes the leading ones converge in far fewer passes.
 SPARE_VECTORS = 48
 
 # A factor has converged when its residual is below this share of its eigenvalue.
 TOLERANCE = 1e-3
+MAX_PASSES = 500
+
+
+class NotConverged(RuntimeError):
+    """The iteration did not reach its tolerance."""
 
 
 def extract_factors(
     gold: DataFrame,
     factors: int = 3,
     min_days: int = MIN_SHARED_DAYS,
-    max_days_in_one_pass: int = MAX_DAYS_IN_ONE_PASS,
+    max_passes: int = MAX_PASSES,
     seed: int = 0,
 ) -> DataFrame:
     """Each leading factor's `score` per day, a unit vector, and the `variance_share` of all moves that it explains.
@@ -46,9 +50,9 @@ def extract_factors(
     calendar = trading_calendar(series)
     days = len(calendar)
     factors = min(factors, days)
-    width = days if days <= max_days_in_one_pass else min(days, factors + SPARE_VECTORS)
+    width = min(days, factors + SPARE_VECTORS)
     image = np.random.default_rng(seed).normal(size=(days, width))
-    while True:
+    for _ in range(max_passes):
         basis = np.linalg.qr(image).Q
         image = _multiply_by_gram(series, calendar, basis)
         values, vectors = np.linalg.eigh(basis.T @ image)
@@ -57,6 +61,8 @@ def extract_factors(
         residuals = np.linalg.norm(image @ vectors - scores * values, axis=0)
         if np.all(residuals <= TOLERANCE * np.maximum(values, 1e-9 * values[0])):
             break
+    else:
+        raise NotConverged(f"the factors still changed after {max_passes} passes")
 
     # A component's sign is arbitrary. Making its largest score positive keeps it the same from run to run.
     scores *= np.sign(scores[np.abs(scores).argmax(axis=0), np.arange(factors)])

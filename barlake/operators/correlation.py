@@ -6,28 +6,25 @@ many tasks of the usual size.
 """
 
 import math
-from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.operators.hashing import Bands
+from barlake.operators.hashing import MIN_DAY_SHARE, Bands
 from barlake.operators.lookup import Lookup
-from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, move_matrix, move_series
+from barlake.operators.ordering import number_rows
+from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, move_matrix, move_series, trading_calendar
 from barlake.workspace import materialize, materialize_measured
 
-# Up to this many symbols, one bucket for all is less work than hashing them into many.
-MAX_UNHASHED_SYMBOLS = 40_000
-
 # The mean size of a hashed bucket. Smaller ones need more bands, and larger ones more comparisons.
 BUCKET_SYMBOLS = 128
 
-# In each pass over some of the bands, a pair at the threshold with the fewest shared days expects this many meetings.
-MEETINGS_PER_PASS = 0.6
-MAX_PASSES = 5
+# In each pass, a pair at the threshold with the fewest shared days expects this many meetings.
+MEETINGS_PER_PASS = 1.5
 
 # No further pass is made once the missed pairs are estimated to be fewer than this share of those found.
 TOLERATED_MISSES = 0.05
@@ -41,11 +38,31 @@ def correlated_pairs(
 ) -> DataFrame:
     """All pairs with at least `min_days` shared days and a Pearson correlation over them of at least `threshold`.
 
-    The result has `name_a` < `name_b`, `shared_days` and `correlation`. Since every pair has shared days of its own,
-    no index can rule pairs out for certain, and the arithmetic grows with the square of the number of symbols.
+    The result has `name_a` < `name_b`, `shared_days` and `correlation`. Blocks of symbols whose lives overlap too little
+    never meet. Among symbols of the same time no index can rule a pair out for certain, since every pair has shared
+    days of its own, and there the arithmetic grows with the square of their number.
     """
-    series = materialize(move_series(gold, min_days))
-    return _pairs_in_buckets(series, F.lit(0), F.lit(True), threshold, min_days, block_symbols)
+    tiles = overlapping_tiles(materialize(move_series(gold, min_days)), min_days, block_symbols)
+    return _compare_tiles(tiles, threshold, min_days)
+
+
+def overlapping_tiles(series: DataFrame, min_days: int, block_symbols: int) -> DataFrame:
+    """Each series with its `block`, once for every `partner` block with which that can have `min_days` in common.
+
+    Blocks follow each other by first day, so a block meets the later ones up to the last that starts early enough.
+    """
+    spans = series.withColumns({"first": F.array_min("days"), "last": F.array_max("days")})
+    block = F.floor((F.col("place") - 1) / block_symbols)
+    members = number_rows(spans, ["first", "last", "name"], "place").withColumn("block", block)
+    blocks = members.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    starts = blocks.select(F.col("first").alias("day"), F.col("block").alias("starting"))
+    deadlines = blocks.select((F.col("last") - min_days + 1).alias("day"), "block")
+    # The window sees two rows per block.
+    reach = F.max("starting").over(Window.orderBy("day"))
+    reaches = starts.unionByName(deadlines, allowMissingColumns=True).select("block", reach.alias("reach")).dropna()
+    later = reaches.select("block", F.explode(F.sequence("block", "reach")).alias("partner"))
+    meetings = later.union(later.filter("partner > block").select("partner", "block"))
+    return Lookup(meetings, ["block"]).join(members.select("name", "days", "moves", F.lit(0).alias("bucket"), "block"))
 
 
 def most_correlated_pairs(
@@ -53,34 +70,33 @@ def most_correlated_pairs(
     threshold: float,
     min_days: int = MIN_SHARED_DAYS,
     bucket_symbols: int = BUCKET_SYMBOLS,
-    max_unhashed: int = MAX_UNHASHED_SYMBOLS,
     seed: int = 0,
 ) -> DataFrame:
     """Nearly all of `correlated_pairs`, and no others, at a cost that grows little faster than the number of symbols.
 
     Only symbols that hash to the same bucket are compared, and those too ragged to hash are compared with all others.
-    The buckets are searched in passes. A pair is missed about as often as it is met just once, divided by the meetings
-    that it expects, so the pairs met once tell when enough passes have been made.
+    Passes with fresh hash functions go on until few pairs can still be missing. A pair is missed about as often as it is
+    met just once, divided by the meetings that it expects, so the pairs met once tell when that is.
     """
     series, measured = materialize_measured(move_series(gold, min_days), symbols=F.count("*"))
-    search = partial(_pairs_in_buckets, threshold=threshold, min_days=min_days, block_symbols=BLOCK_SYMBOLS)
-    if measured["symbols"] <= max_unhashed:
-        return search(series, F.lit(0), F.lit(True))
-
-    bits = max(1, round(math.log2(measured["symbols"] / bucket_symbols)))
-    bands = Bands.draw(series, bits, threshold, min_days, MEETINGS_PER_PASS * MAX_PASSES, seed)
-    hashed, measured = materialize_measured(bands.assign(series), ragged=F.count_if("ragged"))
-    members = hashed.filter("NOT ragged").withColumn("bucket", F.explode("buckets"))
-    found = None
-    for passes in range(1, MAX_PASSES + 1):
-        in_pass = members.filter(bands.band_of(F.col("bucket")) % MAX_PASSES == passes - 1)
-        met = search(in_pass, F.col("bucket"), F.lit(True)).withColumn("meetings", F.lit(1))
+    bits = round(math.log2(max(measured["symbols"] / bucket_symbols, 2)))
+    calendar, found = trading_calendar(series, MIN_DAY_SHARE), None
+    for passes in count(1):
+        bands = Bands.draw(calendar, bits, threshold, min_days, MEETINGS_PER_PASS, seed + passes)
+        hashed, measured = materialize_measured(bands.assign(series), ragged=F.count_if("ragged"))
+        members = hashed.filter("NOT ragged").withColumn("bucket", F.explode("buckets"))
+        met = _compare_tiles(_bucket_tiles(members, F.lit(True)), threshold, min_days).withColumn("meetings", F.lit(1))
         found, tally = _count_meetings(met if found is None else met.unionByName(found))
-        # Three more than were seen is the upper end of a count that happens to be zero.
-        if (tally["met_once"] + 3) / (passes * MEETINGS_PER_PASS) <= TOLERATED_MISSES * tally["pairs"]:
+        # Until even the hardest pair is unlikely to be missed, allow for a count that is too low by chance.
+        meetings = passes * MEETINGS_PER_PASS
+        doubt = 3 if math.exp(-meetings) > TOLERATED_MISSES else 0
+        if (tally["met_once"] + doubt) / meetings <= TOLERATED_MISSES * tally["pairs"]:
             break
     found = found.drop("meetings")
-    return found.unionByName(search(hashed, F.lit(0), F.col("ragged"))) if measured["ragged"] else found
+    if measured["ragged"]:
+        against_all = _bucket_tiles(hashed.withColumn("bucket", F.lit(0)), F.col("ragged"))
+        return found.unionByName(_compare_tiles(against_all, threshold, min_days))
+    return found
 
 
 def _count_meetings(met: DataFrame) -> tuple[DataFrame, dict]:
@@ -90,30 +106,29 @@ def _count_meetings(met: DataFrame) -> tuple[DataFrame, dict]:
     return materialize_measured(pairs, pairs=F.count("*"), met_once=F.count_if(F.col("meetings") == 1))
 
 
-def _pairs_in_buckets(
-    series: DataFrame, bucket: Column, is_searching: Column, threshold: float, min_days: int, block_symbols: int
-) -> DataFrame:
-    """The qualifying pairs that share a bucket, and of which at least one symbol is searching."""
-    members = series.select("name", "days", "moves", bucket.alias("bucket"), is_searching.alias("searching"))
+def _bucket_tiles(series: DataFrame, is_searching: Column) -> DataFrame:
+    """Tiles in which two symbols of one `bucket` meet if at least one of them is searching."""
+    members = series.select("name", "days", "moves", "bucket", is_searching.alias("searching"))
     searching = F.col("searching")
     sizes = members.groupBy("bucket").agg(
-        F.ceil(F.count_if(searching) / block_symbols).alias("searching_blocks"),
-        F.ceil(F.count_if(~searching) / block_symbols).alias("other_blocks"),
+        F.ceil(F.count_if(searching) / BLOCK_SYMBOLS).alias("searching_blocks"),
+        F.ceil(F.count_if(~searching) / BLOCK_SYMBOLS).alias("other_blocks"),
     )
     # Searching blocks are numbered first. They meet every block, while the others meet only them.
     searchers, others, lot = F.col("searching_blocks"), F.col("other_blocks"), F.xxhash64("name")
     block = F.when(searching, F.pmod(lot, searchers)).otherwise(searchers + F.pmod(lot, others))
     partners = F.sequence(F.lit(0), F.when(searching, searchers + others).otherwise(searchers) - 1)
+    sized = Lookup(sizes, ["bucket"]).join(members)
+    return sized.select("name", "days", "moves", "bucket", block.alias("block"), F.explode(partners).alias("partner"))
+
 
+def _compare_tiles(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low, high = key
         return _compare_blocks(tile, low.as_py(), high.as_py(), threshold, min_days)
 
     return (
-        Lookup(sizes, ["bucket"])
-        .join(members)
-        .select("name", "days", "moves", "bucket", block.alias("block"), F.explode(partners).alias("partner"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .groupBy("bucket", "low", "high")
         .applyInArrow(compare, "one string, other string, shared_days bigint, correlation double")
         .select(

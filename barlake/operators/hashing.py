@@ -11,15 +11,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from barlake.operators.series import centred, in_blocks, move_matrix, trading_calendar
+from barlake.operators.series import centred, in_blocks, move_matrix
 
 # A symbol is hashed in the windows of which it has this share, and must have this share of its days in such windows.
 MIN_COVERAGE = 0.8
 
-# Days with fewer symbols than this share of the busiest day's are taken for strays and are not hashed.
+# Days with fewer symbols than this share of the busiest day's would put holes into everyone else's windows, so they
+# are not hashed. A symbol with enough of them to hide a pair counts as ragged, and is compared with all others.
 MIN_DAY_SHARE = 0.02
 
 NO_BUCKET = -1
@@ -33,9 +33,8 @@ class Bands(NamedTuple):
     directions: np.ndarray
 
     @classmethod
-    def draw(cls, series: DataFrame, bits: int, correlation: float, days: int, meetings: float, seed: int) -> "Bands":
+    def draw(cls, calendar: np.ndarray, bits: int, correlation: float, days: int, meetings: float, seed: int) -> "Bands":
         """Enough bands that a pair with this correlation on so many consecutive days expects so many shared buckets."""
-        calendar = trading_calendar(series, MIN_DAY_SHARE)
         window = min(days // 2, len(calendar))
         same_bucket = (1 - math.acos(correlation) / math.pi) ** bits
         bands_per_day = meetings / same_bucket / (days - window + 1)
@@ -47,14 +46,12 @@ class Bands(NamedTuple):
         """The series with their `buckets`, and whether they are too `ragged` with holes for those to be trusted."""
         return series.mapInArrow(self._assign, f"{series.schema.toDDL()}, buckets array<bigint>, ragged boolean")
 
-    def band_of(self, bucket: Column) -> Column:
-        """The number of the band that a bucket belongs to."""
-        return F.shiftright(bucket, self.directions.shape[2])
-
     def _assign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            buckets, hashed_days = self._hash(move_matrix(block, self.calendar))
-            ragged = hashed_days < MIN_COVERAGE * pc.list_value_length(block["days"]).to_numpy()
+            moves, days = move_matrix(block, self.calendar), pc.list_value_length(block["days"]).to_numpy()
+            buckets, hashed_days = self._hash(moves)
+            thin_days = days - np.count_nonzero(~np.isnan(moves), axis=1)
+            ragged = (hashed_days < MIN_COVERAGE * days) | (thin_days > (1 - MIN_COVERAGE) * self.directions.shape[1])
             listed = pa.array([row[row != NO_BUCKET] for row in buckets], pa.list_(pa.int64()))
             yield block.append_column("buckets", listed).append_column("ragged", pa.array(ragged))
 

@@ -79,11 +79,13 @@ def trend_shifts(gold: DataFrame, limit: float = BIG_MOVE_LIMIT) -> DataFrame:
 def residual_outliers(gold: DataFrame, spreads: float = 3.0) -> DataFrame:
     """The points that lie more than `spreads` root-mean-square residuals off their line; `score` says how many."""
     points = trend_points(gold)
-    unexplained = F.var_pop(MOVE) * F.greatest(1 - line_fit(MOVE, "x").r2, F.lit(0.0))
-    lines = _well_founded_lines(points, F.sqrt(unexplained).alias("spread")).filter(F.col("spread") >= MIN_SPREAD)
-    score = (F.col(MOVE) - _on_line("x")) / F.col("spread")
+    residual = F.col(MOVE) - _on_line("x")
+    # The spread comes from the residuals themselves. Taken from r2, it would lose its digits on a near-perfect line.
+    on_lines = Lookup(_well_founded_lines(points).select("name", "slope", "intercept"), SYMBOL).join(points)
+    lines = on_lines.groupBy("name", "slope", "intercept").agg(F.sqrt(F.avg(residual * residual)).alias("spread"))
+    score = residual / F.col("spread")
     return (
-        Lookup(lines, SYMBOL)
+        Lookup(lines.filter(F.col("spread") >= MIN_SPREAD), SYMBOL)
         .join(points)
         .select("name", "timestamp", MOVE, _on_line("x").alias("fitted"), score.alias("score"))
         .filter(F.abs("score") > spreads)

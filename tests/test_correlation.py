@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 
 from barlake.operators.components import linked_groups
-from barlake.operators.correlation import correlated_pairs, most_correlated_pairs
+from barlake.operators.correlation import correlated_pairs, most_correlated_pairs, overlapping_tiles
+from barlake.operators.series import move_series
 from barlake.plans.market import correlated_pairs_approx
 from tests.helpers import NAN, assert_same_rows, frame, gold_of, move_table, rows_of
 
@@ -56,7 +57,7 @@ def test_the_exact_search_across_several_blocks(spark):
 def test_hashing_finds_nearly_all_pairs_and_no_others(spark):
     series = market(twins=250)
     expected = {row[:2]: row for row in pairs_by_hand(pd.DataFrame(series), 0.9)}
-    found = rows_of(most_correlated_pairs(gold_of(spark, series), 0.9, bucket_symbols=8, max_unhashed=0))
+    found = rows_of(most_correlated_pairs(gold_of(spark, series), 0.9, bucket_symbols=8))
     assert_same_rows(found, [expected[pair] for pair in {row[:2] for row in found}])
     assert len(found) >= 0.97 * len(expected) > 200
 
@@ -67,6 +68,26 @@ def test_pairs_in_the_tables(spark, any_dir):
     assert_same_rows(correlated_pairs_approx(spark, any_dir), expected)
 
 
+def test_nearly_all_pairs_in_the_largest_tables(spark, large_dir):
+    expected = {row[:2]: row for row in pairs_by_hand(move_table(large_dir), 0.9)}
+    found = rows_of(correlated_pairs_approx(spark, large_dir))
+    assert_same_rows(found, [expected[pair] for pair in {row[:2] for row in found}])
+    assert len(found) >= 0.97 * len(expected) > 100
+
+
+def test_blocks_of_different_years_never_meet_and_no_pair_is_lost(spark):
+    rng, series = np.random.default_rng(2), {}
+    common = rng.normal(size=500)
+    for number in range(40):
+        moves, first = np.full(500, NAN), 10 * number
+        moves[first : first + 100] = common[first : first + 100] + 0.2 * rng.normal(size=100)
+        series[f"S{number:02}"] = moves
+    gold = gold_of(spark, series)
+    tiles = overlapping_tiles(move_series(gold), 60, 4).select("block", "partner").distinct()
+    assert_same_rows(tiles, [(one, other) for one in range(10) for other in range(10) if abs(one - other) <= 1])
+    assert_same_rows(correlated_pairs(gold, 0.85, block_symbols=4), pairs_by_hand(pd.DataFrame(series), 0.85))
+
+
 def test_groups_of_a_long_chain_a_hub_and_a_clique(spark):
     shapes = {
         "chain": list(itertools.pairwise(range(300))),

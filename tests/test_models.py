@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barlake.functions.dates import utc_day
 from barlake.models.big_moves import forecast_big_moves
 from barlake.models.clusters import TRAITS, cluster_symbols
-from barlake.models.factors import extract_factors
+from barlake.models.factors import NotConverged, extract_factors
 from barlake.models.volumes import estimate_volumes
 from barlake.plans import models
 from barlake.plans.models import FIRST_FORECAST_DAY, FIRST_HELD_OUT_BAR
@@ -132,5 +132,10 @@ def test_factors_equal_those_of_a_full_decomposition(spark, any_dir):
     check_factors(models.market_factors(spark, any_dir), move_table(any_dir))
 
 
-def test_factors_of_a_calendar_too_long_for_one_pass(spark, data_dir):
-    check_factors(extract_factors(load(spark, data_dir, "gold_days"), max_days_in_one_pass=0), move_table(data_dir))
+def test_factors_of_more_symbols_than_days(spark, large_dir):
+    check_factors(models.market_factors(spark, large_dir), move_table(large_dir))
+
+
+def test_factors_that_do_not_converge_are_an_error(spark, data_dir):
+    with pytest.raises(NotConverged):
+        extract_factors(load(spark, data_dir, "gold_days"), max_passes=1)
