@@ -1,10 +1,10 @@
 """The command line: one command per job. `barlake COMMAND --help` lists a command's arguments."""
 
 import argparse
+import hashlib
 import inspect
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.jobs import archive, launcher, maintenance
 from barlake.jobs.derived import DERIVED_TABLES, start_derived
-from barlake.jobs.time_travel import retain_history
+from barlake.jobs.time_travel import retain_table, revert_version
 from barlake.operators import screens
 from barlake.operators.lines import DATES_PER_BATCH
 from barlake.operators.quality import summarize_months
@@ -20,7 +20,7 @@ from barlake.operators.trends import chart_trends
 from barlake.operators.versions import UnknownVersion
 from barlake.plans.index import named_queries
 from barlake.reporting import report, report_history
-from barlake.schemas import BRONZE, GOLD, SYMBOL, SYMBOL_DAY
+from barlake.schemas import BRONZE, GOLD, MOVE, SYMBOL, SYMBOL_DAY, struct
 from barlake.session import build_session
 from barlake.sources.catalog import TABLES
 from barlake.sources.commits import Commit
@@ -83,6 +83,10 @@ VERSION = argument("version", "a version of gold", type=int)
 TARGET = argument("target", "a new folder to write to")
 INTERVAL = argument("--interval", 'keep running and look for input this often, e.g. "1 second"')
 OUTPUT = argument("--output", "a new folder for the whole result as Parquet; only its first rows are printed")
+MAX_FILES = argument("--max-files", "work off a backlog in batches of this many files", type=count)
+GUARDED = argument("--guarded", "keep the lines that fail a check out of bronze", action="store_true")
+EXTRA_COLUMNS = argument("--extra-columns", 'fields after the seventh, e.g. "venue string"')
+OVERWRITE = argument("--overwrite", "the columns that a match overwrites", nargs="+", choices=GOLD.names, default=[MOVE])
 
 
 @command(ARCHIVE, TARGET, argument("--dates", "dates per batch", type=count, default=DATES_PER_BATCH))
@@ -92,29 +96,23 @@ def export(spark: SparkSession, args: Arguments) -> None:
     report("Lines per batch", ordered.groupBy("batch").count().orderBy("batch"))
 
 
-@command(
-    ARCHIVE,
-    LAKE,
-    argument("--waves", "the number of waves", type=count, default=launcher.REPLAY_WAVES),
-    argument("--pause", "seconds between waves", type=float, default=1.0),
-)
-def replay(spark: SparkSession, args: Arguments) -> None:
-    """Land an archive in date order, wave by wave."""
-    # A folder per archive lets several be replayed into one lake, but none of them twice.
-    landing = f"{args.lake.landing}/replay-of-{PurePosixPath(args.archive).stem}"
-    launcher.replay(read_lines(spark, args.archive).select("line"), landing, args.waves, args.pause)
-
-
-@command(LAKE, INTERVAL, argument("--extra-columns", 'fields after the seventh, e.g. "venue string"'))
+@command(LAKE, INTERVAL, MAX_FILES, GUARDED, EXTRA_COLUMNS)
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Stream landed CSV files into bronze."""
-    medallion.start_ingest(spark, args.lake, args.interval, args.extra_columns).awaitTermination()
+    options = (args.interval, args.extra_columns, args.guarded, args.max_files)
+    medallion.start_ingest(spark, args.lake, *options).awaitTermination()
+
 
+@command(LAKE, INTERVAL, MAX_FILES, EXTRA_COLUMNS)
+def quarantine(spark: SparkSession, args: Arguments) -> None:
+    """Stream the lines that a guarded ingest leaves out into quarantine/, each with its reason."""
+    medallion.start_quarantine(spark, args.lake, args.interval, args.extra_columns, args.max_files).awaitTermination()
 
-@command(LAKE, INTERVAL)
+
+@command(LAKE, INTERVAL, MAX_FILES)
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Stream bronze into silver, filling missing values."""
-    medallion.start_repair(spark, args.lake, args.interval).awaitTermination()
+    medallion.start_repair(spark, args.lake, args.interval, args.max_files).awaitTermination()
 
 
 @command(LAKE, INTERVAL, argument("--delay", "how long a day stays open for late bars", default=ALLOWED_DELAY))
@@ -123,13 +121,19 @@ def aggregate(spark: SparkSession, args: Arguments) -> None:
     medallion.start_aggregation(spark, args.lake, args.interval, args.delay).awaitTermination()
 
 
-@command(LAKE, INTERVAL)
+@command(LAKE, INTERVAL, MAX_FILES, GUARDED)
 def stages(spark: SparkSession, args: Arguments) -> None:
     """Run ingest, repair and aggregate: once in turn, or side by side if an interval is given."""
     if args.interval:
-        _keep_running(spark, medallion.start_stages(spark, args.lake, args.interval))
+        _keep_running(spark, medallion.start_stages(spark, args.lake, args.interval, args.guarded, args.max_files))
     else:
-        medallion.run_stages(spark, args.lake)
+        medallion.run_stages(spark, args.lake, args.guarded, args.max_files)
+
+
+@command(LAKE)
+def guarded_run(spark: SparkSession, args: Arguments) -> None:
+    """Run the stages once with bad lines quarantined, then put the late bars back into gold."""
+    launcher.run_guarded(spark, args.lake)
 
 
 @command(LAKE, INTERVAL, argument("--after-version", "skip this and all earlier versions", type=int, default=-1))
@@ -140,33 +144,37 @@ def tail(spark: SparkSession, args: Arguments) -> None:
     start_tail(appends, checkpoint, interval=args.interval).awaitTermination()
 
 
-@command(LAKE, argument("--interval", "how often to look for input", default="1 second"))
+@command(LAKE, argument("--interval", "how often to look for input", default="1 second"), GUARDED)
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep the three stages and the tail running side by side."""
-    _keep_running(spark, launcher.start_live(spark, args.lake, interval=args.interval))
+    _keep_running(spark, launcher.start_live(spark, args.lake, interval=args.interval, guarded=args.guarded))
 
 
 @command(LAKE, argument("table", "the table to keep current", choices=DERIVED_TABLES), INTERVAL, OUTPUT)
 def derive(spark: SparkSession, args: Arguments) -> None:
     """Stream bronze, silver or gold into a further table under derived/."""
     start_derived(spark, args.lake, args.table, args.interval).awaitTermination()
-    report(args.table, _existing_table(spark, f"{args.lake.derived}/{args.table}").read(), args.output)
+    report(args.table, VersionedTable.open(spark, f"{args.lake.derived}/{args.table}", struct()).read(), args.output)
 
 
 @command(LAKE, SYMBOLS, threshold(), INTERVAL, OUTPUT)
 def alert(spark: SparkSession, args: Arguments) -> None:
     """Stream gold into derived/alerts: one alert per watched symbol and day on which it fell."""
     appends = VersionedTable(spark, args.lake.gold).follow_appends()
-    alerts, checkpoint = VersionedTable(spark, f"{args.lake.derived}/alerts", ALERTS), f"{args.lake.checkpoints}/alerts"
+    alerts = VersionedTable(spark, f"{args.lake.derived}/alerts", ALERTS)
+    # Other symbols or another threshold start again from gold's first row. The table keeps them from alerting twice.
+    watch = hashlib.sha256(repr((sorted(set(args.symbols)), args.threshold)).encode()).hexdigest()[:16]
+    checkpoint = f"{args.lake.checkpoints}/alerts-{watch}"
     start_alerts(appends, args.symbols, alerts, checkpoint, args.threshold, args.interval).awaitTermination()
     report("Alerts, newest first", alerts.read().orderBy("day", ascending=False), args.output)
 
 
-@command(LAKE, argument("restatements", "a Parquet table of restatement records"), INTERVAL)
+@command(LAKE, argument("restatements", "a Parquet table of restatement records"), OVERWRITE, INTERVAL)
 def restate(spark: SparkSession, args: Arguments) -> None:
     """Stream restatements into gold, matching on symbol and day."""
     records = follow_table(spark, args.restatements, TABLES["restatements"])
-    start_restating(records, _gold(spark, args), f"{args.lake.checkpoints}/restate", args.interval).awaitTermination()
+    checkpoint = f"{args.lake.checkpoints}/restate"
+    start_restating(records, _gold(spark, args), checkpoint, args.interval, args.overwrite).awaitTermination()
 
 
 @command(LAKE)
@@ -208,15 +216,16 @@ def delete(spark: SparkSession, args: Arguments) -> None:
     LAKE,
     CORRECTIONS,
     match_columns(SYMBOL),
+    OVERWRITE,
     argument("--strict", "fail and change nothing if a match is ambiguous", action="store_true"),
     argument("--refused", "a new folder for all ambiguous corrections"),
     threshold(),
     OUTPUT,
 )
 def merge(spark: SparkSession, args: Arguments) -> None:
-    """Overwrite the moves that corrections match and insert the other corrections, then screen gold."""
+    """Update the rows that corrections match and insert the other corrections, then screen gold."""
     records = read_corrections(spark, args.corrections)
-    outcome = maintenance.merge_corrections(_gold(spark, args), records, args.on, args.strict)
+    outcome = maintenance.merge_corrections(_gold(spark, args), records, args.on, args.strict, args.overwrite)
     _announce(outcome.commit)
     report("Ambiguous corrections", outcome.refused, args.refused)
     screen(spark, args)
@@ -256,17 +265,21 @@ def restore(spark: SparkSession, args: Arguments) -> None:
     _announce(_gold(spark, args).restore(args.version))
 
 
+@command(LAKE, VERSION, argument("--refused", "a new folder for all symbol-days that were changed again since"))
+def revert(spark: SparkSession, args: Arguments) -> None:
+    """Undo one version of gold and keep the later ones."""
+    revert_version(_gold(spark, args), args.version, args.refused)
+
+
 @command(LAKE, VERSION, TARGET)
 def retain(spark: SparkSession, args: Arguments) -> None:
     """Copy gold with everything up to a version folded into that version."""
-    gold = _gold(spark, args)
-    commits = gold.history(with_stream_progress=True)
-    report_history(retain_history(gold.changes(), commits, args.version, args.target).history())
+    report_history(retain_table(_gold(spark, args), args.version, args.target).history())
 
 
 @command(LAKE)
 def snapshot(spark: SparkSession, args: Arguments) -> None:
-    """Store gold's current rows, so that later reads start from them."""
+    """Store gold's current rows, so that later reads start from them. Schedule it on a live lake."""
     _gold(spark, args).save_snapshot()
 
 
@@ -330,14 +343,10 @@ def _require_new_folders(spark: SparkSession, args: Arguments) -> None:
 
 
 def _gold(spark: SparkSession, args: Arguments) -> VersionedTable:
-    return _existing_table(spark, args.lake.gold)
-
-
-def _existing_table(spark: SparkSession, path: str) -> VersionedTable:
-    table = VersionedTable(spark, path)
-    if not table.versions():
-        raise FileNotFoundError(f"nothing has been committed to {path}")
-    return table
+    gold = VersionedTable.open(spark, args.lake.gold)
+    if not gold.has_versions():
+        raise FileNotFoundError(f"nothing has been committed to {gold.path}")
+    return gold
 
 
 def _announce(commit: Commit) -> None:

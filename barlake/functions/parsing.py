@@ -1,7 +1,8 @@
 """Typed values from CSV lines and hand-written text. Whatever cannot be read becomes null and never stops a job."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType, StructType, TimestampType
 
 from barlake.schemas import BRONZE
 
@@ -11,24 +12,35 @@ CSV_DIALECT = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "262144"}
 
 # Accepted spellings: decimal or exponent form or NaN, and yyyy-MM-dd with an optional HH:mm:ss.
 NUMBER_PATTERN = r"\A([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN)\z"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 TIMESTAMP_PATTERN = r"\A\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
-def parse_bar(line: Column | str) -> Column:
-    """A CSV line as a struct of bronze's columns, exactly as the ingest reads it from a file."""
-    return F.from_csv(line, BRONZE.simpleString(), CSV_DIALECT)
+def parse_lines(lines: DataFrame, schema: StructType = BRONZE) -> DataFrame:
+    """Add to each CSV `line` its `fields` as text and its typed `bar`, both structs of the schema's columns.
 
+    `fields.ragged` is not null if the line has more or fewer fields. Every job and stream that reads bars comes here.
+    """
+    texts = ", ".join(f"`{name}` string" for name in (*schema.names, "ragged"))
+    fields = F.from_csv("line", texts, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"})
+    # Through a generator, a line is split once. After a plain projection it would be split anew for every field.
+    split = lines.withColumn("fields", F.explode(F.array(fields)))
+    typed = (parse_field(F.col("fields")[field.name], field.dataType).alias(field.name) for field in schema)
+    return split.withColumn("bar", F.struct(*typed))
 
-def split_bar(line: Column | str) -> Column:
-    """A CSV line as a struct of bronze's columns as text. `ragged` is not null if it has more or fewer fields."""
-    schema = ", ".join(f"{name} string" for name in (*BRONZE.names, "ragged"))
-    return F.from_csv(line, schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "ragged"})
 
+def parse_field(text: Column, data_type: DataType) -> Column:
+    """A text as a value of the given type. Spark's own casts would also read `1f`, `0x1p3` or `2025-03-17 junk`."""
+    if isinstance(data_type, NumericType):
+        return parse_number(text, data_type)
+    if data_type == DateType():
+        return F.when(F.trim(text).rlike(DATE_PATTERN), text.try_cast("date"))
+    return parse_timestamp(text) if data_type == TimestampType() else text.try_cast(data_type)
 
-def parse_number(text: Column | str) -> Column:
-    """A double, ignoring outer spaces."""
-    text = F.trim(text)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+def parse_number(text: Column | str, data_type: DataType | str = "double") -> Column:
+    """A number, ignoring outer spaces."""
+    return F.when(F.trim(text).rlike(NUMBER_PATTERN), F.trim(text).try_cast(data_type))
 
 
 def parse_timestamp(text: Column | str) -> Column:

@@ -1,29 +1,26 @@
-"""Runs of the whole lake: every job in order, delivery by delivery, or with all streams live at once."""
+"""Runs of the whole lake: every job in order, delivery by delivery, guarded, or with all streams live at once."""
 
-import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor, wait
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.jobs.maintenance import delete_big_moves, merge_corrections
-from barlake.operators.lines import cut_into_waves
+from barlake.jobs.maintenance import delete_big_moves, merge_corrections, settle_late_bars
 from barlake.operators.screens import SCREEN_THRESHOLD, THRESHOLD_AFTER_DELETE, screen
 from barlake.operators.trends import add_trend_lines
 from barlake.reporting import report, report_history
+from barlake.schemas import LOAD_TIME, SILVER, widen
+from barlake.sources.files import Files
 from barlake.sources.landing import land_lines, land_rows
-from barlake.sources.versioned import VersionedTable
+from barlake.sources.tables import no_rows
+from barlake.sources.versioned import BEFORE_FIRST, VersionedTable
 from barlake.streaming.followers import start_tail
 from barlake.streaming.medallion import Lake, run_stages, start_aggregation, start_stages
 from barlake.streaming.sinks import catch_up, running
 
-# How often live streams look for new input, and a live reader for new versions.
+# How often live streams look for new input.
 LIVE_INTERVAL = "200 milliseconds"
-POLL_SECONDS = 0.1
-
-REPLAY_WAVES = 6
 
 
 def run_everything(
@@ -31,32 +28,55 @@ def run_everything(
 ) -> DataFrame:
     """Take the landed files to a new gold table, delete its big moves and merge the corrections, reporting each step.
 
-    Returns the final table, with the trend line of the given symbols as `fitted`.
+    Every report is stored whole in the lake's `reports` folder. Returns the final table, with the trend line of the
+    given symbols as `fitted`.
     """
     gold = VersionedTable(spark, lake.gold)
-    if gold.versions():
+    if gold.has_versions():
         raise FileExistsError(f"a full run starts from empty folders, but {lake.gold} has versions")
+
+    def report_screen(rows: DataFrame, when: str, threshold: float = SCREEN_THRESHOLD) -> None:
+        report(f"Screen at {threshold:g} {when}", screen(rows, threshold), f"{lake.reports}/{when.replace(' ', '-')}")
+
     run_stages(spark, lake)
-    report(f"Screen at {SCREEN_THRESHOLD:g} as streamed", screen(gold.read()))
+    report_screen(gold.read(), "as streamed")
 
-    delete = delete_big_moves(gold)
-    report(f"Screen at {THRESHOLD_AFTER_DELETE:g} after the delete", screen(gold.read(), THRESHOLD_AFTER_DELETE))
-    report(f"Screen at {SCREEN_THRESHOLD:g} before the merge", screen(gold.read()))
+    delete, pruned = delete_big_moves(gold), gold.read()
+    report_screen(pruned, "after the delete", THRESHOLD_AFTER_DELETE)
+    report_screen(pruned, "before the merge")
 
-    merge = merge_corrections(gold, corrections)
-    report("Ambiguous corrections", merge.refused)
-    report(f"Screen at {SCREEN_THRESHOLD:g} after the merge", screen(gold.read()))
+    merge, final = merge_corrections(gold, corrections), gold.read()
+    report("Ambiguous corrections", merge.refused, f"{lake.reports}/ambiguous")
+    report_screen(final, "after the merge")
 
-    report_history(gold.history())
-    if delete.read_version in gold.versions():
+    report_history(gold.history(), folder=f"{lake.reports}/history")
+    if delete.read_version != BEFORE_FIRST:
         report(f"Version {delete.read_version}, before the delete", gold.read(delete.read_version))
-    return add_trend_lines(gold.read(), symbols)
+    return add_trend_lines(final, symbols)
+
+
+def run_guarded(spark: SparkSession, lake: Lake) -> None:
+    """Carry what has landed through to gold, with bad lines quarantined before bronze and late bars put back.
+
+    It goes on from where any earlier run of the lake stopped. No other stream of the three stages may be running.
+    """
+    run_stages(spark, lake, guarded=True)
+    settle_late_bars(VersionedTable(spark, lake.gold), delivered_bars(spark, lake))
+
 
+def delivered_bars(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The lake's silver bars, each with a `delivery` number that rises with the batch in which it was stored."""
+    schema, exists = widen(SILVER, LOAD_TIME), Files(spark, lake.silver).exists(lake.silver)
+    stored = spark.read.schema(schema).parquet(lake.silver) if exists else no_rows(spark, schema)
+    return stored.select(*SILVER.names, F.coalesce(F.unix_millis("loaded_at"), F.lit(0)).alias("delivery"))
 
-def run_by_delivery(spark: SparkSession, lake: Lake, lines: DataFrame) -> None:
-    """Land one delivery of lines at a time. After each, resume all three stages, let them finish and stop them."""
+
+def run_by_delivery(
+    spark: SparkSession, lake: Lake, lines: DataFrame, run: Callable[[SparkSession, Lake], None] = run_stages
+) -> None:
+    """Land one delivery of lines at a time. After each, `run` resumes the stages, lets them finish and stops them."""
     for _ in land_lines(lines, "delivery", lake.landing):
-        run_stages(spark, lake)
+        run(spark, lake)
 
 
 def aggregate_by_delivery(spark: SparkSession, lake: Lake, bars: DataFrame) -> VersionedTable:
@@ -66,17 +86,11 @@ def aggregate_by_delivery(spark: SparkSession, lake: Lake, bars: DataFrame) -> V
     return VersionedTable(spark, lake.gold)
 
 
-def replay(lines: DataFrame, landing: str, waves: int = REPLAY_WAVES, pause_seconds: float = 1.0) -> None:
-    """Land lines as CSV files in waves, with a pause between them. They go in date order, so none can be late."""
-    for _ in land_lines(cut_into_waves(lines, waves), "wave", landing):
-        time.sleep(pause_seconds)
-
-
 def start_live(
-    spark: SparkSession, lake: Lake, followed: VersionedTable | None = None, interval: str = LIVE_INTERVAL
+    spark: SparkSession, lake: Lake, followed: VersionedTable | None = None, interval: str = LIVE_INTERVAL, **options
 ) -> Iterator[StreamingQuery]:
-    """Start the three stages and the follower of gold, to keep running side by side."""
-    yield from start_stages(spark, lake, interval)
+    """Start the stages, with the options of `start_stages`, and the follower of gold, to keep running side by side."""
+    yield from start_stages(spark, lake, interval, **options)
     appends = VersionedTable(spark, lake.gold).follow_appends().drop("version")
     yield start_tail(appends, f"{lake.checkpoints}/tail", followed, interval)
 
@@ -90,36 +104,20 @@ def run_live(spark: SparkSession, lake: Lake, feed: Callable[[], None], followed
 
 def correct_while_streaming(
     spark: SparkSession, lake: Lake, deliveries: Iterable[object], corrections: DataFrame
-) -> DataFrame:
-    """Delete big moves and merge corrections while the daily stream appends to gold and a reader keeps reading it.
+) -> VersionedTable:
+    """Delete big moves and then merge corrections, without stopping the daily stream. Returns gold.
 
-    Each step of `deliveries` lands more bars in silver. Returns gold's history with `table_rows`, the size that the
-    commits add up to, and `rows_read`, what the reader counted when the version appeared. They are equal because a
-    version is only ever visible whole.
+    Each step of `deliveries` lands more bars in silver. The stream takes in the second while the delete runs and the
+    third during the merge. A correction applies to the version that it read, and spares rows appended after that.
     """
     gold, deliveries = VersionedTable(spark, lake.gold), iter(deliveries)
     next(deliveries, None)
-    rows_read = {}
-    with running([start_aggregation(spark, lake, LIVE_INTERVAL)]) as streams, ThreadPoolExecutor() as pool:
-
-        def keep_delivering() -> None:
-            for _ in deliveries:
-                catch_up(streams)
-
-        def correct() -> None:
-            delete_big_moves(gold)
-            merge_corrections(gold, corrections)
-
+    with running([start_aggregation(spark, lake, LIVE_INTERVAL)]) as streams:
+        for correct in (lambda: delete_big_moves(gold), lambda: merge_corrections(gold, corrections)):
+            catch_up(streams)
+            next(deliveries, None)
+            correct()
         catch_up(streams)
-        writers = [pool.submit(keep_delivering), pool.submit(correct)]
-        busy = writers
-        while busy:
-            busy = wait(writers, POLL_SECONDS).not_done
-            for version in gold.versions() - rows_read.keys():
-                rows_read[version] = gold.read(version).count()
-        for writer in writers:
-            writer.result()
-
-    readings = pa.table({"version": list(rows_read), "rows_read": list(rows_read.values())})
-    counted = spark.createDataFrame(readings, "version bigint, rows_read bigint")
-    return gold.history().drop("committed_at").join(counted, "version", "left")
+        for _ in deliveries:
+            catch_up(streams)
+    return gold

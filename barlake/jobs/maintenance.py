@@ -3,21 +3,28 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barlake.functions.dates import midnight
 from barlake.operators.corrections import latest_restatements, names_a_day, type_corrections
 from barlake.operators.daily import aggregate_days
-from barlake.operators.lateness import reconcile_late_bars
-from barlake.operators.merge import Correction, Match, delete, replace
+from barlake.operators.lateness import late_symbol_days
+from barlake.operators.lookup import Lookup
+from barlake.operators.merge import Match, delete, exchange, replace
 from barlake.operators.repair import repair_bars
 from barlake.operators.screens import BIG_MOVE_LIMIT, is_big_move
 from barlake.operators.versions import DELETE, MERGE
-from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY
-from barlake.sources.commits import Commit
+from barlake.schemas import MOVE, SYMBOL, SYMBOL_DAY
+from barlake.sources.commits import Commit, StreamBatch
 from barlake.sources.versioned import VersionedTable
 from barlake.workspace import materialize
 
+# The name under which gold's history notes up to which delivery late bars have been settled.
+SETTLEMENT = "late-bar-settlement"
+
+BY_DAY = ", ".join(SYMBOL_DAY)
+
 
 class AmbiguousMatch(ValueError):
     """Several corrections match the same gold rows."""
@@ -32,8 +39,7 @@ class MergeOutcome(NamedTuple):
 
 def delete_where(gold: VersionedTable, condition: str) -> Commit:
     """Delete the rows on which a SQL condition is true. Rows on which it is null stay."""
-    # The condition may use the clock or chance, so it is not asked a second time which rows are kept.
-    return gold.correct(DELETE, lambda rows: Correction(delete(rows, F.expr(condition)).changes), condition)
+    return gold.correct(DELETE, lambda rows: delete(rows, F.expr(condition)), condition)
 
 
 def delete_big_moves(gold: VersionedTable, limit: float = BIG_MOVE_LIMIT) -> Commit:
@@ -42,47 +48,63 @@ def delete_big_moves(gold: VersionedTable, limit: float = BIG_MOVE_LIMIT) -> Com
 
 
 def merge_corrections(
-    gold: VersionedTable, records: DataFrame, keys: Sequence[str] = SYMBOL, strict: bool = False
+    gold: VersionedTable,
+    records: DataFrame,
+    keys: Sequence[str] = SYMBOL,
+    strict: bool = False,
+    overwrite: Sequence[str] = (MOVE,),
 ) -> MergeOutcome:
-    """Overwrite the move of the rows that a correction matches on `keys`, and insert the corrections that match none.
+    """Overwrite some columns of the rows that a correction matches on `keys`, and insert the corrections that match none.
 
     Matching on the symbol alone changes all its days. Several corrections for the same rows are refused, or with
-    `strict` fail the merge before anything is written.
+    `strict` fail the merge before anything is committed.
     """
-    corrections, attempts = type_corrections(records), []
+    corrections, refused = type_corrections(records), None
 
-    def work_out(rows: DataFrame) -> Correction:
-        match = Match(rows, corrections, keys, [MOVE])
-        attempts.append(match)
-        if strict and (example := match.ambiguous().select(*keys).first()):
+    def work_out(rows: DataFrame) -> DataFrame:
+        nonlocal refused
+        match = Match(rows, corrections, keys, overwrite)
+        refused = match.ambiguous()
+        if strict and (example := refused.select(*keys).first()):
             raise AmbiguousMatch(f"several corrections match the gold rows with {example.asDict()}")
         return match.upsert()
 
-    commit = gold.correct(MERGE, work_out, ", ".join(keys))
-    return MergeOutcome(commit, attempts[-1].ambiguous())
+    commit = gold.correct(MERGE, work_out, ", ".join(keys), near=corrections.select(*keys))
+    return MergeOutcome(commit, refused)
 
 
-def merge_restatements(gold: VersionedTable, records: DataFrame) -> MergeOutcome:
-    """Merge the last restatement of each symbol-day into that day only. Records that name no day are refused."""
+def merge_restatements(
+    gold: VersionedTable, records: DataFrame, keys: Sequence[str] = SYMBOL_DAY, overwrite: Sequence[str] = (MOVE,)
+) -> MergeOutcome:
+    """Merge the last restatement of each key, overwriting some columns. Records that name no day are refused."""
     restatements = type_corrections(records.select("*", F.struct("*").alias("record")))
-    latest = materialize(latest_restatements(restatements.drop("record")))
-    commit = gold.correct(MERGE, lambda rows: Match(rows, latest, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY))
+    latest = materialize(latest_restatements(restatements.drop("record"), keys))
+    commit = gold.correct(
+        MERGE, lambda rows: Match(rows, latest, keys, overwrite).upsert(), ", ".join(keys), near=latest.select(*keys)
+    )
     return MergeOutcome(commit, restatements.filter(~names_a_day()).select("record.*"))
 
 
 def insert_missing(gold: VersionedTable, records: DataFrame, keys: Sequence[str] = SYMBOL_DAY) -> Commit:
     """Add the corrections whose key gold lacks, and touch no row that is there."""
     corrections = type_corrections(records)
-    return gold.correct(MERGE, lambda rows: Match(rows, corrections, keys).insert(), ", ".join(keys))
+    return gold.correct(
+        MERGE, lambda rows: Match(rows, corrections, keys).insert(), ", ".join(keys), near=corrections.select(*keys)
+    )
 
 
-def settle_late_bars(gold: VersionedTable, bars: DataFrame) -> Commit:
+def settle_late_bars(gold: VersionedTable, bars: DataFrame) -> Commit | None:
     """Replace the symbol-days for which the stream dropped late silver bars by their complete rows.
 
-    The rows are made from `bars` alone, so run this before correcting those days in any other way.
+    `bars` is all of silver with a rising `delivery` number, and the daily stream must have caught up with it. Each
+    delivery is settled once, and without new late bars there is no commit. The rows are made from `bars` alone, so they
+    replace other corrections of the same days.
     """
-    complete = reconcile_late_bars(bars).select(GOLD.names)
-    return gold.correct(MERGE, lambda rows: replace(rows, complete, SYMBOL_DAY), ", ".join(SYMBOL_DAY))
+    late = Lookup(late_symbol_days(bars, gold.last_batches().get(SETTLEMENT)), ["name", "date"])
+    if not len(late):
+        return None
+    batch = StreamBatch(SETTLEMENT, late.entries.agg(F.max("last_delivery")).first()[0])
+    return _replace_days(gold, aggregate_days(late.join(bars, "left_semi")), batch)
 
 
 def backfill(gold: VersionedTable, bars: DataFrame) -> Commit:
@@ -90,5 +112,26 @@ def backfill(gold: VersionedTable, bars: DataFrame) -> Commit:
 
     Bars without a name or a date could never be replaced by a later run, so they are left out.
     """
-    rebuilt = aggregate_days(repair_bars(bars.dropna(subset=["name", "date"])))
-    return gold.correct(MERGE, lambda rows: replace(rows, rebuilt, SYMBOL_DAY), ", ".join(SYMBOL_DAY))
+    return _replace_days(gold, aggregate_days(repair_bars(bars.dropna(subset=["name", "date"]))))
+
+
+def delete_bars(silver: VersionedTable, gold: VersionedTable, condition: Column | str) -> Lookup:
+    """Delete the silver bars on which a condition is true, and rebuild or delete the gold rows that they went into.
+
+    Returns `bars_removed` for each of those symbol-days. The condition must depend on the bar alone. Gold is committed
+    first, so after a stop between the two commits, running the job again finishes it.
+    """
+    parameters = condition if isinstance(condition, str) else None
+    is_deleted = (F.expr(condition) if parameters else condition).eqNullSafe(True)
+    losses = Lookup(silver.read().filter(is_deleted).groupBy("name", "date").count(), ["name", "date"])
+    remaining = losses.join(silver.read(near=losses.entries).filter(~is_deleted), "left_semi")
+    days = losses.entries.select("name", midnight("date").alias("timestamp"), F.col("count").alias("bars_removed"))
+    affected = Lookup(days, SYMBOL_DAY)
+    gold.correct(MERGE, lambda rows: exchange(affected.join(rows, "left_semi"), aggregate_days(remaining)), BY_DAY, near=days)
+    silver.correct(DELETE, lambda bars: delete(bars, is_deleted), parameters, near=losses.entries)
+    return affected
+
+
+def _replace_days(gold: VersionedTable, days: DataFrame, batch: StreamBatch | None = None) -> Commit | None:
+    incoming = Lookup(days, SYMBOL_DAY)
+    return gold.correct(MERGE, lambda rows: replace(rows, incoming), BY_DAY, batch, near=incoming.entries)

@@ -1,5 +1,6 @@
-"""Jobs on a table's past: reading an earlier version, auditing all of them, and giving up the oldest."""
+"""Jobs on a table's past: reading an earlier version, auditing all of them, undoing one and giving up the oldest."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -7,21 +8,29 @@ from pyspark.sql import functions as F
 
 from barlake.operators import versions
 from barlake.operators.screens import SCREEN_THRESHOLD, mark_screen, passes_screen
-from barlake.reporting import report_history
+from barlake.reporting import report, report_history
+from barlake.schemas import SYMBOL_DAY
+from barlake.sources.commits import FOLDED
 from barlake.sources.versioned import VersionedTable
 
 
-def travel_to(changes: DataFrame, commits: DataFrame, version: int, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
+def travel_to(
+    changes: DataFrame,
+    commits: DataFrame,
+    version: int,
+    threshold: float = SCREEN_THRESHOLD,
+    history_folder: str | None = None,
+) -> DataFrame:
     """Report the history and the version's own row in it, and return the table as it stood then, with `on_screen`."""
     versions.require_version(commits, version)
-    report_history(commits, version)
+    report_history(commits, version, history_folder)
     return mark_screen(versions.snapshot(versions.committed(changes, commits), version), threshold)
 
 
-def audit_versions(table: VersionedTable, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
-    """The history, with the `table_rows` and `screen_rows` that reading each version back really gives.
+def audit_versions(table: VersionedTable, chosen: Sequence[int], threshold: float = SCREEN_THRESHOLD) -> DataFrame:
+    """The history of a few versions, with the `table_rows` and `screen_rows` that reading each back really gives.
 
-    This reads the table once per version. For a long history, `operators.audit.track_screen` needs only one pass.
+    For all versions of a long history, `operators.audit.track_screen` needs only one pass.
     """
 
     def count_rows(version: int) -> DataFrame:
@@ -31,8 +40,17 @@ def audit_versions(table: VersionedTable, threshold: float = SCREEN_THRESHOLD) -
             F.count_if(passes_screen(threshold)).alias("screen_rows"),
         )
 
-    counted = reduce(DataFrame.unionByName, map(count_rows, table.versions()))
-    return table.history().drop("table_rows").join(counted, "version")
+    return table.history().join(reduce(DataFrame.unionByName, map(count_rows, chosen)), "version")
+
+
+def revert_version(gold: VersionedTable, version: int, conflicts_folder: str | None = None) -> DataFrame:
+    """Undo one version of gold by symbol and day, and report the days that later versions changed again.
+
+    Returns the table afterwards. Each row has its day's `status`: `reverted`, `conflict` or `kept`.
+    """
+    commit, statuses = gold.revert(version, SYMBOL_DAY)
+    report("Symbol-days that were changed again", statuses.entries.filter("status = 'conflict'"), conflicts_folder)
+    return statuses.join(gold.read(commit.version), "left").fillna(versions.KEPT, "status")
 
 
 def retain_history(changes: DataFrame, commits: DataFrame, oldest_kept: int, path: str) -> VersionedTable:
@@ -41,3 +59,10 @@ def retain_history(changes: DataFrame, commits: DataFrame, oldest_kept: int, pat
     folded = versions.fold_history(versions.committed(changes, commits), oldest_kept)
     kept = commits.filter(F.col("version") >= oldest_kept)
     return VersionedTable.from_history(path, folded, kept)
+
+
+def retain_table(table: VersionedTable, oldest_kept: int, path: str) -> VersionedTable:
+    """`retain_history` of a stored table. Streams that wrote to it can go on in the copy and repeat no batch."""
+    batches = F.create_map(*(F.lit(value) for batch in table.last_batches().items() for value in batch))
+    folded = F.when(F.col("version") == oldest_kept, batches.cast(FOLDED[0].dataType))
+    return retain_history(table.changes(), table.history().withColumn(FOLDED[0].name, folded), oldest_kept, path)

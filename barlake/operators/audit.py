@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.operators.lookup import Lookup
 from barlake.operators.screens import SCREEN_THRESHOLD, passes_screen
-from barlake.operators.versions import change_weight, committed, copies_held, row_columns
+from barlake.operators.versions import change_weight, committed, copies_held, row_columns, touched_by
 from barlake.schemas import MOVE, SYMBOL_DAY
 
 
@@ -19,7 +19,9 @@ def compare_versions(changes: DataFrame, before: int, after: int | None = None)
     Changes that were undone in between do not show.
     """
     sides = {"before": before, "after": after}
-    rows = changes.groupBy(*row_columns(changes)).agg(*(copies_held(at).alias(side) for side, at in sides.items()))
+    earlier = before if after is None else min(before, after)
+    touched = touched_by(changes, F.col("version") > earlier, SYMBOL_DAY)
+    rows = touched.groupBy(*row_columns(changes)).agg(*(copies_held(at).alias(side) for side, at in sides.items()))
     days = rows.groupBy(*SYMBOL_DAY).agg(
         F.bool_or(F.col("before") != F.col("after")).alias("differs"),
         *(F.sum(side).alias(f"rows_{side}") for side in sides),

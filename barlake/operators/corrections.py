@@ -10,7 +10,7 @@ from barlake.functions.values import is_blank
 from barlake.operators.lookup import Lookup
 from barlake.operators.merge import Match
 from barlake.operators.screens import SCREEN_THRESHOLD, passes_screen, screen
-from barlake.schemas import MOVE, SYMBOL, SYMBOL_DAY
+from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY
 
 PARSERS = {"timestamp": parse_timestamp, "max_range": parse_number, "volume_sum": parse_number, MOVE: parse_number}
 
@@ -32,23 +32,21 @@ def names_a_day() -> Column:
     return F.isnotnull("name") & F.isnotnull("timestamp")
 
 
-def latest_restatements(restatements: DataFrame) -> DataFrame:
-    """The last typed restatement of each symbol-day. Those that name no day are left out."""
-    others = [name for name in restatements.columns if name not in SYMBOL_DAY]
-    by_day = restatements.filter(names_a_day()).groupBy(*SYMBOL_DAY)
-    return by_day.agg(F.max_by(F.struct(*others), _arrival()).alias("last")).select(*SYMBOL_DAY, "last.*")
+def latest_restatements(restatements: DataFrame, keys: Sequence[str] = SYMBOL_DAY) -> DataFrame:
+    """The last typed restatement of each key. Those that name no day are left out."""
+    others = [name for name in restatements.columns if name not in keys]
+    by_key = restatements.filter(names_a_day()).groupBy(*keys)
+    return by_key.agg(F.max_by(F.struct(*others), _arrival()).alias("last")).select(*keys, "last.*")
 
 
-def net_restatements(restatements: DataFrame) -> DataFrame:
+def net_restatements(restatements: DataFrame, overwrite: Sequence[str] = (MOVE,)) -> DataFrame:
     """One row per symbol-day whose merge has the effect of merging all its typed restatements one after another.
 
-    Only the first of them can insert the day, so it gives the range and volume. The last one's move prevails.
+    The last of them prevails in the `overwrite` columns. Only the first can insert the day, so it gives the others.
     """
-    by_day = restatements.filter(names_a_day()).groupBy(*SYMBOL_DAY)
-    return by_day.agg(
-        F.min_by(F.struct("max_range", "volume_sum"), _arrival()).alias("first"),
-        F.max_by(MOVE, _arrival()).alias(MOVE),
-    ).select(*SYMBOL_DAY, "first.*", MOVE)
+    metrics = [name for name in GOLD.names if name not in SYMBOL_DAY]
+    values = ((F.max_by if name in overwrite else F.min_by)(name, _arrival()).alias(name) for name in metrics)
+    return restatements.filter(names_a_day()).groupBy(*SYMBOL_DAY).agg(*values)
 
 
 def preview_overwrites(gold: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ under whatever name, and the newest date of all is still open.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions.parsing import parse_bar
+from barlake.functions.parsing import parse_lines
 from barlake.functions.values import is_blank
 from barlake.operators.daily import aggregate_days
 from barlake.operators.lookup import Lookup
@@ -29,11 +29,17 @@ def reconcile_late_bars(bars: DataFrame) -> DataFrame:
     return days.filter(F.col("late_bars") > 0).withColumn("action", action).drop("bars")
 
 
+def late_symbol_days(bars: DataFrame, after_delivery: int | None = None) -> DataFrame:
+    """Each `name` and `date` with `late_bars`, and the `last_delivery` of those. Earlier deliveries can be left out."""
+    dated = bars.filter(F.isnotnull("date"))
+    recent = dated if after_delivery is None else dated.filter(F.col("delivery") > after_delivery)
+    late = _newest_dates(dated).join(recent).filter(_is_late())
+    return late.groupBy("name", "date").agg(F.count("*").alias("late_bars"), F.max("delivery").alias("last_delivery"))
+
+
 def account_for_lines(lines: DataFrame) -> DataFrame:
     """Per delivery: its files, its lines, and how many of those met each fate. Every line has exactly one."""
-    counted = materialize(
-        lines.groupBy("delivery", is_blank("line").alias("is_blank"), parse_bar("line")["date"].alias("date")).count()
-    )
+    counted = materialize(parse_lines(lines).groupBy("delivery", is_blank("line").alias("is_blank"), "bar.date").count())
     fate = (
         F.when(F.col("is_blank"), "blank")
         .when(F.isnull("date"), "undated")

@@ -1,17 +1,18 @@
-"""Work on raw CSV lines of bars, held in a `line` column: ordering them for replay and validating them."""
+"""Work on raw CSV lines of bars, held in a `line` column: typing, validating and ordering them."""
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlake.functions.dates import utc_day
-from barlake.functions.parsing import parse_bar, split_bar
+from barlake.functions.parsing import parse_lines
 from barlake.functions.values import is_blank
 from barlake.operators.lookup import Lookup
 from barlake.operators.ordering import number_rows
-from barlake.schemas import NUMBERS
+from barlake.schemas import BRONZE, NUMBERS
 
 DATES_PER_BATCH = 5
 
@@ -33,21 +34,18 @@ def order_by_date(lines: DataFrame, dates_per_batch: int = DATES_PER_BATCH) -> D
     return number_rows(batched, ["date_text", "line_id"], "position").select(*dated.columns, "position", "batch")
 
 
-def cut_into_waves(lines: DataFrame, waves: int) -> DataFrame:
-    """The lines with a `wave` from 1 to `waves`, which never falls as their date rises. Undated lines are in wave 1."""
-    dated = lines.withColumn("_date", parse_bar("line")["date"])
-    # One row per calendar day, which bounds both the window and the broadcast.
-    days = dated.select("_date").dropna().distinct().withColumn("wave", F.ntile(waves).over(Window.orderBy("_date")))
-    return dated.join(F.broadcast(days), "_date", "left").drop("_date").fillna(1, "wave")
+def type_lines(lines: DataFrame, schema: StructType = BRONZE) -> DataFrame:
+    """One bar per line that holds more than spaces. Unreadable and absent fields are null. Works on streams."""
+    return parse_lines(lines.filter(~is_blank("line")), schema).select("bar.*")
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, schema: StructType = BRONZE) -> DataFrame:
     """The non-blank lines with their typed `bar`, and the `reason` to reject them, which is null if there is none.
 
     The first failed check is the reason. A date after the day of `landed_at` fails, because one such bar would close
     every day up to it in gold.
     """
-    text, bar = F.col("text"), F.col("bar")
+    text, bar = F.col("fields"), F.col("bar")
     unreadable = (bar[name].isNull() & ~F.trim(text[name]).isin(*NO_NUMBER) for name in NUMBERS)
     reason = (
         F.when(text["date"] == "date", "header")
@@ -57,13 +55,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
         .when(bar["name"].isNull(), "no_name")
         .when(reduce(or_, unreadable), "bad_number")
     )
-    parsed = _evaluate_once(lines.filter(~is_blank("line")), text=split_bar("line"), bar=parse_bar("line"))
-    return parsed.withColumn("reason", reason).drop("text")
+    return parse_lines(lines.filter(~is_blank("line")), schema).withColumn("reason", reason).drop("fields")
 
 
 def volume_rounding_errors(lines: DataFrame) -> DataFrame:
     """Per symbol that it affects, how far bronze's 32-bit floats misstate the volumes written as whole numbers."""
-    fields = _evaluate_once(lines.select("line"), text=split_bar("line")).select("text.name", "text.volume")
+    fields = parse_lines(lines).select("fields.name", "fields.volume")
     written = F.col("volume").try_cast("long")
     error = F.abs(written - written.cast("float").cast("long"))
     return (
@@ -77,8 +74,3 @@ def volume_rounding_errors(lines: DataFrame) -> DataFrame:
         )
         .filter(F.col("changed_bars") > 0)
     )
-
-
-def _evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator. After a plain projection, a filter would parse anew for every field."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

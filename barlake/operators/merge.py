@@ -1,27 +1,14 @@
-"""Deletes, merges and replacements, each worked out as a `Correction` to commit to a versioned table."""
+"""Deletes, merges and replacements, each worked out as the adds and removes to commit to a versioned table."""
 
 from collections.abc import Callable, Sequence
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.lookup import Lookup
 from barlake.operators.versions import ADD, DELETED, INSERTED, REMOVE, UPDATED, as_changes
-
-
-class Correction(NamedTuple):
-    """The adds and removes of a correction and, as a shortcut to the new table, a way to get the rows it keeps."""
-
-    changes: DataFrame
-    kept: Callable[[], DataFrame] | None = None
-
-    @classmethod
-    def exchanging(cls, old: DataFrame, new: DataFrame, kept: Callable[[], DataFrame] | None = None) -> "Correction":
-        """Delete the `old` rows and insert the `new` ones."""
-        removes, adds = as_changes(old, REMOVE, DELETED), as_changes(new, ADD, INSERTED)
-        return cls(removes.unionByName(adds, allowMissingColumns=True), kept)
+from barlake.workspace import materialize
 
 
 class Match:
@@ -30,16 +17,17 @@ class Match:
     A target row with exactly one source row takes that row's `overwrite` columns, even nulls. Several source rows for
     a key that the target has are ambiguous, and none of them applies. All other source rows are unmatched.
 
-    The source is reduced to one row per key before any join, so a key that is frequent on both sides adds no rows.
+    The source is reduced to one row per key before any join, so a key that is frequent on both sides adds no rows. The
+    target is joined once, and only its matched rows are kept for all further questions.
     """
 
     def __init__(self, target: DataFrame, source: DataFrame, keys: Sequence[str], overwrite: Sequence[str] = ()):
         self._target, self._source = target, source
-        self._keys, self._overwrite = list(keys), list(overwrite)
+        self._keys, self._overwrite = list(keys), list(dict.fromkeys(overwrite))
 
     def pairs(self) -> DataFrame:
         """The target rows that would be overwritten, each with `new_<column>` for the `overwrite` columns."""
-        return self._offered.join(self._target).filter("source_rows = 1").drop("source_rows")
+        return self._matched.filter("source_rows = 1").drop("source_rows")
 
     def unmatched(self) -> DataFrame:
         """The source rows whose key the target lacks, repeats included."""
@@ -49,12 +37,12 @@ class Match:
         """The source rows that are refused. `source_rows` says how many share the key."""
         return self._found.join(self._source).filter("source_rows > 1")
 
-    def insert(self) -> Correction:
+    def insert(self) -> DataFrame:
         """Insert the unmatched source rows, with those of their columns that the target has."""
         shared = [name for name in self._target.columns if name in self._source.columns]
-        return Correction(as_changes(self.unmatched().select(shared), ADD, INSERTED), lambda: self._target)
+        return as_changes(self.unmatched().select(shared), ADD, INSERTED)
 
-    def upsert(self) -> Correction:
+    def upsert(self) -> DataFrame:
         """`insert`, and update each overwritten row, even if its values stay the same."""
         old = self._target.columns
         new = [F.col(f"new_{name}").alias(name) if name in self._overwrite else name for name in old]
@@ -62,43 +50,37 @@ class Match:
             F.struct(F.lit(change_type).alias("change_type"), F.lit(UPDATED).alias("change_action"), *columns)
             for change_type, columns in ((REMOVE, old), (ADD, new))
         ]
-        updates = self.pairs().select(F.inline(F.array(*sides)))
-        return Correction(updates.unionByName(self.insert().changes, allowMissingColumns=True), self._untouched)
-
-    def _untouched(self) -> DataFrame:
-        marked = self._offered.join(self._target, "left")
-        return marked.filter("source_rows IS DISTINCT FROM 1").select(self._target.columns)
+        return self.pairs().select(F.inline(F.array(*sides))).unionByName(self.insert(), allowMissingColumns=True)
 
     @cached_property
-    def _offered(self) -> Lookup:
+    def _matched(self) -> DataFrame:
         new_values = (F.max(name).alias(f"new_{name}") for name in self._overwrite)
         by_key = self._source.dropna(subset=self._keys).groupBy(self._keys)
-        return Lookup(by_key.agg(F.count("*").alias("source_rows"), *new_values), self._keys)
+        offered = Lookup(by_key.agg(F.count("*").alias("source_rows"), *new_values), self._keys)
+        return materialize(offered.join(self._target))
 
     @cached_property
     def _found(self) -> Lookup:
-        on_both_sides = self._offered.find_in(self._target).filter("found")
-        return Lookup(on_both_sides.select(*self._keys, "source_rows"), self._keys)
+        return Lookup(self._matched.select(*self._keys, "source_rows").distinct(), self._keys)
 
 
-def delete(target: DataFrame, condition: Column) -> Correction:
+def delete(target: DataFrame, condition: Column) -> DataFrame:
     """Delete the rows on which a condition is true. Rows on which it is null stay."""
-    removes = as_changes(target.filter(condition), REMOVE, DELETED)
-    return Correction(removes, lambda: target.filter(~condition.eqNullSafe(True)))
+    return as_changes(target.filter(condition), REMOVE, DELETED)
+
+
+def exchange(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Delete the `old` rows and insert the `new` ones."""
+    return as_changes(old, REMOVE, DELETED).unionByName(as_changes(new, ADD, INSERTED), allowMissingColumns=True)
 
 
-def replace(
-    target: DataFrame,
-    source: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame] | None = None,
-) -> Correction:
-    """Delete all target rows that have a key of the source, null being a value, and insert the source's rows.
+def replace(target: DataFrame, incoming: Lookup, combine: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Delete all target rows that have a key of the incoming rows, null being a value, and insert those rows.
 
-    With `combine`, what is inserted is that function of the deleted rows and the source's rows together.
+    With `combine`, what is inserted is that function of the deleted rows and the incoming rows together.
     """
-    incoming = Lookup(source, keys)
-    old, new = incoming.join(target, "left_semi"), incoming.entries
-    if combine:
-        new = combine(old.unionByName(new))
-    return Correction.exchanging(old, new, lambda: incoming.join(target, "left_anti"))
+    old = incoming.join(target, "left_semi")
+    if combine is None:
+        return exchange(old, incoming.entries)
+    old = materialize(old)
+    return exchange(old, combine(old.unionByName(incoming.entries)))

@@ -1,7 +1,7 @@
 """Data-quality reports on bars: broken rules, mistyped prices and names, resends, gaps, coverage and floods."""
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,11 +29,22 @@ FULL_WIDTH = "".join(chr(ord(character) + 0xFEE0) for character in ASCII)
 
 
 def find_rule_violations(bars: DataFrame) -> DataFrame:
-    """Each bar once per `rule` that it breaks. The rules on values are tested only if all five numbers are finite."""
+    """Each bar once per `rule` that it breaks."""
+    verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in _broken_rules().items()))
+    return bars.select(*SILVER.names, F.explode(verdicts).alias("rule")).filter(F.isnotnull("rule"))
+
+
+def breaks_a_rule() -> Column:
+    """Whether `find_rule_violations` would list a bar. Never null."""
+    return reduce(or_, _broken_rules().values())
+
+
+def _broken_rules() -> dict[str, Column]:
+    """The rules on values are tested only if all five numbers are finite."""
     all_finite = reduce(and_, map(is_finite, NUMBERS))
     high, low = F.col("high"), F.col("low")
     outside = (F.least("open", "close") < low) | (F.greatest("open", "close") > high)
-    rules = {
+    return {
         "no_key": F.isnull("date") | F.isnull("name"),
         "not_finite": ~all_finite,
         "price_not_positive": all_finite & (F.least(*PRICES) <= 0),
@@ -41,8 +52,6 @@ def find_rule_violations(bars: DataFrame) -> DataFrame:
         "high_below_low": all_finite & (high < low),
         "outside_range": all_finite & (high >= low) & outside,
     }
-    verdicts = F.array(*(F.when(is_broken, rule) for rule, is_broken in rules.items()))
-    return bars.select(*SILVER.names, F.explode(verdicts).alias("rule")).filter(F.isnotnull("rule"))
 
 
 def find_slipped_closes(bars: DataFrame, tolerance: float = 0.05) -> DataFrame:

@@ -8,6 +8,7 @@ Unless a function takes `commits` too, it expects `changes` to hold committed ve
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +16,18 @@ from pyspark.sql.types import StructType
 
 from barlake.operators.lookup import Lookup, shuffle_partitions
 from barlake.schemas import COMMIT
+from barlake.workspace import materialize
 
 ADD, REMOVE = "add", "remove"
 
 # What happened to a row, in the optional column `change_action`.
 APPENDED, INSERTED, UPDATED, DELETED, KEPT = "appended", "inserted", "updated", "deleted", "kept"
+# A history from elsewhere may have removed a row more often than it added it. Adds of this kind only make up for that.
+SETTLED = "settled"
 
 # Operations, as the history names them. Appends do not depend on what the table holds.
-WRITE, STREAMING_UPDATE, DELETE, MERGE, RESTORE = "WRITE", "STREAMING UPDATE", "DELETE", "MERGE", "RESTORE"
+WRITE, STREAMING_UPDATE = "WRITE", "STREAMING UPDATE"
+DELETE, MERGE, RESTORE, REVERT = "DELETE", "MERGE", "RESTORE", "REVERT"
 APPENDS = (WRITE, STREAMING_UPDATE)
 
 BOOKKEEPING = ("version", "change_type", "change_action")
@@ -30,9 +35,6 @@ BOOKKEEPING = ("version", "change_type", "change_action")
 # The most copies of one row that are written out without spreading them over several tasks.
 COPIES_PER_SHARE = 50_000
 
-# The most removed rows whose 8-byte hashes are broadcast.
-MAX_BROADCAST_REMOVES = 1_000_000
-
 
 class UnknownVersion(LookupError):
     """The version was never committed, or is no longer kept."""
@@ -94,21 +96,13 @@ def snapshot(changes: DataFrame, version: int | None = None) -> DataFrame:
     return repeat_rows(changes.groupBy(*row_columns(changes)).agg(copies_held().alias("copies")))
 
 
-def net_changes(changes: DataFrame, removed_rows: int) -> DataFrame:
-    """`snapshot` for a caller who knows how many of the changes are removes. With few, most rows are not shuffled.
+def touched_by(changes: DataFrame, chosen: Column, columns: Sequence[str]) -> DataFrame:
+    """The changes that agree in `columns` with a `chosen` one, so that the others need not be shuffled.
 
-    A 64-bit hash of each removed row is broadcast, and rows with another hash pass straight through. The rest are
-    netted on their real values, which makes a collision harmless.
+    They are picked by a hash, so a few more may come along, each with all that agree with it.
     """
-    if removed_rows > MAX_BROADCAST_REMOVES:
-        return snapshot(changes)
-    adds, removes = (changes.filter(f"change_type = '{kind}'") for kind in (ADD, REMOVE))
-    if not removed_rows:
-        return adds.drop(*BOOKKEEPING)
-    row_hash = F.xxhash64(*row_columns(changes))
-    removed, same_hash = F.broadcast(removes.select(row_hash.alias("removed"))), row_hash == F.col("removed")
-    contested = adds.join(removed, same_hash, "left_semi").unionByName(removes)
-    return adds.join(removed, same_hash, "left_anti").drop(*BOOKKEEPING).unionByName(snapshot(contested))
+    hashed = changes.withColumn("_hash", F.xxhash64(*columns))
+    return Lookup(hashed.filter(chosen).select("_hash").distinct(), ["_hash"]).join(hashed, "left_semi").drop("_hash")
 
 
 def repeat_rows(counted: DataFrame) -> DataFrame:
@@ -150,19 +144,49 @@ def look_up_commit(commits: DataFrame, version: int) -> DataFrame:
     return with_successor.withColumn("replaced_at", replaced_at).filter(F.col("version") == version)
 
 
+def changed_since(changes: DataFrame, version: int) -> DataFrame:
+    """Each distinct row that changed after a version: its copies then, as `wanted`, and its `balance` of adds now."""
+    columns = row_columns(changes)
+    rows = touched_by(changes, F.col("version") > version, columns).groupBy(*columns)
+    return rows.agg(copies_held(version).alias("wanted"), F.sum(change_weight()).alias("balance"))
+
+
 def restoring_changes(changes: DataFrame, version: int) -> DataFrame:
     """The fewest adds and removes that bring the table from its last version back to an earlier one."""
-    columns = row_columns(changes)
-    lacking = changes.groupBy(*columns).agg((copies_held(version) - copies_held()).alias("lacking"))
-    comes_back = F.col("lacking") > 0
-    return repeat_rows(
-        lacking.select(
-            F.when(comes_back, ADD).otherwise(REMOVE).alias("change_type"),
-            F.when(comes_back, INSERTED).otherwise(DELETED).alias("change_action"),
-            *columns,
-            F.abs("lacking").alias("copies"),
+    return _changes_towards(materialize(changed_since(changes, version)))
+
+
+def reverting_changes(changes: DataFrame, version: int, keys: Sequence[str]) -> tuple[DataFrame, Lookup]:
+    """The adds and removes that undo one version, and the `status` of each key whose rows that version changed.
+
+    A key is `reverted` if its rows are still as the version left them. Otherwise it is a `conflict` and stays as it is.
+    """
+    rows = materialize(
+        touched_by(changes, F.col("version") == version, keys)
+        .groupBy(*row_columns(changes))
+        .agg(
+            copies_held(version - 1).alias("wanted"),
+            F.sum(change_weight()).alias("balance"),
+            (copies_held(version) != copies_held(version - 1)).alias("changed_then"),
+            (copies_held(version) != copies_held()).alias("changed_since"),
         )
     )
+    status = F.when(F.bool_or("changed_then"), F.when(F.bool_or("changed_since"), "conflict").otherwise("reverted"))
+    statuses = Lookup(rows.groupBy(*keys).agg(status.alias("status")).dropna(subset="status"), keys)
+    reverted = statuses.join(rows).filter("status = 'reverted'").drop("status", "changed_then", "changed_since")
+    return _changes_towards(reverted), statuses
+
+
+def _changes_towards(rows: DataFrame) -> DataFrame:
+    """The changes that take each distinct row from its `balance` of adds and removes to its `wanted` copies."""
+    wanted, balance = F.col("wanted"), F.col("balance")
+    lacking = wanted - F.greatest(balance, F.lit(0))
+    kinds = ((ADD, INSERTED, lacking), (REMOVE, DELETED, -lacking), (ADD, SETTLED, F.when(wanted > 0, -balance)))
+    steps = (
+        F.struct(F.lit(change_type).alias("change_type"), F.lit(action).alias("change_action"), copies.alias("copies"))
+        for change_type, action, copies in kinds
+    )
+    return repeat_rows(rows.select(F.inline(F.array(*steps)), "*").drop("wanted", "balance"))
 
 
 def fold_history(changes: DataFrame, oldest_kept: int) -> DataFrame:

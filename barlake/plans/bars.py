@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.jobs.archive import compact_by_month
 from barlake.operators import quality
 from barlake.operators.daily import aggregate_days, measure_bars
+from barlake.operators.indicators import chart_indicators
 from barlake.operators.lateness import reconcile_late_bars
 from barlake.operators.repair import audit_repair, flag_missing_values, repair_bars
 from barlake.operators.screens import screen
@@ -42,6 +43,11 @@ def gold_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 GOLD_DAILY_SQL = f"SELECT * FROM {sql.all_days('silver_bars')}"
 
 
+def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily closing price with its 12-day and 26-day exponential averages and 14-day relative strength."""
+    return chart_indicators(load(spark, data_dir, "silver_bars"))
+
+
 def late_bar_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete gold values of the symbol-days for which the stream drops late bars."""
     return reconcile_late_bars(load(spark, data_dir, "silver_bars"))

@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from barlake.jobs import maintenance
 from barlake.jobs.time_travel import audit_versions
 from barlake.operators.corrections import find_conflicts, preview_overwrites, screen_impact, type_corrections
+from barlake.operators.daily import aggregate_days
+from barlake.operators.quality import breaks_a_rule
 from barlake.operators.screens import BIG_MOVE_LIMIT, THRESHOLD_AFTER_DELETE, mark_screen
-from barlake.operators.versions import KEPT
+from barlake.operators.versions import DELETED, KEPT, UPDATED
 from barlake.plans import shared_sql as sql
 from barlake.plans.inputs import corrections_from_csv, stored_gold
 from barlake.reporting import report
-from barlake.schemas import GOLD, SYMBOL
+from barlake.schemas import GOLD, MOVE, SILVER, SYMBOL, SYMBOL_DAY
 from barlake.sources.catalog import load
 from barlake.sources.csv_files import read_bars, write_lines
+from barlake.sources.versioned import VersionedTable
 from barlake.workspace import scratch_path
 
 LAST_RESTATEMENTS = f"""(
@@ -68,23 +71,74 @@ GOLD_UPSERT_BY_SYMBOL_SQL = f"SELECT *, {sql.ON_SCREEN} AS on_screen FROM {sql.m
 
 def gold_upsert_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the restatements into stored gold by symbol and day; return the table with what happened to each row."""
-    gold = stored_gold(spark, data_dir)
-    outcome = maintenance.merge_restatements(gold, load(spark, data_dir, "restatements"))
-    report("Restatements without a name or a timestamp", outcome.refused, scratch_path(spark, "set-aside"))
-    return gold.read_with_actions(outcome.commit.version)
+    return gold_upsert_chosen_columns(spark, data_dir, overwrite=[MOVE])
 
 
-GOLD_UPSERT_BY_DAY_SQL = f"""
+def _restated_gold(*overwrite: str) -> str:
+    return f"""
 WITH gold AS {sql.GOLD_DAYS}, source AS {LAST_RESTATEMENTS}
 SELECT *, 'kept' AS action FROM gold ANTI JOIN source USING (name, timestamp)
 UNION ALL
-SELECT gold.* REPLACE (source.delta_total_percents AS delta_total_percents), 'updated'
+SELECT gold.* REPLACE ({", ".join(f"source.{name} AS {name}" for name in overwrite)}), 'updated'
 FROM gold JOIN source USING (name, timestamp)
 UNION ALL
 SELECT {sql.GOLD_COLUMNS}, 'inserted' FROM source ANTI JOIN gold USING (name, timestamp)
 """
 
 
+GOLD_UPSERT_BY_DAY_SQL = _restated_gold(MOVE)
+
+
+def gold_upsert_chosen_columns(
+    spark: SparkSession,
+    data_dir: str,
+    keys: Sequence[str] = SYMBOL_DAY,
+    overwrite: Sequence[str] = ("max_range", "volume_sum"),
+) -> DataFrame:
+    """Merge the restatements into stored gold, overwriting a day's range and volume; return the table with its actions."""
+    gold = stored_gold(spark, data_dir)
+    outcome = maintenance.merge_restatements(gold, load(spark, data_dir, "restatements"), keys, overwrite)
+    report("Restatements without a name or a timestamp", outcome.refused, scratch_path(spark, "set-aside"))
+    return gold.read_with_actions(outcome.commit.version)
+
+
+GOLD_UPSERT_CHOSEN_COLUMNS_SQL = _restated_gold("max_range", "volume_sum")
+
+
+def silver_delete_cascade(spark: SparkSession, data_dir: str, condition: str | None = None) -> DataFrame:
+    """Delete the bars that break a rule, or meet a SQL condition, from stored silver, and carry that through to gold.
+
+    Returns every symbol-day that gold had, with its values afterwards, the bars it lost and what happened to it.
+    """
+    silver = VersionedTable(spark, scratch_path(spark, "silver"), SILVER)
+    silver.append(load(spark, data_dir, "silver_bars").drop("delivery"))
+    gold = VersionedTable(spark, scratch_path(spark, "gold"))
+    gold.append(aggregate_days(silver.read()))
+    affected = maintenance.delete_bars(silver, gold, breaks_a_rule() if condition is None else condition)
+
+    both = gold.read().withColumn("remains", F.lit(True)).unionByName(affected.entries, allowMissingColumns=True)
+    days = both.groupBy(*SYMBOL_DAY).agg(*(F.max(name).alias(name) for name in both.drop(*SYMBOL_DAY).columns))
+    action = F.when(F.isnull("bars_removed"), KEPT).when(F.col("remains"), UPDATED).otherwise(DELETED)
+    return days.withColumn("action", action).fillna(0, "bars_removed").drop("remains")
+
+
+SILVER_DELETE_CASCADE_SQL = """
+SELECT name, date::TIMESTAMP AS timestamp,
+       max(high - low) FILTER (sound) AS max_range, sum(volume) FILTER (sound) AS volume_sum,
+       sum((open - close) / open * 100) FILTER (sound) AS delta_total_percents,
+       count(*) FILTER (NOT sound) AS bars_removed,
+       CASE WHEN bool_and(sound) THEN 'kept' WHEN bool_or(sound) THEN 'updated' ELSE 'deleted' END AS action
+FROM (
+    SELECT *, (
+        name IS NOT NULL AND date IS NOT NULL AND isfinite(high) AND isfinite(volume) AND low > 0 AND volume >= 0
+        AND open BETWEEN low AND high AND close BETWEEN low AND high
+    ) IS TRUE AS sound
+    FROM silver_bars
+)
+GROUP BY name, date
+"""
+
+
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to stored gold only the corrections for symbol-days that it lacks; return the added rows."""
     gold = stored_gold(spark, data_dir)
@@ -118,7 +172,7 @@ def gold_maintenance_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = stored_gold(spark, data_dir)
     maintenance.delete_big_moves(gold)
     maintenance.merge_corrections(gold, corrections_from_csv(spark, data_dir))
-    return audit_versions(gold).select(
+    return audit_versions(gold, range(3)).select(
         "version", "operation", "rows_inserted", "rows_updated", "rows_deleted", "table_rows", "screen_rows"
     )
 

@@ -32,4 +32,4 @@ def corrections_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """`corrections` as read from CSV files with a header."""
     folder = scratch_path(spark, "corrections")
     write_corrections(load(spark, data_dir, "corrections"), folder)
-    return read_corrections(spark, folder, multi_line=True)
+    return read_corrections(spark, folder)

@@ -2,14 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barlake.functions.dates import midnight, utc_day
 from barlake.jobs import launcher
 from barlake.jobs.maintenance import settle_late_bars
+from barlake.operators.lateness import late_symbol_days
+from barlake.operators.repair import repair_bars
 from barlake.plans import shared_sql as sql
+from barlake.plans.feed import FEED_QUARANTINE_SQL
 from barlake.plans.inputs import corrections_from_csv, empty_lake, lake_with_feed
-from barlake.schemas import BRONZE, SILVER
+from barlake.schemas import BRONZE, SILVER, SYMBOL_DAY
 from barlake.sources.catalog import follow, load, table_path
-from barlake.sources.landing import land_rows
-from barlake.sources.tables import read_table
+from barlake.sources.csv_files import LANDING_DAY
+from barlake.sources.landing import land_files, land_rows
+from barlake.sources.tables import append_to_table, read_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
 from barlake.streaming.medallion import run_stages, start_aggregation, start_ingest, start_repair
@@ -96,20 +101,51 @@ def medallion_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 MEDALLION_RESTART_SQL = f"SELECT * FROM {sql.closed_days_on_time(sql.repaired(sql.bars_of_lines('feed_lines')))}"
 
 
+def medallion_guarded_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the lake delivery by delivery with bad lines quarantined and late bars put back; return gold with their count."""
+    lake, lines = empty_lake(spark), load(spark, data_dir, "feed_lines").withColumn(LANDING_DAY, utc_day("landed_at"))
+    launcher.run_by_delivery(spark, lake, lines, launcher.run_guarded)
+    late = late_symbol_days(launcher.delivered_bars(spark, lake))
+    counts = late.select("name", midnight("date").alias("timestamp"), "late_bars")
+    return VersionedTable(spark, lake.gold).read().join(counts, list(SYMBOL_DAY), "left").fillna(0, "late_bars")
+
+
+PASSING_BARS = f"(FROM {sql.bars_of_lines('feed_lines')} ANTI JOIN ({FEED_QUARANTINE_SQL}) USING (line_id))"
+MEDALLION_GUARDED_RUN_SQL = f"""
+SELECT name, date::TIMESTAMP AS timestamp, {sql.GOLD_METRICS}, count(*) FILTER (is_late) AS late_bars
+FROM {sql.with_lateness(sql.repaired(PASSING_BARS))}
+GROUP BY name, date
+QUALIFY date < max(date) OVER ()
+"""
+
+
+def medallion_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream bronze to gold, append bars with two more columns and resume the same streams; return silver."""
+    lake = empty_lake(spark)
+    for table in ("bronze_bars", "bronze_wide_bars"):
+        append_to_table(load(spark, data_dir, table), lake.bronze)
+        for start in (start_repair, start_aggregation):
+            start(spark, lake).awaitTermination()
+    columns = repair_bars(read_table(spark, lake.bronze, BRONZE)).schema
+    return read_table(spark, lake.silver, columns).drop("delivery", "loaded_at")
+
+
+MEDALLION_SCHEMA_CHANGE_SQL = f"""
+SELECT * EXCLUDE (delivery) FROM {sql.repaired("(FROM bronze_bars UNION ALL BY NAME FROM bronze_wide_bars)")}
+"""
+
+
 def medallion_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the three stages and the follower running while a wave of the feed lands every second.
+    """Keep the three stages and the follower running while the feed's own files land, in their own order.
 
-    Returns what the follower put out. The feed is replayed in date order, so timing cannot change the result.
+    Returns what the follower put out. As on any live feed, whether a bar out of date order is late depends on timing.
     """
     lake, lines = empty_lake(spark), load(spark, data_dir, "feed_lines")
     followed = VersionedTable(spark, scratch_path(spark, "followed"))
-    launcher.run_live(spark, lake, lambda: launcher.replay(lines, lake.landing), followed)
+    launcher.run_live(spark, lake, lambda: land_files(lines, lake.landing), followed)
     return followed.read()
 
 
-MEDALLION_LIVE_FEED_SQL = MEDALLION_END_TO_END_SQL
-
-
 def lakehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to gold, then delete, screens, merge, time travel and trend lines; return the final gold."""
     corrections, watchlist = corrections_from_csv(spark, data_dir), load(spark, data_dir, "watchlist")
@@ -122,7 +158,7 @@ SELECT * FROM {sql.with_fitted(sql.merged_by_symbol(sql.without_big_moves(f"({ME
 
 
 def concurrent_append_and_correct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete from and merge into gold while the daily stream appends; return what a reader saw of each version."""
+    """Delete from and merge into gold while the daily stream appends; return gold's rows at the end."""
     lake = empty_lake(spark)
     deliveries = land_rows(load(spark, data_dir, "silver_bars"), "delivery", lake.silver)
-    return launcher.correct_while_streaming(spark, lake, deliveries, corrections_from_csv(spark, data_dir))
+    return launcher.correct_while_streaming(spark, lake, deliveries, corrections_from_csv(spark, data_dir)).read()

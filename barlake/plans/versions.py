@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.jobs.time_travel import retain_history, travel_to
+from barlake.jobs.time_travel import retain_history, revert_version, travel_to
 from barlake.operators import audit, versions
 from barlake.operators.screens import SCREEN_THRESHOLD, screen
 from barlake.plans import shared_sql as sql
@@ -14,8 +14,9 @@ from barlake.sources.catalog import load
 from barlake.sources.versioned import VersionedTable
 from barlake.workspace import scratch_path
 
-# The version and the moment that these queries look back to unless told otherwise.
+# The versions and the moment that these queries look back to unless told otherwise.
 PAST_VERSION = 73
+MISTAKEN_VERSION = 94
 PAST_MOMENT = dt.datetime(2023, 3, 15, 12, tzinfo=dt.UTC)
 
 COMMITS = "(SELECT * REPLACE (make_timestamp(epoch_us(committed_at)) AS committed_at) FROM gold_commits)"
@@ -56,7 +57,7 @@ def gold_time_travel(
     spark: SparkSession, data_dir: str, version: int = PAST_VERSION, threshold: float = SCREEN_THRESHOLD
 ) -> DataFrame:
     """The table as it stood at a past version, marked by the screen."""
-    return travel_to(*_history(spark, data_dir), version, threshold)
+    return travel_to(*_history(spark, data_dir), version, threshold, scratch_path(spark, "history"))
 
 
 GOLD_TIME_TRAVEL_SQL = f"SELECT *, {sql.ON_SCREEN} AS on_screen FROM {_table_at(PAST_VERSION)}"
@@ -126,7 +127,8 @@ def restore_version(spark: SparkSession, data_dir: str, version: int = PAST_VERS
     """Bring a stored copy of the table back to a past version; return the changes of the commit that does it."""
     table = VersionedTable.from_history(scratch_path(spark, "gold"), *_history(spark, data_dir))
     commit = table.restore(version)
-    return table.changes(after=commit.read_version).select("change_type", *GOLD.names)
+    changes = table.changes(after=commit.read_version).filter(F.col("change_action") != versions.SETTLED)
+    return changes.select("change_type", *GOLD.names)
 
 
 RESTORE_VERSION_SQL = f"""
@@ -136,6 +138,32 @@ UNION ALL SELECT 'remove', * FROM (FROM present EXCEPT ALL FROM past)
 """
 
 
+def gold_revert_commit(spark: SparkSession, data_dir: str, version: int = MISTAKEN_VERSION) -> DataFrame:
+    """Undo one commit in a stored copy of the table and keep all later ones; return the table with each day's status."""
+    table = VersionedTable.from_history(scratch_path(spark, "gold"), *_history(spark, data_dir))
+    return revert_version(table, version, scratch_path(spark, "conflicts"))
+
+
+GOLD_REVERT_COMMIT_SQL = f"""
+WITH earlier AS {_table_at(MISTAKEN_VERSION - 1)}, mistaken AS {_table_at(MISTAKEN_VERSION)},
+present AS {_table_at(NEWEST_VERSION)},
+changed_then AS ((FROM earlier EXCEPT ALL FROM mistaken) UNION ALL (FROM mistaken EXCEPT ALL FROM earlier)),
+changed_since AS ((FROM present EXCEPT ALL FROM mistaken) UNION ALL (FROM mistaken EXCEPT ALL FROM present)),
+judged AS (
+    SELECT *, CASE
+        WHEN NOT EXISTS (
+            FROM changed_then WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
+        ) THEN 'kept'
+        WHEN EXISTS (
+            FROM changed_since WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
+        ) THEN 'conflict'
+        ELSE 'reverted' END AS status
+    FROM (SELECT *, true AS is_earlier FROM earlier UNION ALL SELECT *, false FROM present) AS held
+)
+SELECT {sql.GOLD_COLUMNS}, status FROM judged WHERE is_earlier = (status = 'reverted')
+"""
+
+
 def history_retention(spark: SparkSession, data_dir: str, oldest_kept: int = PAST_VERSION) -> DataFrame:
     """Store the history with its old versions folded into one base; return the new change table."""
     table = retain_history(*_history(spark, data_dir), oldest_kept, scratch_path(spark, "gold"))

@@ -4,20 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SHOWN_ROWS = 20
-SHOWN_COMMITS = 1000
 
 
-def report(title: str, rows: DataFrame, folder: str | None = None, shown: int = SHOWN_ROWS) -> None:
+def report(title: str, rows: DataFrame, folder: str | None = None) -> None:
     """Print the first rows under a title, with values uncut. Given a new folder, also store all rows there."""
     if folder:
         rows.write.parquet(folder)
         rows = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    print(title)
-    rows.show(shown, truncate=False)
+    print(f"{title} (all rows are in {folder})" if folder else title)
+    rows.show(SHOWN_ROWS, truncate=False)
 
 
 def report_history(commits: DataFrame, version: int | None = None, folder: str | None = None) -> None:
-    """Report a table's commits, newest first, and then the one of `version` if that is given."""
-    report("History, newest version first", commits.orderBy(F.desc("version")), folder, SHOWN_COMMITS)
+    """Print all of a table's commits, newest first, and then the one of `version` if that is given.
+
+    Given a new folder, also store them there.
+    """
+    if folder:
+        commits.write.parquet(folder)
+    print("History, newest version first", " | ".join(commits.columns), sep="\n")
+    cells = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in commits.columns)
+    for (line,) in commits.orderBy(F.desc("version")).select(F.concat_ws(" | ", *cells)).toLocalIterator():
+        print(line)
     if version is not None:
         report(f"Version {version}", commits.filter(F.col("version") == version))

@@ -51,6 +51,9 @@ CORRECTIONS = struct(**dict.fromkeys(GOLD.names, StringType()))
 # The load in which a row arrived. Loads are numbered in ascending order.
 DELIVERY = struct(delivery=IntegerType())
 
+# When the batch began in which the repair stream stored a silver bar.
+LOAD_TIME = struct(loaded_at=TimestampType())
+
 # What a versioned table keeps beside each added or removed row, and about each version.
 CHANGE = struct(version=LongType(), change_type=StringType())
 COMMIT = struct(

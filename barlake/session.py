@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself needs none of these settings."""
+"""The Spark session that the command line uses. These settings only save work; results do not depend on them."""
 
 from collections.abc import Mapping
 
@@ -9,9 +9,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has min/max statistics, so filters on time can skip files.
+    # Unlike the default INT96, this type has min/max statistics, so filters on time can skip files within a month.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams checkpoint small lookups in every batch; this removes them once nothing reads them.
+    # Removes the checkpoints of batch jobs once nothing reads them. Streams remove theirs after every batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,19 +1,20 @@
-"""The record that a versioned table keeps about each of its versions."""
+"""The row that a versioned table's history has for each version."""
 
-import datetime as dt
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, MapType, StringType
 
-from barlake.operators.versions import ADD, REMOVE, UPDATED
+from barlake.operators.versions import ADD, REMOVE, SETTLED, UPDATED
 from barlake.schemas import COMMIT, struct, widen
 
 COUNTS = ("rows_inserted", "rows_updated", "rows_deleted")
-HISTORY = widen(COMMIT, struct(**dict.fromkeys(("read_version", *COUNTS, "table_rows"), LongType())))
+HISTORY = widen(COMMIT, struct(stream_id=StringType(), **dict.fromkeys(("read_version", *COUNTS), LongType())))
+# A version into which older ones were folded also keeps the last batch of each of their streams.
+FOLDED = struct(folded_batches=MapType(StringType(), LongType()))
 
 
 class StreamBatch(NamedTuple):
@@ -25,77 +26,35 @@ class StreamBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class Commit:
-    """What one version did. `read_version` is the version from which a correction was worked out.
-
-    The fields from `table_rows` on describe the whole table, so only the history ever reads more than a record or two.
-    """
+    """What one version did. `read_version` is the version from which a correction was worked out."""
 
     version: int
-    committed_at: str = ""
-    operation: str = ""
+    committed_at: str
+    operation: str
     parameters: str | None = None
+    stream_id: str | None = None
     batch_id: int | None = None
     read_version: int | None = None
     rows_inserted: int = 0
     rows_updated: int = 0
     rows_deleted: int = 0
-    table_rows: int = 0
-    removes_so_far: int = 0
-    last_batch_ids: dict[str, int] = field(default_factory=dict)
-    schema_json: str = StructType().json()
-
-    @classmethod
-    def from_json(cls, version: int, text: str) -> "Commit":
-        """The record that `to_json` wrote for a version."""
-        return cls(version, **json.loads(text))
 
     def to_json(self) -> str:
-        """The record without its version, which is in the name of its folder."""
+        """The row without its version, which is in the name of its folder."""
         return json.dumps({name: value for name, value in asdict(self).items() if name != "version"})
 
-    @property
-    def schema(self) -> StructType:
-        """The table's columns at this version."""
-        return StructType.fromJson(json.loads(self.schema_json))
-
-    def covers(self, batch: StreamBatch | None) -> bool:
-        """Whether this version or an earlier one took the batch."""
-        return batch is not None and batch.batch_id <= self.last_batch_ids.get(batch.stream_id, -1)
-
-    def successor(self, schema: StructType, counts: dict[str, int], batch: StreamBatch | None, **details) -> "Commit":
-        """The record of the next version, which wrote rows of the given schema."""
-        inserted, updated, deleted = (counts[name] for name in COUNTS)
-        return Commit(
-            version=self.version + 1,
-            committed_at=dt.datetime.now(dt.UTC).isoformat(),
-            batch_id=batch.batch_id if batch else None,
-            table_rows=self.table_rows + inserted - deleted,
-            removes_so_far=self.removes_so_far + updated + deleted,
-            last_batch_ids=self.last_batch_ids | ({batch.stream_id: batch.batch_id} if batch else {}),
-            schema_json=widen(self.schema, schema).json(),
-            **counts,
-            **details,
-        )
-
 
 def count_changes() -> list[Column]:
     """Aggregates over one version's changes that give its `COUNTS`."""
     conditions = (
-        f"change_type = '{ADD}' AND change_action IS DISTINCT FROM '{UPDATED}'",
+        f"change_type = '{ADD}' AND (change_action IN ('{UPDATED}', '{SETTLED}')) IS NOT TRUE",
         f"change_type = '{REMOVE}' AND change_action = '{UPDATED}'",
         f"change_type = '{REMOVE}' AND change_action IS DISTINCT FROM '{UPDATED}'",
     )
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in zip(COUNTS, conditions)]
 
 
-def commit_records(changes: DataFrame, commits: DataFrame, schema: StructType) -> DataFrame:
-    """The records of a whole history at once, as rows with the fields of `Commit`."""
-    so_far = Window.orderBy("version")
-    inserted, updated, deleted = map(F.col, COUNTS)
-    totals = {
-        "table_rows": F.sum(inserted - deleted).over(so_far),
-        "removes_so_far": F.sum(updated + deleted).over(so_far),
-        "schema_json": F.lit(schema.json()),
-    }
+def history_rows(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    """The commits with the `COUNTS` of their changes."""
     counts = changes.groupBy("version").agg(*count_changes())
-    return commits.drop(*COUNTS).join(counts, "version", "left").fillna(0, COUNTS).withColumns(totals)
+    return commits.drop(*COUNTS).join(counts, "version", "left").fillna(0, COUNTS)

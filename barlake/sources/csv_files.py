@@ -2,18 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from barlake.functions.parsing import CSV_DIALECT
-from barlake.schemas import BRONZE, CORRECTIONS, widen
+from barlake.functions.parsing import CSV_DIALECT, parse_timestamp
+from barlake.operators.lines import type_lines
+from barlake.schemas import CORRECTIONS
 from barlake.sources.files import Files
+from barlake.sources.tables import pacing
 
-BAR_FILES = {**CSV_DIALECT, "recursiveFileLookup": "true"}
+# A folder named like `landed_on=2025-03-17` says when its files first landed, which copying them would hide.
+LANDING_DAY = "landed_on"
 
-# Names keep their outer spaces, and a file whose header differs from the others' is an error.
+# Names keep their outer spaces, quotes may hold line breaks, and a file whose header differs from the others' is an error.
 CORRECTION_FILES = {
     **CSV_DIALECT,
     "header": "true",
+    "multiLine": "true",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -22,17 +25,16 @@ CORRECTION_FILES = {
 
 def read_bars(spark: SparkSession, path: str) -> DataFrame:
     """One bronze row per non-blank line of the files under `path`. Unreadable and absent fields are null."""
-    return spark.read.schema(BRONZE).options(**BAR_FILES).csv(path)
+    return type_lines(spark.read.text(path, recursiveFileLookup=True).toDF("line"))
 
 
-def follow_bars(spark: SparkSession, folder: str, extra_columns: str | None = None) -> DataFrame:
-    """`read_bars` as a stream of the files that land in a folder, which is created if needed.
-
-    Fields after the seventh are ignored, unless `extra_columns` declares them, as in "adj_close float, venue string".
-    """
+def follow_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """A stream of each `line` of the files that land in a folder, which is created if needed, and its `landed_at`."""
     Files(spark, folder).make_folder(folder)
-    schema = widen(BRONZE, StructType.fromDDL(extra_columns)) if extra_columns else BRONZE
-    return spark.readStream.schema(schema).options(**BAR_FILES).csv(folder)
+    stated_day = parse_timestamp(F.regexp_extract("_metadata.file_path", f"/{LANDING_DAY}=([^/]*)/", 1))
+    landed_at = F.coalesce(stated_day, "_metadata.file_modification_time")
+    files = spark.readStream.options(**pacing(max_files)).text(folder, recursiveFileLookup=True)
+    return files.select(F.col("value").alias("line"), landed_at.alias("landed_at"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -47,12 +49,12 @@ def write_lines(lines: DataFrame, folder: str, split_by: str | None = None) -> N
     lines.select("line", *partitions).write.partitionBy(partitions).text(folder)
 
 
-def read_corrections(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_corrections(spark: SparkSession, path: str) -> DataFrame:
     """Correction records as text, named by the header, which must name at least gold's columns.
 
-    `multi_line` allows line breaks inside quotes. A file can then no longer be split between tasks.
+    Since a record may span lines, one task reads a whole file. Give very many corrections as a folder of files.
     """
-    records = spark.read.options(**CORRECTION_FILES, multiLine=multi_line).csv(path)
+    records = spark.read.options(**CORRECTION_FILES).csv(path)
     absent = [name for name in CORRECTIONS.names if name not in records.columns]
     if absent:
         raise ValueError(f"the header of {path} lacks {', '.join(absent)}")

@@ -52,6 +52,10 @@ class Files:
         finally:
             stream.close()
 
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that the caller made itself in this run."""
+        self._system.delete(self._path(folder), True)
+
     @contextmanager
     def staging(self, parent: str) -> Iterator[str]:
         """A new folder name inside `parent` to write to before publishing. What is left there afterwards is removed.
@@ -62,7 +66,7 @@ class Files:
         try:
             yield staged
         finally:
-            self._system.delete(self._path(staged), True)
+            self.remove_own(staged)
 
     def publish(self, staged: str, target: str) -> bool:
         """Rename a finished folder to `target`, so that all its files appear at once.

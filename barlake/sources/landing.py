@@ -7,24 +7,43 @@ that is half written or a load that is half there.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barlake.sources.csv_files import LANDING_DAY
 from barlake.sources.files import Files
 
 
 def land_lines(lines: DataFrame, load_column: str, folder: str) -> Iterator[int]:
-    """Land the `line` column verbatim as headerless CSV files. Each step lands the next load and yields its number."""
-    return _land(lines.select("line", load_column), "text", load_column, folder)
+    """Land the `line` column verbatim as headerless CSV files. Each step lands the next load and yields its number.
+
+    If the lines have a `landed_on` date, their files lie in folders that name it.
+    """
+    folders = [load_column, LANDING_DAY] if LANDING_DAY in lines.columns else [load_column]
+    return _land(lines.select("line", *folders), "text", folders, folder)
+
+
+def land_files(lines: DataFrame, folder: str) -> None:
+    """Land the lines as the files that `file_id` names, one after another in the order of their `landed_at`."""
+    files = Files(lines.sparkSession, folder)
+    with files.staging(folder) as staged:
+        by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
+        by_file.sortWithinPartitions("file_id", "line_id").select("line", "file_id").write.partitionBy("file_id").text(staged)
+        arrivals = lines.groupBy("file_id").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "file_id")
+        for (file_id,) in arrivals.select("file_id").toLocalIterator():
+            for part, path in enumerate(files.matches(f"{staged}/file_id={file_id}/part-*")):
+                if not files.publish(path, f"{folder}/file-{file_id}-{part}.csv"):
+                    raise FileExistsError(f"file {file_id} has already landed in {folder}")
 
 
 def land_rows(rows: DataFrame, load_column: str, table: str) -> Iterator[int]:
     """Append rows to a Parquet table partitioned by load. Each step lands the next load and yields its number."""
-    return _land(rows, "parquet", load_column, table)
+    return _land(rows, "parquet", [load_column], table)
 
 
-def _land(rows: DataFrame, file_format: str, load_column: str, folder: str) -> Iterator[int]:
-    files = Files(rows.sparkSession, folder)
+def _land(rows: DataFrame, file_format: str, partitions: list[str], folder: str) -> Iterator[int]:
+    files, load_column = Files(rows.sparkSession, folder), partitions[0]
     with files.staging(folder) as staged:
-        rows.write.format(file_format).partitionBy(load_column).save(staged)
+        rows.write.format(file_format).partitionBy(partitions).save(staged)
         for load in files.partitions(staged, load_column):
             name = f"{load_column}={load}"
             if not files.publish(f"{staged}/{name}", f"{folder}/{name}"):

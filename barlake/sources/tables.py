@@ -1,5 +1,7 @@
 """Append-only Parquet tables that may gain columns, read in one batch or followed as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +26,13 @@ def append_to_table(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def table_schema(spark: SparkSession, path: str, declared: StructType) -> StructType:
+def table_schema(spark: SparkSession, path: str, declared: StructType, without: Sequence[str] = ()) -> StructType:
     """The declared columns, then those that the table has gained. Finding them reads every file's footer."""
     if not Files(spark, path).exists(path):
         return declared
     try:
-        return widen(declared, spark.read.option("mergeSchema", True).parquet(path).schema)
+        stored = spark.read.parquet(path, mergeSchema=True, pathGlobFilter="*.parquet")
+        return widen(declared, stored.drop(*without).schema)
     except AnalysisException as error:
         # A table without files. Spark has an error class for this only if no stream writes the table.
         if "Unable to infer schema" in str(error):
@@ -42,10 +45,11 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
     return spark.read.schema(table_schema(spark, path, declared)).parquet(path)
 
 
-def follow_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def follow_table(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The given columns of a table as a stream: the rows already there, then each append.
 
-    The table need not exist yet, so a reader may start before the writer.
+    The table need not exist yet, so a reader may start before the writer. `max_files` limits one batch; the rest
+    waits for the next.
     """
     files = Files(spark, path)
     if files.is_file(path):
@@ -54,4 +58,9 @@ def follow_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
         path = f"{folder}{separator}{{{name}}}"
     elif not files.exists(path):
         files.make_folder(path)
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).options(**pacing(max_files)).parquet(path)
+
+
+def pacing(max_files: int | None) -> dict[str, int]:
+    """The options of a file stream that takes at most so many files in one batch."""
+    return {"maxFilesPerTrigger": max_files} if max_files else {}

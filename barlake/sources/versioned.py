@@ -1,241 +1,294 @@
-"""A table with versions, kept as plain Parquet partitioned by `version`.
+"""A table with versions, kept as plain Parquet partitioned by `version`, `change_type` and month.
 
-Each `version=N` folder holds the rows that the version added and removed, and one JSON record about it. A writer
-fills a hidden folder and renames it into place, so batch and stream readers see a version whole or not at all. Files
-are never changed, so every earlier version stays readable.
+A version's folder holds the rows that it added and removed, and its row of the history. It is filled under a hidden
+name and renamed into place, so batch and stream readers see a version whole or not at all. Files are never changed, so
+every earlier version stays readable.
 
-A small correction costs only the rows it changes, and reads net them out. Once corrections have removed a good share
-of the rows, the table is stored afresh as a snapshot beside the versions, and reads start from there.
+A correction writes only the rows it changes. A read nets adds against removes in the months that have removes, and
+merely scans the others. Spark's partition pruning does the rest.
 
 The file system must rename folders atomically, as HDFS, POSIX and object stores with real folders do.
 """
 
+import datetime as dt
+import json
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, MapType, StringType, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType, StructType, TimestampType
 
+from barlake.functions.dates import utc_day
 from barlake.operators import versions
 from barlake.operators.lookup import Lookup
-from barlake.operators.merge import Correction
-from barlake.operators.versions import ADD, APPENDED, APPENDS, KEPT, UnknownVersion
+from barlake.operators.versions import ADD, APPENDED, APPENDS, KEPT, REMOVE, UnknownVersion
 from barlake.schemas import CHANGE, GOLD, struct, widen
-from barlake.sources.commits import HISTORY, Commit, StreamBatch, commit_records, count_changes
+from barlake.sources.commits import FOLDED, HISTORY, Commit, StreamBatch, count_changes, history_rows
 from barlake.sources.files import Files
-from barlake.sources.tables import no_rows
+from barlake.sources.tables import no_rows, table_schema
 
-STORED_CHANGE = widen(CHANGE, struct(change_action=StringType()))
+# The month of the table's first date or timestamp column, as in 202503. It is 0 where there is none.
+MONTH = "stored_month"
+PARTITIONS = widen(CHANGE, struct(**{MONTH: IntegerType()}))
+ACTION = struct(change_action=StringType())
 
-# A snapshot is saved when the rows removed since the last one exceed this share of the table.
-SNAPSHOT_SHARE = 0.1
+# The partition of a version that holds its row of the history, as JSON.
+HISTORY_PARTITION = {"change_type": "commit", MONTH: 0}
+HISTORY_FOLDER = "/".join(f"{name}={value}" for name, value in HISTORY_PARTITION.items())
+ROW_FILES = {"pathGlobFilter": "*.parquet"}
 
-# How often a correction is worked out anew after losing the race against another one.
-MAX_ATTEMPTS = 5
+BEFORE_FIRST = -1
 
 
 class ConcurrentCorrection(RuntimeError):
-    """Another correction changed the table after this one had read it."""
+    """Another correction changed the table after this one had read it. Nothing was committed."""
 
 
 class VersionedTable:
-    """The table at `path`. Until its first commit it is empty and has the columns of `schema`; later it may gain more.
+    """The table at `path`, with the columns of `schema`. To add a column, declare it: older rows are null there.
 
-    Any number of writers may work at once. Appends never conflict. A correction applies to the version it read, so it
-    leaves rows alone that were appended meanwhile, and it starts again if another correction got in first.
+    Streams may append while one correction runs, which then leaves their new rows alone. Of two corrections at once,
+    the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = GOLD):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), widen(schema)
         self._snapshots = f"{self.path}/_snapshots"
         self._files = Files(spark, self.path)
-        self._before_first = Commit(version=-1, schema_json=schema.json())
-        self._known_versions: tuple[int, ...] = ()
+        self._time = next((field for field in schema if field.dataType in (DateType(), TimestampType())), None)
+        self._newest_seen = BEFORE_FIRST
+        self._last_batches: dict[str, int] | None = None
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, declared: StructType = GOLD) -> "VersionedTable":
+        """The table with the declared columns and all others that its files have. This reads every file's footer."""
+        stored = table_schema(spark, path, declared, without=[*PARTITIONS.names, *ACTION.names])
+        return cls(spark, path, stored)
 
     @classmethod
     def from_history(cls, path: str, changes: DataFrame, commits: DataFrame) -> "VersionedTable":
         """Store a whole history as a new table, all or nothing. Changes of uncommitted versions are left out."""
-        spark, schema = changes.sparkSession, versions.row_schema(changes)
-        table = cls(spark, path, schema)
+        table = cls(changes.sparkSession, path, versions.row_schema(changes))
         known = Lookup(commits.select("version", "operation"), ["version"]).join(changes)
         if "change_action" not in changes.columns:
             was_appended = F.col("operation").isin(*APPENDS) & (F.col("change_type") == ADD)
             known = known.withColumn("change_action", F.when(was_appended, APPENDED))
+        history = history_rows(known, commits).withColumns({name: F.lit(at) for name, at in HISTORY_PARTITION.items()})
         with table._files.staging(posixpath.dirname(table.path) or ".") as staging:
             staged = f"{staging}/table"
-            known.drop("operation").write.partitionBy("version").parquet(staged)
-            records = commit_records(spark.read.schema(STORED_CHANGE).parquet(staged), commits, schema)
-            writer = records.repartition(spark.sparkContext.defaultParallelism, "version").write.mode("append")
-            writer.partitionBy("version").json(staged, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            known.drop("operation").withColumn(MONTH, table._month()).write.parquet(staged, partitionBy=PARTITIONS.names)
+            writer = history.repartition(table.spark.sparkContext.defaultParallelism, "version").write.mode("append")
+            writer.partitionBy(PARTITIONS.names).json(staged, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             if not table._files.publish(staged, table.path):
                 raise FileExistsError(f"{path} already exists")
         return table
 
-    def versions(self) -> list[int]:
-        """The committed versions, oldest first."""
+    def newest_version(self) -> int:
+        """The greatest committed version, or -1 if there is none."""
         # A stream asks in every batch, so the folder is listed once. New versions can only follow the newest one.
-        known = list(self._known_versions or self._files.partitions(self.path, "version"))
-        while known and self._files.exists(self._folder_of(known[-1] + 1)):
-            known.append(known[-1] + 1)
-        self._known_versions = tuple(known)
-        return known
-
-    def history(self, with_stream_progress: bool = False) -> DataFrame:
-        """One row per version: its operation and row counts, and on request each stream's `last_batch_ids`."""
-        progress = struct(last_batch_ids=MapType(StringType(), LongType()))
-        schema = widen(HISTORY, progress) if with_stream_progress else HISTORY
-        return self._scan("json", schema, self.versions())
-
-    def changes(self, version: int | None = None, after: int = -1) -> DataFrame:
+        newest = self._newest_seen
+        if newest == BEFORE_FIRST:
+            newest = max(self._files.partitions(self.path, "version"), default=BEFORE_FIRST)
+        while self._files.exists(self._folder_of(newest + 1)):
+            newest += 1
+        self._newest_seen = newest
+        return newest
+
+    def has_versions(self) -> bool:
+        """Whether anything has been committed."""
+        return self.newest_version() != BEFORE_FIRST
+
+    def history(self) -> DataFrame:
+        """One row per version, with its operation and row counts."""
+        return self._history().select(HISTORY.names)
+
+    def last_batches(self) -> dict[str, int]:
+        """The greatest batch id of each stream in the history. Only a stream itself moves its own on, so it asks once."""
+        if self._last_batches is None:
+            history = self._history()
+            batches = history.select("stream_id", "batch_id").union(history.select(F.explode("folded_batches")))
+            last = batches.dropna().groupBy("stream_id").max("batch_id")
+            self._last_batches = dict(last.collect()) if self.has_versions() else {}
+        return self._last_batches
+
+    def has_batch(self, batch: StreamBatch | None) -> bool:
+        """Whether the table has taken this batch of a stream, or a later one."""
+        return batch is not None and batch.batch_id <= self.last_batches().get(batch.stream_id, batch.batch_id - 1)
+
+    def changes(self, version: int | None = None, after: int = BEFORE_FIRST) -> DataFrame:
         """The adds and removes after one version and up to another: by default all that are committed so far."""
-        return self._changes(self._commit_of(version), after)
+        return self._stored(after, self._committed(version)).drop(MONTH)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows at a version, by default the newest so far. An unknown version is an error."""
-        return self._rows(self._commit_of(version))
+    def read(self, version: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows at a version, by default the newest so far. An unknown version is an error.
+
+        If `near` is given and has the table's time column, only the months that it has there are read.
+        """
+        return self._net(self._since_snapshot(self._committed(version), near=near))
 
     def read_with_actions(self, version: int) -> DataFrame:
         """The rows at a version, each with the `action` by which that version wrote it, or `kept` if it did not."""
-        commit, base = self._commit_of(version), self._last_snapshot(version - 1)
         action = F.expr(f"if(version = {version} AND change_type = '{ADD}', change_action, '{KEPT}')")
-        changes = self._changes_from(base, commit).withColumn("action", action)
-        return versions.net_changes(changes, commit.removes_so_far - base.removes_so_far)
+        return self._net(self._since_snapshot(self._committed(version), version - 1).withColumn("action", action))
 
     def follow_changes(self) -> DataFrame:
         """The adds and removes of all versions, past and future, as a stream."""
         self._files.make_folder(self.path)
-        schema = widen(STORED_CHANGE, self._commit_of(None).schema)
-        # Batches have the partition column last. A stream that starts on an empty folder cannot tell which that is.
-        version_last = StructType(sorted(schema, key=lambda column: column.name == "version"))
-        stored = self.spark.readStream.schema(version_last).parquet(self.path, pathGlobFilter="*.parquet")
-        return stored.select(schema.names)
+        # Batches have the partition columns last. A stream that starts on an empty folder cannot tell which they are.
+        stored = self.spark.readStream.schema(widen(ACTION, self.schema, PARTITIONS)).parquet(self.path, **ROW_FILES)
+        return stored.select(*versions.BOOKKEEPING, *self.schema.names)
 
-    def follow_appends(self, after: int = -1) -> DataFrame:
+    def follow_appends(self, after: int = BEFORE_FIRST) -> DataFrame:
         """The rows appended after a version, with their own, as a stream. Deletes and merges pass by unseen."""
         appended = self.follow_changes().filter(f"version > {after} AND change_action = '{APPENDED}'")
         return appended.drop("change_type", "change_action")
 
     def append(self, rows: DataFrame, batch: StreamBatch | None = None) -> Commit | None:
-        """Add rows as one new version. A stream's batch that the table already has is skipped, giving no commit."""
+        """Add rows as one new version. A stream's batch that is empty, or that the table already has, gives none."""
+        if self.has_batch(batch):
+            return None
         operation = versions.STREAMING_UPDATE if batch else versions.WRITE
-        return self._commit(self._commit_of(None), versions.as_changes(rows, ADD, APPENDED), operation, batch=batch)
+        return self._commit(versions.as_changes(rows, ADD, APPENDED), batch, operation=operation)
 
     def correct(
         self,
         operation: str,
-        work_out: Callable[[DataFrame], Correction],
+        work_out: Callable[[DataFrame], DataFrame],
         parameters: str | None = None,
         batch: StreamBatch | None = None,
+        near: DataFrame | None = None,
     ) -> Commit | None:
-        """Commit as one new version what `work_out` makes of the current rows. It may be called more than once.
+        """Commit as one new version the changes that `work_out` makes of the current rows, read as by `read`.
 
-        A stream's batch that the table already has is skipped, giving no commit.
+        A stream's batch that changes nothing, or that the table already has, gives no version.
         """
-        for attempts_left in reversed(range(MAX_ATTEMPTS)):
-            head = self._commit_of(None)
-            correction = work_out(self._rows(head))
-            try:
-                commit = self._commit(head, correction.changes, operation, parameters, batch)
-                break
-            except ConcurrentCorrection:
-                if not attempts_left:
-                    raise
-        if commit and self._needs_snapshot(commit):
-            kept = correction.kept
-            self._save_snapshot(commit, self._plus_adds(kept(), head, commit) if kept else self._rows(commit))
-        return commit
+        if self.has_batch(batch):
+            return None
+        newest = self.newest_version()
+        changes = work_out(self._net(self._since_snapshot(newest, near=near)))
+        return self._commit(changes, batch, newest, operation=operation, parameters=parameters)
 
     def restore(self, version: int) -> Commit:
         """Commit a new version with the content of an earlier one. The versions in between stay readable."""
-        wanted, head = self._commit_of(version), self._commit_of(None)
-        changes = versions.restoring_changes(self._changes_from(self._last_snapshot(version), head), version)
-        commit = self._commit(head, changes, versions.RESTORE, f"version = {version}")
-        # In a history from elsewhere a row may have surplus removes, which would otherwise cancel the restoring adds.
-        self._save_snapshot(commit, self._plus_adds(self._rows(wanted), head, self._commit_of(commit.version - 1)))
-        return commit
+        wanted, newest = self._committed(version), self.newest_version()
+        history = self._since_snapshot(newest, wanted, near=self.changes(newest, wanted)).drop(MONTH)
+        changes = versions.restoring_changes(history, wanted)
+        return self._commit(changes, None, newest, operation=versions.RESTORE, parameters=f"version = {version}")
+
+    def revert(self, version: int, keys: Sequence[str]) -> tuple[Commit, Lookup]:
+        """Undo one version, except for the keys that later ones changed again. Also returns each key's `status`."""
+        undone, newest = self._committed(version), self.newest_version()
+        history = self._since_snapshot(newest, undone - 1, near=self.changes(undone, undone - 1).select(*keys))
+        changes, statuses = versions.reverting_changes(history.drop(MONTH), undone, keys)
+        return self._commit(changes, None, newest, operation=versions.REVERT, parameters=f"version = {version}"), statuses
 
     def save_snapshot(self) -> None:
-        """Store the current rows in files of even size, which pays after many small appends."""
-        head = self._commit_of(None)
-        if self._last_snapshot(head.version) != head:
-            self._save_snapshot(head, self._rows(head).hint("rebalance"))
+        """Store the current rows afresh, in files of even size, so that later reads start from them.
+
+        This copies the whole table. Schedule it after a large correction and after some hundreds of small appends.
+        """
+        newest = self.newest_version()
+        if self._last_snapshot(newest) != newest:
+            with self._files.staging(self._snapshots) as staged:
+                rows = self.read(newest).withColumn(MONTH, self._month())
+                rows.hint("rebalance", MONTH).write.parquet(staged, partitionBy=MONTH)
+                self._files.publish(staged, f"{self._snapshots}/version={newest}")
 
     def _commit(
-        self,
-        head: Commit,
-        changes: DataFrame,
-        operation: str,
-        parameters: str | None = None,
-        batch: StreamBatch | None = None,
+        self, changes: DataFrame, batch: StreamBatch | None, read_version: int | None = None, **details
     ) -> Commit | None:
-        """Write the changes once and publish them as the first free version after `head`."""
-        if head.covers(batch):
-            return None
-        is_correction, counts = operation not in APPENDS, Observation()
-        read_version = head.version if is_correction else None
-        details = {"operation": operation, "parameters": parameters, "read_version": read_version}
+        """Write the changes once, and give them the first version number that is free."""
+        if widen(self.schema, versions.row_schema(changes)) != self.schema:
+            raise TypeError(f"{self.path} is declared with only the columns {', '.join(self.schema.names)}")
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in changes.columns}
+        counts = Observation()
+        rows = changes.withColumns(absent).withColumn(MONTH, self._month()).observe(counts, *count_changes())
         with self._files.staging(self.path) as staged:
-            changes.observe(counts, *count_changes()).write.parquet(staged)
-            while not head.covers(batch):
-                commit = head.successor(versions.row_schema(changes), counts.get, batch, **details)
-                self._files.write_text(f"{staged}/commit.json", commit.to_json())
-                if self._files.publish(staged, self._folder_of(commit.version)):
+            rows.write.parquet(staged, partitionBy=["change_type", MONTH])
+            if batch and not any(counts.get.values()):
+                return None
+            details |= {**counts.get, **(batch._asdict() if batch else {}), "read_version": read_version}
+            for version in count(1 + (self.newest_version() if read_version is None else read_version)):
+                commit = Commit(version, dt.datetime.now(dt.UTC).isoformat(), **details)
+                self._files.write_text(f"{staged}/{HISTORY_FOLDER}/commit.json", commit.to_json())
+                if self._files.publish(staged, self._folder_of(version)):
+                    if batch:
+                        self.last_batches()[batch.stream_id] = batch.batch_id
                     return commit
-                head = self._commit_of(commit.version)
-                if is_correction and head.operation not in APPENDS:
-                    raise ConcurrentCorrection(f"{head.operation} became version {head.version} of {self.path} first")
-        return None
+                if read_version is not None and self._operation_of(version) not in APPENDS:
+                    raise ConcurrentCorrection(f"another correction became version {version} of {self.path} first")
 
-    def _folder_of(self, version: int) -> str:
+    def _history(self) -> DataFrame:
+        schema, newest = widen(HISTORY, FOLDED), self.newest_version()
+        if newest == BEFORE_FIRST:
+            return no_rows(self.spark, schema)
+        return self.spark.read.json(self.path, schema, pathGlobFilter="*.json").filter(F.col("version") <= newest)
+
+    def _folder_of(self, version: int | str) -> str:
         return f"{self.path}/version={version}"
 
-    def _commit_of(self, version: int | None) -> Commit:
+    def _operation_of(self, version: int) -> str:
+        (record,) = self._files.matches(f"{self._folder_of(version)}/{HISTORY_FOLDER}/*.json")
+        return json.loads(self._files.read_text(record))["operation"]
+
+    def _committed(self, version: int | None) -> int:
         if version is None:
-            known = self.versions()
-            return self._commit_of(known[-1]) if known else self._before_first
-        records = self._files.matches(f"{self._folder_of(version)}/*.json")
-        if not records:
+            return self.newest_version()
+        if not self._files.exists(self._folder_of(version)):
             raise UnknownVersion(f"version {version} is not in the history of {self.path}")
-        return Commit.from_json(version, self._files.read_text(records[0]))
+        return version
+
+    def _month(self) -> Column:
+        if self._time is None:
+            return F.lit(0)
+        day = utc_day(self._time.name) if self._time.dataType == TimestampType() else F.col(self._time.name)
+        return F.coalesce(100 * F.year(day) + F.month(day), F.lit(0))
 
-    def _scan(self, file_format: str, schema: StructType, wanted: list[int]) -> DataFrame:
-        if not wanted:
+    def _stored(self, after: int, through: int) -> DataFrame:
+        schema = widen(CHANGE, ACTION, self.schema, PARTITIONS)
+        if through <= after:
             return no_rows(self.spark, schema)
-        folders = [self._folder_of(version) for version in wanted]
-        options = {"basePath": self.path, "pathGlobFilter": f"*.{file_format}"}
-        return self.spark.read.load(folders, file_format, schema, **options).select(schema.names)
-
-    def _changes(self, commit: Commit, after: int) -> DataFrame:
-        wanted = [version for version in self.versions() if after < version <= commit.version]
-        return self._scan("parquet", widen(STORED_CHANGE, commit.schema), wanted)
-
-    def _changes_from(self, base: Commit, commit: Commit) -> DataFrame:
-        """The changes up to a version, with the snapshot at `base` standing as adds for all that came before it."""
-        later = self._changes(commit, base.version)
-        if base is self._before_first:
-            return later
-        rows = self.spark.read.schema(commit.schema).parquet(f"{self._snapshots}/version={base.version}")
-        return later.unionByName(versions.as_changes(rows, ADD, KEPT).withColumn("version", F.lit(base.version)))
-
-    def _rows(self, commit: Commit) -> DataFrame:
-        base = self._last_snapshot(commit.version)
-        return versions.net_changes(self._changes_from(base, commit), commit.removes_so_far - base.removes_so_far)
-
-    def _plus_adds(self, rows: DataFrame, after: Commit, through: Commit) -> DataFrame:
-        adds = self._changes(through, after.version).filter(f"change_type = '{ADD}'")
-        return adds.drop(*versions.BOOKKEEPING).unionByName(rows, allowMissingColumns=True)
-
-    def _last_snapshot(self, at_most: int) -> Commit:
-        saved = [version for version in self._files.partitions(self._snapshots, "version") if version <= at_most]
-        return self._commit_of(saved[-1]) if saved else self._before_first
-
-    def _needs_snapshot(self, commit: Commit) -> bool:
-        removed = commit.removes_so_far - self._last_snapshot(commit.version).removes_so_far
-        return removed > SNAPSHOT_SHARE * commit.table_rows
-
-    def _save_snapshot(self, commit: Commit, rows: DataFrame) -> None:
-        with self._files.staging(self._snapshots) as staged:
-            rows.write.parquet(staged)
-            self._files.publish(staged, f"{self._snapshots}/version={commit.version}")
+        # A pattern spares Spark from listing the files of all earlier versions.
+        later = self.path if after == BEFORE_FIRST else self._folder_of(_greater_numbers(after))
+        stored = self.spark.read.schema(schema).options(basePath=self.path, **ROW_FILES).parquet(later)
+        return stored.filter(F.col("version") <= through).select(schema.names)
+
+    def _last_snapshot(self, at_most: int) -> int:
+        saved = self._files.partitions(self._snapshots, "version")
+        return max((version for version in saved if version <= at_most), default=BEFORE_FIRST)
+
+    def _since_snapshot(self, version: int, start_by: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The changes up to a version. The last snapshot up to `start_by` stands, as adds, for all that came before."""
+        base = self._last_snapshot(version if start_by is None else start_by)
+        changes = self._stored(base, version)
+        if base != BEFORE_FIRST:
+            schema = widen(self.schema, PARTITIONS[-1:])
+            rows = self.spark.read.schema(schema).parquet(f"{self._snapshots}/version={base}")
+            changes = changes.unionByName(versions.as_changes(rows, ADD, KEPT).withColumn("version", F.lit(base)))
+        if near is not None and self._time and self._time.name in near.columns:
+            changes = changes.filter(F.col(MONTH).isin(_months_in(near.select(self._month()))))
+        return changes
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        corrected = _months_in(changes.filter(F.col("change_type") == REMOVE).select(MONTH))
+        is_corrected = F.col(MONTH).isin(corrected)
+        rows = changes.filter(~is_corrected & (F.col("change_type") == ADD)).drop(MONTH, *versions.BOOKKEEPING)
+        return rows.unionByName(versions.snapshot(changes.filter(is_corrected).drop(MONTH))) if corrected else rows
+
+
+def _months_in(months: DataFrame) -> list[int]:
+    """The values of the only column. The calendar bounds them."""
+    return [month for (month,) in months.distinct().collect()]
+
+
+def _greater_numbers(number: int) -> str:
+    """A glob for the numbers above one: those with more digits, and those that first differ by a greater digit."""
+    digits = str(number)
+    same_length = (
+        f"{digits[:place]}[{int(digit) + 1}-9]{'?' * (len(digits) - place - 1)}"
+        for place, digit in enumerate(digits)
+        if digit != "9"
+    )
+    return "{" + ",".join(["?" * len(digits) + "?*", *same_length]) + "}"

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType
 
 from barlake.operators.lookup import Lookup
-from barlake.operators.merge import Correction
+from barlake.operators.merge import exchange
 from barlake.operators.versions import ADD, MERGE, STREAMING_UPDATE
 from barlake.schemas import GOLD, struct, widen
 from barlake.sources.commits import StreamBatch
@@ -41,10 +41,10 @@ def start_committed_changes(
         ready = known.join(seen).filter(is_ready).drop("operation")
         handle(ready.withColumnsRenamed({**FEED_NAMES, "committed_as": "operation"}), batch)
 
-        def next_waiting(rows: DataFrame) -> Correction:
+        def next_waiting(rows: DataFrame) -> DataFrame:
             released = known.join(rows).filter(is_ready).drop("committed_as")
             held_back = known.join(arrived, "left").filter(~is_ready).drop("committed_as")
-            return Correction.exchanging(released, held_back)
+            return exchange(released, held_back)
 
         # This comes last, so that a batch redone after a stop finds the same rows waiting.
         waiting.correct(MERGE, next_waiting, batch=batch)

@@ -50,13 +50,14 @@ def start_deduplication(
     """Append each distinct row to a table once, however far apart its copies arrive. Nulls are equal, as are NaNs.
 
     The table itself is the memory, since stream state would have to be a second copy of it. A batch is compared only
-    with the stored rows in its own span of dates.
+    with the stored rows of its own months.
     """
 
     def append_unseen(batch_rows: DataFrame, batch: StreamBatch) -> None:
         unseen = batch_rows.distinct()
-        if table.versions():
-            unseen = Lookup(unseen, unseen.columns).find_in(table.read()).filter("NOT found").drop("found")
+        if table.has_versions():
+            arrived = Lookup(unseen, unseen.columns)
+            unseen = arrived.find_in(table.read(near=arrived.entries)).filter("NOT found").drop("found")
         table.append(unseen, batch)
 
     return start_batches(rows, append_unseen, checkpoint, interval)

@@ -4,11 +4,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from barlake.operators.lines import check_lines, type_lines
 from barlake.operators.repair import repair_bars
-from barlake.schemas import BRONZE, SILVER
-from barlake.sources.csv_files import follow_bars
+from barlake.schemas import BRONZE, SILVER, widen
+from barlake.sources.csv_files import follow_lines
 from barlake.sources.tables import follow_table, table_schema
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.aggregates import ALLOWED_DELAY, closed_days
@@ -20,10 +23,12 @@ class Lake:
     """Where CSV files land, where the tables lie, and where the streams keep their progress."""
 
     landing: str
+    quarantine: str
     bronze: str
     silver: str
     gold: str
     derived: str
+    reports: str
     checkpoints: str
 
     @classmethod
@@ -33,20 +38,47 @@ class Lake:
 
 
 def start_ingest(
-    spark: SparkSession, lake: Lake, interval: str | None = None, extra_columns: str | None = None
+    spark: SparkSession,
+    lake: Lake,
+    interval: str | None = None,
+    extra_columns: str | None = None,
+    guarded: bool = False,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Landed CSV files to bronze: one typed row per non-blank line, however bad the line is.
 
-    When the feed gains fields, restart with them as `extra_columns`. Bronze's earlier rows are null there.
+    A `guarded` ingest leaves out the lines that `start_quarantine` stores. Fields after the seventh are ignored until
+    `extra_columns` declares them, as in "adj_close float, venue string"; bronze's earlier rows are null there.
+    `max_files` cuts a backlog into batches, so that a failure does not undo all of it.
     """
-    bars = follow_bars(spark, lake.landing, extra_columns)
+    lines, schema = follow_lines(spark, lake.landing, max_files), _feed_schema(extra_columns)
+    bars = check_lines(lines, schema).filter("reason IS NULL").select("bar.*") if guarded else type_lines(lines, schema)
     return start_table_sink(bars, lake.bronze, f"{lake.checkpoints}/ingest", interval)
 
 
-def start_repair(spark: SparkSession, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Bronze to silver: every bar, with its gaps filled. Columns that bronze gains reach silver from the next start."""
-    bars = follow_table(spark, lake.bronze, table_schema(spark, lake.bronze, BRONZE))
-    return start_table_sink(repair_bars(bars), lake.silver, f"{lake.checkpoints}/repair", interval)
+def start_quarantine(
+    spark: SparkSession,
+    lake: Lake,
+    interval: str | None = None,
+    extra_columns: str | None = None,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Landed CSV files to the quarantine: each `line` that fails a check, with its `landed_at` and the `reason`."""
+    checked = check_lines(follow_lines(spark, lake.landing, max_files), _feed_schema(extra_columns))
+    failing = checked.filter("reason IS NOT NULL").drop("bar")
+    return start_table_sink(failing, lake.quarantine, f"{lake.checkpoints}/quarantine", interval)
+
+
+def start_repair(
+    spark: SparkSession, lake: Lake, interval: str | None = None, max_files: int | None = None
+) -> StreamingQuery:
+    """Bronze to silver: every bar, with its gaps filled. Columns that bronze gains reach silver from the next start.
+
+    All bars of a batch get the same `loaded_at`, which later tells the late ones from the others.
+    """
+    bars = follow_table(spark, lake.bronze, table_schema(spark, lake.bronze, BRONZE), max_files)
+    repaired = repair_bars(bars).withColumn("loaded_at", F.current_timestamp())
+    return start_table_sink(repaired, lake.silver, f"{lake.checkpoints}/repair", interval)
 
 
 def start_aggregation(
@@ -57,13 +89,26 @@ def start_aggregation(
     return start_versioned_sink(days, VersionedTable(spark, lake.gold), f"{lake.checkpoints}/aggregation", interval)
 
 
-def start_stages(spark: SparkSession, lake: Lake, interval: str | None = None) -> Iterator[StreamingQuery]:
-    """Start the three stages from first to last, one per step."""
-    for start in (start_ingest, start_repair, start_aggregation):
-        yield start(spark, lake, interval)
+def start_stages(
+    spark: SparkSession, lake: Lake, interval: str | None = None, guarded: bool = False, max_files: int | None = None
+) -> Iterator[StreamingQuery]:
+    """Start the stages from first to last, one per step: the quarantine if `guarded`, then the usual three.
+
+    `max_files` does not apply to the last, where cutting a batch out of date order would make bars late.
+    """
+    if guarded:
+        yield start_quarantine(spark, lake, interval, max_files=max_files)
+    yield start_ingest(spark, lake, interval, guarded=guarded, max_files=max_files)
+    # While the last stage runs beside it, the repair must not cut the ingest's batches either.
+    yield start_repair(spark, lake, interval, None if interval else max_files)
+    yield start_aggregation(spark, lake, interval)
 
 
-def run_stages(spark: SparkSession, lake: Lake) -> None:
+def run_stages(spark: SparkSession, lake: Lake, guarded: bool = False, max_files: int | None = None) -> None:
     """Carry everything that has landed through to gold, and stop."""
-    for stage in start_stages(spark, lake):
+    for stage in start_stages(spark, lake, None, guarded, max_files):
         stage.awaitTermination()
+
+
+def _feed_schema(extra_columns: str | None) -> StructType:
+    return widen(BRONZE, StructType.fromDDL(extra_columns)) if extra_columns else BRONZE

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from barlake.sources.commits import StreamBatch
 from barlake.sources.versioned import VersionedTable
-from barlake.workspace import is_local
+from barlake.workspace import is_local, short_lived_checkpoints
 
 BatchHandler = Callable[[DataFrame, StreamBatch], object]
 
@@ -32,12 +32,14 @@ def start_table_sink(rows: DataFrame, path: str, checkpoint: str, interval: str
 def start_versioned_sink(
     rows: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a stream to a versioned table, one version per batch."""
+    """Append a stream to a versioned table, one version per batch that has rows."""
 
     def append(batch_rows: DataFrame, batch: StreamBatch) -> None:
-        if table.append(batch_rows, batch) is None:
-            # The table already has this batch, but the stream's state moves on only if the batch is computed.
+        if table.has_batch(batch):
+            # The stream's state moves on only if the batch is computed.
             batch_rows.write.format("noop").mode("append").save()
+        else:
+            table.append(batch_rows, batch)
 
     return start_batches(rows, append, checkpoint, interval)
 
@@ -45,12 +47,17 @@ def start_versioned_sink(
 def start_batches(
     rows: DataFrame, handle: BatchHandler, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Pass each batch of a stream to a function. A batch that is redone after a stop has the same `StreamBatch`."""
+    """Pass each batch of a stream to a function. A batch that is redone after a stop has the same `StreamBatch`.
+
+    What the function materializes lasts until it returns.
+    """
     context = rows.sparkSession.sparkContext
 
     def identify(batch_rows: DataFrame, batch_id: int) -> None:
         # A query keeps its id for as long as its checkpoint lives, which is also how long its batch ids keep rising.
-        handle(batch_rows, StreamBatch(context.getLocalProperty("sql.streaming.queryId"), batch_id))
+        batch = StreamBatch(context.getLocalProperty("sql.streaming.queryId"), batch_id)
+        with short_lived_checkpoints():
+            handle(batch_rows, batch)
 
     return _start(rows.sparkSession, rows.writeStream.foreachBatch(identify), checkpoint, interval)
 

@@ -1,9 +1,15 @@
-"""Streams that update a versioned table. Each batch is one version, and a redone batch is not applied twice."""
+"""Streams that update a versioned table. Each batch is one version, and a redone batch is not applied twice.
+
+Where the day is part of the key, a batch reads only the stored months that it touches.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.corrections import net_restatements, type_corrections
+from barlake.operators.lookup import Lookup
 from barlake.operators.merge import Match, replace
 from barlake.operators.summaries import Summary
 from barlake.operators.versions import MERGE
@@ -15,13 +21,19 @@ from barlake.workspace import materialize
 
 
 def start_restating(
-    records: DataFrame, gold: VersionedTable, checkpoint: str, interval: str | None = None
+    records: DataFrame,
+    gold: VersionedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    overwrite: Sequence[str] = (MOVE,),
 ) -> StreamingQuery:
     """Merge a stream of restatement records into gold by symbol and day, as if one at a time in their order."""
 
     def merge(batch_rows: DataFrame, batch: StreamBatch) -> None:
-        source = materialize(net_restatements(type_corrections(batch_rows)))
-        gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, [MOVE]).upsert(), ", ".join(SYMBOL_DAY), batch)
+        source = materialize(net_restatements(type_corrections(batch_rows), overwrite))
+        gold.correct(
+            MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, overwrite).upsert(), ", ".join(SYMBOL_DAY), batch, source
+        )
 
     return start_batches(records, merge, checkpoint, interval)
 
@@ -42,8 +54,10 @@ def summary_updater(summary: Summary, table: VersionedTable) -> BatchHandler:
 
     def update(batch_rows: DataFrame, batch: StreamBatch) -> None:
         piece, keys = summary.summarize(batch_rows), summary.keys
-        if table.versions():
-            table.correct(MERGE, lambda rows: replace(rows, piece, keys, summary.combine), ", ".join(keys), batch)
+        if table.has_versions():
+            incoming = Lookup(piece, keys)
+            near = incoming.entries.select(*keys)
+            table.correct(MERGE, lambda rows: replace(rows, incoming, summary.combine), ", ".join(keys), batch, near)
         else:
             table.append(piece, batch)
 

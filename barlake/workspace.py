@@ -4,12 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from barlake.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine."""
@@ -33,7 +40,24 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if (made := _short_lived.get()) is not None:
+        made.append(stored)
+    return stored
+
+
+@contextmanager
+def short_lived_checkpoints() -> Iterator[None]:
+    """Remove, when the block ends, the checkpoints that `materialize` made inside it on this thread."""
+    made: list[DataFrame] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for stored in made:
+            folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            Files(stored.sparkSession, folder).remove_own(folder)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

@@ -18,7 +18,7 @@ NAMES = ["A", "a", " A", "A\u00a0", "B.B", "NA", "Ａ", "\U0001f4c8", 'Q"Q', "C,
 CORRECTED_NAMES = [HOT, *NAMES[1:], *NAMES[5:9], None, "", "N\nN", "N\nN"]
 OLD_DAY = -25_000
 DELIVERIES = [-1, 2, 10]
-VERSIONS = [0, 3, 40, 73, 80, 81, 95]
+VERSIONS = [0, 3, 40, 73, 80, 94, 95]
 OPERATIONS = ["STREAMING UPDATE", "MERGE", "STREAMING UPDATE", "DELETE"]
 
 

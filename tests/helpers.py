@@ -70,6 +70,20 @@ def forget_last_batch(checkpoint: str | Path) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Fill some files with made-up junk for the length of a block, so that any job that opens one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(b"x" * len(content))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def partition_sizes(rows: DataFrame) -> list[int]:
     """The number of rows in each partition that has any."""
     return list(Counter(rows.select(F.spark_partition_id()).toArrow()[0].to_pylist()).values())
@@ -114,6 +128,18 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def work_of(rows: DataFrame) -> Counter:
+    """Run a plan without adaptive execution, and count the rows `scanned` from files and the rows `shuffled`."""
+    rows.collect()
+    metrics = {"Scan parquet": ("scanned", "numOutputRows"), "Exchange": ("shuffled", "shuffleRecordsWritten")}
+    work, nodes = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes.extend(node.children().apply(number) for number in range(node.children().size()))
+        if counted := metrics.get(node.nodeName().strip()):
+            work[counted[0]] += node.metrics().apply(counted[1]).value()
+    return work
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""

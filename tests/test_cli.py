@@ -32,7 +32,7 @@ def test_every_command_has_help(name, capsys):
 
 
 def test_from_an_archive_to_gold_stage_by_stage(run, gold, capsys):
-    for line in ("export @/archive.csv @/batches --dates 1", "replay @/batches @ --pause 0", "ingest @", "repair @"):
+    for line in ("export @/archive.csv @/landing --dates 1", "ingest @ --max-files 1", "repair @ --max-files 2"):
         assert run(line) == 0
     assert run("aggregate @") == run("compact @ @/monthly") == 0
     assert_same_rows(gold.read(), CLOSED_DAYS)
@@ -66,13 +66,14 @@ def test_backfill_insert_and_delete_by_condition(run, gold):
     assert_same_rows(gold.read(), [*ALL_DAYS[:-1], ("AAA", at(7), 9.0, 9.0, 2.5)])
 
 
-def test_a_full_run_reports_every_step_and_needs_empty_folders(run, lake, gold, capsys):
+def test_a_full_run_reports_every_step_and_needs_empty_folders(run, lake, gold, names_in, capsys):
     land(lake.landing, "bars.csv", DIRTY_BARS)
     assert run("full-run @ @/corrections.csv AAA") == 0
     printed = capsys.readouterr().out
     for title in ("1.7 after the delete", "2 before the merge", "2 after the merge", "History", "before the delete"):
         assert title in printed
     assert gold.read().count() == 6
+    assert names_in("reports/after-the-merge") == ["AAA", "ZZZ"]
     assert run("full-run @ @/corrections.csv AAA") == 1
 
 
@@ -83,6 +84,8 @@ def test_streams_beside_the_three_stages(spark, run, lake, gold, names_in, tmp_p
     for line in ("stages @", "delete @", "restate @ @/restatements", "alert @ AAA BBB ZZZ --output @/alerts"):
         assert run(line) == 0
     assert names_in("alerts") == ["AAA"]
+    run("alert @ AAA DDD --output @/more-alerts")
+    assert names_in("more-alerts") == ["AAA", "DDD"]
 
     closed = [row[0] for row in CLOSED_DAYS]
     expected = {
@@ -98,6 +101,32 @@ def test_streams_beside_the_three_stages(spark, run, lake, gold, names_in, tmp_p
         assert names_in(name) == expected[name]
 
 
+def test_a_guarded_lake_survives_a_mistyped_date_and_takes_back_late_bars(spark, run, lake, gold):
+    def deliver(name: str, *bars: tuple[str, int], command: str = "guarded-run @") -> dict:
+        land(lake.landing, name, "\n".join(f"{date},1,1,1,1,{volume},A" for date, volume in bars))
+        assert run(command) == 0
+        return dict(rows_of(gold.read().select("timestamp", "volume_sum")))
+
+    deliver("1.csv", ("2022-01-04", 1), ("2022-01-05", 2), command="stages @")
+    second = deliver("2.csv", ("2252-01-05", 4), ("2022-01-04", 8), ("2022-01-03", 16), ("2022-01-05", 32))
+    assert second == {at(0): 16, at(1): 9}
+    assert deliver("3.csv", ("2022-01-06", 64), ("2022-01-07", 128)) == {**second, at(2): 34, at(3): 64}
+    assert run("guarded-run @") == 0
+    operations = [operation for (operation,) in rows_of(gold.history().orderBy("version").select("operation"))]
+    assert operations == ["STREAMING UPDATE", "MERGE", "STREAMING UPDATE"]
+    quarantined = spark.read.parquet(lake.quarantine).select("line", "reason")
+    assert rows_of(quarantined) == [("2252-01-05,1,1,1,1,4,A", "future_date")]
+
+
+def test_merging_chosen_columns_of_records_with_line_breaks_and_reverting_that(spark, run, gold, tmp_path):
+    gold.append(frame(spark, ALL_DAYS, GOLD))
+    land(tmp_path, "noted.csv", CORRECTION_FILE.splitlines()[0] + '\nBBB,,"see\nthe note",7,9')
+    assert run("merge @ @/noted.csv --overwrite volume_sum") == 0
+    assert rows_of(gold.changes(after=0).filter("change_type = 'add'").select(GOLD.names)) == [("BBB", at(0), 3, 7, 0)]
+    assert run("delete @ --where name='AAA'") == run("revert @ 1") == 0
+    assert_same_rows(gold.read(), [row for row in ALL_DAYS if row[0] != "AAA"])
+
+
 def test_a_named_query(run, data_dir, names_in):
     run(f"query gold_preview {data_dir} --output @/preview")
     assert len(names_in("preview")) == 20
@@ -116,4 +145,4 @@ def test_mistakes_end_in_one_line(spark, run, gold, capsys):
     for line, message in mistakes.items():
         assert run(line) == 1
         assert message in capsys.readouterr().err.splitlines()[-1]
-    assert gold.versions() == [0]
+    assert gold.newest_version() == 0

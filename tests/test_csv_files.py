@@ -2,11 +2,13 @@
 
 import pytest
 
-from barlake.functions.parsing import parse_bar
+from barlake.functions.parsing import parse_lines
 from barlake.operators.corrections import type_corrections
+from barlake.operators.lines import check_lines
 from barlake.schemas import CORRECTIONS, GOLD
 from barlake.sources.csv_files import read_bars, read_corrections, read_lines, write_corrections
-from tests.helpers import NAN, assert_same_rows, at, day, frame, land, rows_of, settings
+from barlake.workspace import materialize
+from tests.helpers import NAN, assert_same_rows, at, day, frame, land, plan_of, rows_of, settings
 
 NOTHING = (None,) * 5
 LINES = {
@@ -16,6 +18,10 @@ LINES = {
     '2022-01-03,,,,,,"A,""B""",extra': (day(0), *NOTHING, 'A,"B"'),
     "2022-01-03,,,,,,A" + "," * 30_000: (day(0), *NOTHING, "A"),
     "2022-01-03": (day(0), *NOTHING, None),
+    "2022-01-03,1f,12D,0x1p3,1e,+.5,A": (day(0), None, None, None, None, 0.5, "A"),
+    "2022-01-03 junk,1,1,1,1,1,A": (None, *(1.0,) * 5, "A"),
+    "2022-01-03Tx,1,1,1,1,1,A": (None, *(1.0,) * 5, "A"),
+    "\t": (None, *NOTHING, None),
     "# not a comment": (None, *NOTHING, None),
     "date,open,high,low,close,volume,Name": (None, *NOTHING, "Name"),
 }
@@ -29,7 +35,16 @@ def test_bad_fields_become_null_and_only_blank_lines_vanish(spark, tmp_path):
 
 def test_lines_in_a_column_are_parsed_like_lines_in_a_file(spark):
     lines = frame(spark, [(line,) for line in LINES], "line string")
-    assert_same_rows(lines.select(parse_bar("line").alias("bar")).select("bar.*"), LINES.values())
+    assert_same_rows(parse_lines(lines).select("bar.*"), LINES.values())
+
+
+def test_junk_that_a_cast_would_read_is_quarantined_and_each_line_is_split_once(spark):
+    reasons = {f"2022-01-03,{number},1,1,1,1,A": "bad_number" for number in ("1f", "12D", "0x1p3")}
+    reasons |= {"2022-01-03 junk,1,1,1,1,1,A": "bad_date", "\t": "field_count", "2022-01-03,NA,,NaN,1,1,A": None}
+    lines = materialize(frame(spark, [(line, at(0)) for line in reasons], "line string, landed_at timestamp"))
+    assert dict(rows_of(check_lines(lines).select("line", "reason"))) == reasons
+    plan = plan_of(check_lines(lines).filter("reason IS NULL").select("bar.*"))
+    assert plan.count("from_csv") == 1 and "Python" not in plan
 
 
 def test_line_ids_follow_the_file_when_it_is_split(spark, tmp_path):
@@ -54,7 +69,7 @@ def test_corrections_without_a_needed_column_are_refused(spark, tmp_path):
 def test_corrections_survive_being_written_and_read(spark, tmp_path):
     records = [(" A ", 'say "so"', "1,5", "two\nlines", "\\"), NOTHING, tuple(CORRECTIONS.names), ("NA",) * 5]
     write_corrections(frame(spark, records, CORRECTIONS), str(tmp_path / "out"))
-    assert_same_rows(read_corrections(spark, str(tmp_path / "out"), multi_line=True), records)
+    assert_same_rows(read_corrections(spark, str(tmp_path / "out")), records)
 
 
 def test_unreadable_counts_only_the_fields_that_held_something(spark):

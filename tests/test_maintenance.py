@@ -4,12 +4,14 @@ import pytest
 
 from barlake.jobs import maintenance
 from barlake.jobs.time_travel import audit_versions
+from barlake.operators.daily import aggregate_days
 from barlake.operators.screens import screen
-from barlake.schemas import GOLD, MOVE, SYMBOL_DAY
+from barlake.schemas import GOLD, MOVE, SILVER, SYMBOL_DAY
 from barlake.sources.catalog import TABLES
 from barlake.sources.csv_files import read_bars, read_corrections
+from barlake.sources.versioned import VersionedTable
 from tests.examples import ALL_DAYS, CORRECTION_FILE
-from tests.helpers import assert_same_rows, at, frame, land, rows_of
+from tests.helpers import assert_same_rows, at, day, frame, land, rows_of
 
 SECOND_FOR_AAA = "AAA,2022-01-10 00:00:00,9,9,2.5\n"
 
@@ -37,7 +39,7 @@ def test_delete_then_merge(loaded, corrections):
     maintenance.delete_big_moves(loaded)
     maintenance.merge_corrections(loaded, corrections())
     counts = ["operation", "rows_inserted", "rows_updated", "rows_deleted", "table_rows", "screen_rows"]
-    assert rows_of(audit_versions(loaded).orderBy("version").select(counts)) == [
+    assert rows_of(audit_versions(loaded, range(3)).orderBy("version").select(counts)) == [
         ("WRITE", 9, 0, 0, 9, 3),
         ("DELETE", 0, 0, 3, 6, 0),
         ("MERGE", 1, 1, 0, 7, 2),
@@ -65,6 +67,24 @@ def test_merging_by_day_inserts_a_day_that_gold_lacks(loaded, corrections):
     assert_same_rows(loaded.read(2), loaded.read(1))
 
 
+def test_a_merge_overwrites_just_the_chosen_columns(loaded, corrections):
+    maintenance.merge_corrections(loaded, corrections("BBB,,7,NA,9\n"), overwrite=["max_range", "volume_sum"])
+    assert rows_of(loaded.read().filter("name = 'BBB'")) == [("BBB", at(0), 7.0, None, 0.0)]
+
+
+def test_deleting_bars_rebuilds_only_their_days_and_can_be_run_again(spark, lake, gold):
+    volumes = [("A", 0, 1.0), ("A", 0, -1.0), ("A", 0, -1.0), ("A", 40, 2.0), (None, 1, -5.0), ("B", 0, None)]
+    silver = VersionedTable(spark, lake.silver, SILVER)
+    silver.append(frame(spark, [(day(n), 2.0, 2.0, 1.0, 1.0, volume, name) for name, n, volume in volumes], SILVER))
+    gold.append(aggregate_days(silver.read()))
+    assert_same_rows(maintenance.delete_bars(silver, gold, "volume < 0").entries, [("A", at(0), 2), (None, at(1), 1)])
+    assert not len(maintenance.delete_bars(silver, gold, "volume < 0"))
+    changes = gold.changes(after=0).select("version", "change_type", "name", "volume_sum", MOVE)
+    assert_same_rows(changes, [(1, "remove", "A", -1.0, 150.0), (1, "add", "A", 1.0, 50.0), (1, "remove", None, -5.0, 50.0)])
+    assert_same_rows(silver.read().select("volume"), [(1.0,), (2.0,), (None,)])
+    assert_same_rows(gold.read(), aggregate_days(silver.read()))
+
+
 def test_ambiguous_corrections_are_refused_and_reported(loaded, corrections):
     outcome = maintenance.merge_corrections(loaded, corrections(SECOND_FOR_AAA))
     assert rows_of(outcome.refused.select("name", "source_rows")) == [("AAA", 2)] * 2
@@ -74,7 +94,7 @@ def test_ambiguous_corrections_are_refused_and_reported(loaded, corrections):
 def test_strict_merge_fails_only_on_repeats_that_match(loaded, corrections):
     with pytest.raises(maintenance.AmbiguousMatch, match="AAA"):
         maintenance.merge_corrections(loaded, corrections(SECOND_FOR_AAA), strict=True)
-    assert loaded.versions() == [0]
+    assert loaded.newest_version() == 0
     maintenance.merge_corrections(loaded, corrections("ZZZ,,,,1\n"), strict=True)
     assert moves_of(loaded, "ZZZ") == [1.0, 3.5]
 

@@ -1,10 +1,21 @@
 """The three stages: late bars, restarts, crashes and running beside corrections."""
 
+import time
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+from pathlib import Path
+
 import pytest
 
+from barlake.jobs.launcher import correct_while_streaming, run_live
 from barlake.jobs.maintenance import delete_big_moves
-from barlake.plans.medallion import GOLD_LATE_DATA_SQL, concurrent_append_and_correct
+from barlake.operators.screens import is_big_move
+from barlake.plans import shared_sql as sql
+from barlake.plans.medallion import BRONZE_CSV_INGEST_SQL, GOLD_LATE_DATA_SQL
 from barlake.schemas import BRONZE, GOLD, SILVER
+from barlake.sources.catalog import load
+from barlake.sources.landing import land_files, land_rows
 from barlake.sources.tables import append_to_table, read_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
@@ -66,12 +77,52 @@ def test_the_tail_prints_values_uncut_and_outlives_corrections(spark, lake, gold
     assert long_row[0] in capsys.readouterr().out
 
 
-def test_a_reader_sees_only_whole_versions_while_gold_is_appended_to_and_corrected(spark, data_dir):
-    history = concurrent_append_and_correct(spark, data_dir).orderBy("version").collect()
+def test_batches_without_a_closed_day_make_no_version(spark, lake, gold):
+    for number, date in enumerate(["2022-01-03", "2022-01-03", "2022-01-04"]):
+        land(lake.landing, f"{number}.csv", f"{date},1,1,1,1,1,A")
+        run_stages(spark, lake)
+    assert rows_of(gold.history().select("version", "rows_inserted")) == [(0, 1)]
+
+
+def test_the_streams_keep_up_with_a_file_every_second(spark, lake, gold, tmp_path):
+    def feed():
+        for number in range(4):
+            land(tmp_path, "file.csv", f"{day(number)},1,1,1,1,{number},A")
+            Path(tmp_path, "file.csv").rename(Path(lake.landing, f"{number}.csv"))
+            time.sleep(1)
+
+    followed = VersionedTable(spark, str(tmp_path / "followed"))
+    run_live(spark, lake, feed, followed)
+    assert_same_rows(followed.read(), [("A", at(number), 0.0, float(number), 0.0) for number in range(3)])
+
+
+def test_a_live_feed_of_the_real_files_loses_only_bars_that_came_out_of_order(spark, lake, gold, data_dir, tmp_path):
+    lines, followed = load(spark, data_dir, "feed_lines"), VersionedTable(spark, str(tmp_path / "followed"))
+    run_live(spark, lake, lambda: land_files(lines, lake.landing), followed)
+    assert len(list(Path(lake.landing).glob("*.csv"))) == lines.select("file_id").distinct().count()
+    assert_same_rows(read_table(spark, lake.bronze, BRONZE), run_sql(BRONZE_CSV_INGEST_SQL, data_dir))
+    assert_same_rows(followed.read(), gold.read())
+
+    each_file = "(SELECT * REPLACE (dense_rank() OVER (ORDER BY landed_at, file_id) AS delivery) FROM feed_lines)"
+    bars = sql.repaired(sql.bars_of_lines(each_file))
+    fewest, most = (run_sql(f"FROM {days(bars)}", data_dir) for days in (sql.closed_days_on_time, sql.closed_days))
+    fewest, found, most = (Counter(row[:2] for row in rows_of(rows)) for rows in (fewest, gold.read(), most))
+    assert fewest <= found <= most
+
+
+def test_a_reader_sees_only_whole_versions_while_gold_is_appended_to_and_corrected(spark, lake, gold, data_dir):
+    deliveries, sizes_read = land_rows(load(spark, data_dir, "silver_bars"), "delivery", lake.silver), set()
+    with ThreadPoolExecutor() as pool:
+        writing = pool.submit(correct_while_streaming, spark, lake, deliveries, load(spark, data_dir, "corrections"))
+        while not writing.done():
+            sizes_read.add(gold.read().count())
+    history = writing.result().history().orderBy("version").collect()
     assert [commit.version for commit in history] == list(range(len(history)))
-    assert all(commit.rows_read == commit.table_rows for commit in history)
+    sizes = list(accumulate((commit.rows_inserted - commit.rows_deleted for commit in history), initial=0))
+    assert len(sizes_read) > 2 and sizes_read <= set(sizes) and gold.read().count() == sizes[-1]
     delete, merge = (commit for commit in history if commit.operation != "STREAMING UPDATE")
-    assert delete.rows_deleted > 0 and merge.rows_updated > 0 and merge.rows_inserted > 0
+    assert delete.rows_deleted == gold.read(delete.read_version).filter(is_big_move()).count() > 0
+    assert merge.rows_updated > 0 and merge.rows_inserted > 0
     appended = sum(commit.rows_inserted for commit in history if commit.operation == "STREAMING UPDATE")
     assert appended == run_sql(GOLD_LATE_DATA_SQL, data_dir).num_rows
     assert not spark.streams.active

@@ -60,7 +60,5 @@ def test_awkward_tables_without_broadcasts(on_awkward, awkward_dir, name):
 def test_empty_tables(on_empty, empty_dir, name):
     if name in DEFINITIONS:
         check_against_definition(on_empty, name, empty_dir)
-    elif name == "concurrent_append_and_correct":
-        assert on_empty[name].result()["rows_read"].to_pylist() == [0, 0]
     else:
         assert on_empty[name].result().num_rows == 0

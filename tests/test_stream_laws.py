@@ -3,6 +3,8 @@
 Each gets an awkward table in pieces, with a restart after every piece and a crash after the second.
 """
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +12,17 @@ import pytest
 from barlake.operators import summaries
 from barlake.operators.screens import MAX_LISTED_SYMBOLS
 from barlake.plans import streams as definitions
-from barlake.schemas import BRONZE
+from barlake.schemas import BRONZE, SILVER
 from barlake.sources.catalog import TABLES, load, table_path
-from barlake.sources.tables import follow_table
+from barlake.sources.tables import append_to_table, follow_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.aggregates import closed_trailing_weeks
 from barlake.streaming.change_feed import FOLLOWED_APPENDS, start_committed_changes, start_following_appends
 from barlake.streaming.followers import ALERTS, start_alerts, start_deduplication
 from barlake.streaming.sinks import start_table_sink
 from barlake.streaming.upserts import start_restating, start_summarizing, summary_updater
-from tests.helpers import assert_same_rows, forget_last_batch, run_sql
+from barlake.workspace import shared_folder
+from tests.helpers import assert_same_rows, day, forget_last_batch, frame, run_sql, unreadable
 
 PIECES = 3
 
@@ -61,7 +64,7 @@ def feed(spark, awkward_dir, tmp_path):
 def summarized(feed: Feed, name: str, summary: summaries.Summary):
     rows, table = feed.stream(name), VersionedTable(feed.spark, feed.output, summary.schema)
     feed.run(lambda: start_summarizing(rows, summary, table, feed.checkpoint))
-    assert len(table.versions()) == PIECES
+    assert table.history().count() == PIECES
     return table.read()
 
 
@@ -104,7 +107,7 @@ def test_each_batch_of_restatements_is_one_version(spark, feed, gold):
     records = feed.stream("restatements", order=("delivery", "restatement_id"))
     feed.run(lambda: start_restating(records, gold, feed.checkpoint))
     feed.check(gold.read(), definitions.RESTATEMENT_UPSERT_STREAM_SQL)
-    assert len(gold.versions()) == 1 + PIECES
+    assert gold.history().count() == 1 + PIECES
 
 
 def test_appends_are_followed_whether_they_or_their_commits_come_first(spark, feed):
@@ -119,3 +122,34 @@ def test_totals_take_back_removes_that_come_before_their_adds(spark, feed):
     table = VersionedTable(spark, feed.output, summary.schema)
     feed.run(lambda: start_committed_changes(changes, commits, summary_updater(summary, table), feed.checkpoint))
     feed.check(table.read().filter("table_rows > 0"), definitions.CHANGE_FEED_TOTALS_STREAM_SQL)
+
+
+@pytest.mark.parametrize("stream", ["deduplication", "live totals", "restatements"])
+def test_a_batch_with_one_very_old_row_reads_only_its_months_and_leaves_no_checkpoint(spark, tmp_path, stream):
+    def bar(number: int, value: int) -> tuple:
+        return day(number), 1.0, 1.0, 1.0, 1.0, float(value), "A"
+
+    def restatement(number: int, value: int) -> tuple:
+        return value, value, "A", str(day(number)), "1", "1", str(value)
+
+    def start_totals(rows, table, checkpoint):
+        return start_summarizing(rows, summaries.day_totals(), table, checkpoint)
+
+    make_row, schema, stored_schema, start = {
+        "deduplication": (bar, SILVER, SILVER, start_deduplication),
+        "live totals": (bar, SILVER, summaries.DAY_TOTALS, start_totals),
+        "restatements": (restatement, TABLES["restatements"], TABLES["gold_days"], start_restating),
+    }[stream]
+    source, table = str(tmp_path / "source"), VersionedTable(spark, str(tmp_path / "table"), stored_schema)
+
+    def run(days: list[int], value: int) -> None:
+        append_to_table(frame(spark, [make_row(number, value) for number in days], schema), source)
+        start(follow_table(spark, source, schema), table, str(tmp_path / "checkpoint")).awaitTermination()
+
+    checkpoints = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    run([0, 31, 62, 93], 1)
+    with unreadable(Path(table.path).glob("*/*/stored_month=20220[23]/*.parquet")):
+        run([0, 93], 2)
+        run([94], 3)
+    assert table.read().count() == (7 if stream == "deduplication" else 5)
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) <= checkpoints

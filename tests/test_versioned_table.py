@@ -1,24 +1,26 @@
 """Commits, time travel and concurrent writers of the versioned table."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from barlake.jobs.maintenance import delete_where
-from barlake.jobs.time_travel import retain_history, travel_to
+from barlake.jobs.time_travel import retain_table, travel_to
 from barlake.operators import versions
 from barlake.operators.merge import Match, delete
 from barlake.operators.versions import DELETE, MERGE, UnknownVersion
-from barlake.schemas import GOLD, MOVE, SYMBOL
-from barlake.sources import versioned
-from barlake.sources.catalog import load
+from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY, struct, widen
+from barlake.sources.catalog import TABLES, load
 from barlake.sources.commits import StreamBatch
 from barlake.sources.files import Files
 from barlake.sources.versioned import ConcurrentCorrection, VersionedTable
-from tests.helpers import NAN, assert_same_rows, at, frame, plan_of, rows_of
+from tests.helpers import NAN, NO_ADAPTING, assert_same_rows, at, frame, rows_of, settings, unreadable, work_of
 
 
 def row(name: str | None, move: float | None = 1.0) -> tuple:
@@ -42,12 +44,8 @@ def test_an_unknown_version_is_an_error(gold, version):
             use(version)
 
 
-@pytest.mark.parametrize(
-    ("snapshot_share", "broadcast_removes"), [(0.0, 1000), (1000.0, 1000), (1000.0, 0)], ids=["saved", "few", "many"]
-)
-def test_every_version_equals_a_list_changed_alike(spark, gold, monkeypatch, snapshot_share, broadcast_removes):
-    monkeypatch.setattr(versioned, "SNAPSHOT_SHARE", snapshot_share)
-    monkeypatch.setattr(versions, "MAX_BROADCAST_REMOVES", broadcast_removes)
+@pytest.mark.parametrize("saves_snapshots", [False, True])
+def test_every_version_equals_a_list_changed_alike(spark, gold, saves_snapshots):
     new = [row(name, move) for name in ("A", "B", "C", None) for move in (1.0, 1.0, NAN, None)]
     held, states = [], []
     for name in "AB":
@@ -58,21 +56,76 @@ def test_every_version_equals_a_list_changed_alike(spark, gold, monkeypatch, sna
         states.append(held := [row("C", None) if each[0] == "C" else each for each in held] + [row(f"new {name}")])
         delete_where(gold, f"name = '{name}'")
         states.append(held := [each for each in held if each[0] != name])
+        if saves_snapshots:
+            gold.save_snapshot()
     gold.restore(1)
     states.append(states[1])
     for version, state in enumerate(states):
         assert_same_rows(gold.read(version), state)
-    assert_same_rows(gold.history().select("version", "table_rows"), enumerate(map(len, states)))
+    growth = gold.history().orderBy("version").selectExpr("rows_inserted - rows_deleted")
+    assert list(accumulate(rows for (rows,) in rows_of(growth))) == list(map(len, states))
 
 
-def test_a_small_delete_rewrites_nothing_and_a_large_one_leaves_a_plain_scan(gold):
-    append(gold, [row(f"S{number}", float(number)) for number in range(100)])
-    delete_where(gold, f"{MOVE} = 0")
-    assert not Path(gold.path, "_snapshots").exists()
-    assert gold.changes(after=0).count() == 1
-    delete_where(gold, f"{MOVE} < 50")
-    assert "Exchange" not in plan_of(gold.read())
-    assert gold.read().count() == 50
+def a_year_of_rows(table: VersionedTable) -> list[tuple]:
+    rows = [(f"S{number % 10}", at(number), 1.0, 1.0, float(number)) for number in range(360)]
+    append(table, rows)
+    return rows
+
+
+def test_after_a_delete_untouched_months_are_scanned_once_and_not_shuffled(spark, gold):
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "INT96", **NO_ADAPTING}):
+        rows = a_year_of_rows(gold)
+        delete_where(gold, f"{MOVE} = 40")
+        assert gold.changes(after=0).count() == 1 and not Path(gold.path, "_snapshots").exists()
+        assert_same_rows(gold.read(), rows[:40] + rows[41:])
+        work = work_of(gold.read())
+    assert (work["scanned"], work["shuffled"]) == (360 + 1, 28 + 1)
+
+
+def test_a_merge_reads_the_target_once_and_writes_only_what_it_changes(spark, gold):
+    a_year_of_rows(gold)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    source = frame(spark, [row("S1"), row("new")], GOLD)
+    gold.correct(MERGE, lambda rows: Match(rows.mapInArrow(counting, GOLD), source, SYMBOL, [MOVE]).upsert())
+    assert rows_read.value == 360
+    assert sum(pq.read_metadata(file).num_rows for file in Path(gold.path).rglob("*.parquet")) == 360 + 2 * 36 + 1
+
+
+def test_a_restore_reads_only_changed_months_and_shuffles_only_changed_rows(spark, gold):
+    rows = a_year_of_rows(gold)
+    delete_where(gold, f"{MOVE} = 40")
+    with settings(spark, NO_ADAPTING):
+        assert work_of(versions.changed_since(gold.changes(), 0))["shuffled"] <= 2
+    with unreadable(file for file in Path(gold.path).rglob("*.parquet") if "202202" not in file.parent.name):
+        gold.restore(0)
+    assert_same_rows(gold.read(), rows)
+
+
+def test_changes_after_any_version_of_a_long_history(spark, tmp_path):
+    numbers = [0, 8, 9, 10, 11, 19, 20, 99, 100, 109, 190, 1000]
+    changes = frame(spark, [(number, "add", *row("A")) for number in numbers], TABLES["gold_changes"])
+    commits = frame(spark, [(number, at(0), "WRITE") for number in numbers], TABLES["gold_commits"])
+    table = VersionedTable.from_history(str(tmp_path / "table"), changes, commits)
+    for after in numbers:
+        assert_same_rows(table.changes(after=after).select("version"), [(n,) for n in numbers if n > after])
+
+
+def test_reverting_keeps_later_commits_and_names_every_conflict(spark, gold):
+    append(gold, [row(name) for name in "ABCD"])
+    source = frame(spark, [row(name, 9.0) for name in "ABCE"], GOLD)
+    gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL, [MOVE]).upsert())
+    append(gold, [row("B", 5.0), row("F")])
+    delete_where(gold, "name = 'C'")
+    _, statuses = gold.revert(1, SYMBOL_DAY)
+    expected = {"A": "reverted", "B": "conflict", "C": "conflict", "E": "reverted"}
+    assert dict(rows_of(statuses.entries.select("name", "status"))) == expected
+    assert_same_rows(gold.read(), [row("A"), row("B", 9.0), row("B", 5.0), row("D"), row("F")])
 
 
 def test_a_condition_that_changes_its_mind_loses_no_row(gold):
@@ -92,7 +145,7 @@ def test_a_reader_keeps_its_version_while_others_commit(gold):
 
 def test_a_table_notices_the_commits_of_another_writer(spark, gold):
     append(gold, [row("A")])
-    assert gold.versions() == [0]
+    assert gold.newest_version() == 0
     for name in "BC":
         append(VersionedTable(spark, gold.path), [row(name)])
     assert_same_rows(gold.read(), map(row, "ABC"))
@@ -108,7 +161,7 @@ def test_a_failed_write_leaves_nothing_behind(spark, gold):
 def test_a_batch_is_taken_once_per_stream(gold):
     assert append(gold, [row("A")], StreamBatch("one", 0))
     assert append(gold, [row("B")], StreamBatch("other", 0))
-    assert append(gold, [row("A")], StreamBatch("one", 0)) is None
+    assert append(VersionedTable(gold.spark, gold.path), [row("A")], StreamBatch("one", 0)) is None
     assert gold.correct(DELETE, lambda rows: delete(rows, F.lit(True)), batch=StreamBatch("one", 0)) is None
     assert_same_rows(gold.read(), [row("A"), row("B")])
 
@@ -116,11 +169,13 @@ def test_a_batch_is_taken_once_per_stream(gold):
 def test_columns_can_be_added_but_not_retyped(spark, gold):
     append(gold, [row("A"), row("B")])
     delete_where(gold, "name = 'B'")
-    gold.append(frame(spark, [("X", "C")], "venue string, name string"))
-    assert_same_rows(gold.read(), [(*row("A"), None), ("C", None, None, None, None, "X")])
-    assert gold.read(0).columns == GOLD.names
+    wider = VersionedTable(spark, gold.path, widen(GOLD, struct(venue=StringType())))
+    wider.append(frame(spark, [("X", "C")], "venue string, name string"))
+    assert_same_rows(VersionedTable.open(spark, gold.path).read(), [(*row("A"), None), ("C", *[None] * 4, "X")])
     with pytest.raises(TypeError, match="venue"):
-        gold.append(frame(spark, [(1,)], "venue int"))
+        wider.append(frame(spark, [(1,)], "venue int"))
+    with pytest.raises(TypeError, match="declared"):
+        gold.append(frame(spark, [("X",)], "venue string"))
 
 
 def test_exactly_one_of_many_racing_folders_is_published(spark, tmp_path):
@@ -142,13 +197,11 @@ def test_racing_appends_each_get_a_version(gold):
     rows = [row(f"S{number}") for number in range(8)]
     with ThreadPoolExecutor(len(rows)) as pool:
         commits = list(pool.map(lambda each: append(gold, [each]), rows))
-    assert sorted((commit.version, commit.table_rows) for commit in commits) == [(n, n + 1) for n in range(8)]
+    assert sorted(commit.version for commit in commits) == list(range(8))
     assert_same_rows(gold.read(), rows)
 
 
-@pytest.mark.parametrize("snapshot_share", [0.0, 1000.0])
-def test_a_correction_spares_rows_appended_while_it_ran(gold, monkeypatch, snapshot_share):
-    monkeypatch.setattr(versioned, "SNAPSHOT_SHARE", snapshot_share)
+def test_a_correction_spares_rows_appended_while_it_ran(gold):
     append(gold, [row("A"), row("B")])
 
     def overtaken(rows):
@@ -160,29 +213,15 @@ def test_a_correction_spares_rows_appended_while_it_ran(gold, monkeypatch, snaps
     assert_same_rows(gold.read(), [row("A"), row("B"), row("C")])
 
 
-def test_a_correction_starts_again_after_another_one(gold):
-    append(gold, [row("A"), row("B"), row("C")])
-
-    def overtaken_once(rows):
-        if gold.versions() == [0]:
-            delete_where(gold, "name = 'A'")
-        return delete(rows, F.col("name") < "C")
-
-    commit = gold.correct(DELETE, overtaken_once)
-    assert (commit.version, commit.read_version, commit.rows_deleted) == (2, 1, 1)
-    assert_same_rows(gold.read(), [row("C")])
-
-
-def test_a_correction_that_keeps_losing_gives_up(gold, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_ATTEMPTS", 2)
+def test_a_correction_that_another_one_overtakes_fails_and_changes_nothing(gold):
     append(gold, [row("A")])
 
-    def always_overtaken(rows):
+    def overtaken(rows):
         delete_where(gold, "false")
         return delete(rows, F.lit(True))
 
     with pytest.raises(ConcurrentCorrection):
-        gold.correct(DELETE, always_overtaken)
+        gold.correct(DELETE, overtaken)
     assert_same_rows(gold.read(), [row("A")])
 
 
@@ -201,8 +240,8 @@ def test_retention_keeps_later_versions_and_the_progress_of_streams(gold, tmp_pa
     append(gold, [row("A"), row("A"), row("B")], StreamBatch("stream", 0))
     delete_where(gold, "name = 'B'")
     delete_where(gold, "name = 'A'")
-    kept = retain_history(gold.changes(), gold.history(with_stream_progress=True), 1, str(tmp_path / "kept"))
-    assert rows_of(kept.history().select("version", "table_rows").orderBy("version")) == [(1, 2), (2, 0)]
+    kept = retain_table(gold, 1, str(tmp_path / "kept"))
+    assert_same_rows(kept.history().select("version", "rows_inserted", "rows_deleted"), [(1, 2, 0), (2, 0, 2)])
     assert_same_rows(kept.history().select("committed_at"), gold.history().filter("version > 0").select("committed_at"))
     for version in (1, 2):
         assert_same_rows(kept.read(version), gold.read(version))
