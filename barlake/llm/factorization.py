@@ -11,12 +11,15 @@ import numpy as np
 
 from barlake.llm.arrays import offsets_of, owners_of, ranges, reduce_lists
 
-# Adam's step size and its two decay rates.
-STEP_SIZE, MEAN_DECAY, SQUARE_DECAY = 0.1, 0.9, 0.999
-BATCH_ROWS = 48
+# AdaGrad's step sizes. Interactions learn more slowly, so that they explain only what single features cannot.
+WEIGHT_STEP, FACTOR_STEP = 8.0, 0.2
+# The sum of squared slopes that every parameter starts with. It keeps a rare feature's first step small.
+INITIAL_SQUARES = 1.0
+# Penalties on the squares of a feature's parameters, for each row that has the feature.
+WEIGHT_PENALTY, FACTOR_PENALTY = 1e-5, 1e-3
+BATCH_ROWS = 32
 EPOCHS = 4
 MIN_STEPS = 300
-WEIGHT_PENALTY, FACTOR_PENALTY = 1e-4, 1e-3
 
 
 @dataclass(frozen=True)
@@ -41,35 +44,38 @@ class FactorizationMachine:
 
     @classmethod
     def fit(cls, rows: SparseRows, labels: np.ndarray, features: int, rank: int) -> "FactorizationMachine":
-        """Minimise the penalised log loss by seeded mini-batch Adam. Without rows, every probability is one half."""
-        chance = np.random.default_rng(0)
-        machine = cls(np.zeros(1), np.zeros(features), chance.normal(0, 0.02 if len(labels) else 0, (features, rank)))
-        steps = max(MIN_STEPS, EPOCHS * len(labels) // BATCH_ROWS) if len(labels) else 0
-        states = [(values, np.zeros_like(values), np.zeros_like(values)) for values in vars(machine).values()]
-        for step in range(1, steps + 1):
+        """Minimise the penalised log loss by seeded mini-batch AdaGrad. Without rows, every probability is one half.
+
+        A step touches only the features of its rows, and features that no row has keep parameters of 0.
+        """
+        chance, seen = np.random.default_rng(0), np.flatnonzero(np.bincount(rows.features))
+        machine = cls(np.zeros(1), np.zeros(features), np.zeros((features, rank), np.float32))
+        machine.factors[seen] = chance.normal(0, 0.01, (len(seen), rank))
+        squares = [np.full_like(values, INITIAL_SQUARES) for values in vars(machine).values()]
+        for _ in range(max(MIN_STEPS, EPOCHS * len(labels) // BATCH_ROWS) if len(labels) else 0):
             batch = chance.integers(len(labels), size=BATCH_ROWS)
-            rate = STEP_SIZE * (1 - step / steps) * np.sqrt(1 - SQUARE_DECAY**step) / (1 - MEAN_DECAY**step)
-            for (values, mean, square), slope in zip(states, machine.gradients(rows.take(batch), labels[batch])):
-                mean += (1 - MEAN_DECAY) * (slope - mean)
-                square += (1 - SQUARE_DECAY) * (slope**2 - square)
-                values -= rate * mean / (np.sqrt(square) + 1e-8)
+            touched, *slopes = machine.gradients(rows.take(batch), labels[batch])
+            steps = ((slice(None), WEIGHT_STEP), (touched, WEIGHT_STEP), (touched, FACTOR_STEP))
+            for values, square, slope, (where, step) in zip(vars(machine).values(), squares, slopes, steps):
+                square[where] = total = square[where] + slope**2
+                values[where] -= step * slope / np.sqrt(total)
         return machine
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         return self._forward(rows)[0]
 
-    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The slopes of the mean log loss plus the penalties, by the bias, the weights and the factors."""
+    def gradients(self, rows: SparseRows, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows' distinct features, and the slopes of their penalised loss by the bias and by those features."""
         probabilities, terms, sums = self._forward(rows)
-        errors, row = (probabilities - labels) / len(labels), owners_of(np.diff(rows.offsets))
+        errors, row = probabilities - labels, owners_of(np.diff(rows.offsets))
+        touched, place, holders = np.unique(rows.features, return_inverse=True, return_counts=True)
         pulls = errors[row] * rows.values
-        by_feature = [
-            np.bincount(rows.features, slopes, len(self.weights)) for slopes in (pulls, *(sums[row] - terms).T * pulls)
-        ]
+        by_factor = [np.bincount(place, slopes) for slopes in (sums[row] - terms).T * pulls]
         return (
+            touched,
             errors.sum(keepdims=True),
-            by_feature[0] + WEIGHT_PENALTY * self.weights,
-            np.column_stack(by_feature[1:]) + FACTOR_PENALTY * self.factors,
+            np.bincount(place, pulls) + WEIGHT_PENALTY * holders * self.weights[touched],
+            np.column_stack(by_factor) + FACTOR_PENALTY * holders[:, None] * self.factors[touched],
         )
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

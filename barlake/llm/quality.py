@@ -18,8 +18,9 @@ from barlake.llm.arrays import offsets_of, owners_of, ranges, reduce_lists, runs
 from barlake.llm.batches import column, flat, lists, map_pieces, pieces, text_of
 from barlake.llm.factorization import FactorizationMachine, SparseRows
 from barlake.llm.words import PADDING, padded_bytes, split_words
+from barlake.workspace import materialize_measured
 
-WORD_BITS = 13
+WORD_BITS = 18
 WORD_FEATURES = 1 << WORD_BITS
 METADATA_FEATURES = 1 << 10
 # A statistic this many deviations from its mean, or more, has the value 1. Were values larger, the product of two
@@ -76,10 +77,13 @@ def fit_quality(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_examples: int = 10_000,
+    max_entries: int = 8_000_000,
     rank: int = 8,
 ) -> QualityModel:
     """Fit on a sample of at most `max_examples` labelled documents, chosen by a hash of their id.
 
+    If their feature vectors would together exceed `max_entries`, the sample shrinks to as many whole documents as fit.
+
     Labels other than 0 and 1, and labels without a document, are ignored. An id counts once, with its least label and
     its least text. Of the `metadata` columns, numbers count by their order of magnitude and the rest as categories.
     """
@@ -94,9 +98,11 @@ def fit_quality(
     described = map_pieces(
         examples.select(F.xxhash64("content").alias("lot"), "label", "content.*"),
         lambda batch: (batch["lot"], batch["label"], *_describe(batch)),
-        "lot long, label double, features array<short>, values array<float>, statistics array<double>",
+        "lot long, label double, features array<int>, values array<float>, statistics array<double>",
     )
-    table = described.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
+    described, measured = materialize_measured(described, entries=F.sum(F.size("features")))
+    fitting = described.filter(F.pmod("lot", F.lit(measured["entries"] or 1)) < max_entries)
+    table = fitting.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
     description = [table[name].combine_chunks() for name in ("features", "values", "statistics")]
     statistics = flat(description[-1])[0].reshape(-1, STATISTICS) if len(table) else np.zeros((1, STATISTICS))
     means, deviations = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
@@ -105,7 +111,9 @@ def fit_quality(
     return QualityModel(machine, tuple(metadata), means, deviations)
 
 
-def keep_good(documents: DataFrame, model: QualityModel, min_score: float = 0.5, text_column: str = "text") -> DataFrame:
+def keep_good(
+    documents: DataFrame, model: QualityModel, min_score: float = 0.5, text_column: str = "text"
+) -> DataFrame:
     """The rows that score at least `min_score`, with all their columns."""
     return documents.filter(model.score(documents, text_column) >= min_score)
 
@@ -172,7 +180,7 @@ def _extended(rows: SparseRows, features: np.ndarray, values: np.ndarray) -> Spa
     counts, added = np.diff(rows.offsets), values.shape[1]
     offsets = offsets_of(counts + added)
     old, new = ranges(offsets[:-1], counts), offsets[1:, None] - added + np.arange(added)
-    extended = SparseRows(np.empty(offsets[-1], np.int16), np.empty(offsets[-1], np.float32), offsets)
+    extended = SparseRows(np.empty(offsets[-1], np.int32), np.empty(offsets[-1], np.float32), offsets)
     extended.features[old], extended.features[new] = rows.features, features
     extended.values[old], extended.values[new] = rows.values, values
     return extended

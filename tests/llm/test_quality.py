@@ -47,11 +47,19 @@ def test_an_interaction_of_a_word_and_metadata_is_learned(spark):
     assert sorted(row.doc_id for row in kept.collect()) == good
 
 
+def test_a_few_telling_words_in_ordinary_prose_are_learned(spark):
+    rows = [(i, " ".join(prose(i, 60) + ["jackpot", "lottery", "winner"][i % 3 :] * (i % 4 == 0))) for i in range(1200)]
+    table, labels = documents(spark, rows), spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(1000)], LABELS)
+    kept = tuples(keep_good(table, fit_quality(table, labels)).filter("doc_id >= 1000"), "doc_id")
+    assert len({(i,) for i in range(1000, 1200) if i % 4}.symmetric_difference(kept)) <= 4
+
+
 def test_odd_rows(spark):
     rows = [(i, " ".join(prose(i, 100)) if i % 2 else "BUY!! " * (50 + i)) for i in range(40)]
     rows += [(1, rows[1][1]), (50, None), (51, ""), (None, "x"), (52, " ".join(prose(0, 100)) + " BUY!!" * 200_000)]
     table = documents(spark, rows)
-    labels = spark.createDataFrame([*((i, i % 2) for i in range(30)), (1, 1), (31, None), (33, 7), (None, 0), (99, 0)], LABELS)
+    odd_labels = [(1, 1), (31, None), (33, 7), (None, 0), (99, 0)]
+    labels = spark.createDataFrame([*((i, i % 2) for i in range(30)), *odd_labels], LABELS)
     scores = tuples(table.select("doc_id", fit_quality(table, labels).score(table)))
     by_id = dict(scores)
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
