@@ -7,7 +7,7 @@ greatest cosine, and is rejected if it lies much farther away than that language
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,8 @@ FEATURES = 1 << FEATURE_BITS
 # Every task holds the model. This many centroids take 128 MiB.
 MAX_CENTROIDS = 1024
 CLUSTERING_ROUNDS = 8
+# A very long text is counted in stretches of this many code points.
+POINTS_AT_ONCE = 1 << 20
 
 # The odd number nearest to 2 ** 32 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -78,7 +80,7 @@ def fit_languages(
     The IDF is counted over all those rows. Each language's centroids are fitted on a sample of at most
     `max_texts_per_language` of its distinct whole texts, chosen by their hash.
     """
-    examples = labelled.select(column(language_column).cast("string").alias("language"), text_of(text_column).alias("text"))
+    examples = labelled.select(column(language_column).cast("string"), text_of(text_column)).toDF("language", "text")
     examples = examples.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = examples.groupBy("language").agg(F.approx_count_distinct("text").alias("texts"))
     sizes = sizes.limit(MAX_CENTROIDS + 1).toArrow()
@@ -131,7 +133,8 @@ def identify_languages(
         return batch["id"], names.take(nearest), score, rejected, names.take(np.where(rejected, 0, nearest))
 
     schema = "id long, nearest string, score double, rejected boolean, language string"
-    return map_pieces(id_and_text(documents, id_column, text_column), identify, schema).withColumnRenamed("id", id_column)
+    identified = map_pieces(id_and_text(documents, id_column, text_column), identify, schema)
+    return identified.withColumnRenamed("id", id_column)
 
 
 def _distance(cosine: np.ndarray, letters: np.ndarray) -> np.ndarray:
@@ -140,31 +143,43 @@ def _distance(cosine: np.ndarray, letters: np.ndarray) -> np.ndarray:
 
 
 def _vectorize(texts: pa.Array, idf: np.ndarray) -> _Vectors:
-    """TF-IDF with the square roots of the counts, which damps repeats and gives a text the same direction at any length.
+    """TF-IDF with square roots of the counts, which damps repeats and leaves the direction the same at any length.
 
     Anything but a letter is a word boundary, which may begin or end an n-gram.
     """
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " " * LONGEST_GRAM, "")
     points = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32)
-    is_letter = np.strings.isalpha(points.view("<U1"))
-    points = points * is_letter + np.uint32(1)
-    text = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, pc.utf8_length(spaced).to_numpy())
+    is_letter, lengths = np.strings.isalpha(points.view("<U1")), pc.utf8_length(spaced).to_numpy()
+    bounds = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
+    text = np.repeat(bounds[:-1], lengths)
 
-    hashes, may_grow = points * MULTIPLIER, np.ones(len(points), bool)
-    grams = [(text | hashes >> (32 - FEATURE_BITS))[is_letter]]
+    stretches = (slice(start, start + POINTS_AT_ONCE + LONGEST_GRAM) for start in range(0, len(points), POINTS_AT_ONCE))
+    entries, counts = reduce(_add_counts, (_count_grams(points[at], is_letter[at], text[at]) for at in stretches))
+    features, offsets = (entries % FEATURES).view(np.int32), np.searchsorted(entries, bounds)
+    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
+    weights /= np.repeat(np.sqrt(reduce_lists(np.add, weights**2, offsets)), np.diff(offsets))
+    return _Vectors(features, weights, offsets, np.diff(np.searchsorted(text[is_letter], bounds)))
+
+
+def _count_grams(points: np.ndarray, is_letter: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the n-grams that begin in the first `POINTS_AT_ONCE`: each distinct text and feature, and its count."""
+    points = points * is_letter + np.uint32(1)
+    hashes, may_grow = points * MULTIPLIER, np.arange(len(points)) < POINTS_AT_ONCE
+    grams = [(text | hashes >> (32 - FEATURE_BITS))[may_grow & is_letter]]
     for width in range(1, LONGEST_GRAM):
         hashes = ((hashes ^ hashes >> 15)[:-1] + points[width:]) * MULTIPLIER
         usable = may_grow[:-1] & (is_letter[width - 1 : -1] | is_letter[width:])
         grams.append((text[:-width] | hashes >> (32 - FEATURE_BITS))[usable])
         may_grow = usable & is_letter[width:]
-
-    bounds = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
     entries = np.sort(np.concatenate(grams))
     first, counts = runs(entries)
-    features, offsets = (entries[first] % FEATURES).view(np.int32), np.searchsorted(entries[first], bounds)
-    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
-    weights /= np.repeat(np.sqrt(reduce_lists(np.add, weights**2, offsets)), np.diff(offsets))
-    return _Vectors(features, weights, offsets, np.bincount(grams[0] >> FEATURE_BITS, minlength=len(texts)))
+    return entries[first], counts
+
+
+def _add_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    entries, counts = map(np.concatenate, zip(*counted))
+    distinct, place = np.unique(entries, return_inverse=True)
+    return distinct, np.bincount(place, counts)
 
 
 def _count_idf(texts: DataFrame) -> np.ndarray:

@@ -30,10 +30,12 @@ def test_held_out_documents_get_their_language(spark, data_dir, corpus):
 def test_unknown_languages_are_rejected_and_texts_without_letters_are_undetermined(spark, corpus, model):
     known = corpus.filter("lang = 'de' AND n_chars > 2000").agg(F.concat_ws(" ", F.collect_list("text"))).first()[0]
     # Made-up sentences in scripts and spellings that the corpus lacks.
-    foreign = ["Жили были дед да баба у самого синего моря", "Hyvää päivää, kyllä ymmärrän vähän suomea. Kuinka voit? " * 9]
-    rows = [(1, None), (2, ""), (3, "12 + 34 ²"), (4, foreign[0]), (5, foreign[1]), (6, known * 8), (6, known), (None, known)]
+    rows = [(4, "Жили были дед да баба у самого синего моря")]
+    rows += [(5, "Hyvää päivää, kyllä ymmärrän vähän suomea. Kuinka voit? " * 9)]
+    rows += [(1, None), (2, ""), (3, "12 + 34 ²"), (6, known * 8), (6, known), (None, known)]
     result = identify_languages(with_clashing_columns(documents(spark, rows)), model)
-    assert tuples(result, "doc_id", "language") == [*((i, "und") for i in range(1, 6)), (6, "de"), (6, "de"), (None, "de")]
+    expected = [*((i, "und") for i in range(1, 6)), (6, "de"), (6, "de"), (None, "de")]
+    assert tuples(result, "doc_id", "language") == expected
     assert tuples(result.filter("nearest = 'und'"), "doc_id", "score") == [(1, 0.0), (2, 0.0), (3, 0.0)]
 
 
