@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.arrays import combine, offsets_of, owners_of, ranges, reduce_lists, runs, slices_within
@@ -37,6 +37,8 @@ from barlake.workspace import materialize, materialize_measured
 
 # A term of an item counts as copied if it lies in this many consecutive terms that the passage has too.
 GRAM = 4
+# So many consecutive copied terms are a leak even if they are a small part of their item.
+TELLING_RUN = 13
 # An index block holds about this many terms of items, of some 50 bytes each.
 BLOCK_TERMS = 1_000_000
 TERMS_AT_ONCE = 1 << 19
@@ -49,7 +51,7 @@ def split_items(benchmark: DataFrame, id_column: str = "item_id", text_column: s
     """Items given as one text each, as `item_id`, `question` and `answer`. A single sentence has an empty answer."""
     text = text_of(text_column)
 
-    def part(group: int):
+    def part(group: int) -> Column:
         return F.coalesce(*(F.when(text.rlike(form), F.regexp_extract(text, form, group)) for form in ANSWER_PATTERNS))
 
     return benchmark.select(column(id_column).alias("item_id"), part(1).alias("question"), part(2).alias("answer"))
@@ -58,7 +60,7 @@ def split_items(benchmark: DataFrame, id_column: str = "item_id", text_column: s
 def find_leaks(
     documents: DataFrame,
     items: DataFrame,
-    min_score: float = 0.3,
+    min_score: float = 0.25,
     min_overlap: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -67,9 +69,9 @@ def find_leaks(
     """One row for each document and each of the `items` (`item_id`, `question`, `answer`) that leaks into it.
 
     An item is retrieved if a passage reaches `min_score` times the BM25 score that the item's own text would. It leaks
-    if at least `min_overlap` of its terms are copied; case, punctuation and spacing do not count. The row holds both
-    ids and, of the best passage, `score`, `overlap`, `question_overlap` and `answer_overlap` (null for an empty part),
-    and `leaked`: `question`, `answer` or `both`.
+    if at least `min_overlap` of its terms, or `TELLING_RUN` in a row, are copied; case, punctuation and spacing do not
+    count. The row holds both ids and, of the best passage, `score`, `overlap`, `question_overlap` and `answer_overlap`
+    (null for an empty part). `leaked` says which parts reach `min_overlap`: `question`, `answer`, `both`, or `excerpt`.
 
     Empty documents and items of fewer than `GRAM` terms match nothing. Repeated ids on either side give one row, and
     null is an id like any other. Texts of any length are read whole.
@@ -93,7 +95,7 @@ def find_leaks(
         "best.overlap",
         question.alias("question_overlap"),
         answer.alias("answer_overlap"),
-        leaked.otherwise("answer").alias("leaked"),
+        leaked.when(answer >= min_overlap, "answer").otherwise("excerpt").alias("leaked"),
     )
 
 
@@ -155,8 +157,8 @@ class _ItemIndex:
             ends = np.minimum(starts + 2 * self._stride, terms.offsets[text + 1])
             grams = window_names(terms.hashes, GRAM)
             for passage, item, score in self._retrieve(terms.hashes.view(np.int64), starts, ends):
-                overlap, *parts = self._verify(grams, starts[passage], ends[passage], item)
-                if (leaks := overlap >= self._min_overlap).any():
+                longest_run, overlap, *parts = self._verify(grams, starts[passage], ends[passage], item)
+                if (leaks := (overlap >= self._min_overlap) | (longest_run >= TELLING_RUN)).any():
                     ids = piece["id"].take(text[passage[leaks]]), self._ids.take(item[leaks])
                     yield *ids, *(values[leaks] for values in (overlap, score, *parts))
 
@@ -172,7 +174,7 @@ class _ItemIndex:
                 yield [values[part] for values in hits]
 
     def _verify(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray) -> list[np.ndarray]:
-        """For each hit, the copied share of the item's terms, of its question's and of its answer's (NaN if none)."""
+        """Per hit: its longest copied run, and the copied share of the item, question and answer (NaN if empty)."""
         lengths, question_lengths = self._items.counts[item], self._question_terms[item]
         offered, wanted = np.maximum(ends - starts - GRAM + 1, 0), lengths - GRAM + 1
         in_passage = np.sort(combine(grams[ranges(starts, offered)], owners_of(offered)))
@@ -184,5 +186,9 @@ class _ItemIndex:
         copied[ranges(offsets[:-1], wanted)[is_shared, None] + np.arange(GRAM)] = True
         total = reduce_lists(np.add, copied, offsets)
         question = reduce_lists(np.add, copied[ranges(offsets[:-1], question_lengths)], offsets_of(question_lengths))
+        first, run_lengths = runs(owners_of(wanted), is_shared)
+        copied_runs = (run_lengths + GRAM - 1) * is_shared[first]
+        longest = reduce_lists(np.maximum, copied_runs, np.searchsorted(first, offsets_of(wanted)))
         with np.errstate(invalid="ignore"):
-            return [total / lengths, question / question_lengths, (total - question) / (lengths - question_lengths)]
+            answer_share = (total - question) / (lengths - question_lengths)
+            return [longest, total / lengths, question / question_lengths, answer_share]

@@ -35,7 +35,8 @@ def test_the_query_equals_brute_force(spark, data_dir):
 
 def test_items_are_found_at_every_offset_and_in_every_block(spark, without_broadcasts):
     items = [(item, prose(1000 + item, 12 + 3 * item, 10**6)) for item in range(12)]
-    rows = [(i, " ".join(prose(i, i) + edited(items[i % 12][1], i % 2, i) + prose(500 + i, i % 17))) for i in range(200)]
+    texts = (prose(i, i) + edited(items[i % 12][1], i % 2, i) + prose(500 + i, i % 17) for i in range(200))
+    rows = list(enumerate(map(" ".join, texts)))
     items = [(item, " ".join(words)) for item, words in items]
     table, benchmark = documents(spark, rows), split_items(documents(spark, items, "item_id long, text string"))
     leaks = find_leaks(table, benchmark, block_terms=120)
@@ -69,6 +70,14 @@ def test_question_and_answer_are_verified_apart_on_odd_rows(spark):
     assert clean.columns == table.columns and tuples(clean, "doc_id") == [(3,), (4,), (5,)]
 
 
+def test_a_long_excerpt_leaks_and_scattered_phrases_do_not(spark):
+    item = prose(7, 60, 10**6)
+    scattered = [word for start in range(0, 60, 10) for word in (*item[start : start + 4], "and")]
+    table = documents(spark, [(1, " ".join(item[20:42])), (2, " ".join(scattered))])
+    leaks = find_leaks(table, documents(spark, [(1, " ".join(item[:30]), " ".join(item[30:]))], ITEMS))
+    assert tuples(leaks, "doc_id", "leaked") == [(1, "excerpt")]
+
+
 def test_how_an_item_given_as_one_text_is_split(spark):
     texts = ["Two and two? Answer: four", "Why? So.", "One. Two.\nThree.", "Only one.", None]
     assert tuples(split_items(documents(spark, list(enumerate(texts)), "item_id long, text string"))) == [
