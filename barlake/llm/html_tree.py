@@ -9,6 +9,7 @@ from dataclasses import dataclass, field
 # What an element's markup says about it: nothing, that it is the article or the region around it, that it is surely
 # noise, or that it is named like noise.
 PLAIN, ARTICLE, REGION, NOISE, SUSPECT = range(5)
+ROOT = (-1, "body", "body", PLAIN, 0)
 
 # HTML's elements, by how they behave in running text.
 TEXTLESS_TAGS = "script style title textarea noscript template svg iframe select".split()
@@ -40,6 +41,11 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Numbers that tell pages or records apart. Short ones in a class, as in `col-8`, are part of the style.
+SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d{3,}"), "id": re.compile(r"[-_]\d+")}
+# A word of a name. Letters amid digits, as in the generated name `f3ad9c`, are none.
+NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)\d?(?![a-z0-9])")
+CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
 
 
 def digest(text: str) -> int:
@@ -49,10 +55,13 @@ def digest(text: str) -> int:
 
 @dataclass(slots=True)
 class Page:
-    """`nodes` maps (parent's number, tag, signature, mark, place among like siblings) to numbers in page order, and each
-    of the `blocks` is a node's number, some text and how much of that is in links."""
+    """A page's tree and its text.
 
-    nodes: dict[tuple[int, str, str, int, int], int] = field(default_factory=lambda: {(-1, "body", "body", PLAIN, 0): 0})
+    `nodes` maps (parent's number, tag, signature, mark, place among like siblings) to numbers in page order. Each of
+    the `blocks` is a node's number, some text, and how much of that is in links.
+    """
+
+    nodes: dict[tuple[int, str, str, int, int], int] = field(default_factory=lambda: {ROOT: 0})
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
 
 
@@ -132,10 +141,11 @@ class _Builder:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's signature, which is its tag and the words in its class and id, and its mark."""
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())} if attributes else {}
-    names = [values[name] for name in ("class", "id") if name in values]
-    words, role = re.findall("[a-z]+", " ".join(names)) if names else [], values.get("role")
+    """An element's signature, which is its tag, class and id without serial numbers, and its mark."""
+    found = ATTRIBUTE.findall(CAMEL_HUMP.sub("-", attributes).lower()) if attributes else ()
+    values = {name: value.strip("\"'") for name, value in found}
+    names = [serial.sub("", values[name]) for name, serial in SERIAL_NUMBERS.items() if values.get(name)]
+    words, role = NAME_WORD.findall(" ".join(names)) if names else [], values.get("role")
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     if tag in NOISE_TAGS or role in NOISE_ROLES or is_hidden:
         mark = NOISE
@@ -145,4 +155,4 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
         mark = SUSPECT
     else:
         mark = ARTICLE if "article" in (tag, role) else PLAIN
-    return " ".join([tag, *words]), mark
+    return " ".join([tag, *names]), mark

@@ -8,12 +8,13 @@ its template, so a node is the more important the more its pages differ there:
 - *Content importance* is one minus the mean entropy with which its blocks of text are spread over the pages.
 - *Composite importance* blends a node's presentation importance with the composite importance of what it holds.
 
-The style tree is a table of nodes, made by aggregation, so no host is ever gathered. Pages of one host with the same tree
+The style tree is a table of nodes, made by aggregation, so no host is ever gathered. A host's pages with the same tree
 share a *layout*, and the branches to remove are decided once for each layout. Entropy cannot expose reader comments,
 rotating adverts or the template of a host with one page. Those are removed because they lie outside the most important
 branch, consist of links, or say in their markup what they are.
 """
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -41,7 +42,9 @@ PROSE_TAGS = REPEATING_TAGS | set("ul ol dl table thead tbody tfoot tr caption f
 
 HOST = re.compile(r"\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?([^/?#:]*)")
 NODE_FIELDS = "layout long, number int, parent int, tag string, signature string, mark int, node long, style long"
-CONTENT_FIELDS = "node long, content long, chars long, link_chars long"
+SIZES = ("chars", "link_chars")
+# A label of a few words stays the same label whatever its number, as in "3 comments".
+COUNTING_LABEL = re.compile(r"\d+( [^\W\d_]+)|([^\W\d_]+ )\(\d+\)")
 
 
 def extract_main_text(
@@ -62,42 +65,42 @@ def extract_main_text(
         F.make_valid_utf8(column(url_column)).alias("url"),
         text_of(html_column).alias("html"),
     )
-    schema = f"nodes array<struct<{NODE_FIELDS}, pages long>>, contents array<struct<{CONTENT_FIELDS}, pages long>>"
+    schema = (
+        f"nodes array<struct<{NODE_FIELDS}, pages long, chars long, link_chars long>>, "
+        "contents array<struct<node long, content long, pages long>>"
+    )
     merged = materialize(map_pieces(rows.drop("id"), _merge_pages, schema))
     nodes = merged.select(F.inline("nodes"))
     style_tree = materialize(_style_tree(nodes, merged.select(F.inline("contents"))))
 
-    layouts = nodes.drop("pages").distinct().join(style_tree, "node").withColumnRenamed("layout", "group")
+    means = ((F.sum(size) / F.sum("pages")).alias(size) for size in SIZES)
+    layouts = nodes.groupBy(nodes.drop("pages", *SIZES).columns).agg(*means)
+    layouts = layouts.join(style_tree, "node").withColumnRenamed("layout", "group")
     prune = partial(_prune_layouts, min_importance=min_importance)
     verdicts = Lookup(map_groups(layouts, prune, "layout long, kept array<boolean>", order=["number"]), ["layout"])
 
     schema = "id long, url string, layout long, blocks array<struct<number: int, text: string, link_chars: int>>"
     kept_blocks = F.filter("blocks", lambda block: F.get("kept", block["number"]))
-    return verdicts.join(map_pieces(rows, _list_blocks, schema), "left").select(
-        F.col("id").alias(id_column), F.col("url").alias(url_column), F.array_join(kept_blocks["text"], " ").alias("text")
-    )
+    judged = verdicts.join(map_pieces(rows, _list_blocks, schema), "left")
+    return judged.select("id", "url", F.array_join(kept_blocks["text"], " ")).toDF(id_column, url_column, "text")
 
 
 def _style_tree(nodes: DataFrame, contents: DataFrame) -> DataFrame:
-    """For each `node`: its `styles`, both importances, and the `chars` and `link_chars` of its own on a mean page."""
+    """For each `node`: its number of `styles`, both importances, and the `usual_chars` of its own text on a page."""
     pages = F.sum("pages")
     entropy = F.try_divide(F.log(pages) - F.sum(F.col("pages") * F.log("pages")) / pages, F.log(pages))
-    styles = nodes.groupBy("node", "style").agg(pages.alias("pages"))
+    styles = nodes.groupBy("node", "style").agg(pages.alias("pages"), F.sum("chars").alias("chars"))
     presentation = styles.groupBy("node").agg(
-        pages.alias("pages"), F.count("*").alias("styles"), F.coalesce(entropy, F.lit(1.0)).alias("presentation")
-    )
-    sizes = ("chars", "link_chars")
-    spread = (
-        contents.groupBy("node", "content")
-        .agg(pages.alias("pages"), *(F.sum(F.col(size) * F.col("pages")).alias(size) for size in sizes))
-        .groupBy("node")
-        .agg(F.avg(F.log("pages")).alias("entropy"), *(F.sum(size).alias(size) for size in sizes))
+        pages.alias("pages"),
+        F.count("*").alias("styles"),
+        F.coalesce(entropy, F.lit(1.0)).alias("presentation"),
+        (F.sum("chars") / pages).alias("usual_chars"),
     )
+    blocks = contents.groupBy("node", "content").agg(pages.alias("pages"))
+    spread = blocks.groupBy("node").agg(F.avg(F.log("pages")).alias("entropy"))
     # Allowing for one unseen page keeps two pages that happen to agree from passing for a template.
-    content = 1 - F.col("entropy") / F.log1p("pages")
-    means = ((F.col(size) / F.col("pages")).alias(size) for size in sizes)
-    tree = presentation.join(spread, "node", "left")
-    return tree.select("node", "styles", "presentation", content.alias("content"), *means).fillna(0.0)
+    content = F.coalesce(1 - F.col("entropy") / F.log1p("pages"), F.lit(0.0))
+    return presentation.join(spread, "node", "left").withColumn("content", content).drop("pages", "entropy")
 
 
 def _parse_pages(batch: pa.RecordBatch) -> list[tuple[str, int, Page]]:
@@ -116,21 +119,29 @@ def _list_blocks(batch: pa.RecordBatch) -> tuple:
 
 def _merge_pages(batch: pa.RecordBatch) -> tuple:
     """One row for the whole batch: on how many of its pages each node of a layout and each block of a node occurs."""
-    layouts, layout_pages, contents = {}, Counter(), Counter()
+    layouts, layout_pages, chars, link_chars, contents = {}, Counter(), Counter(), Counter(), Counter()
     for host, layout, page in _parse_pages(batch):
         if layout not in layouts:
             layouts[layout] = (page.nodes, *_paths_and_styles(host, page))
         layout_pages[layout] += 1
+        for number, text, linked in page.blocks:
+            chars[layout, number] += len(text)
+            link_chars[layout, number] += linked
         paths = layouts[layout][1]
-        contents.update({(paths[number], digest(text), len(text), linked) for number, text, linked in page.blocks})
+        contents.update({(paths[number], _content_of(text)) for number, text, _ in page.blocks})
     nodes = [
-        (layout, number, *described, paths[number], styles[number], layout_pages[layout])
+        (layout, at, *described, paths[at], styles[at], layout_pages[layout], chars[layout, at], link_chars[layout, at])
         for layout, (elements, paths, styles) in layouts.items()
-        for (*described, _), number in elements.items()
+        for (*described, _), at in elements.items()
     ]
     return [nodes], [[(*content, pages) for content, pages in contents.items()]]
 
 
+def _content_of(text: str) -> int:
+    label = COUNTING_LABEL.fullmatch(text)
+    return digest(label[1] or label[2] if label else text)
+
+
 def _paths_and_styles(host: str, page: Page) -> tuple[list[int], list[int]]:
     paths, children = [digest(host)], [[] for _ in page.nodes]
     for parent, *step in list(page.nodes)[1:]:
@@ -141,7 +152,10 @@ def _paths_and_styles(host: str, page: Page) -> tuple[list[int], list[int]]:
 
 @dataclass(eq=False)
 class _Node:
-    """A node of one layout with its site's statistics, followed by what is derived for its whole branch."""
+    """A node of one layout with its site's statistics, followed by what is derived for its whole branch.
+
+    `opening` is the content importance of the branch's first text, and `landmarks` counts its headlines and regions.
+    """
 
     parent: int
     tag: str
@@ -150,6 +164,7 @@ class _Node:
     styles: int
     presentation: float
     content: float
+    usual_chars: float
     chars: float
     link_chars: float
 
@@ -158,6 +173,7 @@ class _Node:
     all_chars: float = 0.0
     all_link_chars: float = 0.0
     importance: float = 0.0
+    opening: float = 1.0
     landmarks: int = 0
     is_noise: bool = False
     in_article: bool = False
@@ -182,7 +198,8 @@ def _prune(nodes: list[_Node], min_importance: float) -> list[bool]:
 
     masses = Counter()
     for node in clean:
-        masses[node.container] += (node.chars - node.link_chars / 2) * node.content
+        # The site's mean saves a very short article, and the layout's a page on which a part has moved.
+        masses[node.container] += math.sqrt((node.chars - node.link_chars / 2) * node.usual_chars) * node.content
     cues = {node: (node in around_headline and node.parent >= 0) + node.in_region for node in masses}
     core = max(masses, key=lambda node: masses[node] * CUE_WEIGHT ** cues[node])
     if not masses[core] or (core.importance < min_importance and not core.in_region and not core.landmarks):
@@ -190,11 +207,16 @@ def _prune(nodes: list[_Node], min_importance: float) -> list[bool]:
     floor = min_importance * core.importance
 
     main = core
-    while main.parent >= 0 and main.mark != ARTICLE and (main.in_article or _has_twin(main, nodes[main.parent], floor)):
+    while main.parent >= 0 and main.mark != ARTICLE:
+        is_whole = main in around_headline and main.tag != "section"
+        if not main.in_article and (is_whole or not _has_twin(main, nodes[main.parent], floor)):
+            break
         main = nodes[main.parent].container
-    kept = {main, headline}
+    kept, essential = {main, headline}, around_headline.union(_path_to(core, nodes))
     for node in clean[1:]:
-        if nodes[node.parent] in kept and node.importance >= floor:
+        # A box that opens with the site's own words, such as "Your opinions", is the site's, whatever follows them.
+        is_widget = node.container is node and node.opening < floor
+        if nodes[node.parent] in kept and (node in essential or (node.importance >= floor and not is_widget)):
             kept.add(node)
     if main.parent >= 0 and not main.in_article and main not in around_headline:
         # A body of text that lacks the headline may have a heading and a lead right beside it.
@@ -211,8 +233,12 @@ def _add_up_branches(nodes: list[_Node]) -> None:
         held = node.chars * node.content + sum(child.all_chars * child.importance for child in node.children)
         weight = ATTENUATION**node.styles if node.children else 1
         node.importance = (1 - weight) * node.presentation + weight * held / (node.all_chars or 1)
+        if node.chars:
+            node.opening = node.content
         if node.parent >= 0:
             nodes[node.parent].children.append(node)
+            if node.all_chars:
+                nodes[node.parent].opening = node.opening
 
 
 def _mark_noise(nodes: list[_Node]) -> None:
@@ -237,7 +263,7 @@ def _has_twin(node: _Node, parent: _Node, floor: float) -> bool:
     twins = [other for other in parent.children if other is not node and other.signature == node.signature]
     is_styled = node.signature != node.tag or node.tag == "section"
     alike = (other for other in twins if is_styled or not (other.children or node.children))
-    return any(other.importance >= floor and not other.is_noise for other in alike)
+    return any(min(other.importance, other.opening) >= floor and not other.is_noise for other in alike)
 
 
 def _path_to(node: _Node | None, nodes: list[_Node]) -> Iterator[_Node]:

@@ -13,12 +13,21 @@ MENU = '<a href="/">Home</a> <a href="/{n}">Story {n}</a>'
 SITES = {
     "marked": f'<header><h1>The Site</h1><nav>{MENU}</nav></header><form><div class="has-sidebar"><main><article>'
     '<header><h1>{title}</h1></header><p>{one}</p><div class="ad-slot">{advert}</div><p>{two}</p>'
-    '<section id="comments"><article><p>{comment}</p></article></section></article></main><aside>{advert}</aside></div></form>',
+    '<section id="comments"><article><p>{comment}</p></article></section></article></main>'
+    '<aside>{advert}</aside></div></form>',
     "bare": f"<div>{MENU}</div><div>{{advert}}</div><div><h1>{{title}}</h1><p>{{one}}</p><div>Tell your friends</div>"
     "<p>{two}</p></div><div><div><p>{comment}</p></div></div><div><p>{legal}</p></div>",
     "split": '<div class="k"><p>{legal}</p></div><div class="q"><div class="t"><h1>{title}</h1></div><div class="b">'
-    '<div class="s"><p>{one}</p></div><div class="s"><p>{two}</p></div></div><div class="z"><p>{advert}</p></div></div>',
-    "table": f"<table><tr><td>{{legal}}<tr><td>{MENU}<td><h2>{{title}}</h2>{{one}}<br>{{two}}<tr><td>{{advert}}</table>",
+    '<div class="s"><p>{one}</p></div><div class="s"><p>{two}</p></div></div>'
+    '<div class="z"><p>{advert}</p></div></div>',
+    "columns": '<div class="c1"><p>{advert}</p></div><div class="f3ad9c">'
+    '<div class="col-8"><h2>{title}</h2><p>{one}</p>'
+    '<blockquote>{two}</blockquote></div><div class="col-4"><p>{advert}</p></div></div>',
+    "inline": '<div class="x"><h1>{title}</h1><p>{one}</p><ul><li>{two}</li></ul><div class="y"><h3>{n} opinions</h3>'
+    '<div id="r-{n}"><b>{advert}</b><p>{comment}</p></div></div><p class="newsletterBox">{advert}</p></div>',
+    "shifting": "{notice}<div><p>{title}</p><p>{one}</p><p>{two}</p></div><div><p>All rights reserved</p></div>",
+    "table": f"<table><tr><td>{{legal}}<tr><td>{MENU}<td>"
+    "<h2>{title}</h2>{one}<br>{two}<tr><td>{advert}</table>",
 }
 
 
@@ -38,7 +47,8 @@ def test_templates_adverts_and_comments_go_with_or_without_telling_markup(spark,
             n = len(rows)
             sizes = {"title": 5, "one": 40, "two": 30, "advert": 8, "comment": 90}
             parts = {name: " ".join(prose(100 * n + size, size)) for name, size in sizes.items()}
-            rows.append((n, f"https://{host}.example/{n}", template.format(n=n, legal=" ".join(prose(1, 600)), **parts)))
+            parts |= {"n": n, "legal": " ".join(prose(1, 600)), "notice": "<div><p>We moved.</p></div>" * (n % 2)}
+            rows.append((n, f"https://{host}.example/{n}", template.format(**parts)))
             expected[n] = "{title} {one} {two}".format(**parts)
     assert dict(tuples(extract_main_text(documents(spark, rows, PAGES)), "page_id", "text")) == expected
 
@@ -70,7 +80,7 @@ def test_odd_rows(spark):
         (5, "http://b.example/", "<div>" * 5000 + "deep", "deep"),
         (6, "http://c.example/", "".join(f"<p>{word}" for word in long), " ".join(long)),
         (None, "http://d.example/", "<p>Shown <span hidden>hidden</span> text", "Shown text"),
-        *[(7, "http://e.example/", "<nav>Home</nav><article><h1>Same</h1><p>every time</article>", "Same every time")] * 9,
+        *[(7, "e.example", "<nav>Home</nav><article><h1>Same</h1><p>every time</article>", "Same every time")] * 9,
     ]
     table = with_clashing_columns(documents(spark, [case[:3] for case in cases], PAGES))
     assert tuples(extract_main_text(table)) == sorted(((*case[:2], case[3]) for case in cases), key=repr)
