@@ -6,7 +6,7 @@ pivots of a shard are found at once, with array operations, for many queries tog
 
 1. The query's longest lists form its *tail*, for as long as their maxima add up to well below the threshold. A document
    that is only in those cannot be a pivot, so they are never traversed.
-2. The other lists *lead*. A document in them is a pivot if its score there plus the tail's maxima reaches the threshold.
+2. The other lists *lead*. A document is a pivot if its score in them plus the tail's maxima reaches the threshold.
 3. Shallow move: the tail's maxima are replaced by those of the pivot's block, and the pivot must pass again.
 4. Deep move: only then are the tail's postings for that document looked up.
 

@@ -134,9 +134,8 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
 
 def _bucket_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
     """Tiles in which any two members of a bucket meet, unless both belong to the bucket's largest group."""
-    labelled = materialize(
-        members.join(links, "id", "left").select("bucket", "band", "id", "load", F.coalesce("other", "id").alias("label"))
-    )
+    label = F.coalesce("other", "id").alias("label")
+    labelled = materialize(members.join(links, "id", "left").select("bucket", "band", "id", "load", label))
     groups = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
     mixed = materialize(
         groups.groupBy("bucket")

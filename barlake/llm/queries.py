@@ -1,7 +1,7 @@
 """The named queries over a data folder's corpus tables. Each applies one operator to a whole table.
 
-The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark` (item_id, text)
-and `pages` (page_id, url, html).
+The tables are `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality), `benchmark` (item_id,
+text) and `pages` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +36,7 @@ def is_held_out() -> Column:
 
 
 def training_mix(documents: DataFrame) -> DataFrame:
-    """The plan in which sources weigh 3, 1 and 2 in turn, share 150 percent of all words and last at most two epochs."""
+    """A plan: sources weigh 3, 1 and 2 in turn, share 150 percent of all words and last at most two epochs."""
     return plan_mix(documents, cycling_weights(documents, (3, 1, 2)), budget=1.5, max_epochs=2)
 
 

@@ -12,7 +12,8 @@ def fill_by_hand(sizes, weights, total, epochs):
     capped = {}
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
-        shares = {source: (total - sum(capped.values())) * weight / sum(rest.values()) for source, weight in rest.items()}
+        level = (total - sum(capped.values())) / sum(rest.values())
+        shares = {source: level * weight for source, weight in rest.items()}
         over = {source: epochs * sizes[source] for source in shares if shares[source] > epochs * sizes[source]}
         if not over:
             return capped | shares
@@ -32,7 +33,8 @@ def test_the_query_meets_targets_worked_out_by_hand(spark, data_dir):
     plan = result.toPandas()
     assert sorted(plan.doc_id) == sorted(corpus.doc_id) and (plan.taken <= 2 * plan["size"]).all()
     assert dict(zip(plan.source, plan.source_size)) == sizes
-    assert dict(zip(plan.source, plan.target)) == pytest.approx(fill_by_hand(sizes, weights, 1.5 * sum(sizes.values()), 2))
+    targets = fill_by_hand(sizes, weights, 1.5 * sum(sizes.values()), 2)
+    assert dict(zip(plan.source, plan.target)) == pytest.approx(targets)
     assert_near_targets(plan)
     executed = result._jdf.queryExecution().executedPlan().toString()
     assert not any(word in executed for word in ("Python", "Arrow", "Pandas", "Exchange hashpartitioning"))
@@ -58,7 +60,9 @@ def test_excess_cascades_and_odd_rows_have_their_stated_result(spark, without_br
 
 def test_a_hot_source_is_cut_at_its_target_whatever_the_partitioning(spark):
     table = spark.range(30_000).selectExpr(
-        "id AS doc_id", "repeat('w ', if(id = 7, 300000, int(id % 9))) AS text", "if(id % 3 = 0, 'hot', 'rest') AS source"
+        "id AS doc_id",
+        "repeat('w ', if(id = 7, 300000, int(id % 9))) AS text",
+        "if(id % 3 = 0, 'hot', 'rest') AS source",
     )
     weights = spark.createDataFrame([("hot", 1.0), ("rest", 6.0)], WEIGHTS)
     plans = [plan_mix(rows, weights, seed=seed) for rows, seed in ((table, 0), (table.repartition(5), 0), (table, 1))]

@@ -92,8 +92,8 @@ def test_pairs_at_the_threshold_share_a_band_and_are_estimated_without_bias(unio
         words = [f"p{pair}w{number}" for number in range(union)]
         texts += [" ".join(words[tenth:]), " ".join(words[:-tenth])]
     sets = hyperminhash.shingle_sets(pa.array(texts), 1)
-    registers = hyperminhash.sketch(sets)
-    estimate, occupied = hyperminhash.estimate_jaccard(registers[::2], registers[1::2], sets.sizes[::2], sets.sizes[1::2])
+    registers, sizes = hyperminhash.sketch(sets), sets.sizes
+    estimate, occupied = hyperminhash.estimate_jaccard(registers[::2], registers[1::2], sizes[::2], sizes[1::2])
     keys = hyperminhash.Banding(0.8).keys(registers)
     assert estimate.mean() == pytest.approx(0.8, abs=0.005)
     assert hyperminhash.may_reach(0.8, estimate, occupied).all()

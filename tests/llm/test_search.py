@@ -22,10 +22,11 @@ def all_scores(texts, asked):
     holders, mean = Counter(term for bag in bags for term in bag), sum(bag.total() for bag in bags) / len(bags)
     idf = {term: math.log(1 + (len(bags) - count + 0.5) / (count + 0.5)) for term, count in holders.items()}
     norms = [1.2 * (0.25 + 0.75 * bag.total() / mean) for bag in bags]
-    return [
-        [sum(idf[term] * bag[term] * 2.2 / (bag[term] + norm) for term in terms & bag.keys()) for bag, norm in zip(bags, norms)]
-        for terms in (set(terms_of(text)) for text in asked)
-    ]
+
+    def score(terms, bag, norm):
+        return sum(idf[term] * bag[term] * 2.2 / (bag[term] + norm) for term in terms & bag.keys())
+
+    return [[score(terms, *text) for text in zip(bags, norms)] for terms in (set(terms_of(text)) for text in asked)]
 
 
 def assert_equals_brute_force(result, rows, asked, k):
@@ -72,6 +73,7 @@ def test_a_threshold_skips_postings_and_loses_no_match():
     bm25, (scores,) = Bm25(len(texts), 80 * len(texts)), np.array(all_scores(texts, [asked]))
     index, threshold = BlockMaxIndex(postings, bm25.saturation(postings)), np.sort(scores)[-10] - 1e-9
     _, lists = postings.find(np.unique(split_terms(pa.array([asked])).hashes.view(np.int64)))
-    ((_, found, _),) = index.search(np.zeros_like(lists), lists, bm25.idf(postings.counts[lists]), np.array([threshold]))
+    weights = bm25.idf(postings.counts[lists])
+    ((_, found, _),) = index.search(np.zeros_like(lists), lists, weights, np.array([threshold]))
     assert found.tolist() == np.flatnonzero(scores >= threshold).tolist()
     assert index.postings_read < postings.counts[lists].sum() / 3
