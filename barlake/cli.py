@@ -86,7 +86,7 @@ OUTPUT = argument("--output", "a new folder for the whole result as Parquet; onl
 MAX_FILES = argument("--max-files", "work off a backlog in batches of this many files", type=count)
 GUARDED = argument("--guarded", "keep the lines that fail a check out of bronze", action="store_true")
 EXTRA_COLUMNS = argument("--extra-columns", 'fields after the seventh, e.g. "venue string"')
-OVERWRITE = argument("--overwrite", "the columns that a match overwrites", nargs="+", choices=GOLD.names, default=[MOVE])
+OVERWRITE = argument("--overwrite", "the columns to overwrite", nargs="+", choices=GOLD.names, default=[MOVE])
 
 
 @command(ARCHIVE, TARGET, argument("--dates", "dates per batch", type=count, default=DATES_PER_BATCH))

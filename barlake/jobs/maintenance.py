@@ -54,7 +54,7 @@ def merge_corrections(
     strict: bool = False,
     overwrite: Sequence[str] = (MOVE,),
 ) -> MergeOutcome:
-    """Overwrite some columns of the rows that a correction matches on `keys`, and insert the corrections that match none.
+    """Overwrite some columns of the rows that a correction matches on `keys`, and insert the other corrections.
 
     Matching on the symbol alone changes all its days. Several corrections for the same rows are refused, or with
     `strict` fail the merge before anything is committed.
@@ -124,10 +124,10 @@ def delete_bars(silver: VersionedTable, gold: VersionedTable, condition: Column
     parameters = condition if isinstance(condition, str) else None
     is_deleted = (F.expr(condition) if parameters else condition).eqNullSafe(True)
     losses = Lookup(silver.read().filter(is_deleted).groupBy("name", "date").count(), ["name", "date"])
-    remaining = losses.join(silver.read(near=losses.entries).filter(~is_deleted), "left_semi")
+    rebuilt = aggregate_days(losses.join(silver.read(near=losses.entries).filter(~is_deleted), "left_semi"))
     days = losses.entries.select("name", midnight("date").alias("timestamp"), F.col("count").alias("bars_removed"))
     affected = Lookup(days, SYMBOL_DAY)
-    gold.correct(MERGE, lambda rows: exchange(affected.join(rows, "left_semi"), aggregate_days(remaining)), BY_DAY, near=days)
+    gold.correct(MERGE, lambda rows: exchange(affected.join(rows, "left_semi"), rebuilt), BY_DAY, near=days)
     silver.correct(DELETE, lambda bars: delete(bars, is_deleted), parameters, near=losses.entries)
     return affected
 

@@ -38,7 +38,7 @@ def correlated_pairs(
 ) -> DataFrame:
     """All pairs with at least `min_days` shared days and a Pearson correlation over them of at least `threshold`.
 
-    The result has `name_a` < `name_b`, `shared_days` and `correlation`. Blocks of symbols whose lives overlap too little
+    The result has `name_a` < `name_b`, `shared_days` and `correlation`. Blocks whose lives overlap too little
     never meet. Among symbols of the same time no index can rule a pair out for certain, since every pair has shared
     days of its own, and there the arithmetic grows with the square of their number.
     """
@@ -75,8 +75,8 @@ def most_correlated_pairs(
     """Nearly all of `correlated_pairs`, and no others, at a cost that grows little faster than the number of symbols.
 
     Only symbols that hash to the same bucket are compared, and those too ragged to hash are compared with all others.
-    Passes with fresh hash functions go on until few pairs can still be missing. A pair is missed about as often as it is
-    met just once, divided by the meetings that it expects, so the pairs met once tell when that is.
+    Passes with fresh hashes go on until few pairs can still be missing. A pair is missed about as often as it is met
+    just once, divided by the meetings that it expects, so the pairs met once tell when that is.
     """
     series, measured = materialize_measured(move_series(gold, min_days), symbols=F.count("*"))
     bits = round(math.log2(max(measured["symbols"] / bucket_symbols, 2)))

@@ -33,7 +33,9 @@ class Bands(NamedTuple):
     directions: np.ndarray
 
     @classmethod
-    def draw(cls, calendar: np.ndarray, bits: int, correlation: float, days: int, meetings: float, seed: int) -> "Bands":
+    def draw(
+        cls, calendar: np.ndarray, bits: int, correlation: float, days: int, meetings: float, seed: int
+    ) -> "Bands":
         """Enough bands that a pair with this correlation on so many consecutive days expects so many shared buckets."""
         window = min(days // 2, len(calendar))
         same_bucket = (1 - math.acos(correlation) / math.pi) ** bits

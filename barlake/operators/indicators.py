@@ -33,7 +33,8 @@ def chart_indicators(bars: DataFrame, spans: tuple[int, ...] = (12, 26), strengt
             prices[is_day] = price.to_numpy()
             series = [*(_smoothed(prices, 2 / (span + 1)) for span in spans), _strength(prices, strength_days)]
             columns = {name: pa.array(values[is_day], from_pandas=True) for name, values in zip(names, series)}
-            yield pa.record_batch({"name": block["name"].take(is_day.nonzero()[0]), "date": date, "price": price, **columns})
+            symbol = block["name"].take(is_day.nonzero()[0])
+            yield pa.record_batch({"name": symbol, "date": date, "price": price, **columns})
 
     return (
         bars.filter(F.isnotnull("name") & F.isnotnull("date") & is_finite("close") & (F.col("close") > 0))

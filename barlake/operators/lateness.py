@@ -39,7 +39,8 @@ def late_symbol_days(bars: DataFrame, after_delivery: int | None = None) -> Data
 
 def account_for_lines(lines: DataFrame) -> DataFrame:
     """Per delivery: its files, its lines, and how many of those met each fate. Every line has exactly one."""
-    counted = materialize(parse_lines(lines).groupBy("delivery", is_blank("line").alias("is_blank"), "bar.date").count())
+    by_date = parse_lines(lines).groupBy("delivery", is_blank("line").alias("is_blank"), "bar.date")
+    counted = materialize(by_date.count())
     fate = (
         F.when(F.col("is_blank"), "blank")
         .when(F.isnull("date"), "undated")

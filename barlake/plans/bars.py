@@ -44,7 +44,7 @@ GOLD_DAILY_SQL = f"SELECT * FROM {sql.all_days('silver_bars')}"
 
 
 def price_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily closing price with its 12-day and 26-day exponential averages and 14-day relative strength."""
+    """Each symbol's daily close with its 12-day and 26-day exponential averages and 14-day relative strength."""
     return chart_indicators(load(spark, data_dir, "silver_bars"))
 
 

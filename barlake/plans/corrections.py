@@ -95,7 +95,7 @@ def gold_upsert_chosen_columns(
     keys: Sequence[str] = SYMBOL_DAY,
     overwrite: Sequence[str] = ("max_range", "volume_sum"),
 ) -> DataFrame:
-    """Merge the restatements into stored gold, overwriting a day's range and volume; return the table with its actions."""
+    """Merge the restatements into stored gold, overwriting range and volume; return the table with its actions."""
     gold = stored_gold(spark, data_dir)
     outcome = maintenance.merge_restatements(gold, load(spark, data_dir, "restatements"), keys, overwrite)
     report("Restatements without a name or a timestamp", outcome.refused, scratch_path(spark, "set-aside"))

@@ -102,7 +102,7 @@ MEDALLION_RESTART_SQL = f"SELECT * FROM {sql.closed_days_on_time(sql.repaired(sq
 
 
 def medallion_guarded_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the lake delivery by delivery with bad lines quarantined and late bars put back; return gold with their count."""
+    """Run the lake by delivery, with bad lines quarantined and late bars put back; return gold with their count."""
     lake, lines = empty_lake(spark), load(spark, data_dir, "feed_lines").withColumn(LANDING_DAY, utc_day("landed_at"))
     launcher.run_by_delivery(spark, lake, lines, launcher.run_guarded)
     late = late_symbol_days(launcher.delivered_bars(spark, lake))

@@ -139,7 +139,7 @@ UNION ALL SELECT 'remove', * FROM (FROM present EXCEPT ALL FROM past)
 
 
 def gold_revert_commit(spark: SparkSession, data_dir: str, version: int = MISTAKEN_VERSION) -> DataFrame:
-    """Undo one commit in a stored copy of the table and keep all later ones; return the table with each day's status."""
+    """Undo one commit in a stored copy of the table and keep all later ones; return it with each day's status."""
     table = VersionedTable.from_history(scratch_path(spark, "gold"), *_history(spark, data_dir))
     return revert_version(table, version, scratch_path(spark, "conflicts"))
 
@@ -152,10 +152,12 @@ changed_since AS ((FROM present EXCEPT ALL FROM mistaken) UNION ALL (FROM mistak
 judged AS (
     SELECT *, CASE
         WHEN NOT EXISTS (
-            FROM changed_then WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
+            FROM changed_then
+            WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
         ) THEN 'kept'
         WHEN EXISTS (
-            FROM changed_since WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
+            FROM changed_since
+            WHERE name IS NOT DISTINCT FROM held.name AND timestamp IS NOT DISTINCT FROM held.timestamp
         ) THEN 'conflict'
         ELSE 'reverted' END AS status
     FROM (SELECT *, true AS is_earlier FROM earlier UNION ALL SELECT *, false FROM present) AS held

@@ -12,7 +12,7 @@ from barlake.sources.tables import pacing
 # A folder named like `landed_on=2025-03-17` says when its files first landed, which copying them would hide.
 LANDING_DAY = "landed_on"
 
-# Names keep their outer spaces, quotes may hold line breaks, and a file whose header differs from the others' is an error.
+# Names keep their outer spaces, quotes may hold line breaks, and all files must have the same header.
 CORRECTION_FILES = {
     **CSV_DIALECT,
     "header": "true",

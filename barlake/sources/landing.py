@@ -27,7 +27,8 @@ def land_files(lines: DataFrame, folder: str) -> None:
     files = Files(lines.sparkSession, folder)
     with files.staging(folder) as staged:
         by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
-        by_file.sortWithinPartitions("file_id", "line_id").select("line", "file_id").write.partitionBy("file_id").text(staged)
+        in_order = by_file.sortWithinPartitions("file_id", "line_id").select("line", "file_id")
+        in_order.write.partitionBy("file_id").text(staged)
         arrivals = lines.groupBy("file_id").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "file_id")
         for (file_id,) in arrivals.select("file_id").toLocalIterator():
             for part, path in enumerate(files.matches(f"{staged}/file_id={file_id}/part-*")):

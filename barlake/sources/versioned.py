@@ -78,7 +78,8 @@ class VersionedTable:
         history = history_rows(known, commits).withColumns({name: F.lit(at) for name, at in HISTORY_PARTITION.items()})
         with table._files.staging(posixpath.dirname(table.path) or ".") as staging:
             staged = f"{staging}/table"
-            known.drop("operation").withColumn(MONTH, table._month()).write.parquet(staged, partitionBy=PARTITIONS.names)
+            rows = known.drop("operation").withColumn(MONTH, table._month())
+            rows.write.parquet(staged, partitionBy=PARTITIONS.names)
             writer = history.repartition(table.spark.sparkContext.defaultParallelism, "version").write.mode("append")
             writer.partitionBy(PARTITIONS.names).json(staged, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
             if not table._files.publish(staged, table.path):
@@ -105,7 +106,7 @@ class VersionedTable:
         return self._history().select(HISTORY.names)
 
     def last_batches(self) -> dict[str, int]:
-        """The greatest batch id of each stream in the history. Only a stream itself moves its own on, so it asks once."""
+        """The greatest batch id of each stream in the history. Only that stream moves it on, so it is read once."""
         if self._last_batches is None:
             history = self._history()
             batches = history.select("stream_id", "batch_id").union(history.select(F.explode("folded_batches")))
@@ -182,7 +183,8 @@ class VersionedTable:
         undone, newest = self._committed(version), self.newest_version()
         history = self._since_snapshot(newest, undone - 1, near=self.changes(undone, undone - 1).select(*keys))
         changes, statuses = versions.reverting_changes(history.drop(MONTH), undone, keys)
-        return self._commit(changes, None, newest, operation=versions.REVERT, parameters=f"version = {version}"), statuses
+        commit = self._commit(changes, None, newest, operation=versions.REVERT, parameters=f"version = {version}")
+        return commit, statuses
 
     def save_snapshot(self) -> None:
         """Store the current rows afresh, in files of even size, so that later reads start from them.
@@ -202,9 +204,9 @@ class VersionedTable:
         """Write the changes once, and give them the first version number that is free."""
         if widen(self.schema, versions.row_schema(changes)) != self.schema:
             raise TypeError(f"{self.path} is declared with only the columns {', '.join(self.schema.names)}")
-        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in changes.columns}
-        counts = Observation()
-        rows = changes.withColumns(absent).withColumn(MONTH, self._month()).observe(counts, *count_changes())
+        absent = (field for field in self.schema if field.name not in changes.columns)
+        nulls, counts = {field.name: F.lit(None).cast(field.dataType) for field in absent}, Observation()
+        rows = changes.withColumns(nulls).withColumn(MONTH, self._month()).observe(counts, *count_changes())
         with self._files.staging(self.path) as staged:
             rows.write.parquet(staged, partitionBy=["change_type", MONTH])
             if batch and not any(counts.get.values()):

@@ -31,9 +31,8 @@ def start_restating(
 
     def merge(batch_rows: DataFrame, batch: StreamBatch) -> None:
         source = materialize(net_restatements(type_corrections(batch_rows), overwrite))
-        gold.correct(
-            MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, overwrite).upsert(), ", ".join(SYMBOL_DAY), batch, source
-        )
+        parameters = ", ".join(SYMBOL_DAY)
+        gold.correct(MERGE, lambda rows: Match(rows, source, SYMBOL_DAY, overwrite).upsert(), parameters, batch, source)
 
     return start_batches(records, merge, checkpoint, interval)
 

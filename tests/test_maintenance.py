@@ -80,7 +80,8 @@ def test_deleting_bars_rebuilds_only_their_days_and_can_be_run_again(spark, lake
     assert_same_rows(maintenance.delete_bars(silver, gold, "volume < 0").entries, [("A", at(0), 2), (None, at(1), 1)])
     assert not len(maintenance.delete_bars(silver, gold, "volume < 0"))
     changes = gold.changes(after=0).select("version", "change_type", "name", "volume_sum", MOVE)
-    assert_same_rows(changes, [(1, "remove", "A", -1.0, 150.0), (1, "add", "A", 1.0, 50.0), (1, "remove", None, -5.0, 50.0)])
+    expected = [(1, "remove", "A", -1.0, 150.0), (1, "add", "A", 1.0, 50.0), (1, "remove", None, -5.0, 50.0)]
+    assert_same_rows(changes, expected)
     assert_same_rows(silver.read().select("volume"), [(1.0,), (2.0,), (None,)])
     assert_same_rows(gold.read(), aggregate_days(silver.read()))
 

@@ -66,7 +66,7 @@ def test_watchlist_trend_lines(run):
 
 @pytest.mark.parametrize("slope", [0.5, 5.0])
 def test_one_point_slightly_off_a_perfect_line(run, slope):
-    # The middle one of n points keeps 1 - h of its error as residual, h being its leverage: the score is sqrt(n (1 - h)).
+    # One of n points with leverage h keeps 1 - h of its error as residual, so its score is sqrt(n (1 - h)).
     gold = [move("A", number, slope * number + 0.0001 * (number == 100)) for number in range(250)]
     leverage = 1 / 250 + (100 - 124.5) ** 2 / (250 * (250**2 - 1) / 12)
     ((name, timestamp, *_, score),) = rows_of(run("trend_residual_outliers", gold_days=gold))
@@ -93,7 +93,8 @@ def test_symbol_beta(run):
 def test_max_drawdown(run):
     prices = [(0, 8.0), (1, 9.0), (1, 11.0), (2, 10.0), (3, 6.0), (4, 0.0), (5, 20.0), (6, 15.0)]
     bars = [*(close("A", *price) for price in prices), close("rising", 2, 1.0), close("rising", 3, 2.0)]
-    assert_same_rows(run("max_drawdown", silver_bars=bars), [("A", 40.0, day(1), day(3)), ("rising", 0.0, day(2), day(2))])
+    expected = [("A", 40.0, day(1), day(3)), ("rising", 0.0, day(2), day(2))]
+    assert_same_rows(run("max_drawdown", silver_bars=bars), expected)
 
 
 def test_volume_spikes(run):
@@ -161,7 +162,8 @@ def test_symbol_name_variants(run):
 def test_price_indicators(run):
     # One gain of 351 and then a loss of 351 * 13 / 14 make the average loss equal to the average gain.
     prices = [100.0] * 14 + [451.0, 451.0 - 351 * 13 / 14]
-    bars = [close("A", 2 * number, price) for number, price in enumerate(prices)] + [close("A", 1, 0.0), close("A", 3, NAN)]
+    bars = [close("A", 2 * number, price) for number, price in enumerate(prices)]
+    bars += [close("A", 1, 0.0), close("A", 3, NAN)]
     bars += [close("flat", number, 0.1) for number in range(16) for _ in range(1 + number % 3)]
     result = run("price_indicators", silver_bars=bars)
     fourteenth, fifteenth, sixteenth = rows_of(result.filter("name = 'A'").orderBy("date"))[13:]
@@ -181,6 +183,7 @@ def test_price_indicators_equal_the_recurrences_taken_day_by_day(spark, any_dir)
         kept = 14 if changes <= 14 else 13
         gain, loss = (kept * gain + max(price - before, 0)) / 14, (kept * loss + max(before - price, 0)) / 14
         fast, slow = fast + 2 / 13 * (price - fast), slow + 2 / 27 * (price - slow)
-        expected.append((name, date, price, fast, slow, 100 * gain / (gain + loss) if changes >= 14 and gain + loss else None))
+        strength = 100 * gain / (gain + loss) if changes >= 14 and gain + loss else None
+        expected.append((name, date, price, fast, slow, strength))
         changes, before = changes + 1, price
     assert_same_rows(named_queries()["price_indicators"](spark, any_dir), expected)
