@@ -64,34 +64,40 @@ def _directories(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, Lookup
     """Each directory's depth, and its entries that name a final `bucket`, until every row is covered."""
     for top in range(0, HASH_BITS, DIRECTORY_BITS):
         bottom = top + DIRECTORY_BITS
-        cells, measured = materialize_measured(
-            _split(sizes, top, bottom, max_bytes), deepest=F.max("bucket.id"), unplaced=F.count_if(F.isnull("bucket"))
+        is_final, is_unfinished = ~F.col("splits"), F.col("splits") & (F.col("id") >= 1 << bottom)
+        buckets, measured = materialize_measured(
+            _split(sizes, top, bottom, max_bytes),
+            deepest=F.max(F.when(is_final, F.col("id"))),
+            unfinished=F.count_if(is_unfinished),
         )
         if measured["deepest"]:
             depth = measured["deepest"].bit_length() - 1
-            entries = cells.filter("bucket IS NOT NULL").withColumn("entry", F.shiftright("entry", bottom - depth))
-            yield depth, Lookup(entries.distinct(), ["entry"])
-        if not measured["unplaced"]:
+            width = F.call_function("shiftleft", F.lit(1).cast("long"), depth + 1 - F.length(F.bin("id")))
+            entry = F.explode(F.sequence(F.col("id") * width, (F.col("id") + 1) * width - 1)).alias("entry")
+            directory = buckets.filter(is_final).select(entry, F.struct("id", "bytes").alias("bucket"))
+            yield depth, Lookup(directory, ["entry"])
+        if not measured["unfinished"]:
             return
-        unplaced = Lookup(cells.filter("bucket IS NULL").select("entry"), ["entry"])
-        sizes = materialize(unplaced.join(sizes.withColumn("entry", _bucket_at(bottom)), "left_semi").drop("entry"))
+        unfinished = Lookup(buckets.filter(is_unfinished).select(F.col("id").alias("entry")), ["entry"])
+        sizes = materialize(unfinished.join(sizes.withColumn("entry", _bucket_at(bottom)), "left_semi").drop("entry"))
 
 
 def _split(sizes: DataFrame, top: int, bottom: int, max_bytes: int) -> DataFrame:
-    """For each `entry` of depth `bottom`: the shallowest `bucket` above it that need not or cannot split, if any."""
-    cells = sizes.groupBy(_bucket_at(bottom).alias("entry")).agg(
-        F.sum("n_bytes").alias("bytes"), F.min("hash").alias("least"), F.max("hash").alias("most")
-    )
-    ancestors = F.array(*(F.shiftright("entry", bits) for bits in range(bottom - top + 1)))
-    same_bucket = Window.partitionBy("id")
-    buckets = cells.withColumn("id", F.explode(ancestors)).select(
-        "entry",
-        "id",
-        F.sum("bytes").over(same_bucket).alias("bytes"),
-        (F.min("least").over(same_bucket) == F.max("most").over(same_bucket)).alias("is_one_hash"),
-    )
-    is_final = (F.col("bytes") <= max_bytes) | F.col("is_one_hash")
-    return buckets.groupBy("entry").agg(F.min(F.when(is_final, F.struct("id", "bytes"))).alias("bucket"))
+    """Each bucket that splitting reaches between two depths: its `id`, its `bytes` and whether it `splits` in turn."""
+    totals = {"bytes": F.sum("bytes"), "least": F.min("least"), "most": F.max("most")}
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    rows = sizes.selectExpr("hash", "n_bytes AS bytes", "hash AS least", "hash AS most")
+    cells = rows.groupBy(_bucket_at(bottom).alias("cell")).agg(*named_totals)
+    ancestors = F.array(*(F.shiftright("cell", bits) for bits in range(bottom - top + 1)))
+    buckets = cells.withColumn("id", F.explode(ancestors)).groupBy("id").agg(*named_totals)
+
+    def splits(size: Column, least_hash: Column, greatest_hash: Column) -> Column:
+        return (size > max_bytes) & (least_hash < greatest_hash)
+
+    siblings = Window.partitionBy(F.shiftright("id", 1))
+    is_reached = (F.col("id") == 1) | splits(*(total.over(siblings) for total in totals.values()))
+    judged = buckets.select("id", "bytes", splits(*map(F.col, totals)).alias("splits"), is_reached.alias("is_reached"))
+    return judged.filter("is_reached").drop("is_reached")
 
 
 def _bucket_at(depth: int) -> Column:
