@@ -45,16 +45,21 @@ class Lookup:
     def __len__(self) -> int:
         return self._measured["rows"]
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """`rows` joined with the lookup's other columns. `how` is `inner`, `left`, `left_semi` or `left_anti`."""
+    def join(self, rows: DataFrame, how: str = "inner", may_be_hot: bool = True) -> DataFrame:
+        """`rows` joined with the lookup's other columns. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+        Looking for hot keys takes a pass over the rows. A caller who knows that there are none can save it.
+        """
         if how in ("inner", "left_semi"):
             rows = self._within_time_span(rows)
         entries = self.entries.withColumnsRenamed({key: f"_lookup_{key}" for key in self.keys})
         condition = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in self.keys]
         if self._is_small():
             joined = rows.join(F.broadcast(entries), condition, how)
-        else:
+        elif may_be_hot:
             joined = self._salted_join(rows, entries, condition, how)
+        else:
+            joined = rows.join(entries, condition, how)
         return joined.drop(*(f"_lookup_{key}" for key in self.keys))
 
     def find_in(self, rows: DataFrame) -> DataFrame:
