@@ -19,8 +19,10 @@ def frequent_values(rows: DataFrame, keys: Sequence[str], column: str, min_share
     """Per key, the values of a column whose estimated `count` is at least `min_share` of its non-null `total`."""
     sketch = F.expr(f"approx_top_k({column}, {RESOLUTION}, {4 * RESOLUTION})")
     lanes = _in_lanes(rows.filter(F.isnotnull(column)), keys).agg(sketch.alias("top"), F.count("*").alias("size"))
+    # Values too rare to matter at this resolution stay behind, which for nearly unique values is all of them.
+    frequent = F.filter("top", lambda value: value["count"] * RESOLUTION >= F.col("size"))
     # A lane's size travels along as the count of null, and so adds up to the greatest count of all.
-    with_size = F.array_append("top", F.struct(F.lit(None).alias("item"), F.col("size").alias("count")))
+    with_size = F.array_append(frequent, F.struct(F.lit(None).alias("item"), F.col("size").alias("count")))
     return (
         lanes.select(*keys, F.inline(with_size).alias(column, "count"))
         .groupBy(*keys, column)
