@@ -10,6 +10,7 @@ The ledger holds positions, never the secrets themselves.
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -50,8 +51,9 @@ class Rule:
 
 
 # Values assigned to a telling name, cloud access-key ids, and long hexadecimal strings.
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("assign", ASSIGNMENT, group=2, min_length=12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -60,8 +62,8 @@ FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?"),
     Rule("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     Rule("prefixed_token", r"\b(?:gh[oprsu]_[A-Za-z0-9]{36,}|xox[abprs]-[\w-]{10,}|[rs]k_live_\w{16,}|AIza[\w-]{35})"),
-    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", 1, 4),
-    Rule("bearer", r"\bBearer\x20+([\w+/.~-]{20,}=*)", 1),
+    Rule("url_password", r"://[^\s/:@]+:([^\s/@]+)@", group=1, min_length=4),
+    Rule("bearer", r"\bBearer\x20+([\w+/.~-]{20,}=*)", group=1),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
@@ -80,7 +82,7 @@ def scan_for_secrets(
 
     Every row is returned, repeated ones and those with null paths too. An empty text has no spans, and an empty table
     adds nothing to the ledger. Texts of any length are read whole. A scan that was broken off or ran twice at the same
-    time does no harm: each ledger row is complete in itself, and repeated findings count once.
+    time does no harm: it writes a folder of its own, each row is complete, and repeated findings count once.
     """
     spark, wanted = versions.sparkSession, [rule.version for rule in rules]
     text = text_of(text_column)
@@ -93,8 +95,9 @@ def scan_for_secrets(
     paths = materialize(addressed.drop("text"))
     unseen = _unseen_pairs(paths, read_ledger(spark, ledger_path), wanted)
     if len(unseen):
-        scanned = map_pieces(unseen.join(addressed.drop("path")), partial(_scan, rules=rules), LEDGER_SCHEMA)
-        scanned.write.mode("append").parquet(ledger_path)
+        # The path is part of the key, so even a blob that is everywhere is not hot.
+        due = unseen.join(addressed.drop("path"), may_be_hot=False)
+        map_pieces(due, partial(_scan, rules=rules), LEDGER_SCHEMA).write.parquet(f"{ledger_path}/{uuid.uuid4().hex}")
     found = _findings(read_ledger(spark, ledger_path), rules).join(paths, "left")
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
     return found.select("path.*", F.lower(F.hex("blob")).alias("blob"), spans.alias("spans"))
@@ -104,7 +107,7 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """One row per scan of a `blob`: the versions of the `rules` that ran and their `findings`."""
     if not Files(spark, ledger_path).exists(ledger_path):
         return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{LEDGER_SCHEMA}>>")))
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path, recursiveFileLookup=True)
 
 
 def _unseen_pairs(paths: DataFrame, ledger: DataFrame, wanted: list[str]) -> Lookup:
@@ -131,7 +134,8 @@ def _scan(batch: pa.RecordBatch, rules: Sequence[Rule]) -> tuple:
 
 def _findings(ledger: DataFrame, rules: Sequence[Rule]) -> Lookup:
     """The ordered `spans` of the given rules, for each blob that has any."""
-    versions, kinds = (F.lit([getattr(rule, name) for rule in rules]).cast("array<string>") for name in ("version", "kind"))
+    versions = F.lit([rule.version for rule in rules]).cast("array<string>")
+    kinds = F.lit([rule.kind for rule in rules]).cast("array<string>")
     found = ledger.select("blob", F.inline("findings")).withColumn("place", F.array_position(versions, F.col("rule")))
     ordered = F.array_sort(F.collect_set(F.struct("start", F.col("place").cast("int").alias("place"), "end")))
     spans = F.transform(ordered, lambda span: F.struct(F.element_at(kinds, span["place"]), span["start"], span["end"]))
