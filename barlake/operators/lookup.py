@@ -5,7 +5,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DateType, StringType, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    DateType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from barlake.operators.sketches import frequent_values
 from barlake.workspace import materialize, materialize_measured
@@ -120,14 +129,19 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """The uncompressed size of a row of plain values and arrays of numbers."""
-    size = F.lit(8 * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, ArrayType):
-            size += 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return size
+    """The uncompressed size of a row of plain values, arrays and structs."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(8).cast("long"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, ArrayType):
+        held = F.aggregate(value, F.lit(0).cast("long"), lambda size, one: size + _value_bytes(one, kind.elementType))
+        return 16 + F.coalesce(held, F.lit(0))
+    return 8
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
