@@ -29,10 +29,10 @@ from barlake.llm.batches import (
     pieces,
     text_of,
 )
+from barlake.llm.id_sets import IdSet
 from barlake.llm.inverted_index import BlockMaxIndex, Bm25, Postings
 from barlake.llm.recompression import window_names
 from barlake.llm.words import Words, split_terms
-from barlake.operators.lookup import Lookup
 from barlake.workspace import materialize, materialize_measured
 
 # A term of an item counts as copied if it lies in this many consecutive terms that the passage has too.
@@ -101,9 +101,9 @@ def find_leaks(
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows, with all their columns, whose id is not among the `leaks` that `find_leaks` returned."""
-    leaking = Lookup(leaks.select(column(id_column).alias("id")).distinct(), ["id"])
+    leaking = IdSet(leaks.select(column(id_column).alias("id")))
     rows = documents.select(column(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    return leaking.join(rows, "left_anti").select("row.*")
+    return leaking.drop(rows).select("row.*")
 
 
 def _index_blocks(items: DataFrame, min_score: float, min_overlap: float, block_terms: int) -> Iterator["_ItemIndex"]:

@@ -24,6 +24,7 @@ from barlake.llm.arrays import owners_of, ranges, runs, slices_within
 from barlake.llm.batches import column, id_and_text, lists, map_groups, map_pieces, numbers
 from barlake.llm.components import smallest_reachable
 from barlake.llm.hyperminhash import BUCKETS, Banding, estimate_jaccard, may_reach, shingle_sets, sketch
+from barlake.llm.id_sets import IdSet
 from barlake.operators.lookup import Lookup
 from barlake.workspace import materialize
 
@@ -60,11 +61,12 @@ def near_duplicate_groups(
     banded = materialize(map_pieces(texts, comparer.band, "id long, size long, digest binary, buckets array<long>"))
     linkable = banded.filter("size > 0 AND id IS NOT NULL")
     alike = (F.first(name).alias(name) for name in ("size", "buckets"))
-    distinct = materialize(linkable.groupBy("digest").agg(F.min("id").alias("id"), *alike))
-    copies = linkable.join(distinct.selectExpr("digest", "id AS other"), "digest").select("id", "other")
+    distinct = materialize(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("rows"), *alike))
+    originals = Lookup(distinct.filter("rows > 1").selectExpr("digest", "id AS other"), ["digest"])
+    copies = originals.join(linkable.select("id", "digest")).drop("digest")
 
     members = _shared_buckets(distinct, block_documents)
-    suspect_texts = texts.join(members.select("id").distinct(), "id", "left_semi")
+    suspect_texts = IdSet(members).keep(texts)
     suspects = materialize(map_pieces(suspect_texts, comparer.sketch, "id long, size long, sketch binary, text string"))
     followed = materialize(comparer.confirm(_leader_tiles(members), suspects))
     remaining = comparer.confirm(comparer.screen(_bucket_tiles(members, followed), suspects), suspects)
@@ -92,13 +94,13 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(id_and_text(documents, id_column, text_column), shingle_words, threshold, "id")
     verdicts = groups.filter("id IS NOT NULL").groupBy("id", "kept").count()
-    exceptions = Lookup(verdicts.filter("NOT kept OR count > 1").drop("count"), ["id"])
-    repeated = Lookup(exceptions.entries.filter("kept"), ["id"])
+    exceptions = materialize(verdicts.filter("NOT kept OR count > 1"))
+    repeated = IdSet(exceptions.filter("kept"))
     rows = documents.select(column(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    kept = exceptions.join(rows, "left_anti")
+    kept = IdSet(exceptions).drop(rows)
     if len(repeated):
         least = F.min_by("row", F.coalesce(F.col("row")[text_column], F.lit("")))
-        kept = kept.union(repeated.join(rows, "left_semi").groupBy("id").agg(least))
+        kept = kept.union(repeated.keep(rows).groupBy("id").agg(least))
     return kept.select("row.*")
 
 
