@@ -77,11 +77,11 @@ def extract_main_text(
     layouts = nodes.groupBy(nodes.drop("pages", *SIZES).columns).agg(*means)
     layouts = layouts.join(style_tree, "node").withColumnRenamed("layout", "group")
     prune = partial(_prune_layouts, min_importance=min_importance)
-    verdicts = Lookup(map_groups(layouts, prune, "layout long, kept array<boolean>", order=["number"]), ["layout"])
+    decisions = Lookup(map_groups(layouts, prune, "layout long, kept array<boolean>", order=["number"]), ["layout"])
 
     schema = "id long, url string, layout long, blocks array<struct<number: int, text: string, link_chars: int>>"
     kept_blocks = F.filter("blocks", lambda block: F.get("kept", block["number"]))
-    judged = verdicts.join(map_pieces(rows, _list_blocks, schema), "left")
+    judged = decisions.join(map_pieces(rows, _list_blocks, schema), "left")
     return judged.select("id", "url", F.array_join(kept_blocks["text"], " ")).toDF(id_column, url_column, "text")
 
 
