@@ -82,11 +82,11 @@ def _attach(texts: DataFrame, stretches: DataFrame, how: str) -> DataFrame:
 def _repeated_windows(named: DataFrame) -> DataFrame:
     """The stretches (`id`, `version`, `start`, `windows`) whose windows all occur under a smaller id."""
     heats = named.withColumn("group", F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("heats"))))
-    schema = "id long, version long, start int, windows int, anchor long, name long, lost boolean"
+    schema = "id long, version long, anchor long, name long, lost boolean, start array<int>, windows array<int>"
     # Losers need no final. Their own id keeps those of a hot passage apart.
     final = Window.partitionBy("anchor", "name", F.when(F.col("lost"), F.col("id")))
     judged = map_groups(heats, _run_heats, schema).withColumn("first_id", F.min("id").over(final))
-    return judged.filter("lost OR id > first_id").select("id", "version", "start", "windows")
+    return judged.filter("lost OR id > first_id").select("id", "version", F.inline(F.arrays_zip("start", "windows")))
 
 
 def _find_stretches(batch: pa.RecordBatch, window: int) -> tuple:
@@ -114,20 +114,27 @@ def _name_windows(batch: pa.RecordBatch, window: int) -> tuple:
 
 
 def _run_heats(batch: pa.RecordBatch) -> tuple:
-    """The windows that lost, joined into stretches, and those that won one of several heats."""
-    ids, versions, anchors, heats, starts = numbers(batch, "id", "version", "anchor", "heats", "start")
+    """Per heat and text: one row with the stretches that lost, and one for each window that won one of several heats.
+
+    A winner's row lists all its places in the text, of which a periodic text has many.
+    """
+    heat, ids, versions, anchors, heats, starts = numbers(batch, "group", "id", "version", "anchor", "heats", "start")
     names, offsets = flat(batch["names"])
     row = owners_of(np.diff(offsets))
-    order = np.lexsort((names, anchors[row]))
-    contests, entrants = runs(anchors[row[order]], names[order])
+    order = np.lexsort((names, heat[row]))
+    contests, entrants = runs(heat[row[order]], names[order])
     lost = np.empty(len(names), bool)
     lost[order] = ids[row[order]] > np.repeat(np.minimum.reduceat(ids[row[order]], contests), entrants)
 
-    first, lengths = runs(row, lost, np.where(lost, 0, names))
+    names = np.where(lost, 0, names)
+    first, lengths = runs(row, lost, names)
     reported = lost[first] | (heats[row[first]] > 1)
-    first, lengths = first[reported], lengths[reported]
-    row = row[first]
-    return ids[row], versions[row], starts[row] + first - offsets[row], lengths, anchors[row], names[first], lost[first]
+    first, lengths, row = first[reported], lengths[reported], row[first[reported]]
+    keys = (ids[row], versions[row], anchors[row], names[first], lost[first])
+    order = np.lexsort(keys)
+    heads, sizes = runs(*(key[order] for key in keys))
+    places = (lists(values[order], offsets_of(sizes)) for values in (starts[row] + first - offsets[row], lengths))
+    return *(key[order[heads]] for key in keys), *places
 
 
 def _cut(batch: pa.RecordBatch, window: int) -> tuple:
