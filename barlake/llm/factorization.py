@@ -12,7 +12,7 @@ import numpy as np
 from barlake.llm.arrays import offsets_of, owners_of, ranges, reduce_lists
 
 # AdaGrad's step sizes. Interactions learn more slowly, so that they explain only what single features cannot.
-WEIGHT_STEP, FACTOR_STEP = 8.0, 0.2
+BIAS_STEP, WEIGHT_STEP, FACTOR_STEP = 1.0, 8.0, 0.2
 # The sum of squared slopes that every parameter starts with. It keeps a rare feature's first step small.
 INITIAL_SQUARES = 1.0
 # Penalties on the squares of a feature's parameters, for each row that has the feature.
@@ -30,6 +30,13 @@ class SparseRows:
     values: np.ndarray
     offsets: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["SparseRows"]) -> "SparseRows":
+        nothing = cls(np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(1, np.int64))
+        columns = zip(*((part.features, part.values, np.diff(part.offsets)) for part in (nothing, *parts)))
+        features, values, counts = map(np.concatenate, columns)
+        return cls(features, values, offsets_of(counts))
+
     def take(self, rows: np.ndarray) -> "SparseRows":
         counts = self.offsets[rows + 1] - self.offsets[rows]
         entries = ranges(self.offsets[rows], counts)
@@ -48,14 +55,15 @@ class FactorizationMachine:
 
         A step touches only the features of its rows, and features that no row has keep parameters of 0.
         """
-        chance, seen = np.random.default_rng(0), np.flatnonzero(np.bincount(rows.features))
+        chance, seen = np.random.default_rng(0), np.zeros(features, bool)
+        seen[rows.features] = True
         machine = cls(np.zeros(1), np.zeros(features), np.zeros((features, rank), np.float32))
-        machine.factors[seen] = chance.normal(0, 0.01, (len(seen), rank))
+        machine.factors[seen] = chance.normal(0, 0.01, (seen.sum(), rank))
         squares = [np.full_like(values, INITIAL_SQUARES) for values in vars(machine).values()]
         for _ in range(max(MIN_STEPS, EPOCHS * len(labels) // BATCH_ROWS) if len(labels) else 0):
             batch = chance.integers(len(labels), size=BATCH_ROWS)
             touched, *slopes = machine.gradients(rows.take(batch), labels[batch])
-            steps = ((slice(None), WEIGHT_STEP), (touched, WEIGHT_STEP), (touched, FACTOR_STEP))
+            steps = ((slice(None), BIAS_STEP), (touched, WEIGHT_STEP), (touched, FACTOR_STEP))
             for values, square, slope, (where, step) in zip(vars(machine).values(), squares, slopes, steps):
                 square[where] = total = square[where] + slope**2
                 values[where] -= step * slope / np.sqrt(total)

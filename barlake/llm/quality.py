@@ -26,6 +26,8 @@ METADATA_FEATURES = 1 << 10
 # A statistic this many deviations from its mean, or more, has the value 1. Were values larger, the product of two
 # extremes that training never saw together could outweigh what each of them says alone.
 MAX_DEVIATIONS = 5
+# Added to every deviation, so that a statistic that hardly varies in training is not blown up.
+MIN_DEVIATION = 0.02
 
 # The kinds of bytes whose shares of a text are statistics.
 SENTENCE_MARKS = b".,;:'\"()-"
@@ -102,11 +104,12 @@ def fit_quality(
     )
     described, measured = materialize_measured(described, entries=F.sum(F.size("features")))
     fitting = described.filter(F.pmod("lot", F.lit(measured["entries"] or 1)) < max_entries)
-    table = fitting.toArrow().sort_by([("lot", "ascending"), ("label", "ascending")])
-    description = [table[name].combine_chunks() for name in ("features", "values", "statistics")]
-    statistics = flat(description[-1])[0].reshape(-1, STATISTICS) if len(table) else np.zeros((1, STATISTICS))
-    means, deviations = statistics.mean(axis=0), statistics.std(axis=0) + 0.02
-    rows = _assemble(*description, means, deviations)
+    table = fitting.orderBy("lot", "label").toArrow()
+    statistics = flat(table["statistics"].combine_chunks())[0] if len(table) else np.zeros(STATISTICS)
+    statistics = statistics.reshape(-1, STATISTICS)
+    means, deviations = statistics.mean(axis=0), statistics.std(axis=0) + MIN_DEVIATION
+    parts = pieces(table.drop_columns(["lot", "label"]).to_batches())
+    rows = SparseRows.joined([_assemble(*part.columns, means, deviations) for part in parts])
     machine = FactorizationMachine.fit(rows, table["label"].to_numpy(), FEATURES, rank)
     return QualityModel(machine, tuple(metadata), means, deviations)
 
@@ -152,7 +155,7 @@ def _describe(batch: pa.RecordBatch) -> tuple[pa.Array, pa.Array, pa.Array]:
     }
 
     first, counts = runs(entries >> (40 - WORD_BITS))
-    offsets, values = np.searchsorted(entries[first], bounds), 1 + np.log(counts, dtype=np.float32)
+    offsets, values = np.searchsorted(entries[first], bounds), np.sqrt(counts, dtype=np.float32)
     values /= np.repeat(np.sqrt(reduce_lists(np.add, values**2, offsets)), np.diff(offsets))
     hashed_words = SparseRows((entries[first] >> (40 - WORD_BITS)) % WORD_FEATURES, values, offsets)
     metadata = flat(batch["metadata"])[0].reshape(len(batch), -1)
