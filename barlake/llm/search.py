@@ -21,6 +21,8 @@ from barlake.llm.words import Words, split_terms
 from barlake.workspace import materialize, materialize_measured
 
 SHARD_TERMS = 1_500_000
+# Thresholds rise with every shard that a task has seen, so longer tasks prune better, but they cost more to redo.
+SHARDS_PER_TASK = 3
 # Queries reach the tasks in blocks of about this many terms and results, of 24 bytes each.
 QUERY_BLOCK_ENTRIES = 1_000_000
 # Scores are ranked after rounding, so that equal texts tie in whatever order their shards added up the terms.
@@ -60,12 +62,14 @@ def top_matches(
     if k < 1:
         raise ValueError("k must be at least 1")
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, terms: total + terms)
-    index, totals = materialize_measured(index, documents=F.sum(F.size("ids")), terms=F.sum(length))
+    index, totals = materialize_measured(
+        index, shards=F.count("*"), documents=F.sum(F.size("ids")), terms=F.sum(length)
+    )
     bm25 = Bm25(totals["documents"] or 0, totals["terms"] or 0)
     terms, blocks = _query_terms(index, id_and_text(queries, id_column, text_column), k, block_entries)
 
-    # Fewer and longer tasks prune better, because thresholds rise with every shard that a task has seen.
-    shards = index.coalesce(2 * index.sparkSession.sparkContext.defaultParallelism)
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    shards = index.coalesce(max(totals["shards"] // SHARDS_PER_TASK, cores))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     results = []
     for block in range(blocks):
