@@ -22,6 +22,7 @@ EMPTY = 0
 MISS_CHANCE = 1e-5
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 MARGIN = 5
+WORDS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,28 @@ class ShingleSets:
         return self.hashes[self.offsets[text] : self.offsets[text + 1]]
 
 
+class SharedShingles:
+    """Exact intersection sizes of full sets within groups. Each shingle that a group has twice is one bit of a row."""
+
+    def __init__(self, sets: ShingleSets, groups: np.ndarray):
+        rows = owners_of(sets.sizes)
+        in_group = groups[rows] << 32 | np.unique(sets.hashes, return_inverse=True)[1]
+        shingles, number, holders = np.unique(in_group, return_inverse=True, return_counts=True)
+        shared_before = offsets_of(holders > 1)
+        group_starts, group_sizes = runs(shingles >> 32)
+        bit_of = shared_before[:-1] - np.repeat(shared_before[group_starts], group_sizes)
+        is_shared = holders[number] > 1
+        rows, bits = rows[is_shared], bit_of[number[is_shared]]
+        self._words = np.zeros((len(groups), bits.max(initial=0) // 64 + 1), np.uint64)
+        np.add.at(self._words.ravel(), rows * self._words.shape[1] + bits // 64, 1 << (bits % 64).astype(np.uint64))
+
+    def count(self, pairs: np.ndarray) -> np.ndarray:
+        """For pairs of rows of one group, the number of shingles that both have."""
+        portions = np.array_split(pairs, len(pairs) * self._words.shape[1] // WORDS_AT_ONCE + 1)
+        common = (self._words[some[:, 0]] & self._words[some[:, 1]] for some in portions)
+        return np.concatenate([np.bitwise_count(words).sum(axis=1, dtype=np.int64) for words in common])
+
+
 def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
     """Each text's runs of `width` words, with A-Z in lower case. Fewer words make one shingle, and none make none."""
     words = split_words(pc.ascii_lower(texts))

@@ -4,7 +4,8 @@
 2. Sketches that agree in a band of registers share a bucket. Only such *suspects* are read again.
 3. Each suspect is compared with its *leader*, the most central document in any of its buckets. That joins nearly all
    of a group of near copies in linear work, however large it is.
-4. Buckets that still hold several groups are searched exhaustively, but only across groups.
+4. Buckets that still hold several groups are searched exhaustively, but only across groups. This is the one step that
+   is not linear: a near miss of a large group has to be tried against all its members.
 5. The confirmed links are closed into connected components.
 
 Comparisons happen in *tiles* of bounded size, so a hot bucket is spread over many tasks, and a tile returns only a
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from barlake.llm.arrays import owners_of, ranges, runs, slices_within
 from barlake.llm.batches import column, id_and_text, lists, map_groups, map_pieces, numbers
 from barlake.llm.components import smallest_reachable
-from barlake.llm.hyperminhash import BUCKETS, Banding, estimate_jaccard, may_reach, shingle_sets, sketch
+from barlake.llm.hyperminhash import BUCKETS, Banding, SharedShingles, estimate_jaccard, may_reach, shingle_sets, sketch
 from barlake.llm.id_sets import IdSet
 from barlake.operators.lookup import Lookup
 from barlake.workspace import materialize
@@ -35,6 +36,7 @@ PAIRS_AT_ONCE = 20_000
 
 # A tile's rows have a `side`: two different blocks are compared with each other, a single block with itself.
 ONLY_BLOCK, FIRST_BLOCK, SECOND_BLOCK = 0, 1, 2
+# The `band` of a tile that does not stand for one bucket.
 ANY_BAND = -1
 
 
@@ -69,7 +71,7 @@ def near_duplicate_groups(
     suspect_texts = IdSet(members).keep(texts)
     suspects = materialize(map_pieces(suspect_texts, comparer.sketch, "id long, size long, sketch binary, text string"))
     followed = materialize(comparer.confirm(_leader_tiles(members), suspects))
-    remaining = comparer.confirm(comparer.screen(_bucket_tiles(members, followed), suspects), suspects)
+    remaining = comparer.confirm(comparer.screen(_remaining_tiles(members, followed), suspects), suspects)
 
     components = smallest_reachable(copies.union(followed).union(remaining))
     component = F.coalesce("component_id", "id")
@@ -93,8 +95,8 @@ def drop_near_duplicates(
     Of rows that share an id, the one with the least text stays. Rows without an id all stay.
     """
     groups = near_duplicate_groups(id_and_text(documents, id_column, text_column), shingle_words, threshold, "id")
-    verdicts = groups.filter("id IS NOT NULL").groupBy("id", "kept").count()
-    exceptions = materialize(verdicts.filter("NOT kept OR count > 1"))
+    decisions = groups.filter("id IS NOT NULL").groupBy("id", "kept").count()
+    exceptions = materialize(decisions.filter("NOT kept OR count > 1"))
     repeated = IdSet(exceptions.filter("kept"))
     rows = documents.select(column(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
     kept = IdSet(exceptions).drop(rows)
@@ -134,32 +136,38 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both belong to the bucket's largest group."""
+def _remaining_tiles(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Tiles in which any two members of a bucket meet, unless both belong to its largest group, the *host*."""
     label = F.coalesce("other", "id").alias("label")
     labelled = materialize(members.join(links, "id", "left").select("bucket", "band", "id", "load", label))
-    groups = labelled.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-    mixed = materialize(
-        groups.groupBy("bucket")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max_by("label", "load").alias("largest"),
-            F.ceil(F.max("load")).alias("inner_blocks"),
-            F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
-        )
-        .filter("groups > 1")
+    groups = labelled.groupBy("bucket", "label").count()
+    host = F.max_by("label", F.struct("count", "label")).alias("host")
+    buckets = materialize(groups.groupBy("bucket").agg(F.count("*").alias("groups"), host).filter("groups > 1"))
+    unsettled = materialize(labelled.join(buckets, "bucket").withColumn("follows", F.col("label") != F.col("host")))
+
+    seat = ("id", "label", "follows", "load")
+    # A near miss of a group is in many of its buckets. It meets the group once for all of them.
+    with_host = unsettled.select(F.col("host").alias("site"), F.lit(ANY_BAND).alias("band"), *seat).distinct()
+    among_guests = unsettled.filter("follows AND groups > 2").select("bucket", "band", *seat)
+    return _cut_into_tiles(materialize(with_host.union(among_guests)))
+
+
+def _cut_into_tiles(seats: DataFrame) -> DataFrame:
+    """At each site the guests' blocks meet the host's blocks or, where there is no host, each other."""
+    is_guest, guests, hosts = F.col("follows"), F.col("guest_blocks"), F.col("host_blocks")
+    sizes = seats.groupBy("site", "band").agg(
+        F.ceil(F.sum(F.when(is_guest, F.col("load")))).alias("guest_blocks"),
+        F.ceil(F.sum(F.when(~is_guest, F.col("load")))).alias("host_blocks"),
     )
-    # Blocks outside the largest group are numbered first. They meet every block; the inner ones meet only them.
-    is_outer, outer_blocks = F.col("label") != F.col("largest"), F.col("outer_blocks")
-    block = F.when(is_outer, _block("outer_blocks")).otherwise(outer_blocks + _block("inner_blocks"))
-    partners = F.when(is_outer, outer_blocks + F.col("inner_blocks")).otherwise(outer_blocks)
-    meetings = labelled.join(mixed, "bucket").withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    block = F.when(is_guest, _block("guest_blocks")).otherwise(guests + _block("host_blocks"))
+    partners = F.coalesce(F.when(is_guest, F.sequence(guests, guests + hosts - 1)), F.sequence(F.lit(0), guests - 1))
+    meetings = seats.join(materialize(sizes), ["site", "band"]).withColumn("partner", F.explode(partners))
     partner = F.col("partner")
     return meetings.select(
-        F.xxhash64("bucket", F.least(block, partner), F.greatest(block, partner)).alias("group"),
+        F.xxhash64("site", "band", F.least(block, partner), F.greatest(block, partner)).alias("group"),
         "band",
         F.when(block == partner, ONLY_BLOCK).when(block < partner, FIRST_BLOCK).otherwise(SECOND_BLOCK).alias("side"),
-        is_outer.alias("follows"),
+        "follows",
         "label",
         "id",
     )
@@ -174,7 +182,7 @@ class _Comparer:
 
     def __init__(self, shingle_words: int, threshold: float):
         self._shingle_words = shingle_words
-        self._threshold = Fraction(str(threshold))
+        self._threshold = Fraction(threshold).limit_denominator()
         self._banding = Banding(threshold)
 
     def band(self, batch: pa.RecordBatch) -> tuple:
@@ -217,16 +225,18 @@ class _Comparer:
                 row = parent[row]
             return row
 
+        shared = SharedShingles(sets, owners_of(runs(tile)[1]))
         for pairs in self._plausible_pairs(batch, sketch(sets), sets.sizes):
-            for one, other in pairs.tolist():
-                roots = root(one), root(other)
-                if roots[0] != roots[1] and self._are_similar(sets[one], sets[other]):
-                    parent[max(roots)] = min(roots)
+            common = shared.count(pairs)
+            union = sets.sizes[pairs].sum(axis=1) - common
+            for pair in pairs[common * self._threshold.denominator >= union * self._threshold.numerator].tolist():
+                first, second = sorted(map(root, pair))
+                parent[second] = first
         joined = [head for head in heads.tolist() if root(head) != head]
         return label[joined], label[[root(head) for head in joined]]
 
     def _plausible_pairs(self, batch: pa.RecordBatch, registers: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
-        """Pairs of row numbers worth verifying, likeliest first. A pair belongs to the first band that it shares."""
+        """Pairs of row numbers worth verifying. Of a pair's buckets, only that of its first shared band has it."""
         tile, band, side, label = numbers(batch, "group", "band", "side", "label")
         keys, rows = self._banding.keys(registers), np.arange(len(batch))
         starts, lengths = runs(tile)
@@ -239,9 +249,4 @@ class _Comparer:
             due = shared.any(axis=1) & ((band[one] == ANY_BAND) | (band[one] == shared.argmax(axis=1)))
             one, other = one[due], other[due]
             estimate, occupied = estimate_jaccard(registers[one], registers[other], sizes[one], sizes[other])
-            plausible = may_reach(float(self._threshold), estimate, occupied)
-            yield np.column_stack((one, other))[plausible][np.argsort(-estimate[plausible])]
-
-    def _are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        common = len(np.intersect1d(one, other, assume_unique=True))
-        return common * self._threshold.denominator >= (len(one) + len(other) - common) * self._threshold.numerator
+            yield np.column_stack((one, other))[may_reach(float(self._threshold), estimate, occupied)]
