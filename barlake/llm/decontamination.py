@@ -169,7 +169,7 @@ class _ItemIndex:
         asked = np.sort(owners_of(last - first) << 32 | term_lists[ranges(first, last - first)])
         asked = asked[runs(asked)[0]]
         thresholds = np.full(len(starts), self._min_score)
-        for hits in self._index.search(asked >> 32, asked & 0xFFFFFFFF, np.ones(len(asked)), thresholds):
+        for hits in self._index.search(asked >> 32, asked & 0xFFFFFFFF, thresholds):
             for part in slices_within(np.full(len(hits[0]), 3 * self._stride), TERMS_AT_ONCE):
                 yield [values[part] for values in hits]
 

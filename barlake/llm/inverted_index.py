@@ -24,6 +24,8 @@ from barlake.llm.words import Words
 BLOCK_DOCUMENTS = 16
 # So many of a shard's longest lists get block maxima and direct access. Skipping shorter ones would save nothing.
 SKIPPABLE_LISTS = 128
+# A tail's part of the threshold. Any share below 1 is safe, but near 1 every document is a pivot.
+TAIL_SHARE = 0.5
 POSTINGS_AT_ONCE = 1 << 20
 
 
@@ -71,7 +73,7 @@ class Postings:
 
 
 class BlockMaxIndex:
-    """Postings with a positive impact each. A document's score is the sum of query weight times impact."""
+    """Postings with an impact each, never negative. A document's score adds up its impacts in the query's lists."""
 
     def __init__(self, postings: Postings, impacts: np.ndarray):
         self._counts, self._documents, self._impacts = postings.counts, postings.documents, impacts
@@ -91,22 +93,22 @@ class BlockMaxIndex:
         self.postings_read = 0
 
     def search(
-        self, queries: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray
+        self, queries: np.ndarray, lists: np.ndarray, thresholds: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Query numbers, document numbers and scores of all matches that reach their query's positive threshold.
 
-        `queries`, `lists` and `weights` have one entry per distinct term of a query, in the order of the queries.
+        `queries` and `lists` have one entry per distinct term of a query, in the order of the queries.
         """
         bounds = np.searchsorted(queries, np.arange(len(thresholds) + 1))
         costs = reduce_lists(np.add, self._counts[lists], bounds) + self._width + SKIPPABLE_LISTS
         for part in slices_within(costs, POSTINGS_AT_ONCE):
             terms = slice(bounds[part.start], bounds[part.stop])
-            query, *match = self._matches(queries[terms] - part.start, lists[terms], weights[terms], thresholds[part])
+            query, *match = self._matches(queries[terms] - part.start, lists[terms], thresholds[part])
             yield query + part.start, *match
 
-    def _matches(self, queries: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray) -> tuple:
-        tail, leads = self._split_off_tails(queries, lists, weights, thresholds)
-        lead_scores = self._traverse(queries[leads], lists[leads], weights[leads], len(thresholds))
+    def _matches(self, queries: np.ndarray, lists: np.ndarray, thresholds: np.ndarray) -> tuple:
+        tail, leads = self._split_off_tails(queries, lists, thresholds)
+        lead_scores = self._traverse(queries[leads], lists[leads], len(thresholds))
 
         pivots = np.flatnonzero(lead_scores >= (thresholds - tail @ self._list_maxima)[:, None])
         (query, document), score = np.divmod(pivots, self._width), lead_scores.ravel()[pivots]
@@ -118,25 +120,23 @@ class BlockMaxIndex:
         reached = score >= thresholds[query]
         return query[reached], document[reached], score[reached]
 
-    def _split_off_tails(self, queries: np.ndarray, lists: np.ndarray, weights: np.ndarray, thresholds: np.ndarray):
-        """Each query's weights on its tail lists, and which terms lead.
-
-        A tail gets half the threshold. Any share below the whole is safe, but near it every document is a pivot.
-        """
+    def _split_off_tails(self, queries: np.ndarray, lists: np.ndarray, thresholds: np.ndarray) -> tuple:
+        """For each query a 1 per skippable list that is in its tail, and which terms lead."""
         skippable = np.flatnonzero(self._slots[lists] >= 0)
         cells = queries[skippable], self._slots[lists[skippable]]
         tail = np.zeros((len(thresholds), len(self._list_maxima)))
-        tail[cells] = weights[skippable]
-        tail[np.cumsum(tail * self._list_maxima, axis=1) > thresholds[:, None] / 2] = 0
+        tail[cells] = 1
+        tail[np.cumsum(tail * self._list_maxima, axis=1) > TAIL_SHARE * thresholds[:, None]] = 0
         leads = np.ones(len(lists), bool)
         leads[skippable] = tail[cells] == 0
         return tail, leads
 
-    def _traverse(self, queries: np.ndarray, lists: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    def _traverse(self, queries: np.ndarray, lists: np.ndarray, count: int) -> np.ndarray:
         lengths = self._counts[lists]
         entries = ranges(self._offsets[lists], lengths)
         self.postings_read += len(entries)
-        cells, scores = np.repeat(queries * self._width, lengths), np.repeat(weights, lengths)
+        cells = np.repeat(queries * self._width, lengths)
         cells += self._documents.take(entries)
-        scores *= self._impacts.take(entries)
-        return np.bincount(cells, scores, count * self._width).astype(float, copy=False).reshape(count, self._width)
+        scores = np.zeros((count, self._width))
+        np.add.at(scores.ravel(), cells, self._impacts.take(entries))
+        return scores

@@ -2,7 +2,9 @@
 
 Documents are indexed where they are read, in shards of bounded size, without a shuffle. Only the document frequencies
 are added up across shards, so every shard scores with global statistics and the shards' best results merge exactly.
-A task carries each query's k-th best score from shard to shard, where block-max WAND uses it to prune.
+
+Block-max WAND prunes with each query's k-th best score so far. A few *scout* tasks go first, so that all others start
+with a high threshold, and every task raises its thresholds from shard to shard.
 """
 
 from collections.abc import Iterator
@@ -21,13 +23,14 @@ from barlake.llm.words import Words, split_terms
 from barlake.workspace import materialize, materialize_measured
 
 SHARD_TERMS = 1_500_000
-# Thresholds rise with every shard that a task has seen, so longer tasks prune better, but they cost more to redo.
-SHARDS_PER_TASK = 3
+# One in so many partitions of the index is a scout.
+SCOUT_SPACING = 16
 # Queries reach the tasks in blocks of about this many terms and results, of 24 bytes each.
 QUERY_BLOCK_ENTRIES = 1_000_000
 # Scores are ranked after rounding, so that equal texts tie in whatever order their shards added up the terms.
 SCORE_DECIMALS = 6
 
+MATCH_SCHEMA = "query_id long, doc_id long, score double"
 SHARD_SCHEMA = (
     "ids array<long>, terms array<long>, counts array<int>, documents array<int>, frequencies array<int>, "
     "lengths array<int>"
@@ -62,23 +65,26 @@ def top_matches(
     if k < 1:
         raise ValueError("k must be at least 1")
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, terms: total + terms)
-    index, totals = materialize_measured(
-        index, shards=F.count("*"), documents=F.sum(F.size("ids")), terms=F.sum(length)
-    )
+    index, totals = materialize_measured(index, documents=F.sum(F.size("ids")), terms=F.sum(length))
     bm25 = Bm25(totals["documents"] or 0, totals["terms"] or 0)
     terms, blocks = _query_terms(index, id_and_text(queries, id_column, text_column), k, block_entries)
 
-    cores = index.sparkSession.sparkContext.defaultParallelism
-    shards = index.coalesce(max(totals["shards"] // SHARDS_PER_TASK, cores))
+    is_scout = F.spark_partition_id() % SCOUT_SPACING == 0
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "doc_id", "score")
+        return materialize(ranked.filter(F.col("rank") <= k))
+
     results = []
     for block in range(blocks):
         chosen = terms.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).toArrow().sort_by("id")
         ids, words, holders = numbers(chosen, "id", "term", "holders")
-        search = partial(_search_shards, ids=ids, terms=words, weights=bm25.idf(holders), bm25=bm25, k=k)
-        found = map_partitions(shards, search, "query_id long, doc_id long, score double")
-        ranked = found.select("query_id", F.row_number().over(order).alias("rank"), "doc_id", "score")
-        results.append(materialize(ranked.filter(F.col("rank") <= k)))
+        search = partial(_search_shards, ids=ids, terms=words, idf=bm25.idf(holders), bm25=bm25, k=k)
+        scouted = best_of(map_partitions(index.filter(is_scout), partial(search, to_beat={}), MATCH_SCHEMA))
+        to_beat = dict(scouted.filter(F.col("rank") == k).select("query_id", "score").collect())
+        others = map_partitions(index.filter(~is_scout), partial(search, to_beat=to_beat), MATCH_SCHEMA)
+        results.append(best_of(others.union(scouted.drop("rank"))))
     return reduce(DataFrame.union, results)
 
 
@@ -120,23 +126,30 @@ def _shard(ids: np.ndarray, lengths: np.ndarray, terms: np.ndarray) -> list:
 
 
 def _search_shards(
-    batches: Batches, ids: np.ndarray, terms: np.ndarray, weights: np.ndarray, bm25: Bm25, k: int
+    batches: Batches, ids: np.ndarray, terms: np.ndarray, idf: np.ndarray, bm25: Bm25, k: int, to_beat: dict
 ) -> Iterator[tuple]:
     first, sizes = runs(ids)
-    queries, thresholds = owners_of(sizes), np.full(len(first), np.finfo(float).tiny)
+    queries, kth_scores = owners_of(sizes), np.array([to_beat.get(query, 0.0) for query in ids[first].tolist()])
+    vocabulary, first_uses, term_numbers = np.unique(terms, return_index=True, return_inverse=True)
     best = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     for shard in pieces(batches, max_bytes=0):
         postings = Postings(*(shard[field.name].flatten().to_numpy() for field in fields(Postings)))
-        index, shard_ids = BlockMaxIndex(postings, bm25.saturation(postings)), shard["ids"].flatten().to_numpy()
-        present, term_lists = postings.find(terms)
+        known, their_lists = postings.find(vocabulary)
+        list_of, list_idf = np.full(len(vocabulary), -1), np.zeros(len(postings.terms))
+        list_of[known], list_idf[their_lists] = their_lists, idf[first_uses[known]]
+        index = BlockMaxIndex(postings, np.repeat(list_idf, postings.counts) * bm25.saturation(postings))
+        shard_ids = shard["ids"].flatten().to_numpy()
+        present = np.flatnonzero(list_of[term_numbers] >= 0)
+        term_lists = list_of[term_numbers[present]]
+        thresholds = np.maximum(kth_scores - 10.0**-SCORE_DECIMALS, np.finfo(float).tiny)
         found = [
             _best(query, shard_ids[document], score.round(SCORE_DECIMALS), k)
-            for query, document, score in index.search(queries[present], term_lists, weights[present], thresholds)
+            for query, document, score in index.search(queries[present], term_lists, thresholds)
         ]
         best = query, _, score = _best(*map(np.concatenate, zip(best, *found)), k)
         starts, counts = runs(query)
         last = starts[counts == k] + k - 1
-        thresholds[query[last]] = np.maximum(thresholds[query[last]], score[last] - 10.0**-SCORE_DECIMALS)
+        kth_scores[query[last]] = np.maximum(kth_scores[query[last]], score[last])
     yield ids[first[best[0]]], *best[1:]
 
 

@@ -71,9 +71,9 @@ def test_a_threshold_skips_postings_and_loses_no_match():
     texts, asked = [" ".join(prose(seed, 80, 2000)) for seed in range(2000)], " ".join(prose(-5000, 30, 2000))
     postings = Postings.of(split_terms(pa.array(texts)))
     bm25, (scores,) = Bm25(len(texts), 80 * len(texts)), np.array(all_scores(texts, [asked]))
-    index, threshold = BlockMaxIndex(postings, bm25.saturation(postings)), np.sort(scores)[-10] - 1e-9
+    impacts = np.repeat(bm25.idf(postings.counts), postings.counts) * bm25.saturation(postings)
+    index, threshold = BlockMaxIndex(postings, impacts), np.sort(scores)[-10] - 1e-9
     _, lists = postings.find(np.unique(split_terms(pa.array([asked])).hashes.view(np.int64)))
-    weights = bm25.idf(postings.counts[lists])
-    ((_, found, _),) = index.search(np.zeros_like(lists), lists, weights, np.array([threshold]))
+    ((_, found, _),) = index.search(np.zeros_like(lists), lists, np.array([threshold]))
     assert found.tolist() == np.flatnonzero(scores >= threshold).tolist()
     assert index.postings_read < postings.counts[lists].sum() / 3
