@@ -98,7 +98,7 @@ def fit_quality(
     examples = examples.groupBy("id", "label").agg(F.min("content").alias("content"))
 
     described = map_pieces(
-        examples.select(F.xxhash64("content").alias("lot"), "label", "content.*"),
+        examples.select(F.xxhash64(F.lit("lot"), "id").alias("lot"), "label", "content.*"),
         lambda batch: (batch["lot"], batch["label"], *_describe(batch)),
         "lot long, label double, features array<int>, values array<float>, statistics array<double>",
     )
