@@ -54,19 +54,27 @@ class Lookup:
     def __len__(self) -> int:
         return self._measured["rows"]
 
-    def join(self, rows: DataFrame, how: str = "inner", may_be_hot: bool = True) -> DataFrame:
+    def is_small(self) -> bool:
+        """Whether `join` broadcasts the lookup, and so leaves the other table where it is."""
+        return (self._measured["bytes"] or 0) <= _broadcast_limit(self.entries.sparkSession)
+
+    def join(
+        self, rows: DataFrame, how: str = "inner", may_be_hot: bool = True, same_keys: DataFrame | None = None
+    ) -> DataFrame:
         """`rows` joined with the lookup's other columns. `how` is `inner`, `left`, `left_semi` or `left_anti`.
 
-        Looking for hot keys takes a pass over the rows. A caller who knows that there are none can save it.
+        Looking for hot keys takes a pass over the rows. A caller can save it by knowing that there are none, or by
+        giving `same_keys`, a table that is cheaper to read and has each key as often as the rows do.
         """
         if how in ("inner", "left_semi"):
             rows = self._within_time_span(rows)
         entries = self.entries.withColumnsRenamed({key: f"_lookup_{key}" for key in self.keys})
         condition = [F.col(key).eqNullSafe(F.col(f"_lookup_{key}")) for key in self.keys]
-        if self._is_small():
+        if self.is_small():
             joined = rows.join(F.broadcast(entries), condition, how)
         elif may_be_hot:
-            joined = self._salted_join(rows, entries, condition, how)
+            hot_keys = F.broadcast(_hot_keys(rows if same_keys is None else same_keys, self.keys))
+            joined = self._salted_join(rows, entries, hot_keys, condition, how)
         else:
             joined = rows.join(entries, condition, how)
         return joined.drop(*(f"_lookup_{key}" for key in self.keys))
@@ -77,16 +85,13 @@ class Lookup:
         This is an aggregate over both tables, so a hot key is combined before the shuffle and needs no salt.
         """
         keys = rows.select(self.keys)
-        keys = self.join(keys, "left_semi") if self._is_small() else self._within_time_span(keys)
+        keys = self.join(keys, "left_semi") if self.is_small() else self._within_time_span(keys)
         both = self.entries.selectExpr("*", "true AS _is_entry", "false AS found").unionByName(
             keys.selectExpr("*", "true AS found"), allowMissingColumns=True
         )
         values = (F.max(name).alias(name) for name in both.columns if name not in self.keys)
         return both.groupBy(self.keys).agg(*values).filter("_is_entry").drop("_is_entry")
 
-    def _is_small(self) -> bool:
-        return (self._measured["bytes"] or 0) <= _broadcast_limit(self.entries.sparkSession)
-
     def _within_time_span(self, rows: DataFrame) -> DataFrame:
         """Rows outside the lookup's span of time cannot match. Saying so lets the scan skip their files."""
         for key, (_, from_number) in self._time_keys.items():
@@ -94,8 +99,9 @@ class Lookup:
             rows = rows.filter(F.col(key).between(first, last) | F.isnull(key))
         return rows
 
-    def _salted_join(self, rows: DataFrame, entries: DataFrame, condition: list[Column], how: str) -> DataFrame:
-        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
+    def _salted_join(
+        self, rows: DataFrame, entries: DataFrame, hot_keys: DataFrame, condition: list[Column], how: str
+    ) -> DataFrame:
         salts = F.coalesce("_salts", F.lit(1))
 
         def with_salt(side: DataFrame, keys: list[str], name: str, salt: Column) -> DataFrame:
