@@ -81,7 +81,10 @@ def extract_main_text(
 
     schema = "id long, url string, layout long, blocks array<struct<number: int, text: string, link_chars: int>>"
     kept_blocks = F.filter("blocks", lambda block: F.get("kept", block["number"]))
-    judged = decisions.join(map_pieces(rows, _list_blocks, schema), "left")
+    # The roots' counts show which layouts are hot, without parsing the pages once more.
+    each_page = F.explode(F.array_repeat("layout", F.col("pages").cast("int"))).alias("layout")
+    page_layouts = nodes.filter("number = 0").select(each_page)
+    judged = decisions.join(map_pieces(rows, _list_blocks, schema), "left", same_keys=page_layouts)
     return judged.select("id", "url", F.array_join(kept_blocks["text"], " ")).toDF(id_column, url_column, "text")
 
 

@@ -1,6 +1,8 @@
 import html
 import re
 
+from pyspark.sql import functions as F
+
 from barlake.llm import queries
 from barlake.llm.html_tree import parse
 from barlake.llm.site_style import extract_main_text
@@ -62,6 +64,20 @@ def test_a_line_is_template_only_on_the_host_that_repeats_it(spark):
     assert texts[9] == "Story number 9, at some length. Printed on paper"
 
 
+def test_pages_are_read_only_twice_even_if_the_layouts_are_too_many_to_broadcast(spark, without_broadcasts):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def fetch(page_id):
+        reads.add(1)
+        return f"<nav>Home</nav><article>Story number {page_id} in full.</article>"
+
+    pages = spark.range(60).select(F.col("id").alias("page_id"), F.lit("a.example").alias("url"))
+    texts = dict(tuples(extract_main_text(pages.withColumn("html", fetch("page_id"))), "page_id", "text"))
+    assert texts == {n: f"Story number {n} in full." for n in range(60)}
+    assert reads.value == 2 * 60
+
+
 def test_markup_is_read_as_a_browser_would():
     markup = (
         "<!DOCTYPE html><title>no</title><SCRIPT>a = '</p><p>no'</SCRIPT><!-- <p>no --><P title='a > b'>un<b>bro</b>ken"
