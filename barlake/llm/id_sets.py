@@ -8,24 +8,47 @@ from barlake.workspace import materialize, materialize_measured
 # Spark's bitmaps come in pages of this many bits.
 PAGE_BITS = 1 << 15
 BITS_PER_ID = 32
-# The sieve is broadcast, and never exceeds these 64 MiB. With more ids, more rows reach the exact test.
+# A sieve is broadcast, and never exceeds these 64 MiB. With more ids, it catches more rows by chance.
 MAX_PAGES = 1 << 14
 
 
-class IdSet:
-    """The values of the long column `id`, null being one.
+class Sieve:
+    """A bitmap in which each value of the long column `id`, null being one, sets a bit. `size` says about how many.
 
-    Each id sets one bit of a *sieve*. A row whose bit is clear is certainly not in the set, and is decided where it is
-    read. Only the other rows are joined with the ids themselves.
+    It divides rows where they are read, without a shuffle.
     """
 
+    def __init__(self, ids: DataFrame, size: int, max_pages: int = MAX_PAGES):
+        self._pages = min(size * BITS_PER_ID // PAGE_BITS + 1, max_pages)
+        page, bit = self._place()
+        self._bitmap = materialize(ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits")))
+
+    def caught(self, rows: DataFrame) -> DataFrame:
+        """All rows whose `id` is one of the sieve's, and a few others."""
+        return self._with_bit(rows, 1)
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not `caught`. Their `id` is certainly none of the sieve's."""
+        return self._with_bit(rows, 0)
+
+    def _with_bit(self, rows: DataFrame, value: int) -> DataFrame:
+        page, bit = self._place()
+        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+        paged = rows.join(F.broadcast(self._bitmap), page == F.col("_page"), "left")
+        return paged.filter(F.coalesce(F.bit_get(byte, bit % 8), F.lit(0)) == value).drop("_page", "_bits")
+
+    def _place(self) -> tuple[Column, Column]:
+        page = F.pmod(F.shiftright(F.xxhash64("id"), 32), F.lit(self._pages))
+        return page, F.pmod(F.xxhash64("id"), F.lit(PAGE_BITS)).cast("int")
+
+
+class IdSet:
+    """The values of the long column `id`, null being one. Only rows that their sieve catches are joined with them."""
+
     def __init__(self, ids: DataFrame, max_pages: int = MAX_PAGES):
-        self._members, measured = materialize_measured(ids.selectExpr("id AS _member").distinct(), ids=F.count("*"))
-        self._size = measured["ids"]
-        self._pages = min(self._size * BITS_PER_ID // PAGE_BITS + 1, max_pages)
-        page, bit = self._place("_member")
-        pages = self._members.groupBy(page.alias("_page"))
-        self._sieve = materialize(pages.agg(F.bitmap_construct_agg(bit).alias("_bits")))
+        members, measured = materialize_measured(ids.select("id").distinct(), ids=F.count("*"))
+        self._members, self._size = members.toDF("_member"), measured["ids"]
+        self._sieve = Sieve(members, self._size, max_pages)
 
     def __len__(self) -> int:
         return self._size
@@ -36,17 +59,7 @@ class IdSet:
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows whose `id` is not in the set."""
-        return self._sieved(rows, bit_value=0).union(self._tested(rows, "left_anti"))
+        return self._sieve.passed(rows).union(self._tested(rows, "left_anti"))
 
     def _tested(self, rows: DataFrame, how: str) -> DataFrame:
-        return self._sieved(rows, bit_value=1).join(self._members, F.col("id").eqNullSafe(F.col("_member")), how)
-
-    def _sieved(self, rows: DataFrame, bit_value: int) -> DataFrame:
-        page, bit = self._place("id")
-        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-        paged = rows.join(F.broadcast(self._sieve), page == F.col("_page"), "left")
-        return paged.filter(F.coalesce(F.bit_get(byte, bit % 8), F.lit(0)) == bit_value).drop("_page", "_bits")
-
-    def _place(self, name: str) -> tuple[Column, Column]:
-        page = F.pmod(F.shiftright(F.xxhash64(name), 32), F.lit(self._pages))
-        return page, F.pmod(F.xxhash64(name), F.lit(PAGE_BITS)).cast("int")
+        return self._sieve.caught(rows).join(self._members, F.col("id").eqNullSafe(F.col("_member")), how)
