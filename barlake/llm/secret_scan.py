@@ -5,7 +5,8 @@ Parquet table that says which rule versions have been run on which blob and wher
 pairs that the ledger lacks, and joins the ledger's findings back to all paths that hold each blob. So a file that is in
 a million snapshots is read once, and editing one rule reruns only that rule.
 
-The ledger holds positions, never the secrets themselves.
+Addresses are shuffled, but nearly all texts are scanned or skipped where they are read. The ledger holds positions,
+never the secrets themselves.
 """
 
 import hashlib
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import column, map_pieces, text_of
+from barlake.llm.id_sets import Sieve
 from barlake.operators.lookup import Lookup
 from barlake.sources.files import Files
-from barlake.workspace import materialize
+from barlake.workspace import materialize_measured
 
 LEDGER_SCHEMA = "blob binary, rules array<string>, findings array<struct<rule: string, start: long, end: long>>"
 SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
@@ -86,17 +88,15 @@ def scan_for_secrets(
     """
     spark, wanted = versions.sparkSession, [rule.version for rule in rules]
     text = text_of(text_column)
-    addressed = versions.select(
+    rows = versions.select(
         F.struct(*map(column, path_columns)).alias("path"),
-        F.xxhash64(*map(column, path_columns)).alias("path_hash"),
-        F.unhex(F.sha2(text, 256)).alias("blob"),
+        F.xxhash64(*map(column, path_columns), text).alias("id"),
         text.alias("text"),
     )
-    paths = materialize(addressed.drop("text"))
+    paths, measured = materialize_measured(_addressed(rows).drop("text"), rows=F.count("*"))
     unseen = _unseen_pairs(paths, read_ledger(spark, ledger_path), wanted)
     if len(unseen):
-        # The path is part of the key, so even a blob that is everywhere is not hot.
-        due = unseen.join(addressed.drop("path"), may_be_hot=False)
+        due = _due_texts(rows.drop("path"), unseen, paths, measured["rows"])
         map_pieces(due, partial(_scan, rules=rules), LEDGER_SCHEMA).write.parquet(f"{ledger_path}/{uuid.uuid4().hex}")
     found = _findings(read_ledger(spark, ledger_path), rules).join(paths, "left")
     spans = F.coalesce("spans", F.array().cast(SPANS_TYPE))
@@ -110,14 +110,40 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path, recursiveFileLookup=True)
 
 
+def _addressed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("blob", F.unhex(F.sha2("text", 256)))
+
+
 def _unseen_pairs(paths: DataFrame, ledger: DataFrame, wanted: list[str]) -> Lookup:
-    """Each blob that some rules have not seen, which ones are `due`, and the one path from which to fetch its text."""
+    """Each blob that some rules have not seen, which ones are `due`, and the `id` of one row that has its text."""
     flags = [f"seen_{number}" for number in range(len(wanted))]
     seen = ledger.select("blob", *(F.array_contains("rules", rule).alias(flag) for rule, flag in zip(wanted, flags)))
     due = F.array(*(~F.coalesce(F.bool_or(flag), F.lit(False)) for flag in flags)).cast("array<boolean>")
-    both = paths.select("blob", "path_hash").unionByName(seen, allowMissingColumns=True)
-    blobs = both.groupBy("blob").agg(F.min("path_hash").alias("path_hash"), due.alias("due"))
-    return Lookup(blobs.filter("path_hash IS NOT NULL AND array_contains(due, true)"), ["blob", "path_hash"])
+    both = paths.select("blob", "id").unionByName(seen, allowMissingColumns=True)
+    blobs = both.groupBy("blob").agg(F.min("id").alias("id"), due.alias("due"))
+    return Lookup(blobs.filter("id IS NOT NULL AND array_contains(due, true)"), ["blob", "id"])
+
+
+def _due_texts(rows: DataFrame, unseen: Lookup, paths: DataFrame, path_count: int) -> DataFrame:
+    """The `unseen` blobs with their `text`, taken from the `rows`, whose addresses are `paths`.
+
+    If they are too many to broadcast, two sieves keep most texts out of the join. The first discards rows that are not
+    wanted. The second passes only rows that are wanted with the *usual* rules: all for a new blob, say, or the one that
+    was edited. What both catch is joined.
+    """
+
+    def joined(texts: DataFrame) -> DataFrame:
+        # An id depends on the path, so even a blob that is everywhere is not hot.
+        return unseen.join(_addressed(texts), may_be_hot=False)
+
+    if unseen.is_small():
+        return joined(rows)
+    usual, usual_count = unseen.entries.groupBy("due").count().orderBy(F.desc("count"), "due").first()
+    unusual_paths = paths.join(unseen.entries.filter(F.col("due") == F.lit(usual)), unseen.keys, "left_anti")
+    unusual = Sieve(unusual_paths, path_count - usual_count)
+    candidates = Sieve(unseen.entries, len(unseen)).caught(rows)
+    settled = _addressed(unusual.passed(candidates)).withColumn("due", F.lit(usual))
+    return settled.unionByName(joined(unusual.caught(candidates)))
 
 
 def _scan(batch: pa.RecordBatch, rules: Sequence[Rule]) -> tuple:

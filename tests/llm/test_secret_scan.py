@@ -1,10 +1,12 @@
 import hashlib
 import re
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
-from barlake.llm import queries
+from barlake.llm import queries, secret_scan
 from barlake.llm.secret_scan import BASE_RULES, Rule, read_ledger, scan_for_secrets
+from tests.helpers import NO_ADAPTING, settings, work_of
 from tests.llm.corpus import documents, tuples, with_clashing_columns
 
 # All credentials in this file are made up.
@@ -51,6 +53,27 @@ def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(spark, tmp_p
     assert scan(history[:2], BASE_RULES) == ([("a", 1)], 12)
 
 
+def test_a_large_scan_runs_each_pair_once_and_shuffles_few_texts(spark, tmp_path, without_broadcasts):
+    ledger = str(tmp_path / "ledger")
+
+    def scan(files, rules):
+        """The rows with a secret, the pairs scanned so far, and the rows shuffled to fetch the texts."""
+        text = f"if(id % 3 = 0, '{HEX}', concat('file ', id, if(id % 3 = 1, ' {ACCESS}', '')))"
+        versions = spark.range(files).selectExpr("id AS doc_id", f"{text} AS text")
+        with patch.object(secret_scan, "map_pieces", wraps=secret_scan.map_pieces) as scanning:
+            found = scan_for_secrets(versions, ledger, rules=rules).filter("size(spans) > 0").count()
+        with settings(spark, NO_ADAPTING):
+            shuffled = work_of(scanning.call_args.args[0])["shuffled"]
+        return found, read_ledger(spark, ledger).agg(F.sum(F.size("rules"))).first()[0], shuffled
+
+    # The join shuffles one address for each unseen blob. Any further rows are texts.
+    found, pairs, shuffled = scan(3000, BASE_RULES[:2])
+    assert (found, pairs) == (1000, 2 * 2001) and shuffled - 2001 < 0.1 * 3000
+    # Now 2001 blobs are due for one more rule, and 200 new ones for all three.
+    found, pairs, shuffled = scan(3300, BASE_RULES)
+    assert (found, pairs) == (2200, 3 * 2201) and shuffled - 2201 < 200 + 0.1 * 3300
+
+
 def test_odd_rows_and_further_formats(spark, tmp_path, without_broadcasts):
     cases = [
         (1, None, []),
