@@ -46,6 +46,8 @@ SERIAL_NUMBERS = {"class": re.compile(r"[-_]\d{3,}"), "id": re.compile(r"[-_]\d+
 # A word of a name. Letters amid digits, as in the generated name `f3ad9c`, are none.
 NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)\d?(?![a-z0-9])")
 CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z]{2})")
+# Eight significant digits already lie beyond Unicode. Python refuses to read a number with thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def digest(text: str) -> int:
@@ -89,7 +91,7 @@ class _Builder:
         self._link_depth, self._link_chars = 0, 0
 
     def add_text(self, text: str) -> None:
-        self._text.append(html.unescape(text))
+        self._text.append(html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._link_depth:
             self._link_chars += len(text)
 

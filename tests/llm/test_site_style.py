@@ -86,6 +86,11 @@ def test_markup_is_read_as_a_browser_would():
     assert [text for _, text, _ in parse(markup).blocks] == ["unbroken & é<i> 1 < 2", "next", "one", "two", "cut"]
 
 
+def test_a_character_reference_may_have_any_number_of_digits():
+    markup = f"<p>&#{'9' * 5000}; &#{'0' * 5000}233; &#{'0' * 5000}; &#128512;"
+    assert [text for _, text, _ in parse(markup).blocks] == ["\ufffd é \ufffd 😀"]
+
+
 def test_odd_rows(spark):
     long = prose(0, 100_000)
     cases = [
