@@ -34,13 +34,14 @@ class Lookup:
     """A table with few rows per key, computed once and measured, for joining onto larger tables.
 
     If its measured size is within `spark.sql.autoBroadcastJoinThreshold`, it is broadcast and the larger table is not
-    shuffled. Otherwise the hot keys of the larger table are salted, so that no task receives one of them whole.
+    shuffled. Otherwise the hot keys of the larger table are salted, so that no task receives one of them whole. Where
+    that shuffle would be very costly, `broadcast_bytes` raises the limit, unless the session turns broadcasts off.
 
     Null is a key like any other. Leave null keys out of the lookup where they must not match.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str]):
-        self.keys = list(keys)
+    def __init__(self, entries: DataFrame, keys: Sequence[str], broadcast_bytes: int = 0):
+        self.keys, self._broadcast_bytes = list(keys), broadcast_bytes
         key_types = {key: entries.schema[key].dataType for key in keys}
         self._time_keys = {key: EPOCH_NUMBERS[kind] for key, kind in key_types.items() if kind in EPOCH_NUMBERS}
         spans = {
@@ -56,7 +57,8 @@ class Lookup:
 
     def is_small(self) -> bool:
         """Whether `join` broadcasts the lookup, and so leaves the other table where it is."""
-        return (self._measured["bytes"] or 0) <= _broadcast_limit(self.entries.sparkSession)
+        limit = _broadcast_limit(self.entries.sparkSession)
+        return limit >= 0 and (self._measured["bytes"] or 0) <= max(limit, self._broadcast_bytes)
 
     def join(
         self, rows: DataFrame, how: str = "inner", may_be_hot: bool = True, same_keys: DataFrame | None = None

@@ -40,6 +40,21 @@ def test_lookup_joins_like_a_plain_null_safe_join(spark, limit):
         assert_same_rows(found, [(*entry, entry[:2] in rows) for entry in entries[1:]])
 
 
+def test_a_lookup_may_raise_the_broadcast_limit_but_not_turn_broadcasts_on(spark):
+    lookups = [Lookup(spark.range(1000), ["id"], broadcast_bytes) for broadcast_bytes in (8000, 32_000)]
+    for limit, expected in {"10MB": [True, True], "1k": [False, True], "-1": [False, False]}.items():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            assert [lookup.is_small() for lookup in lookups] == expected
+
+
+def test_a_hot_key_found_in_a_table_of_the_same_keys_is_spread(spark):
+    rows = spark.range(60_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    with settings(spark, NO_BROADCASTS | NO_ADAPTING):
+        joined = Lookup(spark.range(60_000).toDF("key"), ["key"]).join(rows, same_keys=rows.select("key"))
+        sizes = partition_sizes(joined)
+    assert sum(sizes) == 60_000 and max(sizes) < 20_000
+
+
 def test_lookup_is_broadcast_by_its_bytes_and_not_by_its_rows(spark):
     rows = spark.range(1_000_000).selectExpr("string(id) AS name")
 
