@@ -20,6 +20,8 @@ from barlake.workspace import materialize, materialize_measured
 HASH_BITS = 60
 # One directory resolves at most this many further bits, which bounds its entries under any one bucket.
 DIRECTORY_BITS = 10
+# Room for a directory of 20 bits, which spares the texts a shuffle up to a million shards: over 100 TB at 256 MiB each.
+DIRECTORY_BROADCAST_BYTES = 64 << 20
 SHARD_COLUMNS = ("n_bytes", "shard_id", "shard_prefix", "shard_bytes", "oversized")
 
 
@@ -75,7 +77,7 @@ def _directories(sizes: DataFrame, max_bytes: int) -> Iterator[tuple[int, Lookup
             width = F.call_function("shiftleft", F.lit(1).cast("long"), depth + 1 - F.length(F.bin("id")))
             entry = F.explode(F.sequence(F.col("id") * width, (F.col("id") + 1) * width - 1)).alias("entry")
             directory = buckets.filter(is_final).select(entry, F.struct("id", "bytes").alias("bucket"))
-            yield depth, Lookup(directory, ["entry"])
+            yield depth, Lookup(directory, ["entry"], DIRECTORY_BROADCAST_BYTES)
         if not measured["unfinished"]:
             return
         unfinished = Lookup(buckets.filter(is_unfinished).select(F.col("id").alias("entry")), ["entry"])

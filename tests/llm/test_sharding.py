@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import queries
 from barlake.llm.sharding import SHARD_COLUMNS, assign_shards, write_shards
+from tests.helpers import plan_of, settings
 from tests.llm.corpus import documents, tuples, with_clashing_columns
 
 
@@ -57,3 +58,9 @@ def test_written_shards_hold_every_row_in_one_file_each(spark, data_dir, tmp_pat
 
 def test_an_empty_table(spark):
     assert shards(documents(spark, []), 100) == []
+
+
+def test_a_directory_beyond_the_sessions_broadcast_threshold_shuffles_no_text(spark):
+    table = spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS text")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        assert "Exchange hashpartitioning" not in plan_of(assign_shards(table, max_bytes=2000))
