@@ -1,9 +1,9 @@
 """Finding benchmark items in training documents.
 
 The items get a BM25 inverted index. Every document is cut into overlapping passages, twice as long as the longest item,
-so that a copied item lies wholly inside one. Each passage is a query, and block-max WAND retrieves every item that
-scores above a threshold. Sharing words is not yet a leak, so each hit is verified by the word sequences that the
-passage shares with the item's question and answer.
+so that a copied item lies wholly inside one. The terms that a passage may have copied are a query, and block-max WAND
+retrieves every item that reaches its own threshold, which no leak of that item falls short of. Sharing words is not yet
+a leak, so each hit is verified by the word sequences that the passage shares with the item's question and answer.
 
 Documents are never shuffled. The index travels to them, in blocks of bounded size.
 """
@@ -39,9 +39,11 @@ from barlake.workspace import materialize, materialize_measured
 GRAM = 4
 # So many consecutive copied terms are a leak even if they are a small part of their item.
 TELLING_RUN = 13
-# An index block holds about this many terms of items, of some 50 bytes each.
+# An index block holds about this many terms of items, of some 70 bytes each.
 BLOCK_TERMS = 1_000_000
 TERMS_AT_ONCE = 1 << 19
+# Thresholds are lowered by this share, so that rounding cannot lose a passage that just reaches one.
+ROUNDING_MARGIN = 1e-6
 
 # What follows an answer label is the answer; without a label, what follows the last question mark or full sentence.
 ANSWER_PATTERNS = (r"(?is)^(.*)\banswer\s*:(.*)$", r"(?s)^(.*\?)(.*)$", r"(?s)^(.*[.!]\s)\s*+(\S.*)$", r"(?s)^(.*)()$")
@@ -68,10 +70,13 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each of the `items` (`item_id`, `question`, `answer`) that leaks into it.
 
-    An item is retrieved if a passage reaches `min_score` times the BM25 score that the item's own text would. It leaks
-    if at least `min_overlap` of its terms, or `TELLING_RUN` in a row, are copied; case, punctuation and spacing do not
-    count. The row holds both ids and, of the best passage, `score`, `overlap`, `question_overlap` and `answer_overlap`
+    An item leaks if a passage copies at least `min_overlap` of its terms, or `TELLING_RUN` in a row; case, punctuation
+    and spacing do not count.
+
+    The row holds both ids and, of the best passage, `score`, `overlap`, `question_overlap` and `answer_overlap`
     (null for an empty part). `leaked` says which parts reach `min_overlap`: `question`, `answer`, `both`, or `excerpt`.
+    `score` is a share of the BM25 score that the item's own text would get. An item is retrieved from `min_score` on,
+    or from less if one of its leaks could score less, so `min_score` changes the work and never the result.
 
     Empty documents and items of fewer than `GRAM` terms match nothing. Repeated ids on either side give one row, and
     null is an id like any other. Texts of any length are read whole.
@@ -133,20 +138,31 @@ def _split_item_terms(batch: pa.RecordBatch) -> tuple:
     return batch["item_id"], split_terms(batch["question"]).counts, lists(terms.hashes.view(np.int64), terms.offsets)
 
 
+def _is_among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 class _ItemIndex:
     """One block of items, and the search and verification that tasks run against it."""
 
     def __init__(self, items: pa.Table, idf: np.ndarray, bm25: Bm25, stride: int, min_score: float, min_overlap: float):
-        self._stride, self._min_score, self._min_overlap = stride, min_score, min_overlap
+        self._stride, self._min_overlap = stride, min_overlap
         self._ids, self._question_terms = items["item_id"].combine_chunks(), items["question_terms"].to_numpy()
         terms, offsets = flat(items["terms"].combine_chunks())
         self._items = Words(terms.view(np.uint64), offsets)
         self._grams = window_names(self._items.hashes, GRAM)
-        self._postings = Postings.of(self._items)
-        # Dividing by each item's score against itself makes one threshold fit short and long items alike.
-        impacts = np.repeat(idf, self._postings.counts) * bm25.saturation(self._postings)
-        own_scores = np.bincount(self._postings.documents, impacts)
-        self._index = BlockMaxIndex(self._postings, impacts / own_scores[self._postings.documents])
+        self._known_grams = np.unique(self._grams[ranges(offsets[:-1], self._items.counts - GRAM + 1)])
+        self._postings = postings = Postings.of(self._items)
+        impacts = np.repeat(idf, postings.counts) * bm25.saturation(postings)
+        impacts /= np.bincount(postings.documents, impacts)[postings.documents]
+        # A term's impact is divided among its places in the item. Whoever copies some places scores at least their sum.
+        self._weights, by_posting = np.empty(len(terms)), np.argsort(terms, kind="stable")
+        self._weights[by_posting] = np.repeat(impacts / postings.frequencies, postings.frequencies)
+        # Dividing by each item's threshold lets the search compare all scores with 1.
+        thresholds = np.minimum(self._least_leak_scores(), min_score) * (1 - ROUNDING_MARGIN)
+        self._index = BlockMaxIndex(postings, impacts / thresholds[postings.documents])
 
     def scan(self, batches: Batches) -> Iterator[tuple]:
         for piece in pieces(batches):
@@ -156,22 +172,52 @@ class _ItemIndex:
             starts = terms.offsets[text] + self._stride * ranges(np.zeros_like(passages), passages)
             ends = np.minimum(starts + 2 * self._stride, terms.offsets[text + 1])
             grams = window_names(terms.hashes, GRAM)
-            for passage, item, score in self._retrieve(terms.hashes.view(np.int64), starts, ends):
-                longest_run, overlap, *parts = self._verify(grams, starts[passage], ends[passage], item)
-                if (leaks := (overlap >= self._min_overlap) | (longest_run >= TELLING_RUN)).any():
-                    ids = piece["id"].take(text[passage[leaks]]), self._ids.take(item[leaks])
-                    yield *ids, *(values[leaks] for values in (overlap, score, *parts))
-
-    def _retrieve(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """Passage numbers, item numbers and scores of all hits, in portions that are small enough to verify."""
-        positions, term_lists = self._postings.find(terms)
+            for passage, item in self._retrieve(terms.hashes.view(np.int64), grams, starts, ends):
+                longest_run, *overlaps = self._verify(grams, starts[passage], ends[passage], item)
+                if (leaks := (overlaps[0] >= self._min_overlap) | (longest_run >= TELLING_RUN)).any():
+                    passage, item, overlap, *parts = (values[leaks] for values in (passage, item, *overlaps))
+                    score = self._score(terms.hashes, starts[passage], ends[passage], item)
+                    yield piece["id"].take(text[passage]), self._ids.take(item), overlap, score, *parts
+
+    def _least_leak_scores(self) -> np.ndarray:
+        """Per item, a score that the copied terms of every leak reach, whichever rule makes it one."""
+        starts, lengths = self._items.offsets[:-1], self._items.counts
+        windows = np.maximum(lengths - TELLING_RUN + 1, 0)
+        first = ranges(starts, windows)
+        window_scores = sum(self._weights[first + step] for step in range(TELLING_RUN))
+        by_run = np.where(windows > 0, reduce_lists(np.minimum, window_scores, offsets_of(windows)), np.inf)
+        return np.minimum(by_run, self._lightest(lengths, self._min_overlap))
+
+    def _lightest(self, lengths: np.ndarray, share: float) -> np.ndarray:
+        """Per item, the least weight of places that make up `share` of its first `lengths` terms."""
+        item, weights = owners_of(lengths), self._weights[ranges(self._items.offsets[:-1], lengths)]
+        is_needed = ranges(np.zeros_like(lengths), lengths) / lengths[item] < share
+        return reduce_lists(np.add, weights[np.lexsort((weights, item))] * is_needed, offsets_of(lengths))
+
+    def _retrieve(
+        self, terms: np.ndarray, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Passage numbers and item numbers of all hits, in portions that are small enough to verify."""
+        # A term outside the items' grams cannot count as copied. Asking for it would only bring hits by chance.
+        is_suspect = np.zeros(len(terms), bool)
+        is_suspect[np.flatnonzero(_is_among(grams, self._known_grams))[:, None] + np.arange(GRAM)] = True
+        found, term_lists = self._postings.find(terms[is_suspect])
+        positions = np.flatnonzero(is_suspect)[found]
         first, last = np.searchsorted(positions, (starts, ends))
         asked = np.sort(owners_of(last - first) << 32 | term_lists[ranges(first, last - first)])
         asked = asked[runs(asked)[0]]
-        thresholds = np.full(len(starts), self._min_score)
-        for hits in self._index.search(asked >> 32, asked & 0xFFFFFFFF, thresholds):
-            for part in slices_within(np.full(len(hits[0]), 3 * self._stride), TERMS_AT_ONCE):
-                yield [values[part] for values in hits]
+        passages, queries = np.unique(asked >> 32, return_inverse=True)
+        for query, item, _ in self._index.search(queries, asked & 0xFFFFFFFF, np.ones(len(passages))):
+            for part in slices_within(np.full(len(item), 3 * self._stride), TERMS_AT_ONCE):
+                yield passages[query[part]], item[part]
+
+    def _score(self, terms: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Per hit: the BM25 score of the whole passage, as a share of the item's own."""
+        lengths = self._items.counts[item]
+        places = ranges(self._items.offsets[item], lengths)
+        in_passage = np.sort(combine(terms[ranges(starts, ends - starts)], owners_of(ends - starts)))
+        is_shared = _is_among(combine(self._items.hashes[places], owners_of(lengths)), in_passage)
+        return reduce_lists(np.add, self._weights[places] * is_shared, offsets_of(lengths))
 
     def _verify(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray) -> list[np.ndarray]:
         """Per hit: its longest copied run, and the copied share of the item, question and answer (NaN if empty)."""
@@ -179,7 +225,7 @@ class _ItemIndex:
         offered, wanted = np.maximum(ends - starts - GRAM + 1, 0), lengths - GRAM + 1
         in_passage = np.sort(combine(grams[ranges(starts, offered)], owners_of(offered)))
         in_item = combine(self._grams[ranges(self._items.offsets[item], wanted)], owners_of(wanted))
-        is_shared = np.searchsorted(in_passage, in_item, "right") > np.searchsorted(in_passage, in_item)
+        is_shared = _is_among(in_item, in_passage)
 
         offsets = offsets_of(lengths)
         copied = np.zeros(offsets[-1], bool)

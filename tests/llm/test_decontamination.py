@@ -11,7 +11,7 @@ ANSWER = "The Ostel, which rises in the northern hills."
 
 
 def brute_force(rows, items):
-    """The pairs in which half of the item's terms lie in four consecutive terms that the document has too."""
+    """The pairs in which half of the item's terms, or 13 in a row, lie in four consecutive terms of the document."""
 
     def grams(text):
         terms = re.findall(r"[^\W_]+", text.lower())
@@ -22,7 +22,8 @@ def brute_force(rows, items):
         offered = set(grams(text))
         for item_id, item in wanted:
             copied = {at + step for at, gram in enumerate(item) if gram in offered for step in range(4)}
-            if 2 * len(copied) >= len(item) + 3:
+            has_run = any(offered.issuperset(item[at : at + 10]) for at in copied if at + 10 <= len(item))
+            if 2 * len(copied) >= len(item) + 3 or has_run:
                 pairs.append((doc_id, item_id))
     return sorted(pairs, key=repr)
 
@@ -78,6 +79,32 @@ def test_a_long_excerpt_leaks_and_scattered_phrases_do_not(spark):
     assert tuples(leaks, "doc_id", "leaked") == [(1, "excerpt")]
 
 
+def test_short_excerpts_of_long_items_equal_brute_force(spark):
+    items = [prose(item, length) for item, length in enumerate((60, 60, 300, 300))]
+    sizes = (12, 13, 20, 40)
+    excerpts = (item[at : at + size] for item in items for size in sizes for at in range(len(item) - size + 1))
+    rows = [(i, " ".join(prose(100 + i, i % 3 * 295) + excerpt)) for i, excerpt in enumerate(excerpts)]
+    items = list(enumerate(map(" ".join, items)))
+    benchmark = split_items(documents(spark, items, "item_id long, text string"))
+    found = tuples(find_leaks(documents(spark, rows), benchmark, block_terms=400), "doc_id", "item_id")
+    expected = brute_force(rows, items)
+    assert len(found) == len(expected) and found == expected
+
+
+def test_half_an_item_leaks_however_little_its_words_score(spark):
+    common = ["one", "of", "the", "most", "of", "all"]
+    items = [(item, " ".join(common), " ".join(f"rare{item}x{at}" for at in range(6))) for item in range(20)]
+    leaks = find_leaks(documents(spark, [(1, " ".join(common))]), documents(spark, items, ITEMS)).collect()
+    assert len(leaks) == len(items) and all(leak.overlap == 0.5 and 0 < leak.score < 0.25 for leak in leaks)
+
+
+def test_the_score_counts_terms_that_were_not_copied_too(spark):
+    item = prose(7, 60, 10**6)
+    table = documents(spark, [(1, " ".join(item[:13] + item[:12:-1]))])
+    (leak,) = find_leaks(table, documents(spark, [(1, " ".join(item), "")], ITEMS)).collect()
+    assert (leak.overlap, round(leak.score, 9)) == (13 / 60, 1)
+
+
 def test_how_an_item_given_as_one_text_is_split(spark):
     texts = ["Two and two? Answer: four", "Why? So.", "One. Two.\nThree.", "Only one.", None]
     assert tuples(split_items(documents(spark, list(enumerate(texts)), "item_id long, text string"))) == [
