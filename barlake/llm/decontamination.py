@@ -39,6 +39,9 @@ from barlake.workspace import materialize, materialize_measured
 GRAM = 4
 # So many consecutive copied terms are a leak even if they are a small part of their item.
 TELLING_RUN = 13
+# So is this share of a question, however long its answer, if it makes so many terms. Fewer may be a stock phrase.
+TELLING_QUESTION_SHARE = 0.8
+TELLING_QUESTION_TERMS = 8
 # An index block holds about this many terms of items, of some 70 bytes each.
 BLOCK_TERMS = 1_000_000
 TERMS_AT_ONCE = 1 << 19
@@ -70,8 +73,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and each of the `items` (`item_id`, `question`, `answer`) that leaks into it.
 
-    An item leaks if a passage copies at least `min_overlap` of its terms, or `TELLING_RUN` in a row; case, punctuation
-    and spacing do not count.
+    An item leaks if a passage copies at least `min_overlap` of its terms, or `TELLING_RUN` in a row, or at least
+    `TELLING_QUESTION_TERMS` terms that make up `TELLING_QUESTION_SHARE` of its question. Case, punctuation and spacing
+    do not count. An answer has no rule of its own, since without its question it is often just a known fact.
 
     The row holds both ids and, of the best passage, `score`, `overlap`, `question_overlap` and `answer_overlap`
     (null for an empty part). `leaked` says which parts reach `min_overlap`: `question`, `answer`, `both`, or `excerpt`.
@@ -173,8 +177,8 @@ class _ItemIndex:
             ends = np.minimum(starts + 2 * self._stride, terms.offsets[text + 1])
             grams = window_names(terms.hashes, GRAM)
             for passage, item in self._retrieve(terms.hashes.view(np.int64), grams, starts, ends):
-                longest_run, *overlaps = self._verify(grams, starts[passage], ends[passage], item)
-                if (leaks := (overlaps[0] >= self._min_overlap) | (longest_run >= TELLING_RUN)).any():
+                leaks, *overlaps = self._verify(grams, starts[passage], ends[passage], item)
+                if leaks.any():
                     passage, item, overlap, *parts = (values[leaks] for values in (passage, item, *overlaps))
                     score = self._score(terms.hashes, starts[passage], ends[passage], item)
                     yield piece["id"].take(text[passage]), self._ids.take(item), overlap, score, *parts
@@ -186,7 +190,9 @@ class _ItemIndex:
         first = ranges(starts, windows)
         window_scores = sum(self._weights[first + step] for step in range(TELLING_RUN))
         by_run = np.where(windows > 0, reduce_lists(np.minimum, window_scores, offsets_of(windows)), np.inf)
-        return np.minimum(by_run, self._lightest(lengths, self._min_overlap))
+        by_question = self._lightest(self._question_terms, TELLING_QUESTION_SHARE)
+        by_question[self._question_terms < TELLING_QUESTION_TERMS] = np.inf
+        return np.minimum.reduce([by_run, by_question, self._lightest(lengths, self._min_overlap)])
 
     def _lightest(self, lengths: np.ndarray, share: float) -> np.ndarray:
         """Per item, the least weight of places that make up `share` of its first `lengths` terms."""
@@ -220,7 +226,7 @@ class _ItemIndex:
         return reduce_lists(np.add, self._weights[places] * is_shared, offsets_of(lengths))
 
     def _verify(self, grams: np.ndarray, starts: np.ndarray, ends: np.ndarray, item: np.ndarray) -> list[np.ndarray]:
-        """Per hit: its longest copied run, and the copied share of the item, question and answer (NaN if empty)."""
+        """Per hit: whether it is a leak, and the copied share of the item, question and answer (NaN if empty)."""
         lengths, question_lengths = self._items.counts[item], self._question_terms[item]
         offered, wanted = np.maximum(ends - starts - GRAM + 1, 0), lengths - GRAM + 1
         in_passage = np.sort(combine(grams[ranges(starts, offered)], owners_of(offered)))
@@ -236,5 +242,8 @@ class _ItemIndex:
         copied_runs = (run_lengths + GRAM - 1) * is_shared[first]
         longest = reduce_lists(np.maximum, copied_runs, np.searchsorted(first, offsets_of(wanted)))
         with np.errstate(invalid="ignore"):
+            share, question_share = total / lengths, question / question_lengths
             answer_share = (total - question) / (lengths - question_lengths)
-            return [longest, total / lengths, question / question_lengths, answer_share]
+        has_question = (question >= TELLING_QUESTION_TERMS) & (question_share >= TELLING_QUESTION_SHARE)
+        leaks = (share >= self._min_overlap) | (longest >= TELLING_RUN) | has_question
+        return [leaks, share, question_share, answer_share]

@@ -105,6 +105,20 @@ def test_the_score_counts_terms_that_were_not_copied_too(spark):
     assert (leak.overlap, round(leak.score, 9)) == (13 / 60, 1)
 
 
+def test_a_question_leaks_without_its_longer_answer_unless_it_is_a_stock_phrase(spark):
+    # Made-up benchmark items.
+    question, stock = [f"q{at}" for at in range(10)], "Which of the following statements is true?"
+    short, long = (" ".join(prose(size, size, 10**6)) for size in (15, 300))
+    items = [(1, " ".join(question), short), (2, " ".join(question), long), (3, stock, short)]
+    copies = [prose(1, 200) + question + prose(2, 200), [*question[:5], "x", *question[6:]], question[2:], question[3:]]
+    table = documents(spark, list(enumerate([*map(" ".join, copies), stock])))
+    leaks = find_leaks(table, documents(spark, items, ITEMS))
+    assert tuples(leaks, "doc_id", "item_id", "question_overlap", "leaked") == [
+        (doc_id, item_id, share, "question") for doc_id, share in enumerate((1.0, 0.9, 0.8)) for item_id in (1, 2)
+    ]
+    assert tuples(drop_contaminated(table, leaks), "doc_id") == [(3,), (4,)]
+
+
 def test_how_an_item_given_as_one_text_is_split(spark):
     texts = ["Two and two? Answer: four", "Why? So.", "One. Two.\nThree.", "Only one.", None]
     assert tuples(split_items(documents(spark, list(enumerate(texts)), "item_id long, text string"))) == [
