@@ -1,5 +1,6 @@
 """Runs of the whole lake: every job in order, delivery by delivery, guarded, or with all streams live at once."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,17 +108,24 @@ def correct_while_streaming(
 ) -> VersionedTable:
     """Delete big moves and then merge corrections, without stopping the daily stream. Returns gold.
 
-    Each step of `deliveries` lands more bars in silver. The stream takes in the second while the delete runs and the
-    third during the merge. A correction applies to the version that it read, and spares rows appended after that.
+    Each step of `deliveries` lands more bars in silver. The stream itself deletes before it takes in the second and
+    merges before the third, so gold has one writer and its rows do not depend on timing. If the deliveries end sooner,
+    the remaining corrections follow the last one.
     """
-    gold, deliveries = VersionedTable(spark, lake.gold), iter(deliveries)
+    gold, deliveries, due = VersionedTable(spark, lake.gold), iter(deliveries), deque()
+
+    def apply_due() -> None:
+        while due:
+            due.popleft()()
+
     next(deliveries, None)
-    with running([start_aggregation(spark, lake, LIVE_INTERVAL)]) as streams:
+    with running([start_aggregation(spark, lake, LIVE_INTERVAL, before_append=apply_due)]) as streams:
         for correct in (lambda: delete_big_moves(gold), lambda: merge_corrections(gold, corrections)):
             catch_up(streams)
+            due.append(correct)
             next(deliveries, None)
-            correct()
         catch_up(streams)
         for _ in deliveries:
             catch_up(streams)
+    apply_due()
     return gold

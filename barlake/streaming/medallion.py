@@ -1,6 +1,6 @@
 """The three stages from CSV files to gold. They meet only in stored tables, so each can run, stop and resume alone."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
@@ -82,11 +82,15 @@ def start_repair(
 
 
 def start_aggregation(
-    spark: SparkSession, lake: Lake, interval: str | None = None, delay: str = ALLOWED_DELAY
+    spark: SparkSession,
+    lake: Lake,
+    interval: str | None = None,
+    delay: str = ALLOWED_DELAY,
+    before_append: Callable[[], None] | None = None,
 ) -> StreamingQuery:
     """Silver to gold: each symbol-day once a date at least `delay` later was seen. Open days wait as state."""
-    days = closed_days(follow_table(spark, lake.silver, SILVER), delay)
-    return start_versioned_sink(days, VersionedTable(spark, lake.gold), f"{lake.checkpoints}/aggregation", interval)
+    days, gold = closed_days(follow_table(spark, lake.silver, SILVER), delay), VersionedTable(spark, lake.gold)
+    return start_versioned_sink(days, gold, f"{lake.checkpoints}/aggregation", interval, before_append)
 
 
 def start_stages(

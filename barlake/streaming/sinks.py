@@ -30,11 +30,20 @@ def start_table_sink(rows: DataFrame, path: str, checkpoint: str, interval: str
 
 
 def start_versioned_sink(
-    rows: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
+    rows: DataFrame,
+    table: VersionedTable,
+    checkpoint: str,
+    interval: str | None = None,
+    before_append: Callable[[], None] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a versioned table, one version per batch that has rows."""
+    """Append a stream to a versioned table, one version per batch that has rows.
+
+    Each batch first calls `before_append`, which can thus change the table without competing with the stream.
+    """
 
     def append(batch_rows: DataFrame, batch: StreamBatch) -> None:
+        if before_append:
+            before_append()
         if table.has_batch(batch):
             # The stream's state moves on only if the batch is computed.
             batch_rows.write.format("noop").mode("append").save()

@@ -13,14 +13,14 @@ from barlake.jobs.maintenance import delete_big_moves
 from barlake.operators.screens import is_big_move
 from barlake.plans import shared_sql as sql
 from barlake.plans.medallion import BRONZE_CSV_INGEST_SQL, GOLD_LATE_DATA_SQL
-from barlake.schemas import BRONZE, GOLD, SILVER
+from barlake.schemas import BRONZE, CORRECTIONS, GOLD, SILVER
 from barlake.sources.catalog import load
 from barlake.sources.landing import land_files, land_rows
 from barlake.sources.tables import append_to_table, read_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
 from barlake.streaming.medallion import run_stages, start_aggregation, start_ingest, start_repair
-from barlake.streaming.sinks import STATE_DEFAULTS
+from barlake.streaming.sinks import STATE_DEFAULTS, catch_up
 from tests.examples import ALL_DAYS, CLOSED_DAYS, DIRTY_BARS
 from tests.helpers import assert_same_rows, at, day, forget_last_batch, frame, land, rows_of, run_sql
 
@@ -126,3 +126,18 @@ def test_a_reader_sees_only_whole_versions_while_gold_is_appended_to_and_correct
     appended = sum(commit.rows_inserted for commit in history if commit.operation == "STREAMING UPDATE")
     assert appended == run_sql(GOLD_LATE_DATA_SQL, data_dir).num_rows
     assert not spark.streams.active
+
+
+@pytest.mark.parametrize(("count", "days_left"), [(1, []), (3, [1, 2, 3, 4])])
+def test_a_fast_stream_does_not_change_which_days_are_corrected(spark, lake, count, days_left):
+    def deliveries():
+        for number in range(count):
+            big_moves = [(day(2 * number + step), 1.0, 1000.0, 1.0, 1000.0, 1, "A") for step in range(2)]
+            append_to_table(frame(spark, big_moves, SILVER).coalesce(1), lake.silver)
+            catch_up(spark.streams.active)
+            yield number
+
+    gold = correct_while_streaming(spark, lake, deliveries(), frame(spark, [], CORRECTIONS))
+    assert_same_rows(gold.read().select("timestamp"), [(at(number),) for number in days_left])
+    corrected = gold.history().filter("read_version = version - 1").orderBy("version")
+    assert [commit.operation for commit in corrected.collect()] == ["DELETE", "MERGE"]
