@@ -96,10 +96,16 @@ def start_live(
     yield start_tail(appends, f"{lake.checkpoints}/tail", followed, interval)
 
 
-def run_live(spark: SparkSession, lake: Lake, feed: Callable[[], None], followed: VersionedTable | None = None) -> None:
-    """Keep all four streams running while `feed` lands files, and stop them once they have caught up."""
+def run_live(
+    spark: SparkSession, lake: Lake, feed: Callable[[], Iterable[object] | None], followed: VersionedTable | None = None
+) -> None:
+    """Keep all four streams running while `feed` lands files, and stop them once they have caught up.
+
+    If `feed` lands them in steps, the streams catch up after each, so that the steps alone decide which bars are late.
+    """
     with running(start_live(spark, lake, followed)) as streams:
-        feed()
+        for _ in feed() or ():
+            catch_up(streams)
         catch_up(streams)
 
 

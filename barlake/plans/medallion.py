@@ -13,7 +13,7 @@ from barlake.plans.inputs import corrections_from_csv, empty_lake, lake_with_fee
 from barlake.schemas import BRONZE, SILVER, SYMBOL_DAY
 from barlake.sources.catalog import follow, load, table_path
 from barlake.sources.csv_files import LANDING_DAY
-from barlake.sources.landing import land_files, land_rows
+from barlake.sources.landing import land_deliveries, land_rows
 from barlake.sources.tables import append_to_table, read_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
@@ -136,13 +136,13 @@ SELECT * EXCLUDE (delivery) FROM {sql.repaired("(FROM bronze_bars UNION ALL BY N
 
 
 def medallion_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the three stages and the follower running while the feed's own files land, in their own order.
+    """Keep the three stages and the follower running while the feed's own files land, delivery by delivery.
 
-    Returns what the follower put out. As on any live feed, whether a bar out of date order is late depends on timing.
+    Returns what the follower put out. A bar is late if an earlier delivery closed its day.
     """
     lake, lines = empty_lake(spark), load(spark, data_dir, "feed_lines")
     followed = VersionedTable(spark, scratch_path(spark, "followed"))
-    launcher.run_live(spark, lake, lambda: land_files(lines, lake.landing), followed)
+    launcher.run_live(spark, lake, lambda: land_deliveries(lines, lake.landing), followed)
     return followed.read()
 
 

@@ -7,7 +7,6 @@ that is half written or a load that is half there.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barlake.sources.csv_files import LANDING_DAY
 from barlake.sources.files import Files
@@ -22,18 +21,11 @@ def land_lines(lines: DataFrame, load_column: str, folder: str) -> Iterator[int]
     return _land(lines.select("line", *folders), "text", folders, folder)
 
 
-def land_files(lines: DataFrame, folder: str) -> None:
-    """Land the lines as the files that `file_id` names, one after another in the order of their `landed_at`."""
-    files = Files(lines.sparkSession, folder)
-    with files.staging(folder) as staged:
-        by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_id")
-        in_order = by_file.sortWithinPartitions("file_id", "line_id").select("line", "file_id")
-        in_order.write.partitionBy("file_id").text(staged)
-        arrivals = lines.groupBy("file_id").agg(F.min("landed_at").alias("landed_at")).orderBy("landed_at", "file_id")
-        for (file_id,) in arrivals.select("file_id").toLocalIterator():
-            for part, path in enumerate(files.matches(f"{staged}/file_id={file_id}/part-*")):
-                if not files.publish(path, f"{folder}/file-{file_id}-{part}.csv"):
-                    raise FileExistsError(f"file {file_id} has already landed in {folder}")
+def land_deliveries(lines: DataFrame, folder: str) -> Iterator[int]:
+    """Land the lines as the files that `file_id` names. Each step lands the next `delivery` and yields its number."""
+    folders = ["delivery", "file_id"]
+    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *folders)
+    return _land(by_file.sortWithinPartitions(*folders, "line_id").select("line", *folders), "text", folders, folder)
 
 
 def land_rows(rows: DataFrame, load_column: str, table: str) -> Iterator[int]:

@@ -12,10 +12,10 @@ from barlake.jobs.launcher import correct_while_streaming, run_live
 from barlake.jobs.maintenance import delete_big_moves
 from barlake.operators.screens import is_big_move
 from barlake.plans import shared_sql as sql
-from barlake.plans.medallion import BRONZE_CSV_INGEST_SQL, GOLD_LATE_DATA_SQL
+from barlake.plans.medallion import BRONZE_CSV_INGEST_SQL, GOLD_LATE_DATA_SQL, medallion_live_feed
 from barlake.schemas import BRONZE, CORRECTIONS, GOLD, SILVER
 from barlake.sources.catalog import load
-from barlake.sources.landing import land_files, land_rows
+from barlake.sources.landing import land_deliveries, land_rows
 from barlake.sources.tables import append_to_table, read_table
 from barlake.sources.versioned import VersionedTable
 from barlake.streaming.followers import start_tail
@@ -23,6 +23,7 @@ from barlake.streaming.medallion import run_stages, start_aggregation, start_ing
 from barlake.streaming.sinks import STATE_DEFAULTS, catch_up
 from tests.examples import ALL_DAYS, CLOSED_DAYS, DIRTY_BARS
 from tests.helpers import assert_same_rows, at, day, forget_last_batch, frame, land, rows_of, run_sql
+from tests.replay import land_files
 
 
 def test_the_open_day_survives_restarts_and_late_bars_stay_in_silver(spark, lake, gold):
@@ -110,6 +111,21 @@ def test_a_live_feed_of_the_real_files_loses_only_bars_that_came_out_of_order(sp
     assert fewest <= found <= most
 
 
+def test_a_delivery_lands_at_once_with_its_files_and_their_line_order(spark, lake):
+    rows = [(1, 1, 2, "b"), (1, 1, 1, "a"), (1, None, 3, "c"), (2, 3, 4, "d")]
+    lines = frame(spark, rows, "delivery int, file_id long, line_id long, line string")
+    visible = [
+        sorted(file.read_text() for file in Path(lake.landing).glob("delivery=*/*/part-*"))
+        for _ in land_deliveries(lines, lake.landing)
+    ]
+    assert visible == [["a\nb\n", "c\n"], ["a\nb\n", "c\n", "d\n"]]
+
+
+def test_the_live_feed_gives_exactly_the_days_of_the_bars_delivered_on_time(spark, data_dir):
+    on_time = sql.closed_days_on_time(sql.repaired(sql.bars_of_lines("feed_lines")))
+    assert_same_rows(medallion_live_feed(spark, data_dir), run_sql(f"FROM {on_time}", data_dir))
+
+
 def test_a_reader_sees_only_whole_versions_while_gold_is_appended_to_and_corrected(spark, lake, gold, data_dir):
     deliveries, sizes_read = land_rows(load(spark, data_dir, "silver_bars"), "delivery", lake.silver), set()
     with ThreadPoolExecutor() as pool:
