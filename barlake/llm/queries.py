@@ -96,7 +96,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as `kind:start:end`, with counts and a digest of those that the base rules find.
 
-    The scan starts a new ledger. The span of an assignment is its value.
+    The scan starts a new ledger. The span of an assignment runs from its name to the end of its value.
     """
     scanned = scan_for_secrets(load(spark, data_dir, "documents"), scratch_path(spark, "secret-ledger"))
     kinds = [rule.kind for rule in BASE_RULES]

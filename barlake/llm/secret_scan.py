@@ -35,6 +35,8 @@ SPANS_TYPE = "array<struct<kind: string, start: long, end: long>>"
 class Rule:
     """A kind of secret: `group` of each leftmost non-overlapping match of `pattern`, if it has `min_length` characters.
 
+    If `value_group` is given, it is that group which must have so many characters.
+
     The pattern must mean the same to RE2, which picks the texts that match at all, and to Python, which finds where.
     """
 
@@ -42,20 +44,22 @@ class Rule:
     pattern: str
     group: int = 0
     min_length: int = 1
+    value_group: int | None = None
 
     @property
     def version(self) -> str:
         return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return ((start, end) for start, end in found if end - start >= self.min_length)
+        value = self.group if self.value_group is None else self.value_group
+        found = re.finditer(self.pattern, text, re.ASCII)
+        return (match.span(self.group) for match in found if match.end(value) - match.start(value) >= self.min_length)
 
 
-# Values assigned to a telling name, cloud access-key ids, and long hexadecimal strings.
+# Assignments of a long value to a telling name, cloud access-key ids, and long hexadecimal strings.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", ASSIGNMENT, group=2, min_length=12),
+    Rule("assign", ASSIGNMENT, min_length=12, value_group=2),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )

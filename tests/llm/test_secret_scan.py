@@ -18,7 +18,7 @@ def scan_by_hand(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -36,6 +36,14 @@ def test_the_query_equals_a_scan_by_hand(spark, data_dir):
     assert tuples(queries.document_secrets(spark, data_dir)) == expected
 
 
+def test_an_assignment_is_reported_whole_but_judged_by_its_value(spark, tmp_path):
+    texts = [(1, f'a token = "{HEX}"'), (2, f"password={'x' * 11}"), (3, f"password={'x' * 12}")]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, "assign:2:27,hex:11:27"), (2, 0, ""), (3, 1, "assign:0:21")]
+    found = tuples(queries.document_secrets(spark, str(tmp_path)), "doc_id", "n_assign", "spans", "base_sha256")
+    assert found == [(*row, hashlib.sha256(row[2].encode()).hexdigest()) for row in expected]
+
+
 def test_only_unseen_pairs_of_a_blob_and_a_rule_version_are_scanned(spark, tmp_path):
     ledger = str(tmp_path / "ledger")
 
@@ -78,7 +86,7 @@ def test_odd_rows_and_further_formats(spark, tmp_path, without_broadcasts):
     cases = [
         (1, None, []),
         (2, "", []),
-        (3, f"😀 API_KEY: '{HEX}'", [("assign", 12, 28), ("hex", 12, 28)]),
+        (3, f"😀 API_KEY: '{HEX}'", [("assign", 2, 28), ("hex", 12, 28)]),
         (4, f"token: secret = {'x' * 12} {HEX[1:]} {ACCESS[:-1]} toKen={'x' * 12}", []),
         (5, "x " * 1_000_000 + ACCESS, [("access", 2_000_000, 2_000_018)]),
         (6, "db://admin:madeup@host ghp_" + "Z" * 36, [("url_password", 11, 17), ("prefixed_token", 23, 63)]),
