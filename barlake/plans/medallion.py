@@ -136,7 +136,7 @@ SELECT * EXCLUDE (delivery) FROM {sql.repaired("(FROM bronze_bars UNION ALL BY N
 
 
 def medallion_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the three stages and the follower running while the feed's own files land, delivery by delivery.
+    """Keep the three stages and the follower running while the feed's files land in bundles, delivery by delivery.
 
     Returns what the follower put out. A bar is late if an earlier delivery closed its day.
     """

@@ -7,10 +7,14 @@ that is half written or a load that is half there.
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barlake.sources.csv_files import LANDING_DAY
 from barlake.sources.files import Files
 
+# A stream lists all that has landed whenever it looks for input, and needs a Spark job for that beyond 32 folders.
+BUNDLES_PER_DELIVERY = 16
+
 
 def land_lines(lines: DataFrame, load_column: str, folder: str) -> Iterator[int]:
     """Land the `line` column verbatim as headerless CSV files. Each step lands the next load and yields its number.
@@ -22,10 +26,15 @@ def land_lines(lines: DataFrame, load_column: str, folder: str) -> Iterator[int]
 
 
 def land_deliveries(lines: DataFrame, folder: str) -> Iterator[int]:
-    """Land the lines as the files that `file_id` names. Each step lands the next `delivery` and yields its number."""
-    folders = ["delivery", "file_id"]
-    by_file = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *folders)
-    return _land(by_file.sortWithinPartitions(*folders, "line_id").select("line", *folders), "text", folders, folder)
+    """Land the files that `file_id` names. Each step lands the next `delivery` and yields its number.
+
+    A delivery's files are joined end to end into a few bundles, each file whole and in the order of `line_id`. What
+    the driver lists and remembers of them thus does not grow with their number. Several tasks share a large bundle.
+    """
+    folders = ["delivery", "bundle"]
+    bundled = lines.withColumn("bundle", F.pmod("file_id", F.lit(BUNDLES_PER_DELIVERY)))
+    in_order = bundled.repartitionByRange(*folders, "file_id").sortWithinPartitions(*folders, "file_id", "line_id")
+    return _land(in_order.select("line", *folders), "text", folders, folder)
 
 
 def land_rows(rows: DataFrame, load_column: str, table: str) -> Iterator[int]:

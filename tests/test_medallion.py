@@ -121,6 +121,16 @@ def test_a_delivery_lands_at_once_with_its_files_and_their_line_order(spark, lak
     assert visible == [["a\nb\n", "c\n"], ["a\nb\n", "c\n", "d\n"]]
 
 
+def test_many_small_files_land_whole_in_a_few_bundles(spark, lake):
+    rows = [(1, number % 500, -number, f"{number % 500},{2 - number // 500}") for number in range(1500)]
+    lines = frame(spark, rows, "delivery int, file_id long, line_id long, line string")
+    assert list(land_deliveries(lines, lake.landing)) == [1]
+    bundles = [file.read_text().splitlines() for file in Path(lake.landing).rglob("part-*")]
+    assert len(bundles) < 32
+    files = [lines[first : first + 3] for lines in bundles for first in range(0, len(lines), 3)]
+    assert sorted(files) == sorted([f"{file_id},{place}" for place in range(3)] for file_id in range(500))
+
+
 def test_the_live_feed_gives_exactly_the_days_of_the_bars_delivered_on_time(spark, data_dir):
     on_time = sql.closed_days_on_time(sql.repaired(sql.bars_of_lines("feed_lines")))
     assert_same_rows(medallion_live_feed(spark, data_dir), run_sql(f"FROM {on_time}", data_dir))
