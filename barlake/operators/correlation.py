@@ -1,22 +1,24 @@
 """Finding the pairs of symbols whose daily moves are strongly correlated on the days that both have one.
 
-Pairs never become rows unless they qualify. Symbols are put into buckets, a bucket is cut into blocks of bounded size,
-and one task compares two blocks by matrix products. A bucket that holds a large share of the symbols thus turns into
-many tasks of the usual size.
+Pairs never become rows unless they come close to qualifying. Symbols are cut into blocks of bounded size, and two
+blocks, a tile, are compared by matrix products. Many symbols that must all meet thus turn into many tasks of the usual
+size.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.hashing import MIN_DAY_SHARE, Bands
 from barlake.operators.lookup import Lookup
 from barlake.operators.ordering import number_rows
+from barlake.operators.outlines import Outlines, possible_pairs
 from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, move_matrix, move_series, trading_calendar
 from barlake.workspace import materialize, materialize_measured
 
@@ -29,8 +31,11 @@ MEETINGS_PER_PASS = 1.5
 # No further pass is made once the missed pairs are estimated to be fewer than this share of those found.
 TOLERATED_MISSES = 0.05
 
-# Relative allowance for rounding in the matrix products. What passes with it is then computed exactly.
-SLACK = 1e-10
+# A task of the exact search compares about this many stored blocks with as many others.
+BLOCKS_PER_PARTITION = 8
+
+BLOCK_SCHEMA = "block bigint, first int, last int, names array<string>, days array<int>, moves binary"
+PAIR_SCHEMA = "name_a string, name_b string, shared_days bigint, correlation double"
 
 
 def correlated_pairs(
@@ -40,29 +45,58 @@ def correlated_pairs(
 
     The result has `name_a` < `name_b`, `shared_days` and `correlation`. Blocks whose lives overlap too little
     never meet. Among symbols of the same time no index can rule a pair out for certain, since every pair has shared
-    days of its own, and there the arithmetic grows with the square of their number.
+    days of its own, and there the arithmetic grows with the square of their number. The shuffles do not.
     """
     tiles = overlapping_tiles(materialize(move_series(gold, min_days)), min_days, block_symbols)
-    return _compare_tiles(tiles, threshold, min_days)
+    return _compare_stored(tiles.filter("block <= partner"), threshold, min_days)
 
 
 def overlapping_tiles(series: DataFrame, min_days: int, block_symbols: int) -> DataFrame:
-    """Each series with its `block`, once for every `partner` block with which that can have `min_days` in common.
+    """One row for each `block` of the series and every `partner` block with which it can have `min_days` in common."""
+    blocks = _store_blocks(series, block_symbols)
+    return _side_by_side(blocks, blocks, min_days)
+
+
+def _store_blocks(series: DataFrame, block_symbols: int) -> DataFrame:
+    """The series by first day, packed into one row per block. `moves` holds a matrix of `names` by `days`."""
+
+    def pack(key: tuple[pa.Scalar], members: pa.Table) -> pa.Table:
+        days = np.unique(pc.list_flatten(members["days"]).to_numpy())
+        span = {"block": [key[0].as_py()], "first": days[:1], "last": days[-1:]}
+        names, moves = members["name"].to_pylist(), move_matrix(members, days).tobytes()
+        return pa.table({**span, "names": [names], "days": [days], "moves": [moves]})
 
-    Blocks follow each other by first day, so a block meets the later ones up to the last that starts early enough.
-    """
     spans = series.withColumns({"first": F.array_min("days"), "last": F.array_max("days")})
     block = F.floor((F.col("place") - 1) / block_symbols)
     members = number_rows(spans, ["first", "last", "name"], "place").withColumn("block", block)
-    blocks = members.groupBy("block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    starts = blocks.select(F.col("first").alias("day"), F.col("block").alias("starting"))
-    deadlines = blocks.select((F.col("last") - min_days + 1).alias("day"), "block")
-    # The window sees two rows per block.
-    reach = F.max("starting").over(Window.orderBy("day"))
-    reaches = starts.unionByName(deadlines, allowMissingColumns=True).select("block", reach.alias("reach")).dropna()
-    later = reaches.select("block", F.explode(F.sequence("block", "reach")).alias("partner"))
-    meetings = later.union(later.filter("partner > block").select("partner", "block"))
-    return Lookup(meetings, ["block"]).join(members.select("name", "days", "moves", F.lit(0).alias("bucket"), "block"))
+    # Every two partitions make a task, so a few of them are enough to keep all cores busy.
+    fewest = math.ceil(2 * math.sqrt(series.sparkSession.sparkContext.defaultParallelism))
+    partitions = max(math.ceil(members.count() / block_symbols / BLOCKS_PER_PARTITION), fewest)
+    by_block = members.repartitionByRange(partitions, "block").groupBy("block")
+    return materialize(by_block.applyInArrow(pack, BLOCK_SCHEMA))
+
+
+def _side_by_side(blocks: DataFrame, partners: DataFrame, min_days: int) -> DataFrame:
+    """The tiles whose blocks overlap enough. Tasks read both where they are stored, so no copy is shuffled."""
+    partners = partners.toDF("partner", *(f"partner_{name}" for name in partners.columns[1:]))
+    overlap = F.least("last", "partner_last") - F.greatest("first", "partner_first") + 1
+    return blocks.hint("shuffle_replicate_nl").join(partners, overlap >= min_days)
+
+
+def _compare_stored(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
+    def unpack(tile: pa.StructScalar, side: str, days: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        names, own_days = tile[f"{side}names"].values, tile[f"{side}days"].values.to_numpy()
+        moves = np.frombuffer(tile[f"{side}moves"].as_buffer()).reshape(len(names), len(own_days))
+        return names, moves.take(np.searchsorted(own_days, days), axis=1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for tile in batch.to_struct_array():
+                days = np.intersect1d(tile["days"].values.to_numpy(), tile["partner_days"].values.to_numpy())
+                partner = None if tile["block"] == tile["partner"] else unpack(tile, "partner_", days)
+                yield from _compare_blocks(unpack(tile, "", days), partner, threshold, min_days).to_batches()
+
+    return tiles.mapInArrow(compare, PAIR_SCHEMA)
 
 
 def most_correlated_pairs(
@@ -125,49 +159,33 @@ def _bucket_tiles(series: DataFrame, is_searching: Column) -> DataFrame:
 def _compare_tiles(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, low, high = key
-        return _compare_blocks(tile, low.as_py(), high.as_py(), threshold, min_days)
-
-    return (
-        tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .groupBy("bucket", "low", "high")
-        .applyInArrow(compare, "one string, other string, shared_days bigint, correlation double")
-        .select(
-            F.least("one", "other").alias("name_a"),
-            F.greatest("one", "other").alias("name_b"),
-            "shared_days",
-            "correlation",
-        )
-    )
+        days = np.unique(pc.list_flatten(tile["days"]).to_numpy())
+        sides = (tile.filter(pc.equal(tile["block"], block)) for block in (low, high))
+        left, right = ((side["name"], move_matrix(side, days)) for side in sides)
+        return _compare_blocks(left, None if low == high else right, threshold, min_days)
+
+    ordered = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    return ordered.groupBy("bucket", "low", "high").applyInArrow(compare, PAIR_SCHEMA)
 
 
-def _compare_blocks(tile: pa.Table, low: int, high: int, threshold: float, min_days: int) -> pa.Table:
-    """The qualifying pairs between the blocks `low` and `high`, which may be the same block."""
-    days, symbols = np.unique(pc.list_flatten(tile["days"]).to_numpy(), return_counts=True)
-    moves = move_matrix(tile, days[symbols > 1])
-    left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
-    possible = _may_qualify(moves[left], moves[right], threshold, min_days)
-    rows, columns = np.nonzero(np.triu(possible, 1) if low == high else possible)
-    one, other = left[rows], right[columns]
+def _compare_blocks(
+    left: tuple[pa.Array, np.ndarray], right: tuple[pa.Array, np.ndarray] | None, threshold: float, min_days: int
+) -> pa.Table:
+    """The qualifying pairs between two blocks of names and their moves on the same days, or else within the first."""
+    (names, moves), (other_names, other_moves) = left, right or left
+    other_outlines = Outlines.of_moves(other_moves) if right else None
+    one, other = possible_pairs(Outlines.of_moves(moves), other_outlines, threshold, min_days)
 
     shared_days, correlation = np.zeros(len(one), np.int64), np.zeros(len(one))
     for first in range(0, len(one), BLOCK_SYMBOLS):
         some = slice(first, first + BLOCK_SYMBOLS)
-        shared_days[some], correlation[some] = _correlate_rows(moves[one[some]], moves[other[some]])
-    pairs = {"one": tile["name"].take(one), "other": tile["name"].take(other)}
+        shared_days[some], correlation[some] = _correlate_rows(moves[one[some]], other_moves[other[some]])
+    pairs = _in_order(names.take(one), other_names.take(other))
     return pa.table({**pairs, "shared_days": shared_days, "correlation": correlation}).filter(correlation >= threshold)
 
 
-def _may_qualify(left: np.ndarray, right: np.ndarray, threshold: float, min_days: int) -> np.ndarray:
-    """For every row of `left` and every row of `right`, false only if the pair certainly does not qualify."""
-    has_x, has_y = 1.0 - np.isnan(left), 1.0 - np.isnan(right).T
-    x, y = centred(left), centred(right).T
-    days = has_x @ has_y
-    sum_x, sum_y = x @ has_y, has_x @ y
-    squares_x, squares_y = days * (x**2 @ has_y), days * (has_x @ y**2)
-    covariance = days * (x @ y) - sum_x * sum_y + SLACK * (squares_x + squares_y)
-    variance_x = np.maximum((1 - SLACK) * squares_x - sum_x**2, 0.0)
-    variance_y = np.maximum((1 - SLACK) * squares_y - sum_y**2, 0.0)
-    return (days >= min_days) & (covariance >= threshold * np.sqrt(variance_x * variance_y))
+def _in_order(one: pa.Array, other: pa.Array) -> dict[str, pa.Array]:
+    return {"name_a": pc.min_element_wise(one, other), "name_b": pc.max_element_wise(one, other)}
 
 
 def _correlate_rows(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from barlake.operators.components import linked_groups
 from barlake.operators.correlation import correlated_pairs, most_correlated_pairs, overlapping_tiles
 from barlake.operators.series import move_series
 from barlake.plans.market import correlated_pairs_approx
-from tests.helpers import NAN, assert_same_rows, frame, gold_of, move_table, rows_of
+from tests.helpers import NAN, NO_ADAPTING, assert_same_rows, frame, gold_of, move_table, rows_of, settings, work_of
 
 
 def pairs_by_hand(moves: pd.DataFrame, threshold: float) -> list[tuple]:
@@ -54,6 +54,14 @@ def test_the_exact_search_across_several_blocks(spark):
     assert_same_rows(correlated_pairs(gold_of(spark, series), 0.85, block_symbols=8), expected)
 
 
+def test_the_exact_search_shuffles_no_copy_of_a_series_for_each_tile(spark):
+    series = market(twins=20)
+    with settings(spark, NO_ADAPTING):
+        pairs = correlated_pairs(gold_of(spark, series), 0.85, block_symbols=2)
+        assert work_of(pairs)["shuffled"] <= len(series)
+    assert_same_rows(pairs, pairs_by_hand(pd.DataFrame(series), 0.85))
+
+
 def test_hashing_finds_nearly_all_pairs_and_no_others(spark):
     series = market(twins=250)
     expected = {row[:2]: row for row in pairs_by_hand(pd.DataFrame(series), 0.9)}
