@@ -12,13 +12,13 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.hashing import MIN_DAY_SHARE, Bands
 from barlake.operators.lookup import Lookup
 from barlake.operators.ordering import number_rows
-from barlake.operators.outlines import Outlines, possible_pairs
+from barlake.operators.outlines import Outlines, add_codes, possible_pairs
 from barlake.operators.series import BLOCK_SYMBOLS, MIN_SHARED_DAYS, centred, move_matrix, move_series, trading_calendar
 from barlake.workspace import materialize, materialize_measured
 
@@ -37,6 +37,9 @@ BLOCKS_PER_PARTITION = 8
 BLOCK_SCHEMA = "block bigint, first int, last int, names array<string>, days array<int>, moves binary"
 PAIR_SCHEMA = "name_a string, name_b string, shared_days bigint, correlation double"
 
+# Two blocks of one hashed bucket.
+TILE = ("bucket", "low", "high")
+
 
 def correlated_pairs(
     gold: DataFrame, threshold: float, min_days: int = MIN_SHARED_DAYS, block_symbols: int = BLOCK_SYMBOLS
@@ -111,15 +114,18 @@ def most_correlated_pairs(
     Only symbols that hash to the same bucket are compared, and those too ragged to hash are compared with all others.
     Passes with fresh hashes go on until few pairs can still be missing. A pair is missed about as often as it is met
     just once, divided by the meetings that it expects, so the pairs met once tell when that is.
+
+    A symbol goes to its many buckets as a byte per day. Its exact moves follow only to check a possible pair.
     """
     series, measured = materialize_measured(move_series(gold, min_days), symbols=F.count("*"))
     bits = round(math.log2(max(measured["symbols"] / bucket_symbols, 2)))
-    calendar, found = trading_calendar(series, MIN_DAY_SHARE), None
+    calendar, coded, found = trading_calendar(series, MIN_DAY_SHARE), add_codes(series, trading_calendar(series)), None
     for passes in count(1):
         bands = Bands.draw(calendar, bits, threshold, min_days, MEETINGS_PER_PASS, seed + passes)
-        hashed, measured = materialize_measured(bands.assign(series), ragged=F.count_if("ragged"))
-        members = hashed.filter("NOT ragged").withColumn("bucket", F.explode("buckets"))
-        met = _compare_tiles(_bucket_tiles(members, F.lit(True)), threshold, min_days).withColumn("meetings", F.lit(1))
+        hashed, measured = materialize_measured(bands.assign(coded).drop("days", "moves"), ragged=F.count_if("ragged"))
+        candidates = materialize(_candidates(_bucket_tiles(hashed.filter("NOT ragged")), threshold, min_days))
+        checked = _check(candidates, series, threshold, min_days)
+        met = checked.unionByName(candidates.drop("tile"), allowMissingColumns=True)
         found, tally = _count_meetings(met if found is None else met.unionByName(found))
         # Until even the hardest pair is unlikely to be missed, allow for a count that is too low by chance.
         meetings = passes * MEETINGS_PER_PASS
@@ -128,44 +134,65 @@ def most_correlated_pairs(
             break
     found = found.drop("meetings")
     if measured["ragged"]:
-        against_all = _bucket_tiles(hashed.withColumn("bucket", F.lit(0)), F.col("ragged"))
-        return found.unionByName(_compare_tiles(against_all, threshold, min_days))
+        ragged = Lookup(hashed.filter("ragged").select("name"), ["name"])
+        return found.unionByName(_compare_with_all(ragged, series, threshold, min_days))
     return found
 
 
 def _count_meetings(met: DataFrame) -> tuple[DataFrame, dict]:
-    pairs = met.groupBy("name_a", "name_b", "shared_days").agg(
-        F.max("correlation").alias("correlation"), F.sum("meetings").alias("meetings")
-    )
-    return materialize_measured(pairs, pairs=F.count("*"), met_once=F.count_if(F.col("meetings") == 1))
+    exact = (F.max(name).alias(name) for name in ("shared_days", "correlation"))
+    pairs = met.groupBy("name_a", "name_b").agg(*exact, F.sum("meetings").alias("meetings"))
+    qualifying = pairs.dropna(subset="correlation")
+    return materialize_measured(qualifying, pairs=F.count("*"), met_once=F.count_if(F.col("meetings") == 1))
 
 
-def _bucket_tiles(series: DataFrame, is_searching: Column) -> DataFrame:
-    """Tiles in which two symbols of one `bucket` meet if at least one of them is searching."""
-    members = series.select("name", "days", "moves", "bucket", is_searching.alias("searching"))
-    searching = F.col("searching")
-    sizes = members.groupBy("bucket").agg(
-        F.ceil(F.count_if(searching) / BLOCK_SYMBOLS).alias("searching_blocks"),
-        F.ceil(F.count_if(~searching) / BLOCK_SYMBOLS).alias("other_blocks"),
-    )
-    # Searching blocks are numbered first. They meet every block, while the others meet only them.
-    searchers, others, lot = F.col("searching_blocks"), F.col("other_blocks"), F.xxhash64("name")
-    block = F.when(searching, F.pmod(lot, searchers)).otherwise(searchers + F.pmod(lot, others))
-    partners = F.sequence(F.lit(0), F.when(searching, searchers + others).otherwise(searchers) - 1)
-    sized = Lookup(sizes, ["bucket"]).join(members)
-    return sized.select("name", "days", "moves", "bucket", block.alias("block"), F.explode(partners).alias("partner"))
+def _bucket_tiles(hashed: DataFrame) -> DataFrame:
+    """Each coded series with its `block`, once for every `TILE` in which it meets symbols of the same bucket."""
+    members = hashed.withColumn("bucket", F.explode("buckets"))
+    sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_SYMBOLS).alias("blocks"))
+    sized = Lookup(sizes.filter("blocks > 1"), ["bucket"]).join(members, "left").fillna(1, "blocks")
+    block, partners = F.pmod(F.xxhash64("name"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
+    low, high = F.least(block, "partner").alias("low"), F.greatest(block, "partner").alias("high")
+    meetings = sized.withColumn("partner", F.explode(partners))
+    return meetings.select("name", "start", "step", "codes", block.alias("block"), "bucket", low, high)
 
 
-def _compare_tiles(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
+def _candidates(tiles: DataFrame, threshold: float, min_days: int) -> DataFrame:
+    """The pairs that their codes do not rule out, with their number of `meetings` and the first `tile` of those."""
+
     def compare(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
-        _, low, high = key
-        days = np.unique(pc.list_flatten(tile["days"]).to_numpy())
-        sides = (tile.filter(pc.equal(tile["block"], block)) for block in (low, high))
-        left, right = ((side["name"], move_matrix(side, days)) for side in sides)
-        return _compare_blocks(left, None if low == high else right, threshold, min_days)
-
-    ordered = tiles.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    return ordered.groupBy("bucket", "low", "high").applyInArrow(compare, PAIR_SCHEMA)
+        _, low, high = (part.as_py() for part in key)
+        left, right = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+        outlines = Outlines.of_codes(tile)
+        partners = None if low == high else outlines.take(right)
+        one, other = possible_pairs(outlines.take(left), partners, threshold, min_days)
+        place = {name: tile[name].take(left[one]) for name in TILE}
+        return pa.table(_in_order(tile["name"].take(left[one]), tile["name"].take(right[other])) | place)
+
+    met = tiles.groupBy(*TILE).applyInArrow(compare, "name_a string, name_b string, bucket long, low long, high long")
+    return met.groupBy("name_a", "name_b").agg(F.count("*").alias("meetings"), F.min(F.struct(*TILE)).alias("tile"))
+
+
+def _check(candidates: DataFrame, series: DataFrame, threshold: float, min_days: int) -> DataFrame:
+    """The candidates that qualify, some repeatedly. A series goes to a tile once, however many pairs it has there."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        moves = move_matrix(tile, np.unique(pc.list_flatten(tile["days"]).to_numpy()))
+        return _compare_blocks((tile["name"], moves), None, threshold, min_days)
+
+    members = candidates.select("tile.*", F.explode(F.array("name_a", "name_b")).alias("name")).distinct()
+    return members.join(series.hint("merge"), "name").groupBy(*TILE).applyInArrow(compare, PAIR_SCHEMA)
+
+
+def _compare_with_all(chosen: Lookup, series: DataFrame, threshold: float, min_days: int) -> DataFrame:
+    """The qualifying pairs with at least one of the `chosen` names."""
+    own, others = (
+        _store_blocks(chosen.join(series, how, may_be_hot=False), BLOCK_SYMBOLS) for how in ("left_semi", "left_anti")
+    )
+    # With negative numbers, the chosen blocks come before all others.
+    own = own.withColumn("block", -1 - F.col("block"))
+    tiles = _side_by_side(own, own, min_days).union(_side_by_side(own, others, min_days))
+    return _compare_stored(tiles.filter("block <= partner"), threshold, min_days)
 
 
 def _compare_blocks(

@@ -1,11 +1,15 @@
 """Rounded move series that rule most pairs out cheaply, and never one that is strongly correlated."""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from barlake.operators.series import centred
+from barlake.operators.series import centred, in_blocks, move_matrix
 
 # The size, in its own unit, that no value of an outline exceeds.
 GREATEST_VALUE = 1e6
@@ -13,6 +17,10 @@ GREATEST_VALUE = 1e6
 # So many rows against a whole block fit into the processor's cache.
 STRIP_ROWS = 128
 
+# A coded series has a byte per trading day from its `start` on, which counts `step`s on a nearly logarithmic scale.
+CODE_SCHEMA = "start bigint, step double, codes binary"
+GREATEST_CODE, NO_MOVE = 127, -128
+
 
 class Outlines(NamedTuple):
     """A row of `values` per series, each from a centre and in a unit of its own, with 0 on the days not `present`.
@@ -32,10 +40,46 @@ class Outlines(NamedTuple):
         parts = values / greatest * GREATEST_VALUE, ~np.isnan(moves), np.zeros(len(moves))
         return cls(*(part.astype(np.float32) for part in parts))
 
+    @classmethod
+    def of_codes(cls, coded: pa.Table) -> "Outlines":
+        """The outlines of rows that have been through `add_codes`."""
+        start, step = coded["start"].to_numpy()[:, None], coded["step"].to_numpy()
+        end = start + pc.binary_length(coded["codes"]).to_numpy()[:, None]
+        days = np.arange(start.min(), end.max())
+        codes = np.full((len(coded), len(days)), NO_MOVE, np.int8)
+        codes[(start <= days) & (days < end)] = np.frombuffer(b"".join(coded["codes"].to_pylist()), np.int8)
+        present = codes != NO_MOVE
+        parts = np.sinh(codes * present * step[:, None]), present, np.expm1(step / 2)
+        return cls(*(part.astype(np.float32) for part in parts))
+
     def take(self, rows: np.ndarray | slice) -> "Outlines":
         return Outlines(*(part[rows] for part in self))
 
 
+def add_codes(series: DataFrame, calendar: np.ndarray) -> DataFrame:
+    """The series with the columns of `CODE_SCHEMA`, a tenth of their size. The calendar must have all their days."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            yield pa.record_batch(dict(zip(block.column_names, block.columns)) | codes_of(move_matrix(block, calendar)))
+
+    return series.mapInArrow(encode, f"{series.schema.toDDL()}, {CODE_SCHEMA}")
+
+
+def codes_of(moves: np.ndarray) -> dict[str, pa.Array]:
+    """The columns of `CODE_SCHEMA` for rows that are not constant. One wild move costs the others little precision."""
+    present = ~np.isnan(moves)
+    values = moves - np.nanmedian(moves, axis=1, keepdims=True)
+    sizes = np.where(values == 0, np.nan, np.abs(values))
+    unit = np.maximum(np.nanmedian(sizes, axis=1), np.nanmax(sizes, axis=1) / GREATEST_VALUE)
+    scaled = np.arcsinh(values / unit[:, None])
+    step = np.nanmax(np.abs(scaled), axis=1) / GREATEST_CODE
+    codes = np.where(present, np.rint(scaled / step[:, None]), NO_MOVE).astype(np.int8)
+    start, end = present.argmax(axis=1), present.shape[1] - present[:, ::-1].argmax(axis=1)
+    listed = [row[first:last].tobytes() for row, first, last in zip(codes, start, end)]
+    return {"start": pa.array(start), "step": pa.array(step), "codes": pa.array(listed)}
+
+
 def possible_pairs(
     left: Outlines, right: Outlines | None, threshold: float, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:

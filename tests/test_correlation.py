@@ -1,12 +1,16 @@
 """The search for correlated pairs, and their groups, against brute force."""
 
 import itertools
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import GroupedData
 
 from barlake.operators.components import linked_groups
 from barlake.operators.correlation import correlated_pairs, most_correlated_pairs, overlapping_tiles
+from barlake.operators.outlines import Outlines, codes_of, possible_pairs
 from barlake.operators.series import move_series
 from barlake.plans.market import correlated_pairs_approx
 from tests.helpers import NAN, NO_ADAPTING, assert_same_rows, frame, gold_of, move_table, rows_of, settings, work_of
@@ -70,6 +74,26 @@ def test_hashing_finds_nearly_all_pairs_and_no_others(spark):
     assert len(found) >= 0.97 * len(expected) > 200
 
 
+def test_hashing_does_not_send_the_exact_moves_to_every_bucket(spark):
+    gold = gold_of(spark, market(twins=100))
+    with patch.object(GroupedData, "applyInArrow", autospec=True, side_effect=GroupedData.applyInArrow) as grouping:
+        most_correlated_pairs(gold, 0.9, bucket_symbols=1)
+    largest_shuffle = max(call.args[0]._df.toArrow().nbytes for call in grouping.call_args_list)
+    assert largest_shuffle < 4 * move_series(gold).toArrow().nbytes
+
+
+def test_outlines_keep_a_pair_at_the_threshold_and_rule_out_unrelated_ones():
+    moves = np.array(list(market(twins=10).values()))
+    moves[0, 1], moves[3, 149] = 1e12, 1e40
+    moves[8], moves[9], moves[10] = moves[8] * 1e-40, moves[9] + 1e9, moves[10] > 1
+    for outlines in (Outlines.of_moves(moves), Outlines.of_codes(pa.table(codes_of(moves)))):
+        for one, other in itertools.combinations(range(len(moves)), 2):
+            shared = moves[[one, other]][:, ~np.isnan(moves[one] + moves[other])]
+            correlation, days = float(np.corrcoef(shared)[0, 1]), shared.shape[1]
+            assert len(possible_pairs(outlines.take([one]), outlines.take([other]), correlation, days)[0]) == 1
+        assert list(zip(*possible_pairs(outlines.take(slice(14, 20)), None, 0.9, 60))) == [(0, 1), (2, 3), (4, 5)]
+
+
 def test_pairs_in_the_tables(spark, any_dir):
     expected = pairs_by_hand(move_table(any_dir), 0.9)
     assert expected
