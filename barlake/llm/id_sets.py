@@ -1,45 +1,10 @@
 """Keeping or dropping the documents with certain ids, without shuffling the texts of all the others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.workspace import materialize, materialize_measured
-
-# Spark's bitmaps come in pages of this many bits.
-PAGE_BITS = 1 << 15
-BITS_PER_ID = 32
-# A sieve is broadcast, and never exceeds these 64 MiB. With more ids, it catches more rows by chance.
-MAX_PAGES = 1 << 14
-
-
-class Sieve:
-    """A bitmap in which each value of the long column `id`, null being one, sets a bit. `size` says about how many.
-
-    It divides rows where they are read, without a shuffle.
-    """
-
-    def __init__(self, ids: DataFrame, size: int, max_pages: int = MAX_PAGES):
-        self._pages = min(size * BITS_PER_ID // PAGE_BITS + 1, max_pages)
-        page, bit = self._place()
-        self._bitmap = materialize(ids.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits")))
-
-    def caught(self, rows: DataFrame) -> DataFrame:
-        """All rows whose `id` is one of the sieve's, and a few others."""
-        return self._with_bit(rows, 1)
-
-    def passed(self, rows: DataFrame) -> DataFrame:
-        """The rows that are not `caught`. Their `id` is certainly none of the sieve's."""
-        return self._with_bit(rows, 0)
-
-    def _with_bit(self, rows: DataFrame, value: int) -> DataFrame:
-        page, bit = self._place()
-        byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-        paged = rows.join(F.broadcast(self._bitmap), page == F.col("_page"), "left")
-        return paged.filter(F.coalesce(F.bit_get(byte, bit % 8), F.lit(0)) == value).drop("_page", "_bits")
-
-    def _place(self) -> tuple[Column, Column]:
-        page = F.pmod(F.shiftright(F.xxhash64("id"), 32), F.lit(self._pages))
-        return page, F.pmod(F.xxhash64("id"), F.lit(PAGE_BITS)).cast("int")
+from barlake.operators.sieve import MAX_PAGES, Sieve
+from barlake.workspace import materialize_measured
 
 
 class IdSet:

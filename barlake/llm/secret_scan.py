@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.batches import column, map_pieces, text_of
-from barlake.llm.id_sets import Sieve
 from barlake.operators.lookup import Lookup
+from barlake.operators.sieve import Sieve
 from barlake.sources.files import Files
 from barlake.workspace import materialize_measured
 

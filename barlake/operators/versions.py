@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake.operators.lookup import Lookup, shuffle_partitions
+from barlake.operators.sieve import LIGHT_PAGES, Sieve
 from barlake.schemas import COMMIT
 from barlake.workspace import materialize
 
@@ -35,6 +36,9 @@ BOOKKEEPING = ("version", "change_type", "change_action")
 # The most copies of one row that are written out without spreading them over several tasks.
 COPIES_PER_SHARE = 50_000
 
+# Netting so many changes whole costs less than the further jobs that a sieve takes.
+MAX_UNSIEVED_CHANGES = 100_000
+
 
 class UnknownVersion(LookupError):
     """The version was never committed, or is no longer kept."""
@@ -96,6 +100,16 @@ def snapshot(changes: DataFrame, version: int | None = None) -> DataFrame:
     return repeat_rows(changes.groupBy(*row_columns(changes)).agg(copies_held().alias("copies")))
 
 
+def net_removes(changes: DataFrame, removes: int) -> DataFrame:
+    """`snapshot` of changes with about so many removes. Most rows that were never removed are only scanned."""
+    if changes.count() <= MAX_UNSIEVED_CHANGES:
+        return snapshot(changes)
+    columns, change_type = row_columns(changes), F.col("change_type")
+    removed = Sieve(changes.filter(change_type == REMOVE), removes, LIGHT_PAGES, columns)
+    untouched = removed.passed(changes.filter(change_type == ADD))
+    return untouched.select(columns).unionByName(snapshot(removed.caught(changes)))
+
+
 def touched_by(changes: DataFrame, chosen: Column, columns: Sequence[str]) -> DataFrame:
     """The changes that agree in `columns` with a `chosen` one, so that the others need not be shuffled.
 

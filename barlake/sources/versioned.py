@@ -4,8 +4,8 @@ A version's folder holds the rows that it added and removed, and its row of the
 name and renamed into place, so batch and stream readers see a version whole or not at all. Files are never changed, so
 every earlier version stays readable.
 
-A correction writes only the rows it changes. A read nets adds against removes in the months that have removes, and
-merely scans the others. Spark's partition pruning does the rest.
+A correction writes only the rows it changes. In the months that have removes, a read nets them against the adds that
+may be the same rows. It merely scans all others. Spark's partition pruning does the rest.
 
 The file system must rename folders atomically, as HDFS, POSIX and object stores with real folders do.
 """
@@ -274,10 +274,12 @@ class VersionedTable:
         return changes
 
     def _net(self, changes: DataFrame) -> DataFrame:
-        corrected = _months_in(changes.filter(F.col("change_type") == REMOVE).select(MONTH))
-        is_corrected = F.col(MONTH).isin(corrected)
+        removes = dict(changes.filter(F.col("change_type") == REMOVE).groupBy(MONTH).count().collect())
+        is_corrected = F.col(MONTH).isin(list(removes))
         rows = changes.filter(~is_corrected & (F.col("change_type") == ADD)).drop(MONTH, *versions.BOOKKEEPING)
-        return rows.unionByName(versions.snapshot(changes.filter(is_corrected).drop(MONTH))) if corrected else rows
+        if not removes:
+            return rows
+        return rows.unionByName(versions.net_removes(changes.filter(is_corrected).drop(MONTH), sum(removes.values())))
 
 
 def _months_in(months: DataFrame) -> list[int]:

@@ -82,6 +82,22 @@ def test_after_a_delete_untouched_months_are_scanned_once_and_not_shuffled(spark
     assert (work["scanned"], work["shuffled"]) == (360 + 1, 28 + 1)
 
 
+def many_rows(spark, count: int):
+    one_day = frame(spark, [(at(0), 1.0, 1.0, 1.0)], GOLD[1:])
+    return spark.range(count).selectExpr("string(id) AS name").crossJoin(F.broadcast(one_day))
+
+
+def test_in_a_large_corrected_month_few_rows_are_netted(spark, gold):
+    odd = [(None, at(0), None, NAN, 7.0)] * 2 + [("twice", at(0), NAN, None, 8.0)] * 2
+    gold.append(many_rows(spark, 120_000).union(frame(spark, odd, GOLD)))
+    delete_where(gold, f"name LIKE '%000' OR {MOVE} = 7")
+    append(gold, odd[:1])
+    with settings(spark, NO_ADAPTING):
+        assert work_of(gold.read())["shuffled"] < 3000
+    assert_same_rows(gold.read().filter(f"{MOVE} > 1 OR name LIKE '%000'"), odd[1:])
+    assert gold.read().count() == 120_000 - 119 + 3
+
+
 def test_a_merge_reads_the_target_once_and_writes_only_what_it_changes(spark, gold):
     a_year_of_rows(gold)
     rows_read = spark.sparkContext.accumulator(0)
