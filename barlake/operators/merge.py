@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.operators.lookup import Lookup
+from barlake.operators.sieve import LIGHT_PAGES, Sieve
 from barlake.operators.versions import ADD, DELETED, INSERTED, REMOVE, UPDATED, as_changes
 from barlake.workspace import materialize
 
@@ -57,7 +58,14 @@ class Match:
         new_values = (F.max(name).alias(f"new_{name}") for name in self._overwrite)
         by_key = self._source.dropna(subset=self._keys).groupBy(self._keys)
         offered = Lookup(by_key.agg(F.count("*").alias("source_rows"), *new_values), self._keys)
-        return materialize(offered.join(self._target))
+        return materialize(offered.join(self._candidates(offered)))
+
+    def _candidates(self, offered: Lookup) -> DataFrame:
+        """The target, without most of the rows that would be shuffled and sorted only to match nothing."""
+        alike = [key for key in self._keys if self._source.select(key).dtypes == self._target.select(key).dtypes]
+        if offered.is_small() or not alike:
+            return self._target
+        return Sieve(offered.entries, len(offered), LIGHT_PAGES, alike).caught(self._target)
 
     @cached_property
     def _found(self) -> Lookup:

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql.types import StringType
 
 from barlake.jobs.maintenance import delete_where
 from barlake.jobs.time_travel import retain_table, travel_to
-from barlake.operators import versions
+from barlake.operators import merge, versions
 from barlake.operators.merge import Match, delete
 from barlake.operators.versions import DELETE, MERGE, UnknownVersion
 from barlake.schemas import GOLD, MOVE, SYMBOL, SYMBOL_DAY, struct, widen
@@ -98,6 +99,16 @@ def test_in_a_large_corrected_month_few_rows_are_netted(spark, gold):
     assert gold.read().count() == 120_000 - 119 + 3
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_few_unmatched_rows(spark):
+    restated = [(str(number), at(0), NAN, None, 2.0) for number in range(0, 20_000, 100)]
+    match = Match(many_rows(spark, 20_000), frame(spark, restated, GOLD), SYMBOL_DAY, ["max_range", "volume_sum"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", **NO_ADAPTING}):
+        with patch.object(merge, "materialize", wraps=merge.materialize) as joining:
+            pairs = match.pairs().select(*SYMBOL_DAY, "new_max_range", "new_volume_sum")
+        assert 400 <= work_of(joining.call_args.args[0].select("*"))["shuffled"] < 1000
+    assert_same_rows(pairs, [each[:4] for each in restated])
+
+
 def test_a_merge_reads_the_target_once_and_writes_only_what_it_changes(spark, gold):
     a_year_of_rows(gold)
     rows_read = spark.sparkContext.accumulator(0)
