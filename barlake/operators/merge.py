@@ -61,11 +61,14 @@ class Match:
         return materialize(offered.join(self._candidates(offered)))
 
     def _candidates(self, offered: Lookup) -> DataFrame:
-        """The target, without most of the rows that would be shuffled and sorted only to match nothing."""
+        """The target, without most of the rows that would be shuffled and sorted only to match nothing.
+
+        What is left is stored, or the join's search for hot keys would scan and net the whole target a second time.
+        """
         alike = [key for key in self._keys if self._source.select(key).dtypes == self._target.select(key).dtypes]
         if offered.is_small() or not alike:
             return self._target
-        return Sieve(offered.entries, len(offered), LIGHT_PAGES, alike).caught(self._target)
+        return materialize(Sieve(offered.entries, len(offered), LIGHT_PAGES, alike).caught(self._target))
 
     @cached_property
     def _found(self) -> Lookup:

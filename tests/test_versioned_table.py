@@ -21,7 +21,19 @@ from barlake.sources.catalog import TABLES, load
 from barlake.sources.commits import StreamBatch
 from barlake.sources.files import Files
 from barlake.sources.versioned import ConcurrentCorrection, VersionedTable
-from tests.helpers import NAN, NO_ADAPTING, assert_same_rows, at, frame, rows_of, settings, unreadable, work_of
+from tests.helpers import (
+    NAN,
+    NO_ADAPTING,
+    NO_BROADCASTS,
+    assert_same_rows,
+    at,
+    frame,
+    rows_of,
+    settings,
+    unreadable,
+    with_read_counter,
+    work_of,
+)
 
 
 def row(name: str | None, move: float | None = 1.0) -> tuple:
@@ -124,6 +136,19 @@ def test_a_merge_reads_the_target_once_and_writes_only_what_it_changes(spark, go
     assert sum(pq.read_metadata(file).num_rows for file in Path(gold.path).rglob("*.parquet")) == 360 + 2 * 36 + 1
 
 
+@pytest.mark.parametrize("copies", [0, 1, 50])
+def test_a_merge_too_large_to_broadcast_reads_the_target_once(spark, copies):
+    rows = [row("A"), row("A", NAN), row("B"), row("C"), row(None)] * copies
+    source = [row("A", None), row("B", 2.0), row("B", 2.0), row(None, 3.0), row("new", 4.0)]
+    target, rows_read = with_read_counter(frame(spark, rows, GOLD))
+    match = Match(target, frame(spark, source, GOLD), SYMBOL, [MOVE])
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(match.pairs(), [(*row("A"), None), (*row("A", NAN), None)] * copies)
+        assert_same_rows(match.ambiguous().drop("source_rows"), source[1:3] if copies else [])
+        assert_same_rows(match.unmatched(), source[3:] if copies else source)
+    assert rows_read.value == len(rows)
+
+
 def test_a_restore_reads_only_changed_months_and_shuffles_only_changed_rows(spark, gold):
     rows = a_year_of_rows(gold)
     delete_where(gold, f"{MOVE} = 40")
