@@ -102,7 +102,7 @@ def snapshot(changes: DataFrame, version: int | None = None) -> DataFrame:
 
 def net_removes(changes: DataFrame, removes: int) -> DataFrame:
     """`snapshot` of changes with about so many removes. Most rows that were never removed are only scanned."""
-    if changes.count() <= MAX_UNSIEVED_CHANGES:
+    if removes <= MAX_UNSIEVED_CHANGES and changes.count() <= MAX_UNSIEVED_CHANGES:
         return snapshot(changes)
     columns, change_type = row_columns(changes), F.col("change_type")
     removed = Sieve(changes.filter(change_type == REMOVE), removes, LIGHT_PAGES, columns)

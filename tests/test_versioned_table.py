@@ -111,6 +111,15 @@ def test_in_a_large_corrected_month_few_rows_are_netted(spark, gold):
     assert gold.read().count() == 120_000 - 119 + 3
 
 
+def test_many_removes_are_sieved_without_counting_the_adds_first(spark):
+    removes = versions.MAX_UNSIEVED_CHANGES + 1
+    kept = [row(None, NAN), row(None, NAN), row("0")]
+    added, adds_read = with_read_counter(many_rows(spark, removes).union(frame(spark, kept, GOLD)))
+    netted = versions.net_removes(merge.exchange(many_rows(spark, removes), added), removes)
+    assert adds_read.value == 0
+    assert_same_rows(netted, kept)
+
+
 def test_a_merge_too_large_to_broadcast_shuffles_few_unmatched_rows(spark):
     restated = [(str(number), at(0), NAN, None, 2.0) for number in range(0, 20_000, 100)]
     match = Match(many_rows(spark, 20_000), frame(spark, restated, GOLD), SYMBOL_DAY, ["max_range", "volume_sum"])
