op1_language_id: count each text's n-grams in linear time

Symptom: Language identification took 241 CPU seconds per GB, 191 of them in Python.
Evidence: In a profile of vectorizing and scoring, 93 percent went to turning texts into n-gram counts: one comparison sort over all texts of a piece, masked copies of large arrays to feed it, and a Unicode test per character.
Fix: Hash in cache-sized stretches with a letter table, and sort each text's 16-bit features on their own, which NumPy does by radix. The vectors are the same bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 436 -> 238 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 34 -> 67 MB; at 6 GB of input CPU 2953 -> 1188 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 247 -> 166 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,8 @@ greatest cosine, and is rejected if it lies much farther away than that language
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.llm.arrays import owners_of, reduce_lists, runs
+from barlake.llm.arrays import offsets_of, owners_of, reduce_lists, runs
 from barlake.llm.batches import Batches, column, flat, id_and_text, lists, map_groups, map_partitions, map_pieces
 from barlake.llm.batches import numbers, pieces, text_of
 
@@ -23,11 +24,12 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 3
 FEATURE_BITS = 15
 FEATURES = 1 << FEATURE_BITS
+GRAM_TYPE = np.min_scalar_type(FEATURES)
 # Every task holds the model. This many centroids take 128 MiB.
 MAX_CENTROIDS = 1024
 CLUSTERING_ROUNDS = 8
-# A very long text is counted in stretches of this many code points.
-POINTS_AT_ONCE = 1 << 20
+# Texts are hashed in stretches of this many code points, whose intermediate arrays stay in the processor's cache.
+POINTS_AT_ONCE = 1 << 15
 
 # The odd number nearest to 2 ** 32 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -147,39 +149,59 @@ def _vectorize(texts: pa.Array, idf: np.ndarray) -> _Vectors:
 
     Anything but a letter is a word boundary, which may begin or end an n-gram.
     """
+    grams, bounds, letters = _list_grams(texts)
+    features, counts, offsets = _count_grams(grams, bounds)
+    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
+    weights /= np.repeat(np.sqrt(reduce_lists(np.add, weights**2, offsets)), np.diff(offsets))
+    return _Vectors(features, weights, offsets, letters)
+
+
+def _list_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The `_hash_grams` of all texts, end to end, where each text's part starts, and each text's number of letters."""
     spaced = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " " * LONGEST_GRAM, "")
     points = np.frombuffer("".join(spaced.to_pylist()).encode("utf-32-le"), np.uint32)
-    is_letter, lengths = np.strings.isalpha(points.view("<U1")), pc.utf8_length(spaced).to_numpy()
-    bounds = np.arange(len(texts) + 1, dtype=np.uint32) << FEATURE_BITS
-    text = np.repeat(bounds[:-1], lengths)
+    bounds = offsets_of(pc.utf8_length(spaced).to_numpy())
+    # Looking a code point up is several times cheaper than testing each of its occurrences.
+    letter_table = np.strings.isalpha(np.arange(points.max() + 1, dtype=np.uint32).view("<U1"))
 
-    stretches = (slice(start, start + POINTS_AT_ONCE + LONGEST_GRAM) for start in range(0, len(points), POINTS_AT_ONCE))
-    entries, counts = reduce(_add_counts, (_count_grams(points[at], is_letter[at], text[at]) for at in stretches))
-    features, offsets = (entries % FEATURES).view(np.int32), np.searchsorted(entries, bounds)
-    weights = np.sqrt(counts, dtype=np.float32) * idf[features]
-    weights /= np.repeat(np.sqrt(reduce_lists(np.add, weights**2, offsets)), np.diff(offsets))
-    return _Vectors(features, weights, offsets, np.diff(np.searchsorted(text[is_letter], bounds)))
+    is_letter, grams = np.empty(len(points), bool), np.empty((len(points), LONGEST_GRAM), GRAM_TYPE)
+    for start in range(0, len(points), POINTS_AT_ONCE):
+        # Stretches overlap, so the n-grams that one cuts short are completed by the next.
+        at = slice(start, start + POINTS_AT_ONCE + LONGEST_GRAM)
+        is_letter[at] = letter_table.take(points[at])
+        grams[at] = _hash_grams(points[at], is_letter[at])
+    letters = np.array([np.count_nonzero(is_letter[start:stop]) for start, stop in pairwise(bounds.tolist())])
+    return grams.ravel(), bounds * LONGEST_GRAM, letters
+
+
+def _hash_grams(points: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+    """For each code point and width: 1 plus the feature of the n-gram that begins there, or 0 if there is none."""
 
+    def numbered(hashes: np.ndarray, usable: np.ndarray) -> np.ndarray:
+        return ((hashes >> (32 - FEATURE_BITS)).astype(GRAM_TYPE) + 1) * usable
 
-def _count_grams(points: np.ndarray, is_letter: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of the n-grams that begin in the first `POINTS_AT_ONCE`: each distinct text and feature, and its count."""
     points = points * is_letter + np.uint32(1)
-    hashes, may_grow = points * MULTIPLIER, np.arange(len(points)) < POINTS_AT_ONCE
-    grams = [(text | hashes >> (32 - FEATURE_BITS))[may_grow & is_letter]]
+    hashes, may_grow = points * MULTIPLIER, np.ones(len(points), bool)
+    grams = np.zeros((len(points), LONGEST_GRAM), GRAM_TYPE)
+    grams[:, 0] = numbered(hashes, is_letter)
     for width in range(1, LONGEST_GRAM):
         hashes = ((hashes ^ hashes >> 15)[:-1] + points[width:]) * MULTIPLIER
         usable = may_grow[:-1] & (is_letter[width - 1 : -1] | is_letter[width:])
-        grams.append((text[:-width] | hashes >> (32 - FEATURE_BITS))[usable])
+        grams[:-width, width] = numbered(hashes, usable)
         may_grow = usable & is_letter[width:]
-    entries = np.sort(np.concatenate(grams))
-    first, counts = runs(entries)
-    return entries[first], counts
-
-
-def _add_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    entries, counts = map(np.concatenate, zip(*counted))
-    distinct, place = np.unique(entries, return_inverse=True)
-    return distinct, np.bincount(place, counts)
+    return grams
+
+
+def _count_grams(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct features in rising order, their counts, and the texts' offsets. This reorders `grams`."""
+    for start, stop in pairwise(bounds.tolist()):
+        # On 16-bit numbers NumPy's stable sort is a radix sort, which takes linear time.
+        grams[start:stop].sort(kind="stable")
+    # Every text now begins with the zeros of its padding, so no feature's run reaches into the next text.
+    first, counts = runs(grams)
+    is_gram = grams[first] > 0
+    first, counts = first[is_gram], counts[is_gram]
+    return grams[first].astype(np.int32) - 1, counts, np.searchsorted(first, bounds)
 
 
 def _count_idf(texts: DataFrame) -> np.ndarray:

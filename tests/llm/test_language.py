@@ -1,7 +1,12 @@
+import tracemalloc
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barlake.llm import queries
+from barlake.llm import language, queries
 from barlake.llm.language import fit_languages, identify_languages
 from tests.llm.corpus import documents, tuples, with_clashing_columns
 
@@ -57,3 +62,39 @@ def test_empty_tables(spark, model):
     assert identify_languages(documents(spark, []), model).count() == 0
     ignorant = fit_languages(documents(spark, [], LABELLED))
     assert tuples(identify_languages(documents(spark, [(1, "word")]), ignorant)) == [(1, "und", 0.0, True, "und")]
+
+
+def plain_gram_counts(text: str) -> Counter:
+    counts, multiplier = Counter(), int(language.MULTIPLIER)
+    for word in "".join(char if char.isalpha() else " " for char in text.lower()).split():
+        bounded = f"\0{word}\0"
+        for gram in [*word, *zip(bounded, bounded[1:]), *zip(bounded, bounded[1:], bounded[2:])]:
+            hashed = 0
+            for char in gram:
+                hashed = ((hashed ^ hashed >> 15) + ord(char) + 1) * multiplier % 2**32
+            counts[hashed >> (32 - language.FEATURE_BITS)] += 1
+    return counts
+
+
+@pytest.mark.parametrize("points_at_once", [1, 7, language.POINTS_AT_ONCE])
+def test_vectors_equal_a_plain_count_wherever_a_stretch_ends(monkeypatch, points_at_once):
+    monkeypatch.setattr(language, "POINTS_AT_ONCE", points_at_once)
+    # Made up for the test: empty, repeated and letterless texts, a NUL, and code points beyond 16 bits.
+    texts = ["", "a", "a", "12 ²", "Déjà vu, déjà\0VU!", "", "дед да баба 日本語 \U00020000x\U0001f600y", "banana " * 40]
+    vectors = language._vectorize(pa.array(texts), np.ones(language.FEATURES, np.float32))
+    assert vectors.letters.tolist() == [sum(map(str.isalpha, text)) for text in texts]
+    for text, row in zip(texts, map(slice, vectors.offsets[:-1], vectors.offsets[1:]), strict=True):
+        counts = plain_gram_counts(text)
+        assert vectors.features[row].tolist() == sorted(counts)
+        assert np.allclose(vectors.weights[row] ** 2, [counts[feature] / counts.total() for feature in sorted(counts)])
+
+
+def test_vectorizing_takes_few_bytes_per_letter():
+    texts, idf = pa.array(["some plain words " * 200] * 150), np.ones(language.FEATURES, np.float32)
+    tracemalloc.start()
+    try:
+        language._vectorize(texts, idf)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20 * texts.nbytes
