rolling_move_trend: shuffle an ordinary symbol's rows only once

Symptom: The query shuffled 71 MB for 34 MB of input.
Evidence: Rows were shuffled by symbol and day to be summed (32 MB) and again by symbol for the window (39 MB). Gold has about one row per symbol and day, so the first shuffle shrank next to nothing: 1,966,416 rows to 1,966,332.
Fix: Shuffle by symbol and sum each day on the sort that the window needs anyway. Hot symbols, found by a sketch of the names and at most two per partition, are still summed first, so none lands whole in one task.
Effect: at 1 GB of input CPU 376 -> 303 s, shuffle 0.77 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1523 -> 1326 s, shuffle 4.73 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.42 GB, longest task 28 -> 50 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 314 -> 308 s, shuffle 0.64 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.44 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -1,12 +1,15 @@
 """From silver to gold: metrics per bar and per symbol and day, and the daily series that the analytics share."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions.bars import percent_move, price_range
 from barlake.functions.dates import midnight, utc_day
 from barlake.functions.values import finite, is_finite
+from barlake.operators.lookup import HOT_KEY_FILL, shuffle_partitions
+from barlake.operators.sketches import frequent_values
 from barlake.schemas import MOVE
+from barlake.workspace import materialize
 
 
 def measure_bars(bars: DataFrame) -> DataFrame:
@@ -42,10 +45,36 @@ def usable_moves(gold: DataFrame) -> DataFrame:
     )
 
 
-def daily_moves(gold: DataFrame) -> DataFrame:
+def daily_moves(gold: DataFrame, by_symbol: bool = False) -> DataFrame:
     """`name`, `day` and `move`: the sum of a symbol's usable moves per UTC day.
 
     However many gold rows a symbol has, it is left with at most one row per calendar day. That is what makes a window
     or a list per symbol safe afterwards.
+
+    With `by_symbol` the result is partitioned by name and sorted by day, so such a window needs no shuffle of its own.
+    That takes a scan of the names first, to find the symbols whose rows are too many to send to one task unsummed.
     """
-    return usable_moves(gold).groupBy("name", utc_day("timestamp").alias("day")).agg(F.sum(MOVE).alias("move"))
+    moves = usable_moves(gold).select("name", utc_day("timestamp").alias("day"), F.col(MOVE).alias("move"))
+    if not by_symbol:
+        return _sum_by_day(moves)
+    hot = F.broadcast(_hot_symbols(gold))
+    moves = moves.join(hot, "name", "left_anti").unionByName(_sum_by_day(moves.join(hot, "name", "left_semi")))
+    # A window shares its sort with those that follow, where an aggregate would hold two hash tables beside it.
+    same_day = Window.partitionBy("name", "day").orderBy("day")
+    total = F.sum("move").over(same_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return (
+        moves.repartition("name")
+        .withColumns({"move": total, "place": F.row_number().over(same_day)})
+        .filter(F.col("place") == 1)
+        .drop("place")
+    )
+
+
+def _sum_by_day(moves: DataFrame) -> DataFrame:
+    return moves.groupBy("name", "day").agg(F.sum("move").alias("move"))
+
+
+def _hot_symbols(gold: DataFrame) -> DataFrame:
+    """At most two names per shuffle partition. They are estimates, so they are stored: every use must see the same."""
+    share = HOT_KEY_FILL / shuffle_partitions(gold.sparkSession)
+    return materialize(frequent_values(gold, [], "name", share).select("name"))

@@ -27,7 +27,7 @@ def rolling_trends(gold: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     is_flat = F.max("move").over(window) == F.min("move").over(window)
     measures = {"volatility": F.stddev_samp("move"), "slope": F.regr_slope("move", F.unix_date("day"))}
     return (
-        daily_moves(gold)
+        daily_moves(gold, by_symbol=True)
         .select(
             "*",
             F.row_number().over(_by_day()).alias("days_so_far"),

@@ -4,19 +4,27 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barlake.operators.daily import daily_moves
 from barlake.operators.lookup import Lookup
 from barlake.operators.ordering import narrow_for_median, number_rows
+from barlake.operators.rolling import rolling_trends
 from barlake.operators.versions import COPIES_PER_SHARE, repeat_rows
+from barlake.schemas import GOLD
 from tests.helpers import (
+    INF,
+    NAN,
     NO_ADAPTING,
     NO_BROADCASTS,
     assert_same_rows,
     at,
+    day,
     frame,
+    gold_of,
     partition_sizes,
     plan_of,
     rows_of,
     settings,
+    work_of,
 )
 
 
@@ -106,3 +114,25 @@ def test_many_copies_of_one_row_are_written_by_several_tasks(spark):
     repeated = repeat_rows(frame(spark, [*copies.items(), ("none", 0), ("owed", -2)], "row string, copies bigint"))
     assert dict(rows_of(repeated.groupBy("row").count())) == copies
     assert max(partition_sizes(repeated)) <= copies["many"] / 2
+
+
+@pytest.mark.parametrize("flood", [0, 3000])
+def test_rolling_trends_shuffle_ordinary_rows_once_and_a_hot_symbol_only_as_sums(spark, flood):
+    ordinary = gold_of(spark, {f"S{number}": range(30) for number in range(200)})
+    hot = frame(spark, [("hot", at(number % 20), 1.0, 1.0, 1.0) for number in range(flood)], GOLD).coalesce(1)
+    with settings(spark, NO_BROADCASTS | NO_ADAPTING):
+        trends = rolling_trends(ordinary.union(hot))
+        assert work_of(trends)["shuffled"] == 200 * 30 + (2 * 20 if flood else 0)
+        assert_same_rows(trends.filter("name = 'hot'"), [("hot", day(19), 150.0, 150.0, 0.0, 0.0)] if flood else [])
+
+
+@pytest.mark.parametrize("hot_name", ["A", "other", None])
+def test_daily_moves_by_symbol_are_the_same_on_repeated_and_unusable_rows(spark, hot_name):
+    moves = [("A", at(0), 1.0), ("A", at(0), 1.0), ("A", at(0, 23), 0.5), ("A", at(1), -0.0), ("A", None, 1.0)]
+    moves += [("a", at(0), 3.0), ("", at(0), 4.0), (None, at(0), 1.0), ("A", at(0), NAN), ("A", at(2), INF)]
+    moves += [(hot_name, at(3), None)] * 500
+    gold = frame(spark, [(name, time, 1.0, 1.0, move) for name, time, move in moves], GOLD)
+    expected = [("A", day(0), 2.5), ("A", day(1), 0.0), ("a", day(0), 3.0), ("", day(0), 4.0)]
+    for by_symbol in (False, True):
+        assert_same_rows(daily_moves(gold, by_symbol), expected, tolerance=0)
+        assert daily_moves(gold.limit(0), by_symbol).isEmpty()
