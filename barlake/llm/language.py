op1_language_id: look for a letter in a text's opening first

Symptom: Three scans of the training texts decoded every whole text into a Java string only to learn that it has a letter.
Evidence: Those scans took 5, 6 and 5 of the query's 24 JVM CPU seconds. Spark's rlike converts all of its input before it matches.
Fix: Test the first 80 characters, and the whole text only if they hold no letter. The same texts pass.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 436 -> 238 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 34 -> 67 MB; at 6 GB of input CPU 2953 -> 1188 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 24.18 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 247 -> 166 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.arrays import offsets_of, owners_of, reduce_lists, runs
@@ -30,6 +30,8 @@ MAX_CENTROIDS = 1024
 CLUSTERING_ROUNDS = 8
 # Texts are hashed in stretches of this many code points, whose intermediate arrays stay in the processor's cache.
 POINTS_AT_ONCE = 1 << 15
+# About a line of text, which nearly always holds a letter.
+OPENING_CHARS = 80
 
 # The odd number nearest to 2 ** 32 divided by the golden ratio, for multiplicative hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
@@ -83,7 +85,7 @@ def fit_languages(
     `max_texts_per_language` of its distinct whole texts, chosen by their hash.
     """
     examples = labelled.select(column(language_column).cast("string"), text_of(text_column)).toDF("language", "text")
-    examples = examples.filter(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    examples = examples.filter(F.col("language").isNotNull() & _has_letter(F.col("text")))
     sizes = examples.groupBy("language").agg(F.approx_count_distinct("text").alias("texts"))
     sizes = sizes.limit(MAX_CENTROIDS + 1).toArrow()
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
@@ -139,6 +141,11 @@ def identify_languages(
     return identified.withColumnRenamed("id", id_column)
 
 
+def _has_letter(text: Column) -> Column:
+    """`rlike` decodes all that it is given before it looks, so it gets a whole text only if its opening has none."""
+    return F.substring(text, 1, OPENING_CHARS).rlike(r"\p{L}") | text.rlike(r"\p{L}")
+
+
 def _distance(cosine: np.ndarray, letters: np.ndarray) -> np.ndarray:
     """The squared tangent of the angle, which chance inflates as 1 / letters, scaled to that of a very long text."""
     return (1 / np.maximum(cosine, 1e-6) ** 2 - 1) * letters / (letters + SETTLED_LETTERS)

@@ -1,5 +1,6 @@
 import tracemalloc
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barlake.llm import language, queries
 from barlake.llm.language import fit_languages, identify_languages
+from tests.helpers import plan_of
 from tests.llm.corpus import documents, tuples, with_clashing_columns
 
 LABELLED = "doc_id long, text string, lang string"
@@ -64,6 +66,14 @@ def test_empty_tables(spark, model):
     assert tuples(identify_languages(documents(spark, [(1, "word")]), ignorant)) == [(1, "und", 0.0, True, "und")]
 
 
+def test_a_letter_is_sought_in_the_opening_first_but_counts_anywhere(spark):
+    digits = "0123456789" * 100
+    rows = [(1, digits + "é", "late"), (1, "é" + digits, "early"), (2, digits, "none"), (3, "", "x"), (4, None, "y")]
+    with patch.object(language, "_count_idf", wraps=language._count_idf) as counting:
+        assert fit_languages(documents(spark, rows, LABELLED)).languages == ["early", "late"]
+    assert "RLIKE(substring(" in plan_of(counting.call_args.args[0])
+
+
 def plain_gram_counts(text: str) -> Counter:
     counts, multiplier = Counter(), int(language.MULTIPLIER)
     for word in "".join(char if char.isalpha() else " " for char in text.lower()).split():
